@@ -1,0 +1,17 @@
+"""Small tables that originate in Python: settings, log entries and empty results."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A table of the given rows; absent keys are null. Reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)

@@ -1,0 +1,50 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without."""
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or current
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="reelrank-")
+    if not current:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass."""
+    stored, metrics = checkpoint_measured(rows, rows=F.count("*"))
+    return stored, metrics["rows"]
