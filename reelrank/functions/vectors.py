@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCORE_DECIMALS = 6
+# Scores have six decimals. Scaling by the next double up makes ``rint`` round halves outwards,
+# as ``round`` does, without that function's slow detour through decimal arithmetic.
+SCORE_UNITS = 1e6
+TO_SCORE_UNITS = math.nextafter(SCORE_UNITS, math.inf)
 
-_LONGEST_UNROLLED = 64
+_MOST_TERMS_PER_METHOD = 16
+_MOST_TERMS_WRITTEN_OUT = 100
 
 
 def dot(left: str, right: str, rank: int, offset: int = 0) -> Column:
     """Dot product of ``rank`` elements of two array columns, starting at ``offset``.
 
-    Short products are written out term by term, which keeps them in generated code; higher-order
-    array functions are interpreted.
+    Terms are written out, as generated code is several times faster than a higher-order function.
     """
-    if not 0 < rank <= _LONGEST_UNROLLED:
-        products = F.zip_with(
-            F.slice(left, offset + 1, rank),
-            F.slice(right, offset + 1, rank),
-            lambda x, y: x.cast("double") * y,
-        )
-        return _total(products)
-    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(offset, offset + rank))
+    if not 0 < rank <= _MOST_TERMS_WRITTEN_OUT:
+        parts = (F.slice(name, offset + 1, rank) for name in (left, right))
+        return _total(F.zip_with(*parts, lambda x, y: x.cast("double") * y))
+    terms = [f"double(get({left}, {i})) * get({right}, {i})" for i in range(offset, offset + rank)]
+    if rank > _MOST_TERMS_PER_METHOD:
+        # Whole-stage code generation would put all terms in one method, too long for the JIT
+        # compiler. This zero opts the projection out, and Spark generates short methods instead.
+        terms.append("aggregate(array(0D), 0D, (total, zero) -> total)")
     return F.expr(" + ".join(terms))
 
 
 def rounded_score(score: Column) -> Column:
     """Scores are rounded before ranking, so that ties do not hinge on summation order."""
-    return F.round(score, SCORE_DECIMALS)
+    return F.rint(score * TO_SCORE_UNITS) / SCORE_UNITS
 
 
 def squared_length(vector: Column | str) -> Column:

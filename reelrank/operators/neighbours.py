@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import SCORE_DECIMALS, squared_length
+from reelrank.functions.vectors import rounded_score, squared_length
 from reelrank.limits import Limits, pieces
 from reelrank.operators.inner_product import Vectors, merge_tiles, search_tiles, top_inner_products
 from reelrank.operators.joins import VALUE_BYTES, Lookup, join_lookup
@@ -43,7 +43,7 @@ def approximate_neighbours(
     only with the members of its nearest cells. How many cells that takes is measured on a pilot
     group whose true neighbours are known.
     """
-    grid_point = F.transform("features", lambda x: F.rint(x * 10.0**SCORE_DECIMALS))
+    grid_point = F.transform("features", rounded_score)
     units, size = checkpoint_measured(
         _unit_vectors(vectors, key), count=F.count("*"), rank=F.max(F.size("features"))
     )

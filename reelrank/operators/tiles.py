@@ -9,12 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import SCORE_DECIMALS
+from reelrank.functions.vectors import SCORE_UNITS, TO_SCORE_UNITS
 
 MAX_TASKS = 100_000
 
-_SCORE_SCALE = 10.0**SCORE_DECIMALS
-
 
 def block_of(key: Column | str, block_count: int) -> Column:
     """The block, from 0, that a key hashes to."""
@@ -65,9 +63,8 @@ def best_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     Ties go to the leftmost column and entries of minus infinity are left out. ``scores`` is
     overwritten.
     """
-    scores *= _SCORE_SCALE
-    scores += 0.5
-    np.floor(scores, out=scores)
+    scores *= TO_SCORE_UNITS
+    np.rint(scores, out=scores)
     rows = np.arange(len(scores))
     columns = np.empty((len(scores), min(n, scores.shape[1])), dtype=np.int64)
     best = np.empty(columns.shape)
@@ -76,4 +73,4 @@ def best_per_row(scores: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
         best[:, place] = scores[rows, winners]
         scores[rows, winners] = -np.inf
     row, place = np.nonzero(best > -np.inf)
-    return row, (place + 1).astype(np.int32), columns[row, place], best[row, place] / _SCORE_SCALE
+    return row, (place + 1).astype(np.int32), columns[row, place], best[row, place] / SCORE_UNITS

@@ -61,11 +61,12 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 
 
 def add_file(folder: Path, table: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. A running stream sees it only once it is whole."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], rows), target / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[table], rows), target / "_unfinished")
+    (target / "_unfinished").rename(target / f"part-{number:03d}.parquet")
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
