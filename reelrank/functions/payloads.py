@@ -28,16 +28,15 @@ _STRICT = {
 
 
 def request_body(user_id: Column, movie_ids: Column) -> Column:
-    """A request that asks for one user's predictions for the given movies, in order."""
-    records = F.transform(
-        movie_ids,
-        lambda movie_id: F.struct(
-            user_id.alias(USER_KEY),
-            movie_id.alias(MOVIE_KEY),
-            F.lit(PLACEHOLDER_RATING).alias(RATING_KEY),
-        ),
-    )
-    return F.to_json(F.struct(records.alias(RECORDS_KEY)))
+    """A request for one user's predictions of one or more movies, in order.
+
+    Integers need no escaping, and joining text is several times faster than ``to_json``.
+    """
+    opening = F.concat(F.lit(f'{{"{USER_KEY}":'), user_id, F.lit(f',"{MOVIE_KEY}":'))
+    closing = F.lit(f',"{RATING_KEY}":{PLACEHOLDER_RATING}}}')
+    between = F.concat(closing, F.lit(","), opening)
+    middle = F.call_function("array_join", movie_ids.cast("array<string>"), between)
+    return F.concat(F.lit(f'{{"{RECORDS_KEY}":['), opening, middle, closing, F.lit("]}"))
 
 
 def response_body(predictions: Column) -> Column:

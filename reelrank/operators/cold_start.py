@@ -35,6 +35,11 @@ class Thresholds:
         return F.col("raw_rows") >= self.minimum()
 
 
+def partner_of(kind: str) -> str:
+    """The other kind: movies for users, and users for movies."""
+    return "movie" if kind == "user" else "user"
+
+
 def has_both_ids() -> Column:
     return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
 
@@ -46,15 +51,14 @@ def convert_epoch(ratings: DataFrame) -> DataFrame:
 
 
 def per_entity(ratings: DataFrame, *aggregates: Column) -> DataFrame:
-    """``kind, entity_id`` and the aggregates for every non-null user and movie."""
-    users, movies = (
-        ratings.where(F.col(f"{kind}_id").isNotNull())
-        .groupBy(F.col(f"{kind}_id").alias("entity_id"))
+    """``kind, entity_id`` and the aggregates for every non-null user and movie, from one scan."""
+    return (
+        ratings.select("*", F.posexplode(F.array("user_id", "movie_id")).alias("kind", "entity_id"))
+        .where(F.col("entity_id").isNotNull())
+        .groupBy("kind", "entity_id")
         .agg(*aggregates)
-        .select(F.lit(kind).alias("kind"), "*")
-        for kind in KINDS
+        .withColumn("kind", F.when(F.col("kind") == 0, "user").otherwise("movie"))
     )
-    return users.unionByName(movies)
 
 
 def activity(ratings: DataFrame) -> DataFrame:

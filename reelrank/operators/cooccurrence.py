@@ -58,13 +58,19 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     """
     limits = Limits.of(ratings.sparkSession)
     pairs = ratings.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
-    pairs = checkpoint(pairs.dropna().distinct())
+    blocks = pieces(pairs.select("movie_id").distinct().count(), limits.block_size)
+    baskets = checkpoint(
+        pairs.dropna()
+        .groupBy("user_id", block_of("movie_id", blocks).alias("block"))
+        .agg(F.collect_set("movie_id").alias("others"))
+    )
     audiences, size = checkpoint_measured(
-        pairs.groupBy("movie_id").agg(F.count("*").alias("audience")),
+        baskets.select(F.explode("others").alias("movie_id"))
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("audience")),
         movies=F.count("*"),
         pairs=F.sum("audience"),
     )
-    blocks = pieces(size["movies"], limits.block_size)
     shards = pieces((size["pairs"] or 0) * _VALUES_PER_PAIR, limits.task_values * blocks)
     directory = checkpoint(
         audiences.groupBy(block_of("movie_id", blocks).alias("block")).agg(
@@ -78,9 +84,9 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
         copies = directory.withColumn("group", every_block(groups))
         return [by_tile(side.withColumn("tile", tile), groups * blocks) for side in (rows, copies)]
 
-    stripes = max(blocks, pieces(limits.cores, shards * blocks))
-    baskets = _baskets(pairs, shards, stripes, blocks)
-    overlaps = map_tiles(*with_directory(baskets, shards * stripes), _count_overlaps, _OVERLAPS)
+    stripes = blocks * pieces(limits.cores, shards * blocks * blocks)
+    dealt = _deal_baskets(baskets, shards, stripes, blocks)
+    overlaps = map_tiles(*with_directory(dealt, shards * stripes), _count_overlaps, _OVERLAPS)
 
     values_per_movie = 2 * min(shards, _SHARDS_PER_SUM) * pieces(size["movies"], blocks)
     groups = max(limits.cores, pieces(size["movies"] * values_per_movie, limits.task_values))
@@ -97,17 +103,19 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     return best if blocks == 1 else top_n(best, ["movie_id"], [F.desc("similarity"), "other_id"], n)
 
 
-def _baskets(pairs: DataFrame, shards: int, stripes: int, blocks: int) -> DataFrame:
-    """For each stripe and block of movies, a user's ``subjects`` in one and ``others`` in the other."""
-    subjects = pairs.groupBy("user_id", block_of("movie_id", stripes).alias("stripe")).agg(
-        F.collect_list("movie_id").alias("subjects")
-    )
-    others = pairs.groupBy("user_id", block_of("movie_id", blocks).alias("block")).agg(
-        F.collect_list("movie_id").alias("others")
+def _deal_baskets(baskets: DataFrame, shards: int, stripes: int, blocks: int) -> DataFrame:
+    """For each stripe and block, a user's ``subjects`` in the stripe and ``others`` in the block.
+
+    A stripe is a block, or a part of one if there would otherwise be too few tasks.
+    """
+    stripe = F.explode(F.sequence(F.col("block"), F.lit(stripes - 1), F.lit(blocks)))
+    in_stripe = F.filter("others", lambda movie_id: block_of(movie_id, stripes) == F.col("stripe"))
+    subjects = baskets.withColumn("stripe", stripe).select(
+        "user_id", "stripe", (F.col("others") if stripes == blocks else in_stripe).alias("subjects")
     )
     return (
         subjects.withColumn("block", every_block(blocks))
-        .unionByName(others.withColumn("stripe", every_block(stripes)), allowMissingColumns=True)
+        .unionByName(baskets.withColumn("stripe", every_block(stripes)), allowMissingColumns=True)
         .withColumn("shard", block_of("user_id", shards))
         .withColumn("group", F.col("shard") * stripes + F.col("stripe"))
     )

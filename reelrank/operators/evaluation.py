@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import band, is_finite, root_mean_square
 from reelrank.model import FactorModel, FactorTables
-from reelrank.operators.cold_start import KINDS, activity, has_both_ids, join_entities, per_entity
+from reelrank.operators.cold_start import (
+    KINDS,
+    activity,
+    has_both_ids,
+    join_entities,
+    of_kind,
+    per_entity,
+)
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version, score_pairs
+from reelrank.sources.scratch import checkpoint
 
 ACTIVITY_BANDS = (0, 5, 10, 100, 1000)
 LIKED_RATINGS = (4.0, 5.0)
@@ -85,8 +93,9 @@ def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     All three are measured on the test rows that a factor model could score too.
     """
     train, test = (side.where(is_finite("rating")) for side in (train, test))
-    predicted = join_entities(test, per_entity(train, F.avg("rating").alias("mean")), "mean")
-    predicted = predicted.withColumn("global_mean", train.agg(F.avg("rating")).scalar())
+    means = checkpoint(per_entity(train, F.avg("rating").alias("mean"), F.count("*").alias("rows")))
+    overall = of_kind(means, "movie").agg(F.sum(F.col("mean") * F.col("rows")) / F.sum("rows"))
+    predicted = join_entities(test, means, "mean").withColumn("global_mean", overall.scalar())
 
     def errors(predictor: str) -> Column:
         error = F.col(predictor) - F.col("rating")

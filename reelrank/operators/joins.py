@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from reelrank.limits import Limits
 from reelrank.sources.scratch import checkpoint_counted, checkpoint_measured
@@ -61,50 +61,66 @@ def join_lookup(
     return joined.select(*own, *[name for name in joined.columns if name not in own])
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """``_key_hash, _salts`` of the keys that are too heavy for one task; ``None`` without any.
-
-    Weights come from a sample, which only steers where rows go. Hashing treats null like any key.
-    """
-    limit = Limits.of(rows.sparkSession).hot_key_rows
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    heaviest, count = checkpoint_counted(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return heaviest if count else None
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that are too heavy for one task, and the tasks that they need in all."""
 
+    keys: Sequence[str]
+    table: DataFrame
+    task_count: int
 
-def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_salts``: the number of tasks that the row's key needs, 1 for an ordinary key."""
-    return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(hot), "_key_hash", "left")
-        .fillna({"_salts": 1})
-        .drop("_key_hash")
-    )
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """``None`` if no key is hot. Keys are hashed, which treats null like any other.
+
+        Weights are estimated from a sample. It only steers where rows go; all rows are processed.
+        """
+        limit = Limits.of(rows.sparkSession).hot_key_rows
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        heaviest, total = checkpoint_measured(
+            rows.select(*keys)
+            .sample(fraction, seed=0)
+            .groupBy(_key_hash(rows, keys).alias("_key_hash"))
+            .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(MAX_HOT_KEYS),
+            salts=F.sum("_salts"),
+        )
+        return cls(keys, heaviest, total["salts"]) if total["salts"] else None
+
+    def with_salt_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salts``: the number of tasks that the row's key needs, 1 for an ordinary key."""
+        return (
+            rows.withColumn("_key_hash", _key_hash(rows, self.keys))
+            .join(F.broadcast(self.table), "_key_hash", "left")
+            .fillna({"_salts": 1})
+            .drop("_key_hash")
+        )
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = hot_keys(facts, keys)
+    hot = HotKeys.find(facts, keys)
     if hot is None:
         return facts.join(table, keys, how)
     # The input partition separates even identical rows and, unlike a random number, gives a
     # retried task the same salts whatever order its rows come in.
-    salted = with_salt_count(facts, keys, hot).withColumn(
-        "_salt", F.spark_partition_id() % F.col("_salts")
-    )
-    copies = with_salt_count(table, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salts = F.col("_salts")
+    salted = hot.with_salt_count(facts).withColumn("_salt", F.spark_partition_id() % salts)
+    copies = hot.with_salt_count(table).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Integers are widened first, so that equal keys hash alike on both sides of a join."""
+    types = {key: rows.schema[key].dataType for key in keys}
+    return F.xxhash64(
+        *[F.col(k).cast("bigint") if isinstance(t, IntegralType) else k for k, t in types.items()]
+    )
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return VALUE_BYTES + F.coalesce(F.octet_length(value), F.lit(0))

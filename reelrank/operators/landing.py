@@ -65,9 +65,11 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
         F.greatest(F.lit(False), *is_mistyped), "bad_value"
     )
     is_good = F.col("reject_reason").isNull()
+    # A filter cannot be pushed through a generator, where it would split the line once per column.
+    split_once = F.explode_outer(F.array(split_fields(text)))
     return (
         lines.where(F.col("file_name").startswith(layout.prefix) & ~text.isin("", layout.header))
-        .withColumn("fields", split_fields(text))
+        .withColumn("fields", split_once)
         .withColumns({name: _typed(texts[name], kind) for name, kind in layout.columns.items()})
         .withColumn("reject_reason", reason)
         .select(

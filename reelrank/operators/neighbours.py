@@ -65,14 +65,10 @@ def approximate_neighbours(
 
 
 def _unit_vectors(vectors: DataFrame, key: str) -> DataFrame:
-    length = F.col("length")
-    return (
-        vectors.withColumn("length", F.sqrt(squared_length("features")))
-        .select(
-            F.col(key).cast("bigint").alias("id"),
-            F.when(length > 0, F.transform("features", lambda x: x / length)).alias("features"),
-        )
-        .dropna()
+    lengths = F.array_repeat(F.sqrt(squared_length("features")), F.size("features"))
+    return vectors.where(F.exists("features", lambda x: x != 0)).select(
+        F.col(key).cast("bigint").alias("id"),
+        F.zip_with("features", lengths, lambda x, length: x / length).alias("features"),
     )
 
 

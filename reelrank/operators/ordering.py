@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import Lookup, hot_keys, join_lookup, with_salt_count
+from reelrank.limits import Limits
+from reelrank.operators.joins import HotKeys, Lookup, join_lookup
 from reelrank.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+_SLICES_PER_CORE = 8
+
 
 def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
@@ -84,7 +87,7 @@ def as_of_join(
     states = history.dropna(subset=[*keys, precedence[0]]).select(
         *keys, F.col(precedence[0]).alias("_time"), F.struct(*carried).alias("_state")
     )
-    sequence = (
+    sequence = checkpoint(
         events.withColumn("_time", F.col(event_time))
         .unionByName(states, allowMissingColumns=True)
         .withColumn("_is_event", F.col("_state").isNull())
@@ -113,23 +116,24 @@ def _slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
     """All rows with a ``_slice`` that rises with ``order``, and those of hot groups alone."""
-    hot = hot_keys(rows, keys)
+    hot = HotKeys.find(rows, keys)
     if hot is None:
         return rows.withColumn("_slice", F.lit(0)), None
-    marked = with_salt_count(rows, keys, hot)
+    cores = Limits.of(rows.sparkSession).cores
+    marked = hot.with_salt_count(rows)
     ordinary = marked.where(F.col("_salts") == 1).select(*rows.columns, F.lit(0).alias("_slice"))
     # The origin lets a run of identical rows span slices. Range bounds come from a sample, so the
     # checkpoint is what makes every reader see the same slices.
     hot_rows = checkpoint(
         marked.where(F.col("_salts") > 1)
         .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(min(hot.task_count, _SLICES_PER_CORE * cores), *keys, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     return ordinary.unionByName(hot_rows), hot_rows
 
 
-def _earlier_slices(keys: Sequence[str]):
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from reelrank.functions.vectors import dot, rounded_score
-from reelrank.model import FactorModel, FactorTables
-from reelrank.operators.joins import Lookup, join_lookup
+from reelrank.model import FactorModel, FactorTables, Shape
+from reelrank.operators.joins import ROW_BYTES, VALUE_BYTES, Lookup, join_lookup
 
 
 def vector_lookup(model: FactorModel, kind: str) -> Lookup:
     """``<kind>_id, <kind>_vector`` for the model's users or movies."""
-    vectors, count = {
-        "user": (model.users, model.shape.user_count),
-        "movie": (model.movies, model.shape.movie_count),
-    }[kind]
-    named = vectors.select(f"{kind}_id", F.col("features").alias(f"{kind}_vector"))
-    return Lookup.counted(named, count, 1 + model.shape.rank)
+    vectors = model.users if kind == "user" else model.movies
+    return _sized_vectors(vectors.select(f"{kind}_id", "features"), kind, [model.shape])
 
 
 def id_lookup(model: FactorModel, kind: str) -> Lookup:
@@ -47,20 +46,15 @@ def score_pairs(pairs: DataFrame, model: FactorModel, keep_cold: bool = False) -
 
 def score_by_version(pairs: DataFrame, factors: FactorTables, keep_cold: bool = False) -> DataFrame:
     """Like :func:`score_pairs`, but each row names its own ``model_version``."""
-    shapes = factors.shapes.values()
-    ranks = sorted({shape.rank for shape in shapes})
+    shapes = [factors.shapes[version] for version in factors.versions]
     joined = pairs
-    for kind, vectors, count in (
-        ("user", factors.users, sum(shape.user_count for shape in shapes)),
-        ("movie", factors.movies, sum(shape.movie_count for shape in shapes)),
-    ):
-        named = vectors.withColumnRenamed("features", f"{kind}_vector")
-        lookup = Lookup.counted(named, count, 2 + max(ranks, default=0))
-        keys = ["model_version", f"{kind}_id"]
+    for kind, vectors in (("user", factors.users), ("movie", factors.movies)):
+        usable = vectors.where(F.col("model_version").isin(factors.versions))
+        lookup, keys = _sized_vectors(usable, kind, shapes), ["model_version", f"{kind}_id"]
         joined = join_lookup(joined, lookup, keys, "left" if keep_cold else "inner")
     by_rank = [
         F.when(F.size("movie_vector") == rank, dot("user_vector", "movie_vector", rank))
-        for rank in ranks
+        for rank in sorted({shape.rank for shape in shapes})
     ]
     prediction = rounded_score(F.coalesce(*by_rank, F.lit(None).cast("double")))
     return joined.select(*pairs.columns, prediction.alias("prediction"))
@@ -69,3 +63,13 @@ def score_by_version(pairs: DataFrame, factors: FactorTables, keep_cold: bool =
 def drop_unscored(scored: DataFrame) -> DataFrame:
     """Remove rows whose prediction is null or NaN. NaN would otherwise outrank every number."""
     return scored.dropna(subset=["prediction"])
+
+
+def _sized_vectors(vectors: DataFrame, kind: str, shapes: Sequence[Shape]) -> Lookup:
+    """Vectors all have their version's length, so their size follows from the shapes."""
+    is_single = isinstance(vectors.schema["features"].dataType.elementType, FloatType)
+    element_bytes = VALUE_BYTES // 2 if is_single else VALUE_BYTES
+    fixed_bytes = ROW_BYTES + VALUE_BYTES * (len(vectors.columns) + 2)
+    counts = [shape.user_count if kind == "user" else shape.movie_count for shape in shapes]
+    size = sum(n * (fixed_bytes + element_bytes * shape.rank) for n, shape in zip(counts, shapes))
+    return Lookup(vectors.withColumnRenamed("features", f"{kind}_vector"), sum(counts), size)

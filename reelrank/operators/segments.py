@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -35,33 +37,36 @@ def segment_users(users: DataFrame, segments: int = 8, seed: int = 42) -> DataFr
     means = _segment_means(points, centres)
     while len(means) < min(segments, size["count"]):
         centres = [centres[segment] for segment in sorted(means)]
-        farthest = points.orderBy(F.desc(F.array_min(_squared_distances(centres))), "features")
+        farthest = points.orderBy(F.desc(_nearest(centres)["gap"]), "features")
         centres.append(farthest.first().features)
         means = _segment_means(points, centres)
 
-    to_means = _squared_distances([means.get(segment, []) for segment in range(len(centres))])
-    return users.withColumn("segment", _nearest(centres)).select(
-        "user_id", "segment", F.sqrt(to_means[F.col("segment")]).alias("distance")
+    own_mean = F.get(_literal([means.get(segment, []) for segment in range(len(centres))]), "segment")
+    return users.withColumn("segment", _nearest(centres)["segment"]).select(
+        "user_id", "segment", F.sqrt(_squared_distance(own_mean)).alias("distance")
     )
 
 
-def _squared_distances(centres: Centres) -> Column:
-    def to(centre: Column) -> Column:
-        gaps = F.zip_with("features", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
 
-    return F.transform(F.lit(centres).cast("array<array<double>>"), to)
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("features", centre, lambda x, y: x - y)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
 def _nearest(centres: Centres) -> Column:
-    numbered = F.transform(
-        _squared_distances(centres), lambda gap, index: F.struct(gap, index.alias("segment"))
+    """The squared ``gap`` to the nearest centre, and that centre's ``segment``."""
+    options = F.transform(
+        _literal(centres),
+        lambda centre, n: F.struct(_squared_distance(centre).alias("gap"), n.alias("segment")),
     )
-    return F.array_min(numbered)["segment"]
+    return F.array_min(options)
 
 
 def _segment_means(points: DataFrame, centres: Centres) -> dict[int, list[float]]:
     """The mean vector of each segment that has a member."""
     weight = F.col("weight").cast("double")
     mean = [F.sum(weight * F.col("features")[i]) / F.sum(weight) for i in range(len(centres[0]))]
-    return dict(points.groupBy(_nearest(centres)).agg(F.array(*mean)).collect())
+    return dict(points.groupBy(_nearest(centres)["segment"]).agg(F.array(*mean)).collect())

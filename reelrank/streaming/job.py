@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.sources.scratch import cached
 from reelrank.sources.tables import IncrementalTable
 
 # No row may be dropped as late, so state only grows and has to live on disk, not in the heap.
@@ -58,12 +59,10 @@ class StreamJob:
         return self.table.read()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the batch's state even when every write turns out to be done already.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            # Counting commits the batch's state even when every write turns out to be done already.
+            batch.count()
             self.write(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
