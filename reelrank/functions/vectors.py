@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores have six decimals. Scaling by the next double up makes ``rint`` round halves outwards,
-# as ``round`` does, without that function's slow detour through decimal arithmetic.
+# Scores have six decimals. Scaling by the next double up makes ``rint`` take halves away from zero,
+# as SQL rounding does, without its slow detour through decimal arithmetic.
 SCORE_UNITS = 1e6
 TO_SCORE_UNITS = math.nextafter(SCORE_UNITS, math.inf)
 

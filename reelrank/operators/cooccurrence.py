@@ -21,14 +21,13 @@ from reelrank.operators.tiles import (
     best_per_row,
     block_of,
     by_tile,
-    every_block,
+    copy_per_block,
     flattened,
     map_tiles,
 )
 from reelrank.sources.scratch import checkpoint, checkpoint_measured
 
-_OVERLAPS = "movie_id bigint, block int, shard int, audience bigint, counts binary"
-_OVERLAPS_ARROW = pa.schema(
+_OVERLAPS = pa.schema(
     {
         "movie_id": pa.int64(),
         "block": pa.int32(),
@@ -37,8 +36,7 @@ _OVERLAPS_ARROW = pa.schema(
         "counts": pa.binary(),
     }
 )
-_BEST = "movie_id bigint, place int, other_id bigint, shared_users bigint, similarity double"
-_BEST_ARROW = pa.schema(
+_BEST = pa.schema(
     {
         "movie_id": pa.int64(),
         "place": pa.int32(),
@@ -81,7 +79,7 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     def with_directory(rows: DataFrame, groups: int) -> list[DataFrame]:
         """Pair each ``group`` of rows about one ``block`` with that block's movies."""
         tile = F.col("group") * blocks + F.col("block")
-        copies = directory.withColumn("group", every_block(groups))
+        copies = copy_per_block(directory, "group", groups, "block")
         return [by_tile(side.withColumn("tile", tile), groups * blocks) for side in (rows, copies)]
 
     stripes = blocks * pieces(limits.cores, shards * blocks * blocks)
@@ -93,11 +91,11 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     group = block_of("movie_id", groups).alias("group")
     while shards > _SHARDS_PER_SUM:
         coarser = overlaps.withColumn("shard", (F.col("shard") / _SHARDS_PER_SUM).cast("int"))
-        overlaps = coarser.groupBy(group, "block", "shard").applyInArrow(_add_shards, _OVERLAPS)
+        overlaps = map_groups(coarser.groupBy(group, "block", "shard"), _add_shards, _OVERLAPS)
         shards = pieces(shards, _SHARDS_PER_SUM)
 
     def keep_best(vectors: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST_ARROW).combine_chunks()
+        return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST).combine_chunks()
 
     best = map_tiles(*with_directory(overlaps.select("*", group), groups), keep_best, _BEST)
     return best if blocks == 1 else top_n(best, ["movie_id"], [F.desc("similarity"), "other_id"], n)
@@ -113,9 +111,10 @@ def _deal_baskets(baskets: DataFrame, shards: int, stripes: int, blocks: int) ->
     subjects = baskets.withColumn("stripe", stripe).select(
         "user_id", "stripe", (F.col("others") if stripes == blocks else in_stripe).alias("subjects")
     )
+    others = copy_per_block(baskets, "stripe", stripes, "user_id")
     return (
-        subjects.withColumn("block", every_block(blocks))
-        .unionByName(baskets.withColumn("stripe", every_block(stripes)), allowMissingColumns=True)
+        copy_per_block(subjects, "block", blocks, "user_id")
+        .unionByName(others, allowMissingColumns=True)
         .withColumn("shard", block_of("user_id", shards))
         .withColumn("group", F.col("shard") * stripes + F.col("stripe"))
     )
@@ -125,7 +124,7 @@ def _count_overlaps(baskets: pa.Table, block: pa.Table) -> pa.Table:
     """For each subject movie, how often each movie of the block is in its raters' baskets."""
     others = baskets.select(["user_id", "others"]).drop_null()
     if not baskets.num_rows or not block.num_rows:
-        return _OVERLAPS_ARROW.empty_table()
+        return _OVERLAPS.empty_table()
     block_ids = flattened(block["movies"])[0].field("movie_id").to_numpy()
     other_ids, lengths = flattened(others["others"])
     slots = np.searchsorted(block_ids, other_ids.to_numpy())
@@ -157,7 +156,7 @@ def _best_overlaps(vectors: pa.Table, block: pa.Table, n: int) -> Iterator[pa.Re
         _, place, column, similarity = best_per_row(cosines[None, :], n)
         best = slots[column]
         columns = [np.full(len(best), movie_id), place, block_ids[best], counts[best], similarity]
-        yield pa.record_batch(columns, schema=_BEST_ARROW)
+        yield pa.record_batch(columns, schema=_BEST)
 
 
 def _runs(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -175,7 +174,7 @@ def _pack(vectors: Iterable[tuple[int, int, np.ndarray]], like: pa.Table) -> pa.
         slots = np.flatnonzero(counts)
         packed = np.stack([slots, counts[slots]]).astype("<u4").tobytes()
         rows.append({"movie_id": movie_id, "audience": audience, "counts": packed, **origin})
-    return pa.Table.from_pylist(rows, _OVERLAPS_ARROW)
+    return pa.Table.from_pylist(rows, _OVERLAPS)
 
 
 def _sums(vectors: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from reelrank.limits import Limits, pieces
 from reelrank.operators.cold_start import KINDS, Thresholds, activity, has_both_ids, of_kind
 from reelrank.operators.joins import Lookup, join_lookup
+from reelrank.operators.tiles import map_groups
 from reelrank.sources.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
 # An entity with at most this many rows to spare may be toppled within the same pass.
 _FRAGILE_SPARE_ROWS = 5
-_ENTITIES_ARROW = pa.schema({"kind": pa.string(), "entity_id": pa.int64()})
+_ENTITIES = pa.schema({"kind": pa.string(), "entity_id": pa.int64()})
 
 
 def dense_core(ratings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -68,7 +69,7 @@ def _toppled(ratings: DataFrame, fragile: DataFrame, sizes: dict, pass_no: int)
         links = join_lookup(links, Lookup.counted(spare, sizes[kind], 2), f"{kind}_id")
     groups = pieces(sizes["rows"], Limits.of(ratings.sparkSession).hot_key_rows)
     group = F.pmod(F.xxhash64("movie_id", F.lit(pass_no)), F.lit(groups)).alias("group")
-    return links.groupBy(group).applyInArrow(_follow_chains, "kind string, entity_id bigint")
+    return map_groups(links.groupBy(group), _follow_chains, _ENTITIES)
 
 
 def _follow_chains(links: pa.Table) -> pa.Table:
@@ -85,5 +86,5 @@ def _follow_chains(links: pa.Table) -> pa.Table:
             spare[partner] -= 1
             if spare[partner] == -1:
                 falling.append(partner)
-                toppled.append(dict(zip(_ENTITIES_ARROW.names, partner)))
-    return pa.Table.from_pylist(toppled, _ENTITIES_ARROW)
+                toppled.append(dict(zip(_ENTITIES.names, partner)))
+    return pa.Table.from_pylist(toppled, _ENTITIES)

@@ -20,7 +20,7 @@ from reelrank.operators.cold_start import (
 )
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version, score_pairs
-from reelrank.sources.scratch import checkpoint
+from reelrank.sources.scratch import checkpoint, checkpoint_measured
 
 ACTIVITY_BANDS = (0, 5, 10, 100, 1000)
 LIKED_RATINGS = (4.0, 5.0)
@@ -111,7 +111,7 @@ def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def newly_liked(fresh: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct ``user_id, movie_id`` that are rated highly in ``fresh`` and absent from ``seen``."""
+    """Distinct ``user_id, movie_id`` rated highly in ``fresh`` and absent from ``seen``."""
     pair = ["user_id", "movie_id"]
     liked = Lookup.measure(
         fresh.where(has_both_ids() & F.col("rating").between(*LIKED_RATINGS))
@@ -168,3 +168,23 @@ def exposure(lists: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFra
         .join(rated, "movie_id", "left")
         .fillna(0)
     )
+
+
+def genre_shares(exposed: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre, its share of all ratings and of all list entries, from :func:`exposure`.
+
+    A movie counts fully towards each of its genres; one without any counts towards a null genre.
+    """
+    genres = F.array_distinct(F.array_remove(F.split("genres", r"\|"), ""))
+    counted, totals = checkpoint_measured(
+        exposed.join(movies, "movie_id"), ratings=F.sum("silver_rows"), entries=F.sum("list_count")
+    )
+    return (
+        counted.withColumn("genre", F.explode_outer(genres))
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.try_divide(F.sum("silver_rows"), F.lit(totals["ratings"] or 0)).alias("rating_share"),
+            F.try_divide(F.sum("list_count"), F.lit(totals["entries"] or 0)).alias("list_share"),
+        )
+    )

@@ -21,13 +21,12 @@ from reelrank.operators.tiles import (
     best_per_row,
     block_of,
     by_tile,
-    every_block,
+    copy_per_block,
     flattened,
     map_tiles,
 )
 
-_MATCHES = "query_id bigint, place int, candidate_id bigint, score double"
-_MATCHES_ARROW = pa.schema(
+_MATCHES = pa.schema(
     {"query_id": pa.int64(), "place": pa.int32(), "candidate_id": pa.int64(), "score": pa.float64()}
 )
 # Scores held at once: half a megabyte, which stays in a core's cache while it is searched.
@@ -64,20 +63,18 @@ def top_inner_products(
         block_of(F.col(candidates.key).cast("bigint"), columns).alias("column"),
     ).agg(F.collect_set(F.col(candidates.key).cast("bigint")).alias("excluded"))
     query_tiles = (
-        queries.named("query_id")
-        .withColumn("column", every_block(columns))
+        copy_per_block(queries.named("query_id"), "column", columns, "query_id")
         .unionByName(exclusions.dropna(subset=["query_id"]), allowMissingColumns=True)
         .withColumn("tile", block_of("query_id", stripes) * columns + F.col("column"))
         .drop("column")
     )
     candidate_tiles = (
-        candidates.named("candidate_id")
-        .withColumn("stripe", every_block(stripes))
+        copy_per_block(candidates.named("candidate_id"), "stripe", stripes, "candidate_id")
         .withColumn("tile", F.col("stripe") * columns + block_of("candidate_id", columns))
         .drop("stripe")
     )
-    tile_count = stripes * columns
-    matches = search_tiles(by_tile(query_tiles, tile_count), by_tile(candidate_tiles, tile_count), n)
+    tiles = [by_tile(rows, stripes * columns) for rows in (query_tiles, candidate_tiles)]
+    matches = search_tiles(*tiles, n)
     if columns > 1:
         matches = merge_tiles(matches, n)
     return matches.toDF(queries.key, "place", candidates.key, "score")
@@ -104,7 +101,7 @@ def merge_tiles(matches: DataFrame, n: int) -> DataFrame:
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, n: int) -> pa.Table:
     queries = query_rows.select(["query_id", "features"]).drop_null().sort_by("query_id")
     if not queries.num_rows or not candidate_rows.num_rows:
-        return _MATCHES_ARROW.empty_table()
+        return _MATCHES.empty_table()
     candidates = candidate_rows.sort_by("candidate_id")
     query_ids, candidate_ids = queries["query_id"].to_numpy(), candidates["candidate_id"].to_numpy()
     left = as_matrix(queries["features"])
@@ -120,7 +117,7 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, n: int) -> pa.T
         scores.flat[masked[first:last] - start * width] = -np.inf
         row, place, column, score = best_per_row(scores, n)
         found.append((query_ids[start + row], place, candidate_ids[column], score))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=_MATCHES_ARROW)
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=_MATCHES)
 
 
 def _excluded_cells(rows: pa.Table, query_ids: np.ndarray, candidate_ids: np.ndarray) -> np.ndarray:

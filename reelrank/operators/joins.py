@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from reelrank.limits import Limits
-from reelrank.sources.scratch import checkpoint_counted, checkpoint_measured
+from reelrank.sources.scratch import checkpoint_measured
 
 ROW_BYTES = 24
 VALUE_BYTES = 8
@@ -43,6 +43,10 @@ class Lookup:
         """Wrap rows of numbers whose count is already known."""
         return cls(rows, row_count, row_count * (ROW_BYTES + VALUE_BYTES * values_per_row))
 
+    def renamed(self, *columns: str) -> Lookup:
+        """The same rows under new column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
 
 def join_lookup(
     facts: DataFrame, lookup: Lookup, on: str | Sequence[str], how: str = "inner"

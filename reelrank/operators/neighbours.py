@@ -30,7 +30,7 @@ def exact_neighbours(vectors: DataFrame, key: str, n: int = 10) -> DataFrame:
 
     All-zero vectors have no direction and take no part. Ties go to the lower id.
     """
-    units, count = checkpoint_counted(_unit_vectors(vectors, key))
+    units, count = checkpoint_counted(unit_vectors(vectors, key))
     return _search(units, count, units, count, n).toDF(key, "place", "similar_id", "similarity")
 
 
@@ -45,7 +45,7 @@ def approximate_neighbours(
     """
     grid_point = F.transform("features", rounded_score)
     units, size = checkpoint_measured(
-        _unit_vectors(vectors, key), count=F.count("*"), rank=F.max(F.size("features"))
+        unit_vectors(vectors, key), count=F.count("*"), rank=F.max(F.size("features"))
     )
     count = size["count"]
     if count <= n + 1:
@@ -64,7 +64,8 @@ def approximate_neighbours(
     return matches.toDF(key, "place", "similar_id", "similarity")
 
 
-def _unit_vectors(vectors: DataFrame, key: str) -> DataFrame:
+def unit_vectors(vectors: DataFrame, key: str) -> DataFrame:
+    """``id, features`` scaled to length 1, so that dot products are cosines. Zeros are left out."""
     lengths = F.array_repeat(F.sqrt(squared_length("features")), F.size("features"))
     return vectors.where(F.exists("features", lambda x: x != 0)).select(
         F.col(key).cast("bigint").alias("id"),

@@ -20,18 +20,20 @@ Order = Sequence[Column | str]
 _SLICES_PER_CORE = 8
 
 
-def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``place`` from 1.
+def top_n(
+    rows: DataFrame, keys: Sequence[str], order: Order, n: int, number_as: str = "place"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so a hot group sends ``n`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+    return rows.withColumn(number_as, place).where(F.col(number_as) <= n)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_n(rows, keys, order, 1).drop("place")
+    return top_n(rows, keys, order, 1, number_as="_first").drop("_first")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -126,7 +126,7 @@ def recommend_popular(
 def best_audience(
     model: FactorModel, movies: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """``movie_id, place, user_id, prediction``: who would like a movie most and has not rated it."""
+    """``movie_id, place, user_id, prediction``: the likeliest fans who have not rated it yet."""
     users, listed = _sides(_in_catalog(model, movies))
     return top_inner_products(listed, users, n, ratings).withColumnRenamed("score", "prediction")
 
@@ -172,7 +172,7 @@ def _learn_shortlist(
     user_count = model.shape.user_count
     pilot_size = _FIRST_PILOT_USERS
     while pilot_size < user_count:
-        in_pilot = F.pmod(F.hash(F.col("user_id").cast("bigint")), pieces(user_count, pilot_size)) == 0
+        in_pilot = F.hash(F.col("user_id").cast("bigint")) % pieces(user_count, pilot_size) == 0
         pilot = model.with_users(model.users.where(in_pilot), pilot_size)
         listed, found = checkpoint_measured(
             _search(pilot, ratings.where(in_pilot), n).groupBy("movie_id").count(),

@@ -35,7 +35,7 @@ def finished_grid_runs(runs: DataFrame) -> DataFrame:
 
 
 def run_leaderboard(runs: DataFrame) -> DataFrame:
-    """The finished grid runs; ``is_best`` flags all that tie for their experiment's lowest error."""
+    """The finished grid runs; ``is_best`` flags all with their experiment's lowest error."""
     finished = finished_grid_runs(runs)
     lowest = Lookup.measure(finished.groupBy("experiment").agg(F.min("rmse").alias("lowest")))
     is_best = F.col("rmse") == F.col("lowest")

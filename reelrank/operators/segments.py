@@ -41,7 +41,7 @@ def segment_users(users: DataFrame, segments: int = 8, seed: int = 42) -> DataFr
         centres.append(farthest.first().features)
         means = _segment_means(points, centres)
 
-    own_mean = F.get(_literal([means.get(segment, []) for segment in range(len(centres))]), "segment")
+    own_mean = F.get(_literal([means.get(n, []) for n in range(len(centres))]), "segment")
     return users.withColumn("segment", _nearest(centres)["segment"]).select(
         "user_id", "segment", F.sqrt(_squared_distance(own_mean)).alias("distance")
     )

@@ -6,13 +6,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.vectors import SCORE_UNITS, TO_SCORE_UNITS
+from reelrank.limits import pieces
 
 MAX_TASKS = 100_000
 
+_COPIES_PER_STEP = 32
+
 
 def block_of(key: Column | str, block_count: int) -> Column:
     """The block, from 0, that a key hashes to."""
@@ -24,6 +28,20 @@ def every_block(block_count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(block_count) - 1))
 
 
+def copy_per_block(rows: DataFrame, name: str, block_count: int, key: str) -> DataFrame:
+    """Copy each row once for each block, whose number is added as ``name``.
+
+    Many copies are made in steps with a shuffle between them. Otherwise the one task that holds a
+    small table would have to write it out for every tile of a large one.
+    """
+    if block_count <= _COPIES_PER_STEP:
+        return rows.withColumn(name, every_block(block_count))
+    coarse = copy_per_block(rows, name, pieces(block_count, _COPIES_PER_STEP), key)
+    first = F.col(name) * _COPIES_PER_STEP
+    last = F.least(first + _COPIES_PER_STEP, F.lit(block_count)) - 1
+    return coarse.repartition(name, key).withColumn(name, F.explode(F.sequence(first, last)))
+
+
 def by_tile(rows: DataFrame, tile_count: int, max_tasks: int = MAX_TASKS) -> DataFrame:
     """Give each ``tile`` its own partition if possible: hashing a few would leave cores idle."""
     if tile_count > max_tasks:
@@ -31,13 +49,23 @@ def by_tile(rows: DataFrame, tile_count: int, max_tasks: int = MAX_TASKS) -> Dat
     return rows.repartitionById(tile_count, "tile")
 
 
+def map_groups(
+    groups: GroupedData, task: Callable[[pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Run ``task`` on the rows of each group."""
+    return groups.applyInArrow(task, from_arrow_schema(schema))
+
+
 def map_tiles(
-    left: DataFrame, right: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: pa.Schema,
 ) -> DataFrame:
     """Run ``task`` on both tables' rows of each ``tile``."""
     # Renaming gives the columns new identities. Spark confuses them if both sides share a source.
     left_tiles, right_tiles = (rows.toDF(*rows.columns).groupBy("tile") for rows in (left, right))
-    return left_tiles.cogroup(right_tiles).applyInArrow(task, schema)
+    return left_tiles.cogroup(right_tiles).applyInArrow(task, from_arrow_schema(schema))
 
 
 def flattened(lists: pa.ChunkedArray | pa.Array) -> tuple[pa.Array, np.ndarray]:

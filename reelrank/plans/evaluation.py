@@ -1,4 +1,4 @@
-"""Jobs that judge stored models by their predictions and their top lists."""
+"""Jobs that assess stored models by their predictions and their top lists."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each user's top ten by the movies that they went on to like."""
+    """Assess each user's top ten by the movies that they went on to like."""
     inputs = Inputs(spark, data_dir)
     model, silver = inputs.factors().newest(), inputs.silver()
     known = scoring.id_lookup(model, "user")
@@ -71,6 +71,12 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.exposure(lists, silver, movies)
 
 
+def genre_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which genres the top tens push beyond, or hold below, their share of the ratings."""
+    movies = Inputs(spark, data_dir).table("movies")
+    return evaluation.genre_shares(recommendation_exposure(spark, data_dir), movies)
+
+
 def version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each user's top ten changes between the two newest versions."""
     inputs = Inputs(spark, data_dir)

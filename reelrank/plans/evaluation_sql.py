@@ -96,6 +96,15 @@ SELECT movie_id,
 FROM movies c
 """
 
+GENRE_CALIBRATION = f"""
+WITH exposed AS ({RECOMMENDATION_EXPOSURE}),
+named AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT genre, count(*) AS movie_count,
+       sum(silver_rows) / (SELECT nullif(sum(silver_rows), 0) FROM exposed) AS rating_share,
+       sum(list_count) / (SELECT nullif(sum(list_count), 0) FROM exposed) AS list_share
+FROM exposed LEFT JOIN (SELECT * FROM named WHERE genre <> '') USING (movie_id) GROUP BY 1
+"""
+
 VERSION_CHURN = f"""
 WITH {SILVER}, {LISTS}, old_lists AS ({top_ten(unseen_scores(_SECOND_NEWEST))})
 SELECT user_id, max(movie_id) FILTER (a.place = 1) AS old_first,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import candidates, cooccurrence, neighbours, recommend
+from reelrank.operators import candidates, cooccurrence, explanations, neighbours, recommend
 from reelrank.operators.segments import segment_users
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.tables import Warehouse
@@ -24,6 +24,14 @@ def recommend_unseen(
     return recommend.attach_titles(lists, movies)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each recommendation a reason: the most similar movie that the user rated 4 to 5."""
+    inputs = Inputs(spark, data_dir)
+    model, silver = inputs.factors().newest(), inputs.silver()
+    lists = recommend.recommend_unseen(model, inputs.table("movies"), silver)
+    return explanations.explain(lists, silver, model)
+
+
 def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user a nearly best top ten without scoring the whole catalog for everyone."""
     inputs = Inputs(spark, data_dir)

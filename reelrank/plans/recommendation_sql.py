@@ -14,6 +14,21 @@ WITH {SILVER}, {LISTS}
 SELECT user_id, place, movie_id, title, prediction FROM lists JOIN movies USING (movie_id)
 """
 
+EXPLAIN_RECOMMENDATIONS = f"""
+WITH {SILVER}, {LISTS},
+directions AS (
+    SELECT movie_id AS id, features::DOUBLE[] AS v FROM movie_factors
+    WHERE model_version = {NEWEST_VERSION} AND list_max(v) > 0),
+liked AS (SELECT DISTINCT user_id, movie_id AS liked_id FROM silver WHERE rating BETWEEN 4 AND 5),
+closest AS (
+    SELECT user_id, place, liked_id, round(list_cosine_similarity(a.v, b.v), 6) AS similarity
+    FROM lists JOIN liked USING (user_id)
+    JOIN directions a ON a.id = movie_id JOIN directions b ON b.id = liked_id
+    QUALIFY row_number() OVER (PARTITION BY user_id, place ORDER BY similarity DESC, liked_id) = 1)
+SELECT user_id, place, movie_id, prediction, liked_id, similarity
+FROM lists LEFT JOIN closest USING (user_id, place)
+"""
+
 REFRESH_RECOMMENDATIONS = f"""
 WITH {SILVER}, {LISTS},
 remaining AS (SELECT * FROM {unseen_scores()} ANTI JOIN rating_updates USING (user_id, movie_id))

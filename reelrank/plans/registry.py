@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import runs, versions
@@ -119,5 +119,5 @@ def _updated_pairs(inputs: Inputs) -> DataFrame:
     return inputs.table("rating_updates").select("user_id", "movie_id").distinct()
 
 
-def _version(number: int | None):
+def _version(number: int | None) -> Column:
     return F.lit(number).cast("bigint").alias("model_version")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import call_logs, recommend, serving
-from reelrank.operators.candidates import first_unseen
+from reelrank.operators.candidates import first_unseen, unseen_candidates
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, with_version_as_of
@@ -23,13 +23,20 @@ def serve_recommendations_batched(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the lists that serving would give, without the cost of the JSON round trip."""
+    """Precompute the lists that serving would give, without the cost of going through JSON."""
     inputs = Inputs(spark, data_dir)
     movies = inputs.table("movies")
     lists = recommend.recommend_capped(inputs.factors().newest(), movies, inputs.silver())
     return recommend.attach_titles(lists, movies)
 
 
+def cap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs that serving considers: each silver user's first 500 unseen movies."""
+    inputs = Inputs(spark, data_dir)
+    silver = inputs.silver()
+    return unseen_candidates(silver.select("user_id").distinct(), inputs.table("movies"), silver)
+
+
 def pack_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each silver user's first 500 unseen movies into JSON requests of 50 records."""
     inputs = Inputs(spark, data_dir)
@@ -84,7 +91,8 @@ def recommend_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each user's top ten from the predictions that the endpoint really returned."""
     inputs = Inputs(spark, data_dir)
     titles = Lookup.measure(inputs.table("movies").select("movie_id", "title"))
-    listed = join_lookup(call_logs.latest_per_pair(_served(inputs)), titles, "movie_id", "left_semi")
+    latest = call_logs.latest_per_pair(_served(inputs))
+    listed = join_lookup(latest, titles, "movie_id", "left_semi")
     return join_lookup(recommend.top_n_per_user(listed), titles, "movie_id").select(
         "user_id", "place", "movie_id", "title", "prediction"
     )

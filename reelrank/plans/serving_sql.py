@@ -18,6 +18,11 @@ SELECT user_id, place, movie_id, title, prediction FROM capped JOIN movies USING
 
 SERVE_RECOMMENDATIONS_BATCHED = RECOMMEND_CAPPED
 
+CAP_CANDIDATES = f"""
+WITH {SILVER}
+SELECT user_id, movie_id FROM {first_500_unseen("(SELECT DISTINCT user_id FROM silver)")}
+"""
+
 PACK_REQUESTS = f"""
 WITH {SILVER}
 SELECT user_id, ((turn - 1) // 50 + 1)::INT AS batch_no, count(*)::INT AS record_count,

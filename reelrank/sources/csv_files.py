@@ -1,4 +1,4 @@
-"""Headered UTF-8 CSV files whose text survives a round trip unchanged."""
+"""Headered UTF-8 CSV files whose text reads back exactly as it was written."""
 
 from __future__ import annotations
 

@@ -36,7 +36,8 @@ SCHEMAS = {
     ),
 }
 
-BYTES_PER_MICRO_BATCH = 64 * 1024**3
+# Micro-batches are bounded, and no file is ignored for having an old modification time.
+_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 class Inputs:
@@ -52,13 +53,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS)
         # Written as a glob, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

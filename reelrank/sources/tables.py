@@ -48,6 +48,11 @@ def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
     return sorted(writes)
 
 
+def _since_last_replace(writes: list[Write]) -> list[Write]:
+    start = max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0)
+    return writes[start:]
+
+
 def _write(rows: DataFrame, folder: str, mode: str, label: str = "") -> str:
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
@@ -80,7 +85,7 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        live = self._live_writes()
+        live = _since_last_replace(self.writes())
         base = self.read_writes([write for write in live if write.mode != "upsert"])
         upserts = [write for write in live if write.mode == "upsert"]
         if not upserts:
@@ -107,7 +112,7 @@ class IncrementalTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, one per non-null key, in place of any stored rows with their keys."""
-        live = self._live_writes()
+        live = _since_last_replace(self.writes())
         if not live:
             self.replace(rows, label)
         elif len(live) > UPSERTS_BEFORE_REWRITE:
@@ -115,11 +120,6 @@ class IncrementalTable:
         else:
             self._store(rows, "upsert", label)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that no new read touches, for a retention job to expire."""
-        live = self._live_writes()
-        return [write.path for write in self.writes() if write not in live]
-
     def _store(self, rows: DataFrame, mode: str, label: str) -> None:
         if not self.has(label):
             _write(self._conform(rows), self.folder, mode, label)
@@ -128,11 +128,6 @@ class IncrementalTable:
         fields = StructType.fromDDL(self.schema)
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
-    def _live_writes(self) -> list[Write]:
-        writes = self.writes()
-        start = max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0)
-        return writes[start:]
-
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.key, "left_anti").select(*base.columns).unionByName(changes)
 
@@ -178,6 +173,11 @@ class Warehouse:
             raise LookupError(f"no table {name!r} in {self.folder}")
         return self._publish(name, writes[-1].path)
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """A table's folders that no new read touches, for a retention job to expire."""
+        writes = finished_writes(self.spark, self.path(name))
+        return [write.path for write in writes[: len(writes) - len(_since_last_replace(writes))]]
+
     def _publish(self, name: str, path: str, schema: StructType | None = None) -> DataFrame:
         """Point the name at the files. The table is external, so dropping it leaves them alone."""
         table = f"{self.database}.{name}"

@@ -23,7 +23,7 @@ class TopLists:
         self.table.replace(_one_row_per_user(lists))
 
     def replace_for(self, users: DataFrame, lists: DataFrame) -> None:
-        """Replace only the lists of ``users``. One who is missing from ``lists`` ends up with none."""
+        """Replace only the lists of ``users``; one who is absent from ``lists`` keeps none."""
         before = (
             users.select("user_id")
             .distinct()
@@ -41,7 +41,7 @@ class TopLists:
         self.table.upsert(changed.withColumn("entries", entries))
 
     def read(self) -> DataFrame:
-        """One row per entry; ``is_new`` tells that its movie was not on the user's previous list."""
+        """One row per entry; ``is_new`` if its movie was not on the user's previous list."""
         return self.table.read().select("user_id", F.inline("entries"))
 
 

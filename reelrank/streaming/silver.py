@@ -43,7 +43,9 @@ class IncrementalSilver:
             "live_activity", "kind string, entity_id bigint, raw_rows bigint", _ENTITY
         )
         self.waiting = warehouse.incremental("live_waiting_ratings", _RATING)
-        self.ratings = warehouse.incremental("live_silver_ratings", f"{_RATING}, had_waited boolean")
+        self.ratings = warehouse.incremental(
+            "live_silver_ratings", f"{_RATING}, had_waited boolean"
+        )
         self.user_stats = warehouse.incremental(
             "live_silver_user_stats",
             "user_id bigint, total_ratings bigint, avg_rating double, std_rating double, "

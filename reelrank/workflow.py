@@ -21,7 +21,7 @@ from reelrank.sources.inputs import SCHEMAS
 from reelrank.sources.literals import literal_rows
 from reelrank.sources.model_store import ModelStore, utc_now
 from reelrank.sources.run_history import RUN_SCHEMA, log_runs, run_history
-from reelrank.sources.scratch import cached
+from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,8 @@ def run_workflow(
     recommendations = warehouse.overwrite_table("recommendations", lists)
     log.info("stored %d recommendations", recommendations.count())
 
-    for name, bars in dashboard.panels(silver, movies, run_history(warehouse).read(), model).items():
+    charts = dashboard.panels(silver, movies, run_history(warehouse).read(), model)
+    for name, bars in charts.items():
         warehouse.overwrite_table(f"dashboard_{name}", bars)
     return Report(bronze_rows, attrition, search, recommendations)
 
@@ -134,12 +135,12 @@ def search_and_register(
     adds neither runs nor a version, while new ratings add both.
     """
     started_at = utc_now()
-    with cached(splits.split_by_hash(als.rating_cells(silver))) as cells:
-        checksum = F.bit_xor(F.xxhash64("user_id", "movie_id", "weight", F.col("total").cast("float")))
-        summary = sorted(cells.groupBy("split_name").agg(F.sum("weight"), checksum).collect())
-        split_rows = {"train": 0, "test": 0} | {name: rows for name, rows, _ in summary}
-        log.info("holdout: %s", split_rows)
-        trials = tuning.grid_search(*splits.sides(cells), grid, iterations)
+    cells = checkpoint(splits.split_by_hash(als.rating_cells(silver)))
+    checksum = F.bit_xor(F.xxhash64("user_id", "movie_id", "weight", F.col("total").cast("float")))
+    summary = sorted(cells.groupBy("split_name").agg(F.sum("weight"), checksum).collect())
+    split_rows = {"train": 0, "test": 0} | {name: rows for name, rows, _ in summary}
+    log.info("holdout: %s", split_rows)
+    trials = tuning.grid_search(*splits.sides(cells), grid, iterations)
     identity = repr((model_name, dataset, [tuple(row) for row in summary], tuple(grid), iterations))
 
     def record(runs: Sequence[dict]) -> list[str]:

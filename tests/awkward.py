@@ -79,7 +79,8 @@ def _movies():
 
 
 def _tags():
-    words = [None, "", "  ", "Cosy", " cosy ", "ÉPIQUE", "épique", "null", 'a,"b"\n', "\tx", "🍿", "ｚ"]
+    words = [None, "", "  ", "Cosy", " cosy ", "ÉPIQUE", "épique", "null"]
+    words += ['a,"b"\n', "\tx", "🍿", "ｚ"]
     return [(_some(USERS), _some(MOVIES), _random.choice(words), _epoch()) for _ in range(150)]
 
 

@@ -64,9 +64,8 @@ def recall_of(found, queries, candidates, excluded):
 
 @pytest.fixture
 def hand_made(spark):
-    model = make_model(
-        spark, {1: [1, 0.5], 2: [0, 2]}, {10: [2, 2], 20: [1, 1], 50: [3, 0], 60: [2, 2], 70: [9, 9]}
-    )
+    movie_vectors = {10: [2, 2], 20: [1, 1], 50: [3, 0], 60: [2, 2], 70: [9, 9]}
+    model = make_model(spark, {1: [1, 0.5], 2: [0, 2]}, movie_vectors)
     movies = id_table(spark, "movie_id", [10, 20, 30, 40, 50, 60])
     return model, movies, frame(spark, PAIRS, [(1, 10), (1, 20), (2, 10), (2, 10), (None, 50)])
 
@@ -151,7 +150,7 @@ def test_users_who_exhaust_the_shortlist_still_get_full_lists(spark):
     users, movies = random_vectors(1500, 6, seed=1), random_vectors(900, 6, seed=2)
     users[0] = np.zeros(6)
     longest_first = sorted(movies, key=lambda movie: -movies[movie].sum())
-    seen = {(user, m) for user, count in ((7, 800), (8, 897), (9, 900)) for m in longest_first[:count]}
+    seen = {(user, m) for user, n in ((7, 800), (8, 897), (9, 900)) for m in longest_first[:n]}
     model = make_model(spark, users, movies)
 
     found = recommend.recommend_from_shortlist(model, model.movies, frame(spark, PAIRS, list(seen)))
@@ -198,7 +197,7 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, medium_dir):
 def test_segments_are_all_used_although_most_users_are_alike(spark, distinct):
     users = {user: [10.0**user if user < distinct else 1.0, 0.0] for user in range(300)}
 
-    segments = {row[0]: row[1] for row in rows_of(segment_users(vector_table(spark, "user_id", users)))}
+    segments = dict(rows_of(segment_users(vector_table(spark, "user_id", users)).drop("distance")))
 
     assert set(segments.values()) == set(range(min(distinct, 8)))
     assert Counter(segments.values())[segments[0]] >= 301 - distinct

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.ordering import as_of_join, number_rows
+from reelrank.operators.tiles import copy_per_block
 from reelrank.operators.versions import with_version_as_of
 from tests.awkward import moment
 from tests.support import assert_same_table, frame, rows_of
@@ -39,8 +40,9 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_limits, how):
 
 def test_salting_spreads_copies_and_nulls(spark, tiny_limits):
     table = spark.range(3000).select(F.col("id").alias("key"), F.col("id").alias("label"))
-    assert largest_task_share(skewed(spark).join(table, "key", "left")) > 1 / 3
-    assert largest_task_share(join_lookup(skewed(spark), Lookup.measure(table), "key", "left")) < 1 / 4
+    facts = skewed(spark)
+    assert largest_task_share(facts.join(table, "key", "left")) > 1 / 3
+    assert largest_task_share(join_lookup(facts, Lookup.measure(table), "key", "left")) < 1 / 4
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, tiny_limits, capsys):
@@ -50,6 +52,12 @@ def test_only_a_measured_small_table_is_broadcast(spark, tiny_limits, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_many_copies_of_one_row_are_made_by_many_tasks(spark, tiny_limits):
+    copies = copy_per_block(spark.range(1, numPartitions=1), "block", 2500, "id")
+    assert rows_of(copies) == [(0, block) for block in range(2500)]
+    assert largest_task_share(copies) < 1 / 4
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_rows_of_hot_groups_are_numbered_in_order(spark, tiny_limits, keys):
     rows = skewed(spark).select(*keys, "value")

@@ -73,7 +73,7 @@ def test_the_newest_upsert_wins_before_and_after_a_rewrite(spark, warehouse):
         if step % 6 == 0:
             assert {key: value for value, key in rows_of(table.read())} == expected
     assert table.read().count() == len(expected)
-    assert len(table.superseded_paths()) == UPSERTS_BEFORE_REWRITE + 1
+    assert len(warehouse.superseded_paths("items")) == UPSERTS_BEFORE_REWRITE + 1
 
 
 @pytest.mark.parametrize("table", ["ratings", "movies", "movie_tags"])

@@ -37,13 +37,14 @@ class Stopped(Exception):
     pass
 
 
-def stop_after_each_write(patch):
+def stop_after_write(patch, number):
     """Fail right after a table write has finished, before anything else hears of it."""
-    write = tables._write
+    write, calls = tables._write, count(1)
 
     def write_and_stop(*args):
         write(*args)
-        raise Stopped
+        if next(calls) == number:
+            raise Stopped
 
     patch.setattr(tables, "_write", write_and_stop)
 
@@ -62,11 +63,12 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name)
     job(spark, str(data), store)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        stop_after_each_write(patch)
+        stop_after_write(patch, 1)
         job(spark, str(data), store)
     deliver(2)
 
-    assert_same_table(job(spark, str(data), store), run_sql(getattr(streams_sql, name.upper()), data))
+    expected = run_sql(getattr(streams_sql, name.upper()), data)
+    assert_same_table(job(spark, str(data), store), expected)
 
 
 def test_silver_and_its_statistics_survive_a_stop_at_every_step(
@@ -77,18 +79,11 @@ def test_silver_and_its_statistics_survive_a_stop_at_every_step(
     updates = frame(spark, "rating_updates", updates * 2)
     silver = IncrementalSilver(warehouse)
     silver.load_history(frame(spark, "ratings", rows[:400]))
-    write = tables._write
-
-    for stop_at in range(1, 5):
-        calls = count(1)
-
-        def write_and_maybe_stop(*args, calls=calls, stop_at=min(stop_at, 2)):
-            write(*args)
-            if next(calls) == stop_at:
-                raise Stopped
 
+    # Each attempt appends to the raw table first, and then gets one step further than the last.
+    for number in (1, 2, 2, 2):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(tables, "_write", write_and_maybe_stop)
+            stop_after_write(patch, number)
             silver.apply_updates(updates)
     silver.apply_updates(updates)
 
@@ -118,7 +113,8 @@ def test_scoring_switches_to_a_retrained_model_without_stopping(spark, tmp_path,
     scoring = scorer.start()
     try:
         for wave, update_ids in enumerate(([1, 2, 3, 4, 5, 5, 5], [5, 6])):
-            add_file(tmp_path, "rating_updates", [(n, newcomer, 3, 5.0, 0, START) for n in update_ids])
+            updates = [(n, newcomer, 3, 5.0, 0, START) for n in update_ids]
+            add_file(tmp_path, "rating_updates", updates)
             trainer.catch_up()
             add_file(tmp_path, "serving_requests", [(wave, START, body), (0, START, body)])
             scoring.processAllAvailable()

@@ -53,8 +53,8 @@ def test_a_stopped_run_is_completed_without_doubling_anything(
     assert model.version == report.search.version == 1
     listed = model.movies.join(warehouse.read_table("bronze_movies"), "movie_id")
     seen = set(rows_of(silver.select("user_id", "movie_id")))
-    expected = top_lists(vectors_of(model.users, "user_id"), vectors_of(listed, "movie_id"), seen, 10)
-    assert rows_of(report.recommendations.drop("title")) == expected
+    users, movies = vectors_of(model.users, "user_id"), vectors_of(listed, "movie_id")
+    assert rows_of(report.recommendations.drop("title")) == top_lists(users, movies, seen, 10)
     for panel in ("ratings", "runs", "users", "movies"):
         assert not warehouse.read_table(f"dashboard_{panel}").isEmpty()
 
