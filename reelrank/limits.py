@@ -11,6 +11,9 @@ HOT_KEY_ROWS = "spark.reelrank.hotKeyRows"
 TASK_VALUES = "spark.reelrank.taskValues"
 BLOCK_SIZE = "spark.reelrank.blockSize"
 
+# The most partitions that any shuffle here asks for.
+MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Limits:

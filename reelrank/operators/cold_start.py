@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import band
 from reelrank.functions.times import utc_time
+from reelrank.literals import literal_rows
 from reelrank.operators.joins import Lookup, join_lookup
-from reelrank.sources.literals import literal_rows
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 KINDS = ("user", "movie")
 

@@ -25,7 +25,7 @@ from reelrank.operators.tiles import (
     flattened,
     map_tiles,
 )
-from reelrank.sources.scratch import checkpoint, checkpoint_measured
+from reelrank.scratch import checkpoint, checkpoint_measured
 
 _OVERLAPS = pa.schema(
     {

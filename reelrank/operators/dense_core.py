@@ -14,7 +14,7 @@ from reelrank.limits import Limits, pieces
 from reelrank.operators.cold_start import KINDS, Thresholds, activity, has_both_ids, of_kind
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.tiles import map_groups
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 

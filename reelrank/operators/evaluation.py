@@ -20,7 +20,7 @@ from reelrank.operators.cold_start import (
 )
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version, score_pairs
-from reelrank.sources.scratch import checkpoint, checkpoint_measured
+from reelrank.scratch import checkpoint, checkpoint_measured
 
 ACTIVITY_BANDS = (0, 5, 10, 100, 1000)
 LIKED_RATINGS = (4.0, 5.0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from reelrank.limits import Limits
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 ROW_BYTES = 24
 VALUE_BYTES = 8

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import rounded_score, squared_length
-from reelrank.limits import Limits, pieces
+from reelrank.limits import MAX_TASKS, Limits, pieces
 from reelrank.operators.inner_product import Vectors, merge_tiles, search_tiles, top_inner_products
 from reelrank.operators.joins import VALUE_BYTES, Lookup, join_lookup
 from reelrank.operators.ordering import top_n
-from reelrank.operators.tiles import MAX_TASKS, as_lists, as_matrix, by_tile, every_block
-from reelrank.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
+from reelrank.operators.tiles import as_lists, as_matrix, by_tile, every_block
+from reelrank.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 log = logging.getLogger(__name__)
 

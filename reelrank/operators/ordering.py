@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelrank.limits import Limits
+from reelrank.limits import MAX_TASKS, Limits
 from reelrank.operators.joins import HotKeys, Lookup, join_lookup
-from reelrank.sources.scratch import checkpoint
+from reelrank.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
-_SLICES_PER_CORE = 8
+# Slices are hashed to tasks, which only evens out if there are several per core.
+_SLICES_PER_CORE = 4
 
 
 def top_n(
@@ -121,7 +122,7 @@ def _slice_hot_groups(
     hot = HotKeys.find(rows, keys)
     if hot is None:
         return rows.withColumn("_slice", F.lit(0)), None
-    cores = Limits.of(rows.sparkSession).cores
+    slices = max(_SLICES_PER_CORE * Limits.of(rows.sparkSession).cores, hot.task_count)
     marked = hot.with_salt_count(rows)
     ordinary = marked.where(F.col("_salts") == 1).select(*rows.columns, F.lit(0).alias("_slice"))
     # The origin lets a run of identical rows span slices. Range bounds come from a sample, so the
@@ -129,7 +130,7 @@ def _slice_hot_groups(
     hot_rows = checkpoint(
         marked.where(F.col("_salts") > 1)
         .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(min(hot.task_count, _SLICES_PER_CORE * cores), *keys, *order, "_origin")
+        .repartitionByRange(min(slices, MAX_TASKS), *keys, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     return ordinary.unionByName(hot_rows), hot_rows

@@ -15,7 +15,7 @@ from reelrank.operators.inner_product import Vectors, top_inner_products
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.ordering import top_n
 from reelrank.operators.scoring import drop_unscored, vector_lookup
-from reelrank.sources.scratch import checkpoint, checkpoint_measured
+from reelrank.scratch import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 

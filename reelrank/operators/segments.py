@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 Centres = list[list[float]]
 

@@ -16,7 +16,7 @@ from reelrank.functions import payloads
 from reelrank.functions.numbers import parse_int64
 from reelrank.model import FactorModel
 from reelrank.operators.scoring import score_pairs
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 

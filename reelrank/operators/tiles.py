@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.vectors import SCORE_UNITS, TO_SCORE_UNITS
-from reelrank.limits import pieces
-
-MAX_TASKS = 100_000
+from reelrank.limits import MAX_TASKS, pieces
 
 _COPIES_PER_STEP = 32
 

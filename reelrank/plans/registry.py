@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.literals import literal_rows
 from reelrank.operators import runs, versions
 from reelrank.operators.evaluation import compare_models
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version, score_pairs
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, STAGING
 from reelrank.sources.inputs import Inputs
-from reelrank.sources.literals import literal_rows
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.tables import Warehouse
 

@@ -10,10 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelrank.literals import literal_rows
 from reelrank.model import FactorModel, FactorTables, Shape
 from reelrank.operators.versions import PRODUCTION, resolve_alias, version_number
 from reelrank.sources.inputs import SCHEMAS, Inputs
-from reelrank.sources.literals import literal_rows
 from reelrank.sources.tables import Warehouse
 
 # What a stored model takes and returns. The rating is accepted but has no effect.

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.sources.literals import literal_rows
-from reelrank.sources.scratch import new_folder
+from reelrank.literals import literal_rows
+from reelrank.scratch import new_folder
 
 # After this many upserts the next one rewrites the table, which keeps reading cheap.
 UPSERTS_BEFORE_REWRITE = 16

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.sources.scratch import cached
+from reelrank.scratch import cached
 from reelrank.sources.tables import IncrementalTable
 
 # No row may be dropped as late, so state only grows and has to live on disk, not in the heap.

@@ -13,7 +13,7 @@ from reelrank.functions.times import seconds_between, utc_date, utc_time
 from reelrank.model import FactorModel
 from reelrank.operators.profiling import rating_statistics
 from reelrank.operators.scoring import score_pairs
-from reelrank.sources.scratch import checkpoint
+from reelrank.scratch import checkpoint
 from reelrank.sources.tables import Warehouse
 from reelrank.streaming.job import StreamJob, first_deliveries
 

@@ -10,18 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelrank.literals import literal_rows
 from reelrank.operators import als, dashboard, profiling, splits, tuning
 from reelrank.operators.cold_start import Thresholds, cold_start_filter, convert_epoch
 from reelrank.operators.least_squares import Setting
 from reelrank.operators.recommend import attach_titles, recommend_unseen
 from reelrank.operators.runs import REGISTRATION_RUN
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION
+from reelrank.scratch import checkpoint
 from reelrank.sources.csv_files import read_csv
 from reelrank.sources.inputs import SCHEMAS
-from reelrank.sources.literals import literal_rows
 from reelrank.sources.model_store import ModelStore, utc_now
 from reelrank.sources.run_history import RUN_SCHEMA, log_runs, run_history
-from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)

@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelrank import scratch
 from reelrank.model import FactorModel, Shape
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, current_aliases
 from reelrank.plans import ingestion, registry
-from reelrank.sources import scratch
 from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.inputs import SCHEMAS, Inputs
 from reelrank.sources.model_store import SIGNATURE, ModelStore
