@@ -9,6 +9,7 @@ entries of each become rows. No user or movie is capped, sampled or held by a si
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from reelrank.operators.tiles import (
     by_tile,
     copy_per_block,
     flattened,
+    map_groups,
     map_tiles,
 )
 from reelrank.scratch import checkpoint, checkpoint_measured
@@ -49,6 +51,43 @@ _SHARDS_PER_SUM = 32
 _VALUES_PER_PAIR = 8
 
 
+@dataclass(frozen=True)
+class _Directory:
+    """One row per ``block``, listing its ``movies`` by id with their audience sizes."""
+
+    rows: DataFrame
+    blocks: int
+    movie_count: int
+    pair_count: int
+
+    @classmethod
+    def of(cls, baskets: DataFrame, blocks: int) -> _Directory:
+        rows, size = checkpoint_measured(
+            baskets.select("block", F.explode("others").alias("movie_id"))
+            .groupBy("block", "movie_id")
+            .agg(F.count("*").alias("audience"))
+            .groupBy("block")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("movie_id", "audience"))).alias("movies"),
+                F.sum("audience").alias("pairs"),
+            ),
+            movies=F.sum(F.size("movies")),
+            pairs=F.sum("pairs"),
+        )
+        return cls(rows, blocks, size["movies"] or 0, size["pairs"] or 0)
+
+    @property
+    def counts_per_block(self) -> int:
+        """How many overlap counts all movies together can have with one block."""
+        return self.movie_count * pieces(self.movie_count, self.blocks)
+
+    def tiled_with(self, rows: DataFrame, groups: int) -> list[DataFrame]:
+        """Make each ``group`` of rows about one ``block`` a tile, and send it that block's row."""
+        tile = F.col("group") * self.blocks + F.col("block")
+        sides = rows, copy_per_block(self.rows, "group", groups, "block")
+        return [by_tile(side.withColumn("tile", tile), groups * self.blocks) for side in sides]
+
+
 def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     """``movie_id, place, other_id, shared_users, similarity`` of each movie's ``n`` closest.
 
@@ -62,62 +101,54 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("user_id", block_of("movie_id", blocks).alias("block"))
         .agg(F.collect_set("movie_id").alias("others"))
     )
-    audiences, size = checkpoint_measured(
-        baskets.select(F.explode("others").alias("movie_id"))
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("audience")),
-        movies=F.count("*"),
-        pairs=F.sum("audience"),
-    )
-    shards = pieces((size["pairs"] or 0) * _VALUES_PER_PAIR, limits.task_values * blocks)
-    directory = checkpoint(
-        audiences.groupBy(block_of("movie_id", blocks).alias("block")).agg(
-            F.sort_array(F.collect_list(F.struct("movie_id", "audience"))).alias("movies")
-        )
-    )
-
-    def with_directory(rows: DataFrame, groups: int) -> list[DataFrame]:
-        """Pair each ``group`` of rows about one ``block`` with that block's movies."""
-        tile = F.col("group") * blocks + F.col("block")
-        copies = copy_per_block(directory, "group", groups, "block")
-        return [by_tile(side.withColumn("tile", tile), groups * blocks) for side in (rows, copies)]
-
-    stripes = blocks * pieces(limits.cores, shards * blocks * blocks)
-    dealt = _deal_baskets(baskets, shards, stripes, blocks)
-    overlaps = map_tiles(*with_directory(dealt, shards * stripes), _count_overlaps, _OVERLAPS)
-
-    values_per_movie = 2 * min(shards, _SHARDS_PER_SUM) * pieces(size["movies"], blocks)
-    groups = max(limits.cores, pieces(size["movies"] * values_per_movie, limits.task_values))
-    group = block_of("movie_id", groups).alias("group")
-    while shards > _SHARDS_PER_SUM:
-        coarser = overlaps.withColumn("shard", (F.col("shard") / _SHARDS_PER_SUM).cast("int"))
-        overlaps = map_groups(coarser.groupBy(group, "block", "shard"), _add_shards, _OVERLAPS)
-        shards = pieces(shards, _SHARDS_PER_SUM)
-
-    def keep_best(vectors: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST).combine_chunks()
-
-    best = map_tiles(*with_directory(overlaps.select("*", group), groups), keep_best, _BEST)
+    directory = _Directory.of(baskets, blocks)
+    shards = pieces(directory.pair_count * _VALUES_PER_PAIR, limits.task_values * blocks)
+    overlaps = _overlaps_per_shard(baskets, directory, shards, limits)
+    best = _best_per_block(overlaps, directory, shards, limits, n)
     return best if blocks == 1 else top_n(best, ["movie_id"], [F.desc("similarity"), "other_id"], n)
 
 
-def _deal_baskets(baskets: DataFrame, shards: int, stripes: int, blocks: int) -> DataFrame:
-    """For each stripe and block, a user's ``subjects`` in the stripe and ``others`` in the block.
+def _overlaps_per_shard(
+    baskets: DataFrame, directory: _Directory, shards: int, limits: Limits
+) -> DataFrame:
+    """A task gets a shard's ``subjects`` in one stripe of movies and its ``others`` in one block.
 
-    A stripe is a block, or a part of one if there would otherwise be too few tasks.
+    A stripe is a block, or a part of one if that is needed to fit in memory or to use every core.
     """
+    blocks = directory.blocks
+    for_memory = pieces(directory.counts_per_block, limits.task_values)
+    stripes = blocks * pieces(max(for_memory, pieces(limits.cores, shards * blocks)), blocks)
     stripe = F.explode(F.sequence(F.col("block"), F.lit(stripes - 1), F.lit(blocks)))
     in_stripe = F.filter("others", lambda movie_id: block_of(movie_id, stripes) == F.col("stripe"))
     subjects = baskets.withColumn("stripe", stripe).select(
         "user_id", "stripe", (F.col("others") if stripes == blocks else in_stripe).alias("subjects")
     )
     others = copy_per_block(baskets, "stripe", stripes, "user_id")
-    return (
+    dealt = (
         copy_per_block(subjects, "block", blocks, "user_id")
         .unionByName(others, allowMissingColumns=True)
         .withColumn("shard", block_of("user_id", shards))
         .withColumn("group", F.col("shard") * stripes + F.col("stripe"))
     )
+    return map_tiles(*directory.tiled_with(dealt, shards * stripes), _count_overlaps, _OVERLAPS)
+
+
+def _best_per_block(
+    overlaps: DataFrame, directory: _Directory, shards: int, limits: Limits, n: int
+) -> DataFrame:
+    """Add up the shards in a tree, for groups of movies small enough to fit in memory."""
+
+    def keep_best(vectors: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST).combine_chunks()
+
+    counts_per_sum = directory.counts_per_block * min(shards, _SHARDS_PER_SUM)
+    groups = max(limits.cores, pieces(counts_per_sum, limits.task_values))
+    group = block_of("movie_id", groups).alias("group")
+    while shards > _SHARDS_PER_SUM:
+        coarser = overlaps.withColumn("shard", (F.col("shard") / _SHARDS_PER_SUM).cast("int"))
+        overlaps = map_groups(coarser.groupBy(group, "block", "shard"), _add_shards, _OVERLAPS)
+        shards = pieces(shards, _SHARDS_PER_SUM)
+    return map_tiles(*directory.tiled_with(overlaps.select("*", group), groups), keep_best, _BEST)
 
 
 def _count_overlaps(baskets: pa.Table, block: pa.Table) -> pa.Table:

@@ -1,14 +1,21 @@
-"""Every job that has a SQL statement beside it returns exactly what the statement does."""
+"""Every job that has a SQL statement beside it returns exactly what the statement does.
+
+The jobs of one data set run side by side in one session. That is quicker, and shows that they do
+not disturb each other.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from reelrank.cli import JOBS
-from tests.support import assert_same_table, run_sql
+from tests.support import TINY_LIMITS, assert_same_table, run_sql, settings
+
+LIMITS = {"small_dir": {}, "awkward_dir": TINY_LIMITS, "empty_dir": {}}
 
 
 def statement_for(name: str) -> str | None:
@@ -16,23 +23,21 @@ def statement_for(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-each_job = pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
-
-
-def check(spark, name, folder):
-    assert_same_table(JOBS[name](spark, folder), run_sql(statement_for(name), folder))
-
-
-@each_job
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module", params=LIMITS)
+def finished(request, spark):
+    """A data folder, and the outcome on it of each job that was selected for testing."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["finished"] == request.param]
 
+    def run(name):
+        return JOBS[name](spark, folder).toArrow()
 
-@each_job
-def test_on_awkward_tables_with_cluster_plans(spark, awkward_dir, tiny_limits, name):
-    check(spark, name, awkward_dir)
+    with settings(spark, LIMITS[request.param]), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
+def test_job_matches_its_statement(finished, name):
+    folder, outcomes = finished
+    assert_same_table(outcomes[name].result(), run_sql(statement_for(name), folder))
