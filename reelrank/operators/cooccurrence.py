@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from reelrank.operators.tiles import (
     flattened,
     map_groups,
     map_tiles,
+    with_items,
 )
 from reelrank.scratch import checkpoint, checkpoint_measured
 
@@ -47,6 +49,7 @@ _BEST = pa.schema(
         "similarity": pa.float64(),
     }
 )
+_PACKED = np.dtype("<u4")
 _SHARDS_PER_SUM = 32
 _VALUES_PER_PAIR = 8
 
@@ -153,21 +156,22 @@ def _best_per_block(
 
 def _count_overlaps(baskets: pa.Table, block: pa.Table) -> pa.Table:
     """For each subject movie, how often each movie of the block is in its raters' baskets."""
-    others = baskets.select(["user_id", "others"]).drop_null()
+    others = with_items(baskets, "others")
     if not baskets.num_rows or not block.num_rows:
         return _OVERLAPS.empty_table()
     block_ids = flattened(block["movies"])[0].field("movie_id").to_numpy()
     other_ids, lengths = flattened(others["others"])
-    slots = np.searchsorted(block_ids, other_ids.to_numpy())
-    basket_of = dict(zip(others["user_id"].to_pylist(), np.split(slots, np.cumsum(lengths))))
+    slots = np.searchsorted(block_ids, other_ids.to_numpy()).astype(_PACKED).tobytes()
+    spans = pairwise([0, *(np.cumsum(lengths) * _PACKED.itemsize).tolist()])
+    basket_of = {user: slots[a:b] for user, (a, b) in zip(others["user_id"].to_numpy(), spans)}
     subject_ids, lengths = flattened(baskets["subjects"])
-    raters = np.repeat(baskets["user_id"].to_numpy(), lengths)
+    own_baskets = [basket_of.get(user, b"") for user in baskets["user_id"].to_numpy()]
+    basket_per_subject = np.repeat(np.array(own_baskets, dtype=object), lengths)
 
     def vectors() -> Iterator[tuple[int, int, np.ndarray]]:
-        nothing = slots[:0]
-        for movie_id, rows in _runs(subject_ids.to_numpy()):
-            rated = np.concatenate([basket_of.get(user, nothing) for user in raters[rows].tolist()])
-            yield movie_id, len(rows), np.bincount(rated)
+        for movie_id, raters in _runs(subject_ids.to_numpy()):
+            rated = np.frombuffer(b"".join(basket_per_subject[raters]), _PACKED)
+            yield movie_id, len(raters), np.bincount(rated)
 
     return _pack(vectors(), like=baskets)
 
@@ -203,7 +207,7 @@ def _pack(vectors: Iterable[tuple[int, int, np.ndarray]], like: pa.Table) -> pa.
     rows = []
     for movie_id, audience, counts in vectors:
         slots = np.flatnonzero(counts)
-        packed = np.stack([slots, counts[slots]]).astype("<u4").tobytes()
+        packed = np.stack([slots, counts[slots]]).astype(_PACKED).tobytes()
         rows.append({"movie_id": movie_id, "audience": audience, "counts": packed, **origin})
     return pa.Table.from_pylist(rows, _OVERLAPS)
 
@@ -212,6 +216,6 @@ def _sums(vectors: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each movie with the sums of its packed audiences and counts."""
     packed, audiences = vectors["counts"], vectors["audience"].to_numpy()
     for movie_id, rows in _runs(vectors["movie_id"].to_numpy()):
-        parts = [np.frombuffer(packed[row].as_buffer(), "<u4").reshape(2, -1) for row in rows]
+        parts = [np.frombuffer(packed[row].as_buffer(), _PACKED).reshape(2, -1) for row in rows]
         slots, counts = np.hstack(parts)
         yield movie_id, int(audiences[rows].sum()), np.bincount(slots, counts).astype(np.int64)

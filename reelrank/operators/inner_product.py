@@ -24,6 +24,7 @@ from reelrank.operators.tiles import (
     copy_per_block,
     flattened,
     map_tiles,
+    with_items,
 )
 
 _MATCHES = pa.schema(
@@ -99,7 +100,7 @@ def merge_tiles(matches: DataFrame, n: int) -> DataFrame:
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, n: int) -> pa.Table:
-    queries = query_rows.select(["query_id", "features"]).drop_null().sort_by("query_id")
+    queries = with_items(query_rows, "features").sort_by("query_id")
     if not queries.num_rows or not candidate_rows.num_rows:
         return _MATCHES.empty_table()
     candidates = candidate_rows.sort_by("candidate_id")

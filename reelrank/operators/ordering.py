@@ -1,7 +1,7 @@
 """Operators that depend on the order within a group, for groups of any size.
 
 A window sorts each group in one task. Here a hot group is first cut into consecutive slices by a
-range partitioning; the window runs per slice, and one summary row per slice links them up.
+range partitioning. Each slice is sorted by itself, and one summary row per slice links them up.
 """
 
 from __future__ import annotations
@@ -44,30 +44,28 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     """
     if not keys:
         return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
-    sliced, hot_rows = _slice_hot_groups(rows, keys, order)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = sliced.withColumns(
-        {
-            "position": F.row_number().over(in_slice).cast("bigint"),
-            "group_size": F.count("*").over(whole_slice),
-        }
+    ordinary, hot = _separate_hot_groups(rows, keys, order)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = ordinary.select(
+        "*",
+        F.row_number().over(in_group).cast("bigint").alias("position"),
+        F.count("*").over(whole_group).alias("group_size"),
+    )
+    if hot is None:
+        return numbered
+    slices = hot.groupBy(*keys, "_slice").agg(F.count("*").alias("n"), F.min("_row").alias("first"))
+    rows_before = F.coalesce(F.sum("n").over(_earlier_slices(keys)), F.lit(0))
+    shifts = slices.select(
+        *keys,
+        "_slice",
+        (rows_before + 1 - F.col("first")).alias("_shift"),
+        F.sum("n").over(Window.partitionBy(*keys)).alias("group_size"),
+    )
+    position = F.col("_row") + F.col("_shift")
+    return numbered.union(
+        _join_slices(hot, shifts, keys).select(*rows.columns, position, "group_size")
     )
-    if hot_rows is not None:
-        offsets = hot_rows.groupBy(*keys, "_slice").count()
-        offsets = offsets.select(
-            *keys,
-            "_slice",
-            F.sum("count").over(_earlier_slices(keys)).alias("_before"),
-            F.sum("count").over(Window.partitionBy(*keys)).alias("_total"),
-        )
-        numbered = _join_slices(numbered, offsets, keys).withColumns(
-            {
-                "position": F.col("position") + F.coalesce("_before", F.lit(0)),
-                "group_size": F.coalesce("_total", "group_size"),
-            }
-        )
-    return numbered.select(*rows.columns, "position", "group_size")
 
 
 def as_of_join(
@@ -96,44 +94,49 @@ def as_of_join(
         .withColumn("_is_event", F.col("_state").isNull())
     )
     order = ["_time", "_is_event"]
-    sliced, hot_rows = _slice_hot_groups(sequence, keys, order)
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = sliced.withColumn("_state", F.max("_state").over(so_far)).where("_is_event")
-    if hot_rows is not None:
+
+    def scan(rows: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_state", F.max("_state").over(so_far)).where("_is_event")
+
+    ordinary, hot = _separate_hot_groups(sequence, keys, order)
+    matched = scan(ordinary, *keys)
+    if hot is not None:
         inherited = (
-            hot_rows.groupBy(*keys, "_slice")
+            hot.groupBy(*keys, "_slice")
             .agg(F.max("_state").alias("_last"))
             .select(*keys, "_slice", F.max("_last").over(_earlier_slices(keys)).alias("_earlier"))
         )
-        matched = _join_slices(matched, inherited, keys).withColumn(
-            "_state", F.coalesce("_state", "_earlier")
-        )
+        linked = _join_slices(scan(hot, "_slice", *keys), inherited, keys)
+        linked = linked.withColumn("_state", F.coalesce("_state", "_earlier"))
+        matched = matched.union(linked.select(*matched.columns))
     return matched.select(*events.columns, "_state.*")
 
 
-def _slice_hot_groups(
+def _separate_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with a ``_slice`` that rises with ``order``, and those of hot groups alone."""
+    """The rows of ordinary groups, and those of hot ones, if there are any.
+
+    The latter get a ``_slice``, and a ``_row`` that counts up by one within it, both in order.
+    """
     hot = HotKeys.find(rows, keys)
     if hot is None:
-        return rows.withColumn("_slice", F.lit(0)), None
+        return rows, None
     slices = max(_SLICES_PER_CORE * Limits.of(rows.sparkSession).cores, hot.task_count)
     marked = hot.with_salt_count(rows)
-    ordinary = marked.where(F.col("_salts") == 1).select(*rows.columns, F.lit(0).alias("_slice"))
     # The origin lets a run of identical rows span slices. Range bounds come from a sample, so the
-    # checkpoint is what makes every reader see the same slices.
-    hot_rows = checkpoint(
+    # checkpoint is what makes every reader see the same slices and numbers.
+    sliced = checkpoint(
         marked.where(F.col("_salts") > 1)
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(min(slices, MAX_TASKS), *keys, *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+        .sortWithinPartitions(*keys, *order)
+        .select(*rows.columns)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    return ordinary.unionByName(hot_rows), hot_rows
+    return marked.where(F.col("_salts") == 1).select(*rows.columns), sliced
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, StructField
 
 from reelrank.functions.vectors import SCORE_UNITS, TO_SCORE_UNITS
 from reelrank.limits import MAX_TASKS, pieces
@@ -60,12 +61,26 @@ def map_tiles(
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
-    """Run ``task`` on both tables' rows of each ``tile``."""
-    # Renaming gives the columns new identities. Spark confuses them if both sides share a source.
-    left_tiles, right_tiles = (rows.toDF(*rows.columns).groupBy("tile") for rows in (left, right))
+    """Run ``task`` on both tables' rows of each ``tile``. Null lists arrive as empty ones."""
+
+    def prepared(field: StructField) -> str:
+        # Spark converts long runs of null lists to Arrow in quadratic time. It also confuses the
+        # two sides' columns if they share a source, unless an alias gives them a new identity.
+        is_list = isinstance(field.dataType, ArrayType)
+        value = f"coalesce({field.name}, array())" if is_list else field.name
+        return f"{value} AS {field.name}"
+
+    left_tiles, right_tiles = (
+        rows.selectExpr(*map(prepared, rows.schema)).groupBy("tile") for rows in (left, right)
+    )
     return left_tiles.cogroup(right_tiles).applyInArrow(task, from_arrow_schema(schema))
 
 
+def with_items(rows: pa.Table, name: str) -> pa.Table:
+    """The rows whose list in column ``name`` is not empty."""
+    return rows.filter(flattened(rows[name])[1] > 0)
+
+
 def flattened(lists: pa.ChunkedArray | pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All items of a list column, and the length of each list; a null list is empty."""
     column = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
