@@ -10,6 +10,7 @@ BROADCAST_BYTES = "spark.reelrank.broadcastBytes"
 HOT_KEY_ROWS = "spark.reelrank.hotKeyRows"
 TASK_VALUES = "spark.reelrank.taskValues"
 BLOCK_SIZE = "spark.reelrank.blockSize"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The most partitions that any shuffle here asks for.
 MAX_TASKS = 100_000
@@ -47,6 +48,20 @@ class Limits:
         )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark will not resize: the session's number, if it has one.
+
+    Spark's own default of 200 is too many for one machine and too few for a large cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    default = cores if is_single_machine(spark) else max(cores, 200)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or default)
+
+
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` hold ``total``; always at least one."""
     return max(1, -(-total // size))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.limits import Limits
+from reelrank.limits import fixed_partitions
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.ordering import Order, number_rows
 
@@ -86,9 +86,8 @@ def unseen_candidates(
 
 def _wanted_pages(users: DataFrame, rated: DataFrame, limit: int, page_size: int) -> DataFrame:
     """The pages that each user needs, what they ``rated`` there and the ``room`` in their list."""
-    spark = users.sparkSession
     # Each row is about to grow ``limit`` times, so Spark must not merge these small partitions.
-    partitions = max(Limits.of(spark).cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = fixed_partitions(users.sparkSession)
     openings = users.select("user_id", F.lit(0).alias("page"), F.lit(True).alias("is_wanted"))
     touched = (
         rated.unionByName(openings, allowMissingColumns=True)

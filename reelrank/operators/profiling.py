@@ -137,6 +137,7 @@ def user_stats(ratings: DataFrame) -> DataFrame:
 def top_user_stats(stats: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the highest ``total_ratings``, numbered; ties go to the lower id."""
     order = [F.desc("total_ratings"), F.asc("user_id")]
+    # The window has no partition, but it comes after the limit and sees only k rows.
     place = F.row_number().over(Window.orderBy(*order))
     return stats.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.limits import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or current
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="reelrank-")
     if not current:

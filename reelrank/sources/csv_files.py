@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's defaults escape quotes with a backslash, swallow NUL characters and trim on writing.
 _DIALECT = {
@@ -22,15 +22,23 @@ COLUMN_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "epoch_
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or folder. Without a ``schema``, types are inferred in an extra pass.
 
-    Text may hold line breaks, which keeps Spark from splitting a file between tasks. Files whose
-    schema has no text are read line by line, so even one huge ratings file is read in parallel.
+    A schema is matched to the header by name; columns that it does not name stay text. Text may
+    hold line breaks, which keeps Spark from splitting a file between tasks. Files without text are
+    read line by line, so even one huge ratings file is read in parallel.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True)
     if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=True).withColumnsRenamed(COLUMN_NAMES)
-    fields = StructType.fromDDL(schema)
+        return reader.csv(path, inferSchema=True).withColumnsRenamed(COLUMN_NAMES)
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    fields = [
+        StructField(name, types.pop(COLUMN_NAMES.get(name, name), StringType()))
+        for name in reader.csv(path).columns
+    ]
+    if types:
+        raise ValueError(f"the header of {path} lacks {', '.join(types)}")
     has_text = any(isinstance(field.dataType, StringType) for field in fields)
-    return reader.csv(path, schema=fields, multiLine=has_text)
+    rows = reader.csv(path, schema=StructType(fields), multiLine=has_text)
+    return rows.withColumnsRenamed(COLUMN_NAMES)
 
 
 def write_csv(table: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from reelrank.literals import literal_rows
 from reelrank.model import FactorModel, FactorTables, Shape
 from reelrank.operators.versions import PRODUCTION, resolve_alias, version_number
 from reelrank.sources.inputs import SCHEMAS, Inputs
-from reelrank.sources.tables import Warehouse
+from reelrank.sources.tables import Warehouse, absolute_path
 
 # What a stored model takes and returns. The rating is accepted but has no effect.
 SIGNATURE = {
@@ -67,7 +67,7 @@ class ModelStore:
         vectors = factors.shape_table().withColumns(
             {
                 "model_name": F.lit(model_name),
-                "vector_folder": F.lit(folder),
+                "vector_folder": F.lit(absolute_path(self.spark, folder)),
                 "signature": F.lit(json.dumps(SIGNATURE)),
                 "description": F.lit(None),
                 "tags": F.lit(None),

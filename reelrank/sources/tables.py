@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,12 +37,24 @@ class Write(NamedTuple):
     path: str
 
 
+def _on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A Hadoop path and its file system, which may be HDFS, an object store or the local disk."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path in full, so that the catalog and later sessions take it to mean the same."""
+    location, files = _on_file_system(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
     """The finished writes to a table's folder, oldest first."""
     escaped = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/*.*.*.*/_SUCCESS")
+    markers, files = _on_file_system(spark, f"{escaped}/*.*.*.*/_SUCCESS")
     writes = []
-    for marker in markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []:
+    for marker in files.globStatus(markers) or []:
         name = marker.getPath().getParent().getName()
         number, mode, label, _ = name.split(".")
         writes.append(Write(int(number), mode, label, f"{folder}/{name}"))
@@ -150,7 +163,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
         """Without a ``folder``, a new one is made in the cluster's shared folder."""
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "warehouse")
+        self.folder = absolute_path(spark, str(folder or new_folder(spark, "warehouse")))
         digest = hashlib.sha256(self.folder.encode()).hexdigest()
         self.database = database or f"reelrank_{digest[:12]}"
 

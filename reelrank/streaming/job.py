@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.limits import SHUFFLE_PARTITIONS, fixed_partitions
 from reelrank.scratch import cached
 from reelrank.sources.tables import IncrementalTable
 
@@ -21,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,15 +48,9 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.folder}_stream")
         )
-        conf = self.stream.sparkSession.conf
-        unset = [key for key in _STATE_ON_DISK if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, _STATE_ON_DISK[key])
-        try:
+        spark = self.stream.sparkSession
+        with _defaults(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
@@ -78,3 +77,17 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(firsts)
 
     return stream.dropna(subset=[key]).mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, just long enough for a starting stream to copy it."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -89,7 +89,7 @@ def run_workflow(
 def load_bronze(warehouse: Warehouse, csv_folder: str, infer_types: bool = True) -> dict[str, int]:
     """Replace the three raw tables by the folder's CSV files, uncleaned; return their row counts.
 
-    Inferring types costs an extra pass. Without it, the standard schemas are applied by position.
+    Inferring types costs an extra pass. Without it, the standard schemas are applied.
     """
     for name, (file_name, schema) in BRONZE_SOURCES.items():
         path = f"{csv_folder}/{file_name}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,12 @@ def test_overwriting_replaces_and_a_new_catalog_finds_the_table(spark, warehouse
         warehouse.read_table("missing")
 
 
+def test_a_relative_folder_means_the_same_to_writer_and_catalog(spark, tmp_path):
+    relative = os.path.relpath(tmp_path / "my store")
+    stored = Warehouse(spark, relative).overwrite_table("items", frame(spark, ITEMS, [("a", 1)]))
+    assert rows_of(stored) == [("a", 1)]
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, warehouse):
     table = warehouse.incremental("items", ITEMS)
     rows = frame(spark, ITEMS, [("a", 1), ("b", 2)])
@@ -99,6 +106,17 @@ def test_csv_types_are_inferred_and_headers_renamed(spark, tmp_path, line_end):
     assert_same_table(loaded, arrow_table(schema, expected))
 
 
+def test_a_csv_schema_is_matched_by_name(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("movieId,note,userId\n2,007,1\n")
+    path, schema = str(tmp_path / "in.csv"), "user_id bigint, movie_id bigint"
+
+    row = read_csv(spark, path, schema).first()
+
+    assert row.asDict() == {"user_id": 1, "movie_id": 2, "note": "007"}
+    with pytest.raises(ValueError, match="lacks rating"):
+        read_csv(spark, path, f"{schema}, rating double")
+
+
 @pytest.mark.parametrize(
     "job",
     [

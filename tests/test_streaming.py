@@ -16,6 +16,7 @@ from reelrank.plans.reporting_sql import USER_STATS
 from reelrank.sources import tables
 from reelrank.sources.deliveries import DeliveryTables
 from reelrank.sources.inputs import Inputs
+from reelrank.streaming.ingestion import land_updates
 from reelrank.streaming.retraining import LiveModel
 from reelrank.streaming.silver import IncrementalSilver
 from tests.awkward import START, TABLES
@@ -94,6 +95,18 @@ def test_silver_and_its_statistics_survive_a_stop_at_every_step(
     assert_same_table(statistics, run_sql(USER_STATS, awkward_dir))
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, warehouse):
+    before = spark.conf.getAll
+    job = land_updates(Inputs(spark, awkward_dir).stream("rating_updates"), warehouse)
+
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.getAll == before
+
+
 def test_bad_tag_lines_are_quarantined_with_their_text(spark, awkward_dir, warehouse):
     streams.stream_ingest_tag_files(spark, awkward_dir, warehouse.folder)
     assert rows_of(DeliveryTables(warehouse, TAG_FILES).rejected.read()) == [
