@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ class FactorModel:
     shape: Shape
     version: int | None = None
 
+    @classmethod
+    def from_mllib(cls, fitted: ALSModel) -> FactorModel:
+        """Take over a model that MLlib trained, to store, evaluate or serve it here."""
+        users = fitted.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+        movies = fitted.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
+        return cls(users, movies, Shape(fitted.rank, users.count(), movies.count()))
+
     def with_users(self, users: DataFrame, count: int) -> FactorModel:
         return replace(self, users=users, shape=self.shape._replace(user_count=count))
 
