@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.limits import is_single_machine
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +46,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage.
+
+    Nothing can need their shuffle files after that, so Spark is told to free them at once and not
+    at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        freeing = rows.select("*")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return freeing.checkpoint()
 
 
 def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
