@@ -62,10 +62,26 @@ def with_findings(
     ``findings`` has at most one row per ``IDENTITY``; ``found`` is that row, or null.
     """
     name = unused_name()
-    found = F.col(name)
-    same = [own == found[key] for own, key in zip(identity(), IDENTITY)]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return with_fields(joined, fields(found)).drop(name)
+    return with_fields(_join(docs, findings, name, "left"), fields(F.col(name))).drop(name)
+
+
+def texts_of(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The rows of ``findings``, each with its document's ``text`` as bytes.
+
+    If one query also has ``with_findings`` on the same documents, Spark shuffles them only once.
+    """
+    name = unused_name()
+    return _join(docs, findings, name, "inner").select(f"{name}.*", text_bytes())
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``IDENTITY`` is not among the ``unwanted``."""
+    return _join(docs, unwanted.select(*IDENTITY), unused_name(), "left_anti")
+
+
+def _join(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
+    same = [own == F.col(name)[key] for own, key in zip(identity(), IDENTITY)]
+    return docs.join(findings.select(F.struct("*").alias(name)), same, how)
 
 
 def text_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from reelrank.llm.texts import ranges
+from reelrank.llm.texts import ranges, true_runs
 
 ROOT = 0
 UNKNOWN = -1
@@ -86,10 +86,7 @@ class SuffixAutomaton:
         No match spans an unknown token or two texts. A long stretch is cut as well: its later
         parts first read as many earlier tokens as the longest possible match has.
         """
-        known = np.pad(tokens != UNKNOWN, 1)
-        edge = known[:-1] != known[1:]
-        edge[offsets] = True
-        starts, ends = np.flatnonzero(edge & known[1:]), np.flatnonzero(edge & known[:-1])
+        starts, ends = true_runs(tokens != UNKNOWN, offsets)
         longest = int(self.lengths.max())
         lane = max(_SHORTEST_LANE, 4 * longest)
         counts = -(-(ends - starts) // lane)

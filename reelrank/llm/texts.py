@@ -57,11 +57,7 @@ class Texts:
 
     def words(self, word_bytes: bytes) -> Words:
         """The maximal runs of ``word_bytes`` within each text."""
-        inside = np.pad(self.flags(word_bytes), 1)
-        before, after = inside[:-1], inside[1:]
-        edge = before != after
-        edge[self.offsets] = True
-        starts, ends = np.flatnonzero(edge & after), np.flatnonzero(edge & before)
+        starts, ends = true_runs(self.flags(word_bytes), self.offsets)
         return Words(self, starts, ends, np.searchsorted(starts, self.offsets))
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
@@ -136,6 +132,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of true values that cross none of ``offsets``."""
+    inside = np.pad(flags, 1)
+    before, after = inside[:-1], inside[1:]
+    edge = before != after
+    edge[offsets] = True
+    return np.flatnonzero(edge & after), np.flatnonzero(edge & before)
+
+
 def merge_ranges(
     starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
