@@ -8,12 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.bottom_k import Similarity
 from reelrank.llm.corpus import read_table
 from reelrank.llm.decontamination import decontaminate
 from reelrank.llm.language_id import fit_language_model, identify_languages
 from reelrank.llm.license_scan import joined_labels, scan_licenses
 from reelrank.llm.line_dedup import dedup_lines
+from reelrank.llm.near_dedup import near_duplicate_classes
 from reelrank.llm.packing import pack_documents
+from reelrank.llm.substring_dedup import dedup_substrings
+from reelrank.llm.suffix_dedup import dedup_by_suffix_array
 
 # The notices whose exact places the license report counts.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -66,3 +70,28 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return dedup_by_suffix_array(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that occurred earlier."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    return dedup_substrings(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by four-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_classes(docs, Similarity(shingle_words=4))
