@@ -121,7 +121,8 @@ def _add_hits(docs: DataFrame, index: _Index) -> DataFrame:
 
     so_far = F.col("longest_match"), F.col("hit_spans"), F.col("item_ids")
     scanned = with_fields(docs, scan_texts(scan, _COLUMNS, *so_far))
-    return scanned.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
+    listed = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return scanned.withColumn("item_ids", listed)
 
 
 @dataclass(frozen=True)
@@ -176,8 +177,11 @@ class _Index:
         is_short[states[words.offsets[1:][(words.counts > 0) & (words.counts < window)] - 1]] = True
         is_full = (automaton.lengths >= window) & (automaton.lengths[automaton.links] < window)
         windows = _Windows(window, automaton.nearest(is_full), automaton.nearest(is_short))
-        last, _, state = windows.find(automaton, states, matched)
-        sources = np.unique(state.astype(np.int64) << 32 | owners(words.offsets, last))
+        last, size, state = windows.find(automaton, states, matched)
+        item = owners(words.offsets, last)
+        # A short item may lie within a longer one, but is not a window of it.
+        own = size == np.minimum(words.counts[item], window)
+        sources = np.unique(state[own].astype(np.int64) << 32 | item[own])
         item_ids = items["item_id"].combine_chunks()
         return cls(encoded.dictionary, automaton, windows, sources, item_ids)
 
