@@ -95,7 +95,9 @@ class Encoder:
     def _borders(self, texts: Texts) -> np.ndarray:
         """Cuts before the space that leads a word, around a last line break, and after letters."""
         values, letter = texts.values, texts.flags(_LETTER)
-        before_visible = texts.flags(_VISIBLE)[1:]
+        continues_visibly = np.append(texts.flags(_VISIBLE), False)
+        continues_visibly[texts.offsets] = False
+        before_visible = continues_visibly[1:-1]
         line_break = (values[:-1] == ord("\n")) & before_visible
         cut = np.zeros(len(values) + 1, np.bool_)
         cut[:-2] = line_break | ((values[:-1] == ord(" ")) & before_visible)
