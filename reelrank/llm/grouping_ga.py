@@ -12,7 +12,7 @@ import numpy as np
 
 _UNPLACED = -1
 _MOST_INJECTED_BINS = 8
-_DISSOLVED_BINS = 3
+_DISSOLVED_BINS = 8
 _ORDER_NOISE = 0.05
 
 
@@ -50,8 +50,8 @@ class Island:
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject some of the donor's fuller bins into the receiver.
 
-        The receiver's bins that now repeat an item are dissolved and, as a mutation, so are its
-        emptiest ones. Their other items are put back by best fit, longest first.
+        The receiver's bins that now repeat an item are dissolved and, as a mutation, so are a few
+        that are drawn by their unused room. Their other items are put back by best fit.
         """
         offered, own = self._fills(donor), self._fills(receiver)
         well_filled = np.flatnonzero(offered >= offered.mean())
@@ -60,7 +60,8 @@ class Island:
         injected = chosen[donor]
         dissolved = np.zeros(len(own), np.bool_)
         dissolved[receiver[injected]] = True
-        dissolved[np.argsort(own)[:_DISSOLVED_BINS]] = True
+        lots = (self.capacity - own) * self.random.random(len(own))
+        dissolved[np.argsort(lots)[-_DISSOLVED_BINS:]] = True
         numbers = np.cumsum(np.concatenate([~dissolved, chosen])) - 1
         child = numbers[np.where(injected, len(own) + donor, receiver)]
         child[dissolved[receiver] & ~injected] = _UNPLACED
