@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.limits import is_single_machine
+from reelrank.session import defaults
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,13 +54,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        # A DataFrame takes the setting when it is made.
+    # A DataFrame takes the setting when it is made.
+    with defaults(spark, {_FREE_SHUFFLE_FILES: "true"}):
         freeing = rows.select("*")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return freeing.checkpoint()
 
 
