@@ -6,10 +6,12 @@ responses like ``{"predictions": [3.9, null]}``, with one slot per record.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Key names and the placeholder label of the wire format.
 RECORDS_KEY = "dataframe_records"
@@ -20,6 +22,10 @@ PREDICTIONS_KEY = "predictions"
 PLACEHOLDER_RATING = 0.0
 
 _RECORD = f"struct<{USER_KEY}: string, {MOVIE_KEY}: string>"
+# An unclosed string matches too, which keeps the search linear.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
+_OPENING, _CLOSING = (f"key_{secrets.token_hex(16)}" for _ in range(2))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,45 +53,75 @@ def response_body(predictions: Column) -> Column:
 def request_records(body: Column) -> Column:
     """The records of a request with both ids as text; null if the body is unreadable.
 
-    An item that is not an object is a null record, so later records keep their positions.
+    An item that is not an object is a record without ids, so later records keep their positions.
     """
-    return _items(body, RECORDS_KEY, _RECORD, lambda text: F.from_json(text, _RECORD))
+
+    def ids(record: Column) -> Column:
+        return F.struct(*[unmarked(record[key]).alias(key) for key in (USER_KEY, MOVIE_KEY)])
+
+    one_by_one = F.transform(request_fields(body, [USER_KEY, MOVIE_KEY]), ids)
+    return F.coalesce(_typed_items(body, RECORDS_KEY, _RECORD), one_by_one)
+
+
+def request_fields(body: Column, names: Sequence[str]) -> Column:
+    """The named fields of each record as *marked values*; null if the body is unreadable.
+
+    A marked value is the JSON text of a value, or for a string its content after a mark. It is
+    null for null, for an absent field and in an item that is not an object.
+    """
+    fields = StructType([StructField(_STRING_MARK + name, StringType()) for name in names])
+    plain = StructType([StructField(name, StringType()) for name in names])
+
+    def record(item: Column) -> Column:
+        return F.when(item.startswith("{"), F.from_json(item, fields).cast(plain))
+
+    return F.transform(_marked_items(body, RECORDS_KEY), record)
 
 
 def response_predictions(body: Column) -> Column:
     """The slots of a response, null where one holds no number; null if the body is unreadable."""
-    return _items(body, PREDICTIONS_KEY, "double", lambda text: text.try_cast("double"))
+    items = _marked_items(body, PREDICTIONS_KEY)
+    one_by_one = F.transform(items, lambda item: F.when(is_number(item), item.try_cast("double")))
+    return F.coalesce(_typed_items(body, PREDICTIONS_KEY, "double"), one_by_one)
+
+
+def is_number(value: Column) -> Column:
+    """Whether a marked value is a JSON number, and not a string, list, object or truth value."""
+    return ~F.left(value, F.lit(1)).isin(_STRING_MARK, "[", "{", "t", "f")
 
 
-def _items(body: Column, key: str, item_type: str, convert: Callable[[Column], Column]) -> Column:
-    """The list under ``key``, with null for each item that is not of ``item_type``.
+def unmarked(value: Column) -> Column:
+    """The text of a marked value, whether or not it was quoted."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(value)
 
-    One item of another type fails the typed parse of a whole list. Only those lists are read
-    again item by item, where the variant type tells JSON strings from what they spell out.
+
+def _marked_items(body: Column, key: str) -> Column:
+    """The list under ``key`` as marked values.
+
+    One item of another type fails the typed parse of a whole list, and read as text, ``"3"`` is the
+    same as ``3``. So every string and key is first given a mark that no other value starts with.
     """
-    item_by_item = F.zip_with(
-        _typed_items(body, key, "string"),
-        F.coalesce(_typed_items(body, key, "variant"), F.array()),
-        lambda text, item: F.when(~F.schema_of_variant(item).eqNullSafe("STRING"), convert(text)),
-    )
-    return F.coalesce(_typed_items(body, key, item_type), item_by_item)
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1')
+    return _typed_items(marked, _STRING_MARK + key, "string")
 
 
 def _typed_items(body: Column, key: str, item_type: str) -> Column:
     """The list under ``key``; null unless the body is exactly one well-formed object.
 
     ``from_json`` ignores whatever follows the first value, so the body is parsed inside an
-    envelope whose last key is only reached when nothing trails it.
+    envelope whose last key is only reached when nothing trails it. That key is secret, so a body
+    cannot close the envelope itself.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies": ['), body, F.lit('], "closed": true}')),
-        f"bodies array<struct<{key}: array<{item_type}>>>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_OPENING}": ['), body, F.lit(f', {{"{_CLOSING}": true}}]}}')),
+        f"{_OPENING} array<struct<{key}: array<{item_type}>, {_CLOSING}: boolean>>, corrupt string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_sound = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["bodies"]) == 1)
-        return F.when(is_sound, parsed["bodies"][0][key])
+        values = parsed[_OPENING]
+        is_sound = parsed["corrupt"].isNull() & F.get(values, 1)[_CLOSING]
+        return F.when(is_sound, values[0][key])
 
     # The lambda names the parsed value, so that the text is parsed once and not once per use.
     return F.transform(F.array(envelope), unwrap)[0]

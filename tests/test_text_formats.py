@@ -18,18 +18,21 @@ from tests.support import frame, rows_of
 CHARACTERS = ['"', '"', ",", ",", "\\", " ", "\t", "\n", "\r", "\0", "#", "a", "1", "é", "🍿"]
 CHARACTERS += map(chr, (0x1A, 0x85, 0x2028, 0xFEFF, 0xFFFF))
 
+# Tails that would close a list or an object around the body.
+TAILS = ["]}", '],"x":[1', '],"closed":true}<html>', ',{"closed":true}]}', '],"bodies":[{}', ",{}"]
+
 
 def random_text(draw, longest=6):
     return "".join(draw.choices(CHARACTERS, k=draw.randint(1, longest)))
 
 
 def mutated(draw, text):
-    """The text with up to two small pieces removed, inserted or replaced."""
+    """The text with up to two small pieces removed, inserted or replaced, and maybe a tail."""
     for _ in range(draw.randint(0, 2)):
         at = draw.randrange(len(text) + 1)
         piece = draw.choice(["", *'{}[]",:-.0e \n\\', "null", "7", '"7"'])
         text = text[:at] + piece + text[at + draw.randint(0, 2) :]
-    return text
+    return text + draw.choice(TAILS) if draw.random() < 0.15 else text
 
 
 def list_under(key, body):
@@ -94,3 +97,22 @@ def test_damaged_responses_are_read_as_a_strict_parser_would(spark):
     responses = frame(spark, "n int, body string", bodies)
     parsed = rows_of(responses.withColumn("slots", response_predictions(F.col("body"))))
     assert parsed == [(n, body, slots(body)) for n, body in bodies]
+
+
+def test_a_body_cannot_close_the_envelope_or_pass_text_off_as_a_number(spark):
+    request = '{"dataframe_records":[{"userId":1,"movieId":1}]}],"x":[1'
+    responses = [
+        '{"predictions":[1.5]}],"closed":true}<html>',
+        '{"predictions":["3.5",{"a":1,"a":2},2]}',
+        '{"predictions":["\\"", "\\\\", 1e2, "\\u0033"]}',
+    ]
+
+    validated = validate_requests(frame(spark, "request_id int, body string", [(1, request)]))
+    bodies = frame(spark, "n int, body string", list(enumerate(responses)))
+
+    assert rows_of(validated) == [(1, 0, None, None, "bad_body")]
+    assert rows_of(bodies.select("n", response_predictions(F.col("body")))) == [
+        (0, None),
+        (1, [None, None, 2.0]),
+        (2, [None, None, 100.0, None]),
+    ]
