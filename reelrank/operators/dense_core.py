@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.limits import Limits, pieces
 from reelrank.operators.cold_start import KINDS, Thresholds, activity, has_both_ids, of_kind
 from reelrank.operators.joins import Lookup, join_lookup
-from reelrank.operators.tiles import map_groups
+from reelrank.operators.tiles import as_lists, map_groups
 from reelrank.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
@@ -73,18 +73,18 @@ def _toppled(ratings: DataFrame, fragile: DataFrame, sizes: dict, pass_no: int)
 
 
 def _follow_chains(links: pa.Table) -> pa.Table:
-    spare, partners = {}, defaultdict(list)
-    for link in links.to_pylist():
-        user, movie = ("user", link["user_id"]), ("movie", link["movie_id"])
-        spare[user], spare[movie] = link["user_spare"], link["movie_spare"]
-        partners[user].append(movie)
-        partners[movie].append(user)
-    falling = [entity for entity, rows in spare.items() if rows < 0]
-    toppled = []
-    while falling:
-        for partner in partners[falling.pop()]:
-            spare[partner] -= 1
-            if spare[partner] == -1:
-                falling.append(partner)
-                toppled.append(dict(zip(_ENTITIES.names, partner)))
-    return pa.Table.from_pylist(toppled, _ENTITIES)
+    """Let all failing entities fall at once, then those whom that topples, and so on."""
+    users, movies = (np.unique_inverse(links[f"{kind}_id"].to_numpy()) for kind in KINDS)
+    ids = np.concatenate([users.values, movies.values])
+    ends = np.concatenate([users.inverse_indices, len(users.values) + movies.inverse_indices])
+    spare = np.empty(len(ids), np.int64)
+    spare[ends] = np.concatenate([links[f"{kind}_spare"].to_numpy() for kind in KINDS])
+    partners = as_lists(np.roll(ends, links.num_rows)[np.argsort(ends)], np.bincount(ends))
+
+    qualified, falling = spare >= 0, np.flatnonzero(spare < 0)
+    while len(falling):
+        hit, losses = np.unique_counts(partners.take(falling).flatten().to_numpy())
+        falling = hit[(spare[hit] >= 0) & (spare[hit] < losses)]
+        spare[hit] -= losses
+    toppled = np.flatnonzero(qualified & (spare < 0))
+    return pa.table([np.where(toppled < len(users.values), *KINDS), ids[toppled]], schema=_ENTITIES)
