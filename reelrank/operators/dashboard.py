@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import is_finite
+from reelrank.functions.numbers import finite_or_null
 from reelrank.model import FactorModel
-from reelrank.operators.profiling import most_active_users, rating_distribution
+from reelrank.operators.profiling import top_user_stats
 from reelrank.operators.recommend import attach_titles, recommend_capped
 from reelrank.operators.runs import finished_grid_runs
+from reelrank.scratch import checkpoint
 
 FEATURED_USER = 1
 TITLE_LABEL_LENGTH = 30
@@ -31,13 +32,22 @@ def panels(
     """
     is_featured = F.col("user_id") == featured_user
     featured = model.with_users(model.users.where(is_featured), 1)
-    served = attach_titles(recommend_capped(featured, movies, silver.where(is_featured)), movies)
+    # One scan of the ratings counts by value and by user, and lists the featured user's movies.
+    keys = ["rating", "user_id", "movie_id"]
+    counts = checkpoint(
+        silver.select(finite_or_null("rating"), "user_id", F.when(is_featured, F.col("movie_id")))
+        .toDF(*keys)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.count("*").alias("total_ratings"))
+    )
+    distribution, users, seen = (counts.dropna(subset=[key]) for key in keys)
+    seen = seen.withColumn("user_id", F.lit(featured_user).cast("bigint"))
+    served = attach_titles(recommend_capped(featured, movies, seen), movies)
     short_title = F.substring("title", 1, TITLE_LABEL_LENGTH)
-    distribution = rating_distribution(silver.where(is_finite("rating")))
     return {
-        "ratings": _bars(distribution, "rating", "row_count"),
+        "ratings": _bars(distribution, "rating", "total_ratings"),
         "runs": _bars(finished_grid_runs(runs), "run_id", "rmse", F.col("label")),
-        "users": _bars(most_active_users(silver), "user_id", "total_ratings"),
+        "users": _bars(top_user_stats(users), "user_id", "total_ratings"),
         "movies": _bars(served, "movie_id", "prediction", short_title),
     }
 

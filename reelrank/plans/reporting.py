@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import dashboard, profiling, splits
 from reelrank.sources.inputs import Inputs
@@ -17,10 +18,10 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows at each stage: the raw tables, silver, and both sides of the holdout."""
     inputs = Inputs(spark, data_dir)
-    silver = inputs.silver()
-    train, test = splits.sides(splits.split_by_hash(silver))
+    sides = [F.count_if(F.col("split_name") == name).alias(name) for name in ("train", "test")]
+    derived = splits.split_by_hash(inputs.silver()).agg(F.count("*").alias("silver"), *sides)
     raw = {name: inputs.table(name) for name in ("ratings", "movies", "movie_tags")}
-    return profiling.table_counts({**raw, "silver": silver, "train": train, "test": test})
+    return profiling.table_counts(raw).union(derived.unpivot([], None, "table_name", "row_count"))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
