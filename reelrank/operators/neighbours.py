@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import rounded_score, squared_length
 from reelrank.limits import MAX_TASKS, Limits, pieces
+from reelrank.literals import literal_rows
 from reelrank.operators.inner_product import Vectors, merge_tiles, search_tiles, top_inner_products
 from reelrank.operators.joins import VALUE_BYTES, Lookup, join_lookup
 from reelrank.operators.ordering import top_n
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 _PILOT_QUERIES = 400
 _SMALLEST_MEAN_CELL = 32
+_MOST_CENTRE_BYTES = 256 * 1024 * 1024
+_SAMPLE_MARGIN = 64
 _SCORES_PER_CHUNK = 1_000_000
 
 
@@ -47,16 +50,21 @@ def approximate_neighbours(
     units, size = checkpoint_measured(
         unit_vectors(vectors, key), count=F.count("*"), rank=F.max(F.size("features"))
     )
-    count = size["count"]
-    if count <= n + 1:
-        return exact_neighbours(vectors, key, n)
+    if not size["count"]:
+        columns = f"`{key}` bigint, place int, similar_id bigint, similarity double"
+        return literal_rows(vectors.sparkSession, columns, [])
     # Of many copies of one direction only the lowest ids can be anyone's neighbours.
-    members = checkpoint(top_n(units.withColumn("point", grid_point), ["point"], ["id"], n + 1))
-    centres = _sample_centres(members.where(F.col("place") == 1), count, size["rank"])
+    is_first = F.col("place") == 1
+    members, distinct = checkpoint_measured(
+        top_n(units.withColumn("point", grid_point), ["point"], ["id"], n + 1),
+        count=F.count_if(is_first),
+    )
+    centres = _sample_centres(members.where(is_first), distinct["count"], size["rank"])
     members = _with_nearest_cells(members, centres, 1).withColumn("cell", F.col("cells")[0])
     member_counts = _cell_sizes(members, len(centres))
 
-    probes = _probes_needed(units, members, centres, member_counts, n, recall)
+    pilot = checkpoint(_sample(units, size["count"], _PILOT_QUERIES, seed=2))
+    probes = _probes_needed(pilot, members, centres, member_counts, n, recall)
     log.info("searching %d of %d cells per vector", probes, len(centres))
     queries = _with_nearest_cells(units, centres, probes, usable=member_counts > 0)
     queries = queries.withColumn("cell", F.explode("cells"))
@@ -81,15 +89,19 @@ def _search(
     return top_inner_products(Vectors(queries, "id", query_count), others, n, itself)
 
 
-def _sample(units: DataFrame, size: int, seed: int) -> DataFrame:
-    return units.orderBy(F.xxhash64("id", F.lit(seed))).limit(size).select("id", "features")
+def _sample(units: DataFrame, count: int, size: int, seed: int) -> DataFrame:
+    """The ``size`` of ``count`` rows with the lowest hashes. A filter first leaves few to sort."""
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(count, 1)))
+    likely = units.where(draw < 2 * size + _SAMPLE_MARGIN)
+    return likely.orderBy(draw, "id").limit(size).select("id", "features")
 
 
 def _sample_centres(directions: DataFrame, count: int, rank: int) -> np.ndarray:
-    """Centres follow the density of the data, and never exceed the broadcast limit."""
-    affordable = Limits.of(directions.sparkSession).broadcast_bytes // (VALUE_BYTES * rank)
-    wanted = min(math.isqrt(count), count // _SMALLEST_MEAN_CELL, affordable)
-    return as_matrix(_sample(directions, max(1, wanted), seed=1).toArrow()["features"])
+    """Centres follow the density of the data, and their number only its size."""
+    wanted = max(1, min(math.isqrt(count), count // _SMALLEST_MEAN_CELL))
+    if wanted * rank * VALUE_BYTES > _MOST_CENTRE_BYTES:
+        raise ValueError(f"{wanted} centres of length {rank} are too large to broadcast")
+    return as_matrix(_sample(directions, count, wanted, seed=1).toArrow()["features"])
 
 
 def _with_nearest_cells(
@@ -122,7 +134,7 @@ def _cell_sizes(rows: DataFrame, cell_count: int) -> np.ndarray:
 
 
 def _probes_needed(
-    units: DataFrame,
+    pilot: DataFrame,
     members: DataFrame,
     centres: np.ndarray,
     member_counts: np.ndarray,
@@ -130,7 +142,6 @@ def _probes_needed(
     recall: float,
 ) -> int:
     """The fewest cells that hold ``recall`` of the pilot's neighbours and always fill a list."""
-    pilot = checkpoint(_sample(units, _PILOT_QUERIES, seed=2))
     truth = _search(pilot, _PILOT_QUERIES, members, int(member_counts.sum()), n)
     truth = Lookup.counted(truth.select("id", "similar_id"), _PILOT_QUERIES * n, 2)
     filed = members.select(F.col("id").alias("similar_id"), "cell")
@@ -139,7 +150,7 @@ def _probes_needed(
     for _, features, cells in pilot.join(wanted, "id").collect():
         closeness = centres @ features
         depths += [np.count_nonzero(closeness[member_counts > 0] >= closeness[c]) for c in cells]
-    for_recall = np.quantile(depths, recall, method="higher")
+    for_recall = np.quantile(depths or [1], recall, method="higher")
     smallest_first = np.sort(member_counts[member_counts > 0])
     for_full_lists = np.searchsorted(np.cumsum(smallest_first), n + 1) + 1
     return int(min(max(for_recall, for_full_lists), len(smallest_first)))

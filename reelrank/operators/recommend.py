@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot, rounded_score
 from reelrank.limits import pieces
+from reelrank.literals import literal_rows
 from reelrank.model import FactorModel
 from reelrank.operators.candidates import CANDIDATE_LIMIT, first_unseen
 from reelrank.operators.inner_product import Vectors, top_inner_products
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.ordering import top_n
 from reelrank.operators.scoring import drop_unscored, vector_lookup
-from reelrank.scratch import checkpoint, checkpoint_measured
+from reelrank.scratch import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ LIST_LENGTH = 10
 
 _FIRST_PILOT_USERS = 400
 _PILOT_GROWTH = 4
+# Pilot lists are this many times as long as real ones, which leaves room for rated movies.
+_SHORTLIST_DEPTH = 3
 
 
 def top_n_per_user(scored: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -65,25 +68,29 @@ def recommend_from_shortlist(
 ) -> DataFrame:
     """A cheaper :func:`recommend_unseen` that finds about ``recall`` of the true entries.
 
-    Top lists draw on a small part of the catalog. A pilot group of users is served exactly, and
-    everyone is then scored against only the movies on the pilot's lists. Ratings of other movies
-    are dropped before the shuffle. Users who exhaust the shortlist get the exact search.
+    Top lists draw on a small part of the catalog, which the vectors alone reveal. Everyone is
+    scored against only that shortlist, and ratings of other movies are dropped before the shuffle.
+    The few users who have rated nearly all of it are scored against the other movies as well. No
+    rating is shuffled twice.
     """
     model = _in_catalog(model, movies)
-    shortlist = _learn_shortlist(model, ratings, n, recall)
-    if shortlist is None:
-        return _search(model, ratings, n)
-    vectors, relevant = (
-        join_lookup(rows, shortlist, "movie_id", "left_semi") for rows in (model.movies, ratings)
+    shortlist = _learn_shortlist(model, n * _SHORTLIST_DEPTH, recall)
+
+    def search(model: FactorModel, ratings: DataFrame, how: str, movie_count: int) -> DataFrame:
+        vectors, seen = (join_lookup(r, shortlist, "movie_id", how) for r in (model.movies, ratings))
+        return _search(model.with_movies(vectors, movie_count), seen, n)
+
+    lists, found = checkpoint_measured(
+        search(model, ratings, "left_semi", shortlist.row_count), full=F.count_if(F.col("place") == n)
     )
-    lists = checkpoint(_search(model.with_movies(vectors, shortlist.row_count), relevant, n))
+    if found["full"] >= model.shape.user_count:
+        return lists
     starved = Lookup.measure(
         model.users.select("user_id").join(lists.where(F.col("place") == n), "user_id", "left_anti")
     )
-    if not starved.row_count:
-        return lists
-    exact = _search(*_for_users(model, ratings, starved), n)
-    return join_lookup(lists, starved, "user_id", "left_anti").unionByName(exact)
+    further = search(*_for_users(model, ratings, starved), "left_anti", model.shape.movie_count)
+    full, short = (join_lookup(lists, starved, "user_id", how) for how in ("left_anti", "left_semi"))
+    return full.union(_best_movies(short.union(further), n))
 
 
 def recommend_capped(
@@ -161,27 +168,25 @@ def _for_users(
     return model.with_users(vectors, min(users.row_count, model.shape.user_count)), relevant
 
 
-def _learn_shortlist(
-    model: FactorModel, ratings: DataFrame, n: int, recall: float
-) -> Lookup | None:
-    """The movies on a pilot group's lists; ``None`` if the pilot would have to be everyone.
+def _learn_shortlist(model: FactorModel, depth: int, recall: float) -> Lookup:
+    """The ``depth`` best movies of each user in a pilot group, rated or not.
 
     The share of entries whose movie is on no other list is what leaving a user out of the pilot
-    would cost them (the Good-Turing estimate). The pilot grows until that share is small enough.
+    would cost them (the Good-Turing estimate). The pilot grows until that share is small enough,
+    or until nobody is left out.
     """
-    user_count = model.shape.user_count
-    pilot_size = _FIRST_PILOT_USERS
-    while pilot_size < user_count:
-        in_pilot = F.hash(F.col("user_id").cast("bigint")) % pieces(user_count, pilot_size) == 0
-        pilot = model.with_users(model.users.where(in_pilot), pilot_size)
+    one_in = pieces(model.shape.user_count, _FIRST_PILOT_USERS)
+    unrated = literal_rows(model.users.sparkSession, "user_id bigint, movie_id bigint", [])
+    while True:
+        in_pilot = F.hash(F.col("user_id").cast("bigint")) % one_in == 0
+        pilot = model.with_users(model.users.where(in_pilot), pieces(model.shape.user_count, one_in))
         listed, found = checkpoint_measured(
-            _search(pilot, ratings.where(in_pilot), n).groupBy("movie_id").count(),
+            _search(pilot, unrated, depth).groupBy("movie_id").count(),
             movies=F.count("*"),
             entries=F.sum("count"),
             lone_entries=F.count_if(F.col("count") == 1),
         )
-        if found["movies"] and found["lone_entries"] <= (1 - recall) * found["entries"]:
-            log.info("shortlist of %d movies from about %d users", found["movies"], pilot_size)
+        if one_in == 1 or found["lone_entries"] < (1 - recall) * (found["entries"] or 0):
+            log.info("shortlist of %d movies from one user in %d", found["movies"], one_in)
             return Lookup.counted(listed.select("movie_id"), found["movies"], 1)
-        pilot_size *= _PILOT_GROWTH
-    return None
+        one_in = pieces(one_in, _PILOT_GROWTH)
