@@ -62,7 +62,8 @@ def latest_per_pair(served: DataFrame) -> DataFrame:
 
 def daily_drift(served: DataFrame, model: FactorModel) -> DataFrame:
     """Per day, how far the model's predictions are from those that were served."""
-    compared = score_pairs(served.withColumnRenamed("prediction", "served"), model, keep_cold=True)
+    pairs = served.select("received_at", "user_id", "movie_id", F.col("prediction").alias("served"))
+    compared = score_pairs(pairs, model, keep_cold=True, is_costly=True)
     gap = F.col("prediction") - F.col("served")
     return compared.groupBy(F.col("received_at").cast("date").alias("served_on")).agg(
         F.count("*").alias("served_count"),

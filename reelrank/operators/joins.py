@@ -47,20 +47,30 @@ class Lookup:
         """The same rows under new column names."""
         return replace(self, rows=self.rows.toDF(*columns))
 
+    def can_be_broadcast(self) -> bool:
+        return self.size_bytes <= Limits.of(self.rows.sparkSession).broadcast_bytes
+
 
 def join_lookup(
-    facts: DataFrame, lookup: Lookup, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Lookup,
+    on: str | Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join in which no key overloads a task.
 
     A lookup within the broadcast limit is broadcast and ``facts`` are not shuffled at all. A
-    larger one is shuffled, with the hot keys of ``facts`` salted.
+    larger one is shuffled, with the hot keys of ``facts`` salted. Finding those takes a pass over
+    ``facts``, or over a cheaper ``key_source`` that has the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if lookup.size_bytes <= Limits.of(facts.sparkSession).broadcast_bytes:
+    if lookup.can_be_broadcast():
         joined = facts.join(F.broadcast(lookup.rows), keys, how)
+    elif hot := HotKeys.find(facts if key_source is None else key_source, keys):
+        joined = _salted_join(facts, lookup.rows, hot, how)
     else:
-        joined = _salted_join(facts, lookup.rows, keys, how)
+        joined = facts.join(lookup.rows, keys, how)
     own = facts.columns
     return joined.select(*own, *[name for name in joined.columns if name not in own])
 
@@ -103,10 +113,7 @@ class HotKeys:
         )
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = HotKeys.find(facts, keys)
-    if hot is None:
-        return facts.join(table, keys, how)
+def _salted_join(facts: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     # The input partition separates even identical rows and, unlike a random number, gives a
     # retried task the same salts whatever order its rows come in.
     salts = F.col("_salts")
@@ -114,7 +121,8 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     copies = hot.with_salt_count(table).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    keys = [*hot.keys, "_salt"]
+    return salted.drop("_salts").join(copies.drop("_salts"), keys, how).drop("_salt")
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:

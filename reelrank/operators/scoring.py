@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import FloatType
 from reelrank.functions.vectors import dot, rounded_score
 from reelrank.model import FactorModel, FactorTables, Shape
 from reelrank.operators.joins import ROW_BYTES, VALUE_BYTES, Lookup, join_lookup
+from reelrank.scratch import checkpoint
 
 
 def vector_lookup(model: FactorModel, kind: str) -> Lookup:
@@ -25,33 +26,42 @@ def id_lookup(model: FactorModel, kind: str) -> Lookup:
     return Lookup.counted(vectors.rows.select(f"{kind}_id"), vectors.row_count, 1)
 
 
-def attach_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
+def attach_vectors(
+    pairs: DataFrame, model: FactorModel, how: str = "inner", is_costly: bool = False
+) -> DataFrame:
     """Add ``user_vector`` and ``movie_vector``.
 
-    Users come first: theirs is the join that may shuffle, and it then carries no movie vector.
+    Vectors too large to broadcast need passes over ``pairs`` to find hot keys. Say that the pairs
+    are costly, as parsed JSON is, and they are computed once and stored for that.
     """
-    with_user = join_lookup(pairs, vector_lookup(model, "user"), "user_id", how)
-    return join_lookup(with_user, vector_lookup(model, "movie"), "movie_id", how)
+    lookups = {kind: vector_lookup(model, kind) for kind in ("user", "movie")}
+    return _join_vectors(pairs, lookups, [], how, is_costly)
 
 
-def score_pairs(pairs: DataFrame, model: FactorModel, keep_cold: bool = False) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, model: FactorModel, keep_cold: bool = False, is_costly: bool = False
+) -> DataFrame:
     """Add the unclipped ``prediction``.
 
     A pair with a null or unknown id is cold. It is dropped, or kept with a null prediction.
     """
     prediction = rounded_score(dot("user_vector", "movie_vector", model.shape.rank))
-    joined = attach_vectors(pairs, model, "left" if keep_cold else "inner")
+    joined = attach_vectors(pairs, model, "left" if keep_cold else "inner", is_costly)
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
-def score_by_version(pairs: DataFrame, factors: FactorTables, keep_cold: bool = False) -> DataFrame:
+def score_by_version(
+    pairs: DataFrame, factors: FactorTables, keep_cold: bool = False, is_costly: bool = False
+) -> DataFrame:
     """Like :func:`score_pairs`, but each row names its own ``model_version``."""
     shapes = [factors.shapes[version] for version in factors.versions]
-    joined = pairs
-    for kind, vectors in (("user", factors.users), ("movie", factors.movies)):
-        usable = vectors.where(F.col("model_version").isin(factors.versions))
-        lookup, keys = _sized_vectors(usable, kind, shapes), ["model_version", f"{kind}_id"]
-        joined = join_lookup(joined, lookup, keys, "left" if keep_cold else "inner")
+    is_usable = F.col("model_version").isin(factors.versions)
+    lookups = {
+        kind: _sized_vectors(vectors.where(is_usable), kind, shapes)
+        for kind, vectors in (("user", factors.users), ("movie", factors.movies))
+    }
+    how = "left" if keep_cold else "inner"
+    joined = _join_vectors(pairs, lookups, ["model_version"], how, is_costly)
     by_rank = [
         F.when(F.size("movie_vector") == rank, dot("user_vector", "movie_vector", rank))
         for rank in sorted({shape.rank for shape in shapes})
@@ -65,6 +75,18 @@ def drop_unscored(scored: DataFrame) -> DataFrame:
     return scored.dropna(subset=["prediction"])
 
 
+def _join_vectors(
+    pairs: DataFrame, lookups: Mapping[str, Lookup], keys: list[str], how: str, is_costly: bool
+) -> DataFrame:
+    """Users come first: theirs is the join that may shuffle, and it then carries no movie vector."""
+    if is_costly and not all(lookup.can_be_broadcast() for lookup in lookups.values()):
+        pairs = checkpoint(pairs)
+    joined = pairs
+    for kind, lookup in lookups.items():
+        joined = join_lookup(joined, lookup, [*keys, f"{kind}_id"], how, key_source=pairs)
+    return joined
+
+
 def _sized_vectors(vectors: DataFrame, kind: str, shapes: Sequence[Shape]) -> Lookup:
     """Vectors all have their version's length, so their size follows from the shapes."""
     is_single = isinstance(vectors.schema["features"].dataType.elementType, FloatType)
