@@ -2,8 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Spark's defaults escape quotes with a backslash, swallow NUL characters and trim on writing.
 _DIALECT = {
@@ -19,26 +34,79 @@ _DIALECT = {
 COLUMN_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "epoch_s"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, at_least: str | None = None
+) -> DataFrame:
     """Read a file or folder. Without a ``schema``, types are inferred in an extra pass.
 
-    A schema is matched to the header by name; columns that it does not name stay text. Text may
-    hold line breaks, which keeps Spark from splitting a file between tasks. Files without text are
-    read line by line, so even one huge ratings file is read in parallel.
+    A schema is matched to the header by name; columns that it does not name stay text. Inferred
+    types are widened to those in ``at_least``, so that a table's types do not hinge on how large
+    today's numbers are, and text that looks like numbers stays text.
+
+    Files are read line by line, so even one huge file is read in parallel. Only a file that has a
+    line break inside a field must go to a single task.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True)
-    if schema is None:
-        return reader.csv(path, inferSchema=True).withColumnsRenamed(COLUMN_NAMES)
-    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    fields = [
-        StructField(name, types.pop(COLUMN_NAMES.get(name, name), StringType()))
-        for name in reader.csv(path).columns
-    ]
-    if types:
-        raise ValueError(f"the header of {path} lacks {', '.join(types)}")
-    has_text = any(isinstance(field.dataType, StringType) for field in fields)
-    rows = reader.csv(path, schema=StructType(fields), multiLine=has_text)
-    return rows.withColumnsRenamed(COLUMN_NAMES)
+    reader = _Files(spark, path)
+    declared = {f.name: f.dataType for f in StructType.fromDDL(schema or at_least or "struct<>")}
+    found = dict.fromkeys(reader.header(), StringType()) if schema else reader.inferred_types()
+    fields = []
+    for name, data_type in found.items():
+        given = declared.pop(COLUMN_NAMES.get(name, name), None)
+        chosen = (given or data_type) if schema else _wider(given, data_type)
+        fields.append(StructField(name, chosen or StringType()))
+    if declared:
+        raise ValueError(f"the header of {path} lacks {', '.join(declared)}")
+    parts = reader.parts(schema=StructType(fields))
+    return reduce(DataFrame.union, parts).withColumnsRenamed(COLUMN_NAMES)
+
+
+class _Files:
+    """The files of a path, sorted by a parallel pass into those with and without open quotes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        lines, text = spark.read.text(path), F.col("value")
+        quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+        open_ended = lines.where(text.contains('"') & (quotes % 2 == 1))
+        whole = {_uri(file) for (file,) in open_ended.select(F.input_file_name()).distinct().collect()}
+        by_line = set(map(_uri, lines.inputFiles())) - whole
+        self.paths = {False: sorted(by_line), True: sorted(whole)} if whole else {False: [path]}
+
+    def parts(self, **options) -> Iterator[DataFrame]:
+        for is_whole, paths in self.paths.items():
+            reader = self.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+            if paths:
+                yield reader.csv(paths, multiLine=is_whole, **options)
+
+    def header(self) -> list[str]:
+        return next(self.parts()).columns
+
+    def inferred_types(self) -> dict[str, DataType | None]:
+        """The type of each column; ``None`` if it has no value, which Spark would call text."""
+        types = {}
+        for part in self.parts(inferSchema=True):
+            for index, field in enumerate(part.schema):
+                is_text = isinstance(field.dataType, StringType)
+                is_void = is_text and part.where(part[index].isNotNull()).isEmpty()
+                types[field.name] = _wider(types.get(field.name), None if is_void else field.dataType)
+        return types
+
+
+def _wider(a: DataType | None, b: DataType | None) -> DataType | None:
+    """A type that holds the values of both."""
+    if a is None or b is None or a == b:
+        return a or b
+    if isinstance(a, IntegralType) and isinstance(b, IntegralType):
+        return LongType()
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        return DoubleType()
+    return StringType()
+
+
+def _uri(file: str) -> str:
+    """A file's URI in the form that Spark's readers take: not escaped, and not a pattern."""
+    scheme, host, path, *_ = urlsplit(file)
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{scheme}://{host}{unquote(path)}")
 
 
 def write_csv(table: DataFrame, path: str) -> None:
