@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from reelrank.literals import literal_rows
+from reelrank.operators.versions import PRODUCTION
 from reelrank.plans import (
     cleaning,
     evaluation,
@@ -20,7 +22,7 @@ from reelrank.plans import (
 )
 from reelrank.session import build_session
 from reelrank.sources.tables import Warehouse
-from reelrank.workflow import run_workflow
+from reelrank.workflow import recommend_from_store, run_workflow
 
 _MODULES = (
     ingestion,
@@ -55,6 +57,14 @@ def build_parser() -> argparse.ArgumentParser:
     workflow.add_argument("csv_folder", help="folder with ratings.csv, movies.csv and tags.csv")
     workflow.add_argument("--store", required=True, help="folder for tables and models")
     workflow.add_argument("--database", help="catalog database that names the tables")
+    recommend = commands.add_parser(
+        "recommend", parents=[common], help="Give users their top ten from a stored model."
+    )
+    recommend.add_argument("--store", required=True, help="folder with the tables and models")
+    recommend.add_argument(
+        "--model", type=_selector, default=PRODUCTION, help="an alias or a version number"
+    )
+    recommend.add_argument("--users", type=int, nargs="+", metavar="ID", help="default: everyone")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
@@ -74,6 +84,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "workflow":
         warehouse = Warehouse(spark, args.store, args.database)
         result = run_workflow(warehouse, args.csv_folder).recommendations
+    elif args.command == "recommend":
+        ids = [{"user_id": user} for user in args.users or []]
+        users = literal_rows(spark, "user_id bigint", ids) if ids else None
+        result = recommend_from_store(Warehouse(spark, args.store), args.model, users)
     else:
         options = {"store": args.store} if "store" in args else {}
         result = JOBS[args.command](spark, args.data_dir, **options)
@@ -81,3 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
+
+
+def _selector(text: str) -> str | int:
+    return int(text) if text.isdecimal() else text

@@ -76,7 +76,7 @@ def first_unseen(
     )
 
 
-def unseen_candidates(
+def cap_candidates(
     users: DataFrame, movies: DataFrame, ratings: DataFrame, limit: int = CANDIDATE_LIMIT
 ) -> DataFrame:
     """``user_id, movie_id`` for the ``limit`` lowest catalog ids that each user has not rated."""

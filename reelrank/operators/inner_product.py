@@ -27,7 +27,7 @@ from reelrank.operators.tiles import (
     with_items,
 )
 
-_MATCHES = pa.schema(
+MATCHES = pa.schema(
     {"query_id": pa.int64(), "place": pa.int32(), "candidate_id": pa.int64(), "score": pa.float64()}
 )
 # Scores held at once: half a megabyte, which stays in a core's cache while it is searched.
@@ -91,7 +91,7 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, n: int) -> DataFrame
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_tile(query_rows, candidate_rows, n)
 
-    return map_tiles(queries, candidates, search, _MATCHES)
+    return map_tiles(queries, candidates, search, MATCHES)
 
 
 def merge_tiles(matches: DataFrame, n: int) -> DataFrame:
@@ -102,7 +102,7 @@ def merge_tiles(matches: DataFrame, n: int) -> DataFrame:
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, n: int) -> pa.Table:
     queries = with_items(query_rows, "features").sort_by("query_id")
     if not queries.num_rows or not candidate_rows.num_rows:
-        return _MATCHES.empty_table()
+        return MATCHES.empty_table()
     candidates = candidate_rows.sort_by("candidate_id")
     query_ids, candidate_ids = queries["query_id"].to_numpy(), candidates["candidate_id"].to_numpy()
     left = as_matrix(queries["features"])
@@ -118,7 +118,7 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, n: int) -> pa.T
         scores.flat[masked[first:last] - start * width] = -np.inf
         row, place, column, score = best_per_row(scores, n)
         found.append((query_ids[start + row], place, candidate_ids[column], score))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=_MATCHES)
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=MATCHES)
 
 
 def _excluded_cells(rows: pa.Table, query_ids: np.ndarray, candidate_ids: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ Work is per line and not per file, so one huge file spreads over the cluster lik
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,18 @@ from reelrank.operators.joins import Lookup, join_lookup
 # Column types from the narrowest to the widest, with the text that each accepts.
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 COLUMN_TYPES = (*NUMBER_PATTERNS, "string")
+# The types of a raw table's columns, after that of a column without any value.
+STORED_TYPES = ("void", "bigint", "double", "string")
 
 LINE_KEY = ("file_name", "line_no")
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """One kind of delivered file: how its name starts, its header, and its typed columns."""
+    """One kind of delivered file: how its name starts, the table it feeds, and its columns."""
 
     prefix: str
+    table: str
     header: str
     columns: Mapping[str, str]
 
@@ -37,16 +40,19 @@ class FileLayout:
 
 RATING_FILES = FileLayout(
     "ratings_",
+    "ratings",
     "userId,movieId,rating,timestamp",
     {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "epoch_s": "bigint"},
 )
 MOVIE_FILES = FileLayout(
     "movies_",
+    "movies",
     "movieId,title,genres",
     {"movie_id": "bigint", "title": "string", "genres": "string"},
 )
 TAG_FILES = FileLayout(
     "tags_",
+    "movie_tags",
     "userId,movieId,tag,timestamp",
     {"user_id": "bigint", "movie_id": "bigint", "tag": "string", "epoch_s": "bigint"},
 )
@@ -120,6 +126,57 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_records(lines: DataFrame, prefix: str, width: int) -> DataFrame:
+    """All lines of the files whose name starts with ``prefix``, with ``is_data`` and ``fields``.
+
+    Line 1, its copies and empty lines are not data. The fields are null unless the line is data,
+    is well quoted and has ``width`` of them.
+    """
+    lines, text = lines.where(F.col("file_name").startswith(prefix)), F.col("line_text")
+    first_lines = lines.where(F.col("line_no") == 1).select("file_name", text.alias("header"))
+    is_data = (text != "") & ~text.eqNullSafe(F.col("header"))
+    fields = F.when(F.col("is_data") & (F.size("fields") == width), F.col("fields"))
+    return (
+        join_lookup(lines, Lookup.measure(first_lines), "file_name", "left")
+        .select(*LINE_KEY, text, is_data.alias("is_data"), split_fields(text).alias("fields"))
+        .withColumn("fields", fields)
+    )
+
+
+def judge_files(records: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Per file: its ``inferred_types``, its ``bad_lines``, and whether it ``is_loaded``.
+
+    A file fits a table if none of its columns needs a wider type than the table's ``types``.
+    """
+
+    def widest(index: int) -> Column:
+        field = field_at(F.col("fields"), index)
+        ranks = [
+            F.when(_typed(field, kind).isNotNull(), rank)
+            for rank, kind in enumerate(STORED_TYPES[1:], start=1)
+        ]
+        return F.max(F.coalesce(*ranks, F.lit(0)))
+
+    ranks = [widest(index) for index in range(len(types))]
+    fits = [rank <= STORED_TYPES.index(kind) for rank, kind in zip(ranks, types)]
+    return records.groupBy("file_name").agg(
+        F.array(*[F.lit(list(STORED_TYPES))[rank] for rank in ranks]).alias("inferred_types"),
+        F.least(F.lit(True), *fits).alias("is_loaded"),
+        F.count_if(F.col("is_data") & F.col("fields").isNull()).alias("bad_lines"),
+    )
+
+
+def typed_records(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Data lines that carry their file's verdict, in the form of :func:`parse_lines`."""
+    fields, is_loaded = F.col("fields"), F.col("is_loaded")
+    values = [
+        F.when(is_loaded, _typed(field_at(fields, index), kind)).alias(name)
+        for index, (name, kind) in enumerate(columns.items())
+    ]
+    reason = F.when(fields.isNull(), "bad_shape").when(~is_loaded, "refused_file")
+    return judged.select(*LINE_KEY, "line_text", *values, reason.alias("reject_reason"))
+
+
 def _typed(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return text

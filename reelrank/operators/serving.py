@@ -16,7 +16,8 @@ from reelrank.functions import payloads
 from reelrank.functions.numbers import parse_int64
 from reelrank.model import FactorModel
 from reelrank.operators.scoring import score_pairs
-from reelrank.scratch import checkpoint_measured
+from reelrank.operators.signatures import Signature
+from reelrank.scratch import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -71,19 +72,18 @@ def explode_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, signature: Signature = Signature()) -> DataFrame:
     """Each record with its valid ids and the first reason, if any, for rejecting it.
 
-    An unreadable body is reported once, as record 0.
+    An id is bad unless it fits the type that the signature gives it. An unreadable body is
+    reported once, as record 0.
     """
     record, is_broken = F.col("record"), ~F.col("is_readable")
-    reason = (
-        F.when(is_broken, "bad_body")
-        .when(record[payloads.USER_KEY].isNull(), "missing_user")
-        .when(F.col("user_id").isNull(), "bad_user")
-        .when(record[payloads.MOVIE_KEY].isNull(), "missing_movie")
-        .when(F.col("movie_id").isNull(), "bad_movie")
-    )
+    reason = F.when(is_broken, "bad_body")
+    for kind, key in (("user", payloads.USER_KEY), ("movie", payloads.MOVIE_KEY)):
+        if key in signature.required:
+            is_bad = F.col(f"{kind}_id").try_cast(signature.required[key]).isNull()
+            reason = reason.when(record[key].isNull(), f"missing_{kind}").when(is_bad, f"bad_{kind}")
     return (
         explode_records(requests)
         .where(is_broken | F.col("record_no").isNotNull())
@@ -101,7 +101,7 @@ def score_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
     slot = F.when(F.col("record_no").isNotNull(), F.struct("record_no", "prediction"))
     slots = F.sort_array(F.collect_list(slot))["prediction"]
     return (
-        score_pairs(records, model, keep_cold=True)
+        score_pairs(records, model, keep_cold=True, is_costly=True)
         .groupBy("request_id")
         .agg(
             F.when(F.max("is_readable"), slots).alias("predictions"),
@@ -145,7 +145,7 @@ def score_through_endpoint(
     Pairing is only sound when a call succeeds with one slot per record. Any other call yields no
     predictions; it is logged and listed in ``failures``.
     """
-    batches = pack_requests(candidates, batch_size).withColumn(
+    batches = pack_requests(checkpoint(candidates), batch_size).withColumn(
         "request_id", F.struct("user_id", "batch_no")
     )
     answers = endpoint(batches.select("request_id", "body")).select(

@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of input tables.
 
 A job takes ``(spark, data_dir)`` and returns a DataFrame. One that keeps tables also takes a
-``store`` folder; without it, each run gets a new one in the cluster's shared folder. Each
+``store`` folder; without it, each run gets a new one in the cluster's shared folder. Jobs that
+share a store build on each other: what it holds already is not taken from ``data_dir`` again. Each
 ``*_sql`` module states the results of the jobs beside it in plain DuckDB SQL, for the tests.
 
 *Silver* means the ratings that pass the cold-start filter, and the *newest model* is the highest

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import cold_start, profiling, splits
 from reelrank.operators.dense_core import dense_core
+from reelrank.sources.bronze import RAW_TABLES, landed_updates
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.tables import Warehouse
 from reelrank.streaming.silver import IncrementalSilver
-from reelrank.workflow import store_silver
+from reelrank.workflow import seed_history, store_silver
 
 SWEPT_MIN_USERS = (1, 5, 10, 20)
 SWEPT_MIN_MOVIES = (1, 10, 25, 50)
@@ -18,7 +19,12 @@ SWEPT_MIN_MOVIES = (1, 10, 25, 50)
 
 def build_silver(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rebuild the stored silver ratings and user statistics, and return the ratings."""
-    silver, _ = store_silver(Warehouse(spark, store), Inputs(spark, data_dir).table("ratings"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    ratings = inputs.table("ratings")
+    if warehouse.has_table(RAW_TABLES["ratings"]):
+        seed_history(warehouse, inputs)
+        ratings = warehouse.read_table(RAW_TABLES["ratings"])
+    silver, _ = store_silver(warehouse, ratings)
     return silver
 
 
@@ -27,10 +33,12 @@ def refresh_silver(spark: SparkSession, data_dir: str, store: str | None = None)
 
     ``origin`` is ``history`` for an older row whose user or movie has only now become active.
     """
-    inputs = Inputs(spark, data_dir)
-    silver = IncrementalSilver(Warehouse(spark, store))
-    silver.load_history(inputs.table("ratings"))
-    gained = silver.apply_updates(inputs.table("rating_updates"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    seed_history(warehouse, inputs)
+    silver = IncrementalSilver(warehouse)
+    silver.catch_up()
+    landed_updates(warehouse).append_new(inputs.table("rating_updates"))
+    gained = silver.catch_up()
     origin = F.when(F.col("had_waited"), "history").otherwise("update")
     return gained.withColumn("origin", origin).drop("had_waited")
 

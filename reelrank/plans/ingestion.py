@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import landing, merges
+from reelrank.sources.bronze import Catalog, RawTable
 from reelrank.sources.deliveries import DeliveryTables
 from reelrank.sources.inputs import SCHEMAS, Inputs
 from reelrank.sources.tables import Warehouse
+from reelrank.workflow import seed_history
+
+_CURRENT_RATINGS = "current_ratings"
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +29,27 @@ def ingest_rating_files(spark: SparkSession, data_dir: str, store: str | None =
     return tables.accepted.read().unionByName(rejected, allowMissingColumns=True)
 
 
+def ingest_inferred_files(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Add delivered files to the raw tables, refusing whole any whose inferred types do not fit."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+
+    def load(layout: landing.FileLayout) -> DataFrame:
+        return DeliveryTables(warehouse, layout).load_inferred(inputs.table("landing_lines"))
+
+    seed_history(warehouse, inputs)
+    for kind in ("movies", "movie_tags"):
+        RawTable.seeded(warehouse, kind, inputs)
+    layouts = landing.RATING_FILES, landing.MOVIE_FILES, landing.TAG_FILES
+    return reduce(DataFrame.unionByName, map(load, layouts))
+
+
 def merge_catalog_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Upsert delivered catalog files into the stored movie table; a movie's last line wins."""
-    inputs = Inputs(spark, data_dir)
-    catalog = Warehouse(spark, store).incremental(
-        "catalog", f"{SCHEMAS['movies']}, outcome string", ["movie_id"]
-    )
-    catalog.replace(merges.as_first_load(inputs.table("movies")), label="first-load")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    RawTable.seeded(warehouse, "movies", inputs)
+    catalog = Catalog(warehouse)
     delivered = landing.parse_lines(inputs.table("landing_lines"), landing.MOVIE_FILES)
     catalog.upsert(merges.catalog_changes(catalog.read(), delivered))
     return catalog.read()
@@ -39,11 +59,12 @@ def upsert_latest_ratings(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Keep one current rating per user and movie, merging new, repeated and late updates."""
-    inputs = Inputs(spark, data_dir)
-    current = Warehouse(spark, store).incremental(
-        "current_ratings", f"{SCHEMAS['ratings']}, update_id bigint, outcome string", merges.PAIR
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    if not warehouse.has_table(_CURRENT_RATINGS):
+        history = merges.latest_ratings(inputs.table("ratings"))
+        warehouse.overwrite_table(_CURRENT_RATINGS, merges.as_first_load(history))
+    current = warehouse.keyed_table(
+        _CURRENT_RATINGS, f"{SCHEMAS['ratings']}, update_id bigint, outcome string", merges.PAIR
     )
-    history = merges.latest_ratings(inputs.table("ratings"))
-    current.replace(merges.as_first_load(history), label="first-load")
     current.upsert(merges.rating_changes(current.read(), inputs.table("rating_updates")))
     return current.read()

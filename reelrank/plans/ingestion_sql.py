@@ -42,6 +42,34 @@ SELECT file_name, line_no, nullif(good[1], '')::BIGINT AS user_id,
 FROM judged
 """
 
+INGEST_INFERRED_FILES = f"""
+WITH {CSV_LINES},
+files AS (
+    SELECT file_name, max(line_text) FILTER (line_no = 1) AS header, CASE
+        WHEN starts_with(file_name, 'ratings_') THEN [2, 2, 3, 2]
+        WHEN starts_with(file_name, 'movies_') THEN [2, 4, 4]
+        WHEN starts_with(file_name, 'tags_') THEN [2, 2, 4, 2] END AS allowed
+    FROM landing_lines GROUP BY 1 HAVING allowed IS NOT NULL),
+data AS (
+    SELECT file_name, f, coalesce(len(f) = len(allowed), false) AS is_record
+    FROM lines JOIN files USING (file_name) WHERE line_text IS DISTINCT FROM header),
+fields AS (
+    SELECT file_name, generate_subscripts(f, 1) AS i, unnest(f) AS v FROM data WHERE is_record),
+needs AS (
+    SELECT file_name, i, widest, count(v) AS records, count(*) FILTER (v = '') AS nulls,
+           max(CASE WHEN coalesce(v, '') = '' THEN 1 WHEN {is_empty_or_int64("v")} THEN 2
+                    WHEN regexp_full_match(v, '{_DECIMAL}') THEN 3 ELSE 4 END) AS needed
+    FROM (SELECT file_name, generate_subscripts(allowed, 1) AS i, unnest(allowed) AS widest
+          FROM files)
+    LEFT JOIN fields USING (file_name, i) GROUP BY 1, 2, 3)
+SELECT file_name, list(['void', 'bigint', 'double', 'string'][needed] ORDER BY i) AS inferred_types,
+       bool_and(needed <= widest) AS is_loaded,
+       CASE WHEN is_loaded THEN max(records) ELSE 0 END AS loaded_rows,
+       CASE WHEN is_loaded THEN sum(nulls) ELSE 0 END::BIGINT AS null_cells,
+       (SELECT count(*) FROM data WHERE file_name = needs.file_name AND NOT is_record) AS bad_lines
+FROM needs GROUP BY 1
+"""
+
 MERGE_CATALOG_FILES = f"""
 WITH {CSV_LINES},
 delivered AS (

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import workflow
 from reelrank.operators import candidates, cooccurrence, explanations, neighbours, recommend
+from reelrank.operators.content import borrowed_vectors
 from reelrank.operators.segments import segment_users
+from reelrank.operators.versions import MODEL_NAME, PRODUCTION
+from reelrank.plans import cleaning
+from reelrank.sources.bronze import RAW_TABLES, Catalog, RawTable
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.model_store import ModelStore
 from reelrank.sources.tables import Warehouse
 from reelrank.sources.top_lists import TopLists
+from reelrank.streaming.silver import SILVER_RATINGS
 
 _PAIR = ("user_id", "movie_id")
 
@@ -24,6 +31,35 @@ def recommend_unseen(
     return recommend.attach_titles(lists, movies)
 
 
+def recommend_from_registry(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Give the users with updates their top ten from the stored production and oldest models.
+
+    Side by side, the two show what a rollback would change. Nothing is trained.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    if not warehouse.has_table(SILVER_RATINGS):
+        cleaning.build_silver(spark, data_dir, warehouse.folder)
+    RawTable.seeded(warehouse, "movies", inputs)
+    oldest = min(ModelStore.seeded(warehouse, inputs).signatures(MODEL_NAME), default=None)
+    users = inputs.table("rating_updates")
+    production, pinned = (
+        workflow.recommend_from_store(warehouse, selector, users, missing_ok=True).select(
+            F.lit(name).alias("model_ref"), "*"
+        )
+        for name, selector in ((f"@{PRODUCTION}", PRODUCTION), ("pinned", oldest))
+    )
+    return production.union(pinned)
+
+
+def vectors_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give catalog movies that the model lacks the mean vector of those nearest in content."""
+    inputs = Inputs(spark, data_dir)
+    movies, tags = inputs.table("movies"), inputs.table("movie_tags")
+    return borrowed_vectors(movies, tags, inputs.factors().newest())
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each recommendation a reason: the most similar movie that the user rated 4 to 5."""
     inputs = Inputs(spark, data_dir)
@@ -45,15 +81,20 @@ def refresh_recommendations(
     """Store all top tens, then replace those of users who have rated since.
 
     Nobody is offered a movie that they just rated; ``is_new`` marks the entries that moved in.
+    The model is the one that the store has in production, or else the input's newest.
     """
-    inputs = Inputs(spark, data_dir)
-    model, movies = inputs.factors().newest(), inputs.table("movies")
-    seen, updates = inputs.silver().select(*_PAIR), inputs.table("rating_updates").select(*_PAIR)
-    stored = TopLists(Warehouse(spark, store))
-    stored.replace_all(recommend.recommend_unseen(model, movies, seen))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    models, stored = ModelStore(warehouse), TopLists(warehouse)
+    is_deployed = models.resolve(MODEL_NAME, PRODUCTION) is not None
+    model = models.load(MODEL_NAME) if is_deployed else inputs.factors().newest()
+    has_catalog = warehouse.has_table(RAW_TABLES["movies"])
+    movies = Catalog(warehouse).read() if has_catalog else inputs.table("movies")
+    seen = workflow.current_silver(warehouse, inputs).select(*_PAIR)
+    updates = inputs.table("rating_updates").select(*_PAIR)
+    stored.replace_all(recommend.recommend_unseen(model, movies, seen), model.version)
     fresh = recommend.recommend_unseen(model, movies, seen.union(updates), users=updates)
-    stored.replace_for(updates, fresh)
-    return stored.read()
+    stored.replace_for(updates, fresh, model.version)
+    return stored.read().drop("model_version")
 
 
 def recommend_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:

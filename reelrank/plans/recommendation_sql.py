@@ -1,9 +1,11 @@
 """What the recommendation jobs return, in DuckDB SQL."""
 
 from reelrank.plans.shared_sql import (
+    ALIASES,
     LISTS,
     MODEL_USERS,
     NEWEST_VERSION,
+    PRODUCTION_VERSION,
     SILVER,
     top_ten,
     unseen_scores,
@@ -14,6 +16,46 @@ WITH {SILVER}, {LISTS}
 SELECT user_id, place, movie_id, title, prediction FROM lists JOIN movies USING (movie_id)
 """
 
+_OLDEST_VERSION = "(SELECT min(model_version) FROM movie_factors)"
+
+RECOMMEND_FROM_REGISTRY = f"""
+WITH {SILVER}, {ALIASES},
+lists AS (
+    SELECT '@Production' AS model_ref, {PRODUCTION_VERSION} AS model_version, *
+    FROM ({top_ten(unseen_scores(PRODUCTION_VERSION))})
+    UNION ALL
+    SELECT 'pinned', {_OLDEST_VERSION}, * FROM ({top_ten(unseen_scores(_OLDEST_VERSION))}))
+SELECT model_ref, user_id, place, movie_id, title, model_version, prediction
+FROM lists JOIN movies USING (movie_id) SEMI JOIN rating_updates USING (user_id)
+"""
+
+VECTORS_FROM_CONTENT = f"""
+WITH vectors AS (
+    SELECT movie_id, features::DOUBLE[] AS v FROM movie_factors
+    WHERE model_version = {NEWEST_VERSION}),
+terms AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (
+        SELECT DISTINCT movie_id, lower(trim(term, ' ')) AS term
+        FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS term FROM movies
+              UNION ALL SELECT movie_id, tag FROM movie_tags SEMI JOIN movies USING (movie_id))
+        WHERE trim(term, ' ') <> '')),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS donor_id,
+           count(*) / (max(a.size) + max(b.size) - count(*)) AS similarity
+    FROM (FROM terms ANTI JOIN vectors USING (movie_id)) a
+    JOIN (FROM terms SEMI JOIN vectors USING (movie_id)) b USING (term) GROUP BY 1, 2),
+donors AS ({top_ten("pairs", "movie_id", "similarity DESC, donor_id")}),
+means AS (
+    SELECT movie_id, i, avg(x) AS x FROM (
+        SELECT donors.movie_id, unnest(v) AS x, generate_subscripts(v, 1) AS i
+        FROM donors JOIN vectors ON donor_id = vectors.movie_id) GROUP BY 1, 2)
+SELECT movie_id, (SELECT count(*) FROM terms WHERE movie_id = m.movie_id) AS term_count,
+       coalesce((SELECT list(donor_id ORDER BY place) FROM donors WHERE movie_id = m.movie_id), [])
+           AS donor_ids,
+       (SELECT list(x ORDER BY i) FROM means WHERE movie_id = m.movie_id) AS features
+FROM movies m ANTI JOIN vectors USING (movie_id)
+"""
+
 EXPLAIN_RECOMMENDATIONS = f"""
 WITH {SILVER}, {LISTS},
 directions AS (

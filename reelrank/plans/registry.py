@@ -38,7 +38,7 @@ def save_model_version(spark: SparkSession, data_dir: str, store: str | None = N
     This is a rollback that leaves history intact: versions are never changed, only added.
     """
     inputs = Inputs(spark, data_dir)
-    models = _stored_registry(inputs, store, copy_vectors=True)
+    models = ModelStore.seeded(Warehouse(spark, store), inputs, copy_vectors=True)
     factors = inputs.factors()
     oldest = factors.model(min(factors.versions, default=None))
     version = models.register(MODEL_NAME, oldest, description=f"Copy of version {oldest.version}")
@@ -52,11 +52,11 @@ def promote_latest_version(
 ) -> DataFrame:
     """Put the newest version in production, and prove it by scoring the updates' pairs."""
     inputs = Inputs(spark, data_dir)
-    models = _stored_registry(inputs, store)
+    models = ModelStore.seeded(Warehouse(spark, store), inputs)
     latest = models.latest_version(MODEL_NAME)
     if latest is not None:
         models.set_alias(MODEL_NAME, PRODUCTION, latest)
-    model = models.load(MODEL_NAME, None if latest is None else PRODUCTION)
+    model = models.load(MODEL_NAME, None if latest is None else PRODUCTION, missing_ok=True)
     scored = score_pairs(_updated_pairs(inputs), model)
     return scored.select("user_id", "movie_id", _version(model.version), "prediction")
 
@@ -64,9 +64,9 @@ def promote_latest_version(
 def promote_if_better(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Put the newest version in production only if it predicts the updates better."""
     inputs = Inputs(spark, data_dir)
-    models = _stored_registry(inputs, store)
-    current = models.load(MODEL_NAME, PRODUCTION)
-    latest = models.load(MODEL_NAME, models.latest_version(MODEL_NAME))
+    models = ModelStore.seeded(Warehouse(spark, store), inputs)
+    current = models.load(MODEL_NAME, PRODUCTION, missing_ok=True)
+    latest = models.load(MODEL_NAME, models.latest_version(MODEL_NAME), missing_ok=True)
     errors = compare_models(inputs.updates(), current, latest).first()
     is_better = errors.compared_rows > 0 and errors.latest_rmse < errors.current_rmse
     if latest.version is not None and (is_better or current.version is None):
@@ -108,13 +108,6 @@ def score_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_registry(inputs: Inputs, store: str | None, copy_vectors: bool = False) -> ModelStore:
-    models = ModelStore(Warehouse(inputs.spark, store))
-    models.import_versions(inputs, MODEL_NAME, copy_vectors)
-    models.import_aliases(inputs)
-    return models
-
-
 def _updated_pairs(inputs: Inputs) -> DataFrame:
     return inputs.table("rating_updates").select("user_id", "movie_id").distinct()
 

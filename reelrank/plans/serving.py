@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import call_logs, recommend, serving
-from reelrank.operators.candidates import first_unseen, unseen_candidates
+from reelrank.operators import call_logs, candidates, recommend, serving
+from reelrank.operators.candidates import first_unseen
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.scoring import score_by_version
+from reelrank.operators.signatures import Signature
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, with_version_as_of
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.model_store import ModelStore
+from reelrank.sources.tables import Warehouse
 
 
-def serve_recommendations_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each user's first 500 unseen movies through the endpoint, and keep the ten best."""
+def serve_recommendations_batched(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Send each user's first 500 unseen movies through the endpoint, and keep the ten best.
+
+    Batches that fail or come back with the wrong length are listed in the table ``failed_calls``.
+    """
     inputs = Inputs(spark, data_dir)
     model, movies = inputs.factors().newest(), inputs.table("movies")
-    candidates = first_unseen(model.users, movies, inputs.silver())
-    served = serving.score_through_endpoint(candidates, serving.model_endpoint(model))
+    unseen = first_unseen(model.users, movies, inputs.silver())
+    served = serving.score_through_endpoint(unseen, serving.model_endpoint(model))
+    Warehouse(spark, store).overwrite_table("failed_calls", served.failures)
     return recommend.attach_titles(recommend.top_n_per_user(served.predictions), movies)
 
 
@@ -34,7 +43,8 @@ def cap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that serving considers: each silver user's first 500 unseen movies."""
     inputs = Inputs(spark, data_dir)
     silver = inputs.silver()
-    return unseen_candidates(silver.select("user_id").distinct(), inputs.table("movies"), silver)
+    users = silver.select("user_id").distinct()
+    return candidates.cap_candidates(users, inputs.table("movies"), silver)
 
 
 def pack_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +62,15 @@ def pack_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every logged record against the model's signature and say why it is rejected."""
-    return serving.validate_requests(Inputs(spark, data_dir).requests())
+def validate_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Check every logged record against the model's signature and say why it is rejected.
+
+    The signature is the one stored with the store's production model, or else the usual one.
+    """
+    models = ModelStore(Warehouse(spark, store))
+    live = models.resolve(MODEL_NAME, PRODUCTION)
+    signature = models.signatures(MODEL_NAME).get(live, Signature())
+    return serving.validate_requests(Inputs(spark, data_dir).requests(), signature)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +86,7 @@ def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.requests(), "received_at", inputs.table("alias_changes"), MODEL_NAME, PRODUCTION
     )
     records = serving.explode_records(dated).where(F.col("record_no").isNotNull())
-    scored = score_by_version(records, inputs.factors(), keep_cold=True)
+    scored = score_by_version(records, inputs.factors(), keep_cold=True, is_costly=True)
     return scored.select("request_id", "record_no", "model_version", "prediction")
 
 

@@ -1,27 +1,40 @@
 """Streaming jobs over the input tables.
 
 Each processes the files that have arrived and returns its stored table. Run it again with the same
-``store`` and it carries on with the files that came since.
+``store`` and it carries on with the files that came since, and with the model that it started with.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.functions.times import unix_seconds
+from reelrank.model import FactorModel
+from reelrank.operators.cold_start import convert_epoch
 from reelrank.operators.landing import TAG_FILES
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, resolve_alias
+from reelrank.sources.bronze import RawTable
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.tables import Warehouse
-from reelrank.streaming import ingestion, monitoring, scoring
-from reelrank.streaming.silver import IncrementalSilver
+from reelrank.sources.top_lists import TopLists
+from reelrank.streaming import ingestion, monitoring, personalising, scoring
+from reelrank.streaming.job import pinned_model
+from reelrank.streaming.silver import SILVER_RATINGS, IncrementalSilver
+from reelrank.workflow import seed_history
 
 
 def stream_ingest_updates(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Land new ratings exactly once, despite redelivery and late arrival."""
+    """Land new ratings exactly once, despite redelivery and late arrival.
+
+    ``delay_s`` is how long after it was given a rating arrived.
+    """
     updates = Inputs(spark, data_dir).stream("rating_updates")
-    return ingestion.land_updates(updates, Warehouse(spark, store)).catch_up()
+    landed = ingestion.land_updates(updates, Warehouse(spark, store)).catch_up()
+    delay = F.floor(unix_seconds(F.col("received_at"))).cast("bigint") - F.col("epoch_s")
+    return convert_epoch(landed.withColumn("delay_s", delay).drop("received_at"))
 
 
 def stream_ingest_tag_files(
@@ -34,25 +47,43 @@ def stream_ingest_tag_files(
 
 def stream_silver(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Release arriving ratings to silver as soon as their user and movie have enough history."""
-    ratings = Inputs(spark, data_dir).stream("ratings")
-    return IncrementalSilver(Warehouse(spark, store)).follow(ratings).catch_up().drop("had_waited")
+    warehouse = Warehouse(spark, store)
+    landing = ingestion.land_history(Inputs(spark, data_dir), warehouse)
+    if landing is None:
+        raise ValueError(f"{warehouse.folder} already has its ratings from another source")
+    landing.catch_up()
+    IncrementalSilver(warehouse).catch_up()
+    return warehouse.read_table(SILVER_RATINGS)
 
 
 def stream_score_pairs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Score pairs as they arrive, with the model that is newest at the start."""
-    inputs = Inputs(spark, data_dir)
-    updates, model = inputs.stream("rating_updates"), inputs.factors().newest()
-    return scoring.score_updates(updates, model, Warehouse(spark, store)).catch_up()
+    """Score pairs as they arrive, with the model that was newest at the very first start."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    model = _pinned_newest(inputs, warehouse, scoring.SCORED_UPDATES)
+    return scoring.score_updates(inputs.stream("rating_updates"), model, warehouse).catch_up()
 
 
 def stream_score_requests(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Answer each arriving JSON request once, with the model in production at the start."""
-    inputs = Inputs(spark, data_dir)
+    """Answer each arriving JSON request once, with the model in production at the first start."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     version = resolve_alias(inputs.table("alias_changes"), MODEL_NAME, PRODUCTION)
-    requests, model = inputs.stream("serving_requests"), inputs.factors().model(version)
-    return scoring.answer_requests(requests, lambda: model, Warehouse(spark, store)).catch_up()
+    model = pinned_model(warehouse, scoring.ANSWERED_REQUESTS, inputs.factors(), version)
+    requests = inputs.stream("serving_requests")
+    return scoring.answer_requests(requests, lambda: model, warehouse).catch_up()
+
+
+def stream_personalise(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refit each rating user's taste as their ratings arrive, and replace their top ten."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    seed_history(warehouse, inputs)
+    RawTable.seeded(warehouse, "movies", inputs)
+    model = _pinned_newest(inputs, warehouse, personalising.TASTES)
+    ingestion.land_updates(inputs.stream("rating_updates"), warehouse).catch_up()
+    tastes = personalising.personalise(model, warehouse).catch_up()
+    lists = TopLists(warehouse).read().join(tastes, "user_id")
+    return lists.select("user_id", "place", "movie_id", "prediction", "rating_count")
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -63,10 +94,10 @@ def stream_user_stats(spark: SparkSession, data_dir: str, store: str | None = No
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Monitor the newest model's error and cold share per day as real ratings come in."""
-    inputs = Inputs(spark, data_dir)
-    updates, model = inputs.stream("rating_updates"), inputs.factors().newest()
-    days = monitoring.track_daily_error(updates, model, Warehouse(spark, store)).catch_up()
-    return days.drop("squared_error")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
+    model = _pinned_newest(inputs, warehouse, monitoring.DAILY_ERROR)
+    days = monitoring.track_daily_error(inputs.stream("rating_updates"), model, warehouse)
+    return days.catch_up().drop("squared_error")
 
 
 def stream_match_responses(
@@ -76,3 +107,8 @@ def stream_match_responses(
     inputs = Inputs(spark, data_dir)
     requests, responses = inputs.stream("serving_requests"), inputs.stream("serving_responses")
     return monitoring.match_responses(requests, responses, Warehouse(spark, store)).catch_up()
+
+
+def _pinned_newest(inputs: Inputs, warehouse: Warehouse, table: str) -> FactorModel:
+    factors = inputs.factors()
+    return pinned_model(warehouse, table, factors, max(factors.versions, default=None))

@@ -1,42 +1,76 @@
-"""Raw tables that are fed from delivered CSV lines, each with its quarantine."""
+"""Delivered CSV lines, loaded into the raw tables or into a quarantine."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.landing import LINE_KEY, FileLayout, parse_lines
+from reelrank.operators import landing
+from reelrank.operators.joins import Lookup, join_lookup
+from reelrank.operators.landing import LINE_KEY, FileLayout
+from reelrank.scratch import checkpoint
+from reelrank.sources.bronze import RawTable
 from reelrank.sources.tables import Warehouse
 
 _LINE = "file_name string, line_no bigint"
 
 
 class DeliveryTables:
-    """``accepted`` holds the good lines as typed rows, ``rejected`` the text of all others."""
+    """The tables that one kind of file feeds.
+
+    Attributes:
+        accepted: the part of the raw table that holds the good lines.
+        rejected: the text of bad lines, with the reason.
+        refused: the other lines of files that were refused whole.
+    """
 
     def __init__(self, warehouse: Warehouse, layout: FileLayout):
         self.layout = layout
-        name = layout.prefix.rstrip("_")
-        self.accepted = warehouse.incremental(
-            f"delivered_{name}", f"{_LINE}, {layout.schema}", LINE_KEY
-        )
-        self.rejected = warehouse.incremental(
-            f"quarantined_{name}", f"{_LINE}, line_text string, reject_reason string", LINE_KEY
-        )
+        self.raw = RawTable(warehouse, layout.table)
+        self.accepted = self.raw.feed("files", f"{_LINE}, {layout.schema}", LINE_KEY)
+        kind, set_aside = layout.prefix.rstrip("_"), f"{_LINE}, line_text string, reject_reason string"
+        self.rejected = warehouse.table(f"quarantined_{kind}", set_aside, LINE_KEY)
+        self.refused = warehouse.table(f"refused_{kind}", set_aside, LINE_KEY)
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that are not stored yet, so overlapping loads double nothing."""
-        good, bad = self._sort(lines)
+        good, bad = _sort(landing.parse_lines(lines, self.layout))
         self.accepted.append_new(good)
         self.rejected.append_new(bad)
 
     def load_batch(self, lines: DataFrame, label: str) -> None:
-        """Store lines that are known to be new, without looking at earlier ones."""
-        good, bad = self._sort(lines)
+        """Store a stream's lines, without looking at its earlier batches."""
+        good, bad = _sort(landing.parse_lines(lines, self.layout))
         self.accepted.append(good, label)
         self.rejected.append(bad, label)
 
-    def _sort(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        parsed = parse_lines(lines, self.layout)
-        is_good = F.col("reject_reason").isNull()
-        return parsed.where(is_good), parsed.where(~is_good)
+    def load_inferred(self, lines: DataFrame) -> DataFrame:
+        """Load the files whose inferred types fit the stored table, and refuse the others whole.
+
+        Returns one row per file: ``inferred_types``, ``is_loaded``, the ``loaded_rows`` and
+        ``null_cells`` as counted in the stored table, and its ``bad_lines``.
+        """
+        columns = dict(self.raw.read().dtypes)
+        if columns != self.layout.columns:
+            raise ValueError(f"{self.raw.name} has {columns}, not the columns of its files")
+        split = checkpoint(landing.split_records(lines, self.layout.prefix, len(columns)))
+        files = Lookup.measure(landing.judge_files(split, list(columns.values())))
+        judged = join_lookup(split.where("is_data"), files, "file_name")
+        good, others = _sort(landing.typed_records(judged, columns))
+        is_bad = F.col("reject_reason") == "bad_shape"
+        self.accepted.append_new(good)
+        self.rejected.append_new(others.where(is_bad))
+        self.refused.append_new(others.where(~is_bad))
+
+        nulls = sum(F.col(name).isNull().cast("bigint") for name in columns)
+        counts = F.count("*").alias("loaded_rows"), F.sum(nulls).alias("null_cells")
+        stored = self.accepted.read().groupBy("file_name").agg(*counts)
+        report = files.rows.join(stored, "file_name", "left").fillna(0)
+        return report.select(
+            "file_name", "inferred_types", "is_loaded", "loaded_rows", "null_cells", "bad_lines"
+        )
+
+
+def _sort(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_good = F.col("reject_reason").isNull()
+    return parsed.where(is_good), parsed.where(~is_good)

@@ -1,7 +1,10 @@
-"""Folders on any file system that Spark can reach: HDFS, an object store or the local disk."""
+"""Folders on any file system that Spark can reach, such as HDFS or the local disk."""
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,33 +12,53 @@ class Folder:
     """A location that need not exist yet. Its ``path`` is in full, so any session can use it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self.spark = spark
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
-    def __truediv__(self, name: str) -> Folder:
+    def __truediv__(self, name: str | int) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def make(self) -> None:
+        self._files.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The names of what the folder holds, in order."""
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def write(self, rows: DataFrame) -> None:
-        """Store ``rows`` as Parquet in this folder, which must be new."""
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(self.path)
+    def count_numbered(self) -> int:
+        """How many of the entries 0, 1, 2, ... exist. This takes a few probes and no listing."""
+        bound = 1
+        while (self / (bound - 1)).exists():
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not (self / n).exists())
+
+    def publish(self, rows: DataFrame, subfolder: str = "") -> None:
+        """Make this new folder hold ``rows`` as Parquet, all at once or not at all.
+
+        The files are written under a name that Spark's readers skip, and then renamed. Like the
+        checkpoints of a stream, this counts on renaming being atomic.
+        """
+        attempt = self._hidden_sibling("attempt")
+        rows.write.parquet((attempt / subfolder).path)
+        attempt._rename(self)
+
+    def set_aside(self) -> Folder:
+        """Free the folder's name and keep its content."""
+        aside = self._hidden_sibling(f"earlier-{self._location.getName()}")
+        self._rename(aside)
+        return aside
 
-    def is_written(self) -> bool:
-        """Whether a write to this folder has finished."""
-        return (self / "_SUCCESS").exists()
+    def _hidden_sibling(self, kind: str) -> Folder:
+        parent = self._location.getParent().toString()
+        return Folder(self.spark, f"{parent}/_{kind}-{uuid.uuid4().hex}")
 
-    def rename(self, target: Folder) -> None:
-        """Give the folder a name that is still free."""
+    def _rename(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")

@@ -37,7 +37,7 @@ SCHEMAS = {
 }
 
 # Micro-batches are bounded, and no file is ignored for having an old modification time.
-_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 class Inputs:
@@ -55,7 +55,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         # Written as a glob, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import logging
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 
 from reelrank.literals import literal_rows
 from reelrank.model import FactorModel, FactorTables, Shape
-from reelrank.operators.versions import PRODUCTION, resolve_alias, version_number
+from reelrank.operators.signatures import Signature
+from reelrank.operators.versions import MODEL_NAME, PRODUCTION, resolve_alias, version_number
+from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import SCHEMAS, Inputs
-from reelrank.sources.tables import Warehouse, absolute_path
-
-# What a stored model takes and returns. The rating is accepted but has no effect.
-SIGNATURE = {
-    "inputs": [
-        {"name": "userId", "type": "long", "required": True},
-        {"name": "movieId", "type": "long", "required": True},
-        {"name": "rating", "type": "double", "required": False},
-    ],
-    "outputs": [{"name": "prediction", "type": "double"}],
-}
+from reelrank.sources.tables import Warehouse
+
+log = logging.getLogger(__name__)
 
 _VERSIONS = (
     "model_name string, model_version bigint, run_id string, created_at timestamp_ntz, "
@@ -51,24 +45,42 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.versions = warehouse.incremental(
-            "model_versions", _VERSIONS, ["model_name", "model_version"]
-        )
-        self.alias_changes = warehouse.incremental("alias_changes", _ALIAS_CHANGES, ["change_id"])
-
-    def import_versions(self, source: Inputs, model_name: str, copy_vectors: bool = False) -> None:
+        self.versions = warehouse.table("model_versions", _VERSIONS, ["model_name", "model_version"])
+        self.alias_changes = warehouse.table("alias_changes", _ALIAS_CHANGES)
+
+    @classmethod
+    def seeded(cls, warehouse: Warehouse, source: Inputs, copy_vectors: bool = False) -> ModelStore:
+        """The store's registry. If it has no versions yet, it takes over that of ``source``."""
+        models = cls(warehouse)
+        if models.versions.read().isEmpty():
+            models.import_aliases(source)
+            models.import_versions(source, MODEL_NAME, copy_vectors)
+        return models
+
+    def import_versions(
+        self,
+        source: Inputs,
+        model_name: str,
+        copy_vectors: bool = False,
+        signatures: Mapping[int, Signature] | None = None,
+    ) -> None:
         """Take over the versions of another registry; those already here stay as they are.
 
         The source's factor tables belong to ``model_name``. They are used where they lie unless
         ``copy_vectors`` is set. Vectors that the source never registered get no ``created_at``.
+        A version that is not in ``signatures`` gets the usual one.
         """
         factors = source.factors()
         folder = self._write_vectors(factors) if copy_vectors else source.folder
+        special = [
+            F.when(F.col("model_version") == version, signature.to_json())
+            for version, signature in (signatures or {}).items()
+        ]
         vectors = factors.shape_table().withColumns(
             {
                 "model_name": F.lit(model_name),
-                "vector_folder": F.lit(absolute_path(self.spark, folder)),
-                "signature": F.lit(json.dumps(SIGNATURE)),
+                "vector_folder": F.lit(Folder(self.spark, folder).path),
+                "signature": F.coalesce(*special, F.lit(Signature().to_json())),
                 "description": F.lit(None),
                 "tags": F.lit(None),
             }
@@ -87,6 +99,7 @@ class ModelStore:
         run_id: str | None = None,
         description: str | None = None,
         tags: Mapping[str, str] | None = None,
+        signature: Signature = Signature(),
     ) -> int:
         """Store the model as the next version. A run that is already registered keeps its own."""
         highest, of_run = (
@@ -113,7 +126,7 @@ class ModelStore:
             "factor_rank": model.shape.rank,
             "user_count": model.shape.user_count,
             "movie_count": model.shape.movie_count,
-            "signature": json.dumps(SIGNATURE),
+            "signature": signature.to_json(),
             "description": description,
             "tags": list((tags or {}).items()),
         }
@@ -149,11 +162,27 @@ class ModelStore:
         )
         self.alias_changes.append(change.where(~F.col("is_unchanged")))
 
-    def load(self, model_name: str, selector: str | int | None = PRODUCTION) -> FactorModel:
-        """The model behind an alias or a version number; it scores nothing if it has no vectors."""
+    def signatures(self, model_name: str) -> dict[int, Signature]:
+        """The stored signature of each version that has vectors."""
+        loadable = self.list_versions(model_name).where(F.col("movie_count") > 0)
+        stored = sorted(loadable.select("model_version", "signature").collect())
+        return {version: Signature.from_json(text) for version, text in stored}
+
+    def load(
+        self, model_name: str, selector: str | int | None = PRODUCTION, missing_ok: bool = False
+    ) -> FactorModel:
+        """The model behind an alias or a version number.
+
+        An unset alias, or a version without vectors, is an error. With ``missing_ok`` it is logged
+        and gives a model that scores nothing.
+        """
         version = self.resolve(model_name, selector) if isinstance(selector, str) else selector
         entry = None if version is None else self._entry(model_name, version)
         if entry is None or entry.vector_folder is None:
+            problem = f"{selector!r} leads to no stored vectors of {model_name!r}"
+            if not missing_ok:
+                raise LookupError(problem)
+            log.warning(problem)
             users, movies = (
                 literal_rows(self.spark, SCHEMAS[name], []).drop("model_version")
                 for name in ("user_factors", "movie_factors")
@@ -167,7 +196,7 @@ class ModelStore:
 
     def _write_vectors(self, factors: FactorTables) -> str:
         """Write both tables to a new folder, partitioned so that a load reads one version only."""
-        target = Inputs(self.spark, self.warehouse.path(f"model_vectors/{uuid.uuid4().hex}"))
+        target = Inputs(self.spark, f"{self.warehouse.folder}/model_vectors/{uuid.uuid4().hex}")
         for name, vectors in (("user_factors", factors.users), ("movie_factors", factors.movies)):
             stored = vectors.withColumn("features", F.col("features").cast("array<float>"))
             stored.write.partitionBy("model_version").parquet(target.path(name))

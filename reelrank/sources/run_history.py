@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelrank.sources.tables import IncrementalTable, Warehouse
+from reelrank.sources.tables import Table, Warehouse
 
 RUN_SCHEMA = (
     "run_id string, experiment string, run_name string, started_at timestamp_ntz, "
@@ -12,9 +12,9 @@ RUN_SCHEMA = (
 )
 
 
-def run_history(warehouse: Warehouse) -> IncrementalTable:
+def run_history(warehouse: Warehouse) -> Table:
     """One row per run, with typed parameters."""
-    return warehouse.incremental("run_history", RUN_SCHEMA, ["run_id"])
+    return warehouse.table("run_history", RUN_SCHEMA, ["run_id"])
 
 
 def log_runs(warehouse: Warehouse, runs: DataFrame) -> None:

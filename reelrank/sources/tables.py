@@ -1,204 +1,163 @@
-"""Stored Parquet tables that a stopped job can always write again.
+"""Stored Parquet tables. Each takes one writer at a time.
 
-Every write goes to a new numbered folder and counts once Spark has put ``_SUCCESS`` there. Readers
-therefore never see half a write, a DataFrame stays valid when its table changes, and nothing is
-ever deleted. A table takes one writer at a time.
+Spark's catalog replaces whole tables. An append or upsert adds one folder, named so that a replayed
+batch is recognised without listing the earlier ones.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.literals import literal_rows
 from reelrank.scratch import new_folder
+from reelrank.sources.folders import Folder
+from reelrank.sources.inputs import STREAM_OPTIONS
 
-# After this many upserts the next one rewrites the table, which keeps reading cheap.
-UPSERTS_BEFORE_REWRITE = 16
+log = logging.getLogger(__name__)
 
-_LABEL = re.compile(r"[A-Za-z0-9_-]*")
+# Every so many upserts store the whole table, which keeps reading cheap.
+UPSERTS_PER_SNAPSHOT = 16
 
+_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
-class Write(NamedTuple):
-    """A finished write. Its folder is named ``<number>.<mode>.<label>.<random>``."""
 
-    number: int
-    mode: str
-    label: str
-    path: str
+class Table:
+    """All Parquet files in a folder and its subfolders."""
 
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str] = ()):
+        self.spark, self.folder, self.schema, self.key = folder.spark, folder, schema, list(key)
 
-def _on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """A Hadoop path and its file system, which may be HDFS, an object store or the local disk."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path in full, so that the catalog and later sessions take it to mean the same."""
-    location, files = _on_file_system(spark, path)
-    return files.makeQualified(location).toString()
-
-
-def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
-    """The finished writes to a table's folder, oldest first."""
-    escaped = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
-    markers, files = _on_file_system(spark, f"{escaped}/*.*.*.*/_SUCCESS")
-    writes = []
-    for marker in files.globStatus(markers) or []:
-        name = marker.getPath().getParent().getName()
-        number, mode, label, _ = name.split(".")
-        writes.append(Write(int(number), mode, label, f"{folder}/{name}"))
-    return sorted(writes)
-
-
-def _since_last_replace(writes: list[Write]) -> list[Write]:
-    start = max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0)
-    return writes[start:]
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return literal_rows(self.spark, self.schema, [])
+        return self.spark.read.schema(self.schema).options(**_SUBFOLDERS).parquet(self.folder.path)
 
+    def stream(self) -> DataFrame:
+        """The table's rows as they are appended."""
+        self.folder.make()
+        reader = self.spark.readStream.schema(self.schema).options(**_SUBFOLDERS, **STREAM_OPTIONS)
+        return reader.parquet(self.folder.path)
 
-def _write(rows: DataFrame, folder: str, mode: str, label: str = "") -> str:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-    earlier = finished_writes(rows.sparkSession, folder)
-    number = earlier[-1].number + 1 if earlier else 0
-    path = f"{folder}/{number:09d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return path
+    def batch(self, label: str) -> Table:
+        """The rows that were appended under a label."""
+        return Table(self.folder / label, self.schema)
 
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, unless the label has been used. Keys that ``append_new`` added are left out."""
+        target, loaded = self.batch(label or uuid.uuid4().hex), self.batch("loaded")
+        if not target.folder.exists():
+            target.folder.publish(self._lacking(rows, loaded))
 
-class IncrementalTable:
-    """A table that changes by appends or by upserts, each of which writes only its own rows.
+    def append_new(self, rows: DataFrame) -> None:
+        """Add one row for each key that the table does not hold yet."""
+        target = self.folder / f"loaded/{uuid.uuid4().hex}"
+        target.publish(self._lacking(rows.dropDuplicates(self.key), self))
 
-    A write may carry a ``label``, such as a micro-batch's number. Repeating a label does nothing,
-    which makes replays after a restart harmless.
-    """
+    def _lacking(self, rows: DataFrame, stored: Table) -> DataFrame:
+        is_stored = stored.folder.exists()
+        return self._conform(rows.join(stored.read(), self.key, "left_anti") if is_stored else rows)
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.key = list(key)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
-    def writes(self) -> list[Write]:
-        return finished_writes(self.spark, self.folder)
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(label) and any(write.label == label for write in self.writes())
+class KeyedTable(Table):
+    """A table whose rows can also be replaced by key, at the cost of writing just those rows."""
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
-        live = _since_last_replace(self.writes())
-        base = self.read_writes([write for write in live if write.mode != "upsert"])
-        upserts = [write for write in live if write.mode == "upsert"]
-        if not upserts:
-            return base
-        return self._overlay(base, self._newest_per_key(upserts))
-
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of the given writes alone."""
-        if not writes:
-            return literal_rows(self.spark, self.schema, [])
-        return self.spark.read.schema(self.schema).parquet(*[write.path for write in writes])
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        self._store(rows, "replace", label)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``."""
-        self._store(rows, "append", label)
-
-    def append_new(self, rows: DataFrame, label: str = "") -> None:
-        """Add one row for each key that the table does not hold yet."""
-        self.append(rows.dropDuplicates(self.key).join(self.read(), self.key, "left_anti"), label)
+        count = self._upserts.count_numbered()
+        first = count - count % UPSERTS_PER_SNAPSHOT
+        base = self._upsert(first - 1) if first else super().read()
+        if count - first < 2:
+            return self._overlay(base, self._upsert(first)) if count > first else base
+        rows = (
+            self._upsert(n).select(*self.key, F.struct("*").alias("_row"), F.lit(n).alias("_number"))
+            for n in range(first, count)
+        )
+        newest = reduce(DataFrame.union, rows).groupBy(*self.key)
+        return self._overlay(base, newest.agg(F.max_by("_row", "_number").alias("r")).select("r.*"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, one per non-null key, in place of any stored rows with their keys."""
-        live = _since_last_replace(self.writes())
-        if not live:
-            self.replace(rows, label)
-        elif len(live) > UPSERTS_BEFORE_REWRITE:
-            self.replace(self._overlay(self.read(), self._conform(rows)), label)
-        else:
-            self._store(rows, "upsert", label)
-
-    def _store(self, rows: DataFrame, mode: str, label: str) -> None:
-        if not self.has(label):
-            _write(self._conform(rows), self.folder, mode, label)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+        """Store rows, one per non-null key, in place of older ones. The last label is a no-op."""
+        count = self._upserts.count_numbered()
+        if label and (self._upserts / f"{count - 1}/{label}").exists():
+            return
+        rows = self._conform(rows)
+        is_snapshot = (count + 1) % UPSERTS_PER_SNAPSHOT == 0
+        stored = self._overlay(self.read(), rows) if is_snapshot else rows
+        (self._upserts / count).publish(stored, label)
+
+    @property
+    def _upserts(self) -> Folder:
+        return self.folder / f"_upserts/{'-'.join(self.key)}"
+
+    def _upsert(self, number: int) -> DataFrame:
+        return Table(self._upserts / number, self.schema).read()
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.key, "left_anti").select(*base.columns).unionByName(changes)
 
-    def _newest_per_key(self, upserts: Sequence[Write]) -> DataFrame:
-        if len(upserts) == 1:
-            return self.read_writes(upserts)
-        numbered = (
-            self.read_writes([write]).select(
-                *self.key, F.struct("*").alias("_row"), F.lit(write.number).alias("_number")
-            )
-            for write in upserts
-        )
-        newest = reduce(DataFrame.union, numbered).groupBy(*self.key)
-        return newest.agg(F.max_by("_row", "_number").alias("_row")).select("_row.*")
-
 
 class Warehouse:
-    """A folder of tables. Those that are rebuilt whole are also named in the Spark catalog."""
+    """A folder of tables, which is also a database in Spark's catalog."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
         """Without a ``folder``, a new one is made in the cluster's shared folder."""
         self.spark = spark
-        self.folder = absolute_path(spark, str(folder or new_folder(spark, "warehouse")))
+        self.root = Folder(spark, folder or new_folder(spark, "warehouse"))
+        self.folder = self.root.path
         digest = hashlib.sha256(self.folder.encode()).hexdigest()
         self.database = database or f"reelrank_{digest[:12]}"
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> Table:
+        return Table(self.root / name, schema, key)
 
-    def incremental(self, name: str, schema: str, key: Sequence[str] = ()) -> IncrementalTable:
-        return IncrementalTable(self.spark, self.path(name), schema, key)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.root / name, schema, key)
+
+    def has_table(self, name: str) -> bool:
+        """Whether ``overwrite_table`` has made this table, in any session."""
+        return (self.root / f"{name}/_SUCCESS").exists()
 
     def overwrite_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's contents, and return it as read back by name."""
-        return self._publish(name, _write(rows, self.path(name), "replace"), rows.schema)
+        """Replace the named table, with all that was added to it, and return it as read back.
+
+        Files in its place that the catalog does not know as this table are set aside, not deleted.
+        """
+        table, folder = f"{self.database}.{name}", self.root / name
+        create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION {folder}"
+        self.spark.sql(create, args={"database": self.database}, folder=self.folder)
+        if Folder(self.spark, self._database_folder()).path != self.folder:
+            raise ValueError(f"the database {self.database} does not lie in {self.folder}")
+        if not self.spark.catalog.tableExists(table) and folder.exists():
+            log.warning("the earlier files of %s are kept in %s", name, folder.set_aside().path)
+        marked = {**_SUBFOLDERS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.format("parquet").mode("overwrite").options(**marked).saveAsTable(table)
+        return self.spark.table(table)
 
     def read_table(self, name: str) -> DataFrame:
-        """Read a table by name. A session without a shared metastore finds it in the folder."""
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            return self.spark.table(f"{self.database}.{name}")
-        writes = finished_writes(self.spark, self.path(name))
-        if not writes:
+        """A named table as it is now. A session without a shared metastore reads its folder."""
+        table, folder = f"{self.database}.{name}", self.root / name
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+            rows = self.spark.table(table)
+        elif self.has_table(name):
+            schema = self.spark.read.parquet(f"{folder.path}/part-00000-*").schema
+            rows = Table(folder, schema.toDDL()).read()
+        else:
             raise LookupError(f"no table {name!r} in {self.folder}")
-        return self._publish(name, writes[-1].path)
-
-    def superseded_paths(self, name: str) -> list[str]:
-        """A table's folders that no new read touches, for a retention job to expire."""
-        writes = finished_writes(self.spark, self.path(name))
-        return [write.path for write in writes[: len(writes) - len(_since_last_replace(writes))]]
-
-    def _publish(self, name: str, path: str, schema: StructType | None = None) -> DataFrame:
-        """Point the name at the files. The table is external, so dropping it leaves them alone."""
-        table = f"{self.database}.{name}"
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION {folder}",
-            args={"database": self.database},
-            folder=self.folder,
-        )
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
-        self.spark.catalog.createTable(table, path, "parquet", schema)
-        return self.spark.table(table)
+        keys = (folder / "_upserts").names()
+        return KeyedTable(folder, rows.schema.toDDL(), keys[0].split("-")).read() if keys else rows
+
+    def _database_folder(self) -> str:
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.sources.tables import Warehouse
 
+_NAME = "recommendations"
 _ENTRIES = "array<struct<place: int, movie_id: bigint, prediction: double, is_new: boolean>>"
 
 
@@ -14,15 +15,16 @@ class TopLists:
     """A user's whole list is one stored row, so replacing it can leave no stale entry behind."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.incremental(
-            "top_lists", f"user_id bigint, entries {_ENTRIES}", ["user_id"]
+        self.warehouse = warehouse
+        self.table = warehouse.keyed_table(
+            _NAME, f"user_id bigint, entries {_ENTRIES}, model_version bigint", ["user_id"]
         )
 
-    def replace_all(self, lists: DataFrame) -> None:
-        """Store ``user_id, place, movie_id, prediction`` in place of everything."""
-        self.table.replace(_one_row_per_user(lists))
+    def replace_all(self, lists: DataFrame, version: int | None) -> None:
+        """Store one model's ``user_id, place, movie_id, prediction`` in place of everything."""
+        self.warehouse.overwrite_table(_NAME, _one_row_per_user(lists, version))
 
-    def replace_for(self, users: DataFrame, lists: DataFrame) -> None:
+    def replace_for(self, users: DataFrame, lists: DataFrame, version: int | None) -> None:
         """Replace only the lists of ``users``; one who is absent from ``lists`` keeps none."""
         before = (
             users.select("user_id")
@@ -37,14 +39,17 @@ class TopLists:
                 "is_new", ~F.array_contains(listed_before, entry["movie_id"])
             ),
         )
-        changed = _one_row_per_user(lists).join(before, "user_id", "full")
+        changed = _one_row_per_user(lists, version).join(before, "user_id", "full")
         self.table.upsert(changed.withColumn("entries", entries))
 
     def read(self) -> DataFrame:
         """One row per entry; ``is_new`` if its movie was not on the user's previous list."""
-        return self.table.read().select("user_id", F.inline("entries"))
+        return self.table.read().select("user_id", F.inline("entries"), "model_version")
 
 
-def _one_row_per_user(lists: DataFrame) -> DataFrame:
+def _one_row_per_user(lists: DataFrame, version: int | None) -> DataFrame:
     entry = F.struct("place", "movie_id", "prediction", F.lit(False).alias("is_new"))
-    return lists.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return lists.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        F.lit(version).cast("bigint").alias("model_version"),
+    )

@@ -1,28 +1,30 @@
-"""Landing arriving ratings and files in raw tables."""
+"""Landing arriving ratings and files in the raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.times import unix_seconds
-from reelrank.operators.cold_start import convert_epoch
 from reelrank.operators.landing import FileLayout
+from reelrank.sources.bronze import RawTable, landed_updates
 from reelrank.sources.deliveries import DeliveryTables
+from reelrank.sources.folders import Folder
+from reelrank.sources.inputs import Inputs
 from reelrank.sources.tables import Warehouse
 from reelrank.streaming.job import StreamJob, first_deliveries
 
 
+def land_history(inputs: Inputs, warehouse: Warehouse) -> StreamJob | None:
+    """Copy each file of ``ratings`` once; ``None`` if the store has its history from elsewhere."""
+    source = Folder(inputs.spark, inputs.path("ratings")).path
+    history = RawTable(warehouse, "ratings").streamed_history(source)
+    return history and StreamJob(inputs.stream("ratings"), history, history.append)
+
+
 def land_updates(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Store each update once, with ``delay_s``: how long after it was given it arrived."""
-    table = warehouse.incremental(
-        "landed_updates",
-        "update_id bigint, user_id bigint, movie_id bigint, rating double, "
-        "rated_at timestamp_ntz, delay_s bigint",
-    )
-    delay = F.floor(unix_seconds(F.col("received_at"))) - F.col("epoch_s")
-    landed = convert_epoch(first_deliveries(updates, "update_id").withColumn("delay_s", delay))
-    return StreamJob(landed, table, table.append)
+    """Add each update to the raw ratings once."""
+    table = landed_updates(warehouse)
+    return StreamJob(first_deliveries(updates, "update_id"), table, table.append)
 
 
 def land_files(lines: DataFrame, layout: FileLayout, warehouse: Warehouse) -> StreamJob:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.limits import SHUFFLE_PARTITIONS, fixed_partitions
+from reelrank.model import FactorModel, FactorTables
 from reelrank.scratch import cached
-from reelrank.sources.tables import IncrementalTable
+from reelrank.session import defaults
+from reelrank.sources.folders import Folder
+from reelrank.sources.tables import Table, Warehouse
 
 # No row may be dropped as late, so state only grows and has to live on disk, not in the heap.
 _STATE_ON_DISK = {
@@ -24,8 +26,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,23 +33,24 @@ class StreamJob:
 
     ``write`` gets each micro-batch with a label to pass on to its table writes. A batch that is
     replayed after a restart has the same rows and label, so finished writes are skipped. The
-    stream's checkpoint lies beside the table, because neither makes sense without the other.
+    checkpoint lies in the table's folder by default, because neither makes sense without the other.
     """
 
     stream: DataFrame
-    table: IncrementalTable
+    table: Table
     write: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    checkpoint: Folder | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the given ``DataStreamWriter.trigger``; by default, run until stopped."""
         writer = (
             self.stream.writeStream.foreachBatch(self._write_batch)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.folder}_stream")
+            .option("checkpointLocation", (self.checkpoint or self.table.folder / "_stream").path)
         )
         spark = self.stream.sparkSession
-        with _defaults(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
+        with defaults(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -68,26 +69,33 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per non-null ``key``, however far apart its deliveries are.
 
     Streaming deduplication has no step before its shuffle, so each task first thins out its own
-    copies. A storm of redeliveries then cannot pile up in one state partition.
+    copies. A storm of redeliveries then cannot pile up in one state partition. Only the keys leave
+    the JVM for that. An aggregation would do it too, but would keep whole rows as state for ever.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.dropna(subset=[key]).mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset, just long enough for a starting stream to copy it."""
-    with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(keys), np.bool_)
+        firsts[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(firsts)
+
+    thinned = stream.dropna(subset=[key]).where(is_first.asNondeterministic()(key))
+    return thinned.dropDuplicates([key])
+
+
+def pinned_model(
+    warehouse: Warehouse, table: str, factors: FactorTables, version: int | None
+) -> FactorModel:
+    """The model that the stream behind a table started with; for a new stream, ``version``.
+
+    The choice is kept beside the stream's checkpoint, so a restart never mixes two models.
+    """
+    pins = warehouse.root / f"{table}/_model"
+    if stored := pins.names():
+        (pinned,) = map(int, stored)
+        if pinned != version and pinned not in factors.versions:
+            raise LookupError(f"{table} is fed by version {pinned}, whose vectors are gone")
+        return factors.model(pinned)
+    if version is not None:
+        (pins / version).make()
+    return factors.model(version)

@@ -18,11 +18,12 @@ from reelrank.sources.tables import Warehouse
 from reelrank.streaming.job import StreamJob, first_deliveries
 
 ANSWER_DEADLINE_S = 600
+DAILY_ERROR = "daily_error"
 
 
 def track_user_stats(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each user's count, mean, deviation and last rating time; only changes are written."""
-    table = warehouse.incremental(
+    table = warehouse.keyed_table(
         "update_user_stats",
         "user_id bigint, total_ratings bigint, avg_rating double, std_rating double, "
         "last_rated_at timestamp_ntz",
@@ -38,8 +39,8 @@ def track_user_stats(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def track_daily_error(updates: DataFrame, model: FactorModel, warehouse: Warehouse) -> StreamJob:
     """Keep the model's error and its number of cold ratings for each day that ratings are from."""
-    table = warehouse.incremental(
-        "daily_error",
+    table = warehouse.keyed_table(
+        DAILY_ERROR,
         "rated_on date, scored_count bigint, cold_count bigint, rmse double, squared_error double",
         ["rated_on"],
     )
@@ -76,7 +77,7 @@ def match_responses(
     newest requests. Both logs are folded into one small row of state per call instead; repeats
     change nothing there, and bodies are not read.
     """
-    table = warehouse.incremental(
+    table = warehouse.keyed_table(
         "call_outcomes",
         "request_id bigint, is_answered boolean, http_status int, latency_ms bigint",
         ["request_id"],

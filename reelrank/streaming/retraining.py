@@ -8,6 +8,7 @@ micro-batch. Scoring never waits for training, and each answer names the version
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,76 +17,77 @@ from reelrank.operators import als
 from reelrank.operators.cold_start import cold_start_filter
 from reelrank.operators.least_squares import Setting
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION
-from reelrank.sources.inputs import SCHEMAS
+from reelrank.sources.bronze import RawTable
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.tables import Warehouse
-from reelrank.streaming.job import StreamJob, first_deliveries
+from reelrank.streaming.ingestion import land_updates
+from reelrank.streaming.job import StreamJob
 from reelrank.streaming.scoring import answer_requests
 
 log = logging.getLogger(__name__)
 
-WARM_ITERATIONS = 2
+MIN_NEW_RATINGS = 10_000
 
-_UPDATES_TAG = "updates_trained_on"
+_ROWS_TAG = "raw_rows"
 
 
 class LiveModel:
-    """A model that is retrained whenever ``min_new_ratings`` updates have come in."""
+    """A model of the store's raw ratings, retrained whenever ``min_new_ratings`` have come in.
+
+    Every training runs all rounds. It starts from the vectors in production, if they fit.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        history: DataFrame,
-        min_new_ratings: int,
+        min_new_ratings: int = MIN_NEW_RATINGS,
         setting: Setting = Setting(),
         model_name: str = MODEL_NAME,
     ):
         self.warehouse = warehouse
-        self.history = history.select("user_id", "movie_id", "rating")
         self.min_new_ratings = min_new_ratings
         self.setting = setting
         self.model_name = model_name
         self.store = ModelStore(warehouse)
-        self.updates = warehouse.incremental("training_updates", SCHEMAS["rating_updates"])
+        self.raw = RawTable(warehouse, "ratings")
 
     def ensure_trained(self) -> None:
-        """Train a first version on the history, unless one is in production."""
-        if self.store.resolve(self.model_name, PRODUCTION) is None:
-            self._retrain_if_due()
+        """Make the model in production cover every stored rating, however few are new.
+
+        Call it before the streams start and after the training stream has stopped.
+        """
+        self._retrain_if_behind(1)
 
     def learn_from(self, updates: DataFrame) -> StreamJob:
-        """The training stream."""
+        """The training stream, which also lands the updates in the raw table."""
+        landing = land_updates(updates, self.warehouse)
 
         def write(batch: DataFrame, label: str) -> None:
-            self.updates.append(batch, label)
-            self._retrain_if_due()
+            landing.write(batch, label)
+            self._retrain_if_behind(self.min_new_ratings)
 
-        return StreamJob(first_deliveries(updates, "update_id"), self.updates, write)
+        return replace(landing, write=write)
 
     def answer(self, requests: DataFrame) -> StreamJob:
         """The scoring stream."""
         return answer_requests(requests, lambda: self.store.load(self.model_name), self.warehouse)
 
-    def _retrain_if_due(self) -> None:
-        updates = self.updates.read()
-        update_count = updates.count()
-        current = self.store.load(self.model_name)
-        is_current = F.col("model_version") == F.lit(current.version)
-        entry = self.store.list_versions(self.model_name).where(is_current).first()
-        trained_on = int((entry.tags or {}).get(_UPDATES_TAG, 0)) if entry else None
-        if trained_on is not None and update_count - trained_on < self.min_new_ratings:
+    def _retrain_if_behind(self, rows: int) -> None:
+        ratings, live = self.raw.read(), self.store.resolve(self.model_name, PRODUCTION)
+        row_count = ratings.count()
+        is_live = F.col("model_version") == F.lit(live)
+        entry = self.store.list_versions(self.model_name).where(is_live).first()
+        trained_on = entry and (entry.tags or {}).get(_ROWS_TAG)
+        if trained_on and abs(row_count - int(trained_on)) < rows:
             return
 
-        silver = cold_start_filter(self.history.unionByName(updates.select(*self.history.columns)))
-        if current.shape.rank == self.setting.rank and current.shape.user_count:
-            model = als.train(silver, self.setting, WARM_ITERATIONS, start=current)
-        else:
-            model = als.train(silver, self.setting)
+        fits = entry and entry.factor_rank == self.setting.rank and entry.user_count
+        start = self.store.load(self.model_name, live) if fits else None
         version = self.store.register(
             self.model_name,
-            model,
-            run_id=f"retrained-on-{update_count}-updates",
-            tags={_UPDATES_TAG: str(update_count)},
+            als.train(cold_start_filter(ratings), self.setting, start=start),
+            run_id=f"after-version-{live}-on-{row_count}-rows",
+            tags={_ROWS_TAG: str(row_count)},
         )
         self.store.set_alias(self.model_name, PRODUCTION, version)
-        log.info("version %d, trained with %d updates, is in production", version, update_count)
+        log.info("version %d, trained on %d raw ratings, is in production", version, row_count)

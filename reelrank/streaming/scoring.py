@@ -17,11 +17,14 @@ from reelrank.operators.serving import score_requests
 from reelrank.sources.tables import Warehouse
 from reelrank.streaming.job import StreamJob, first_deliveries
 
+SCORED_UPDATES = "scored_updates"
+ANSWERED_REQUESTS = "answered_requests"
+
 
 def score_updates(updates: DataFrame, model: FactorModel, warehouse: Warehouse) -> StreamJob:
     """Store a prediction for every delivery that the model can score. It needs no state."""
-    table = warehouse.incremental(
-        "scored_updates", "update_id bigint, user_id bigint, movie_id bigint, prediction double"
+    table = warehouse.table(
+        SCORED_UPDATES, "update_id bigint, user_id bigint, movie_id bigint, prediction double"
     )
 
     def write(batch: DataFrame, label: str) -> None:
@@ -34,8 +37,8 @@ def answer_requests(
     requests: DataFrame, choose_model: Callable[[], FactorModel], warehouse: Warehouse
 ) -> StreamJob:
     """Store one answer per request, from the model that ``choose_model`` gives for its batch."""
-    table = warehouse.incremental(
-        "answered_requests", "request_id bigint, model_version bigint, predictions array<double>"
+    table = warehouse.table(
+        ANSWERED_REQUESTS, "request_id bigint, model_version bigint, predictions array<double>"
     )
 
     def write(batch: DataFrame, label: str) -> None:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import finite_or_null
+from reelrank.literals import literal_rows
 from reelrank.operators.cold_start import (
     Thresholds,
     activity,
@@ -14,103 +18,108 @@ from reelrank.operators.cold_start import (
     join_entities,
 )
 from reelrank.operators.profiling import rating_statistics
-from reelrank.sources.inputs import SCHEMAS
-from reelrank.sources.tables import Warehouse
+from reelrank.sources.bronze import RawTable
+from reelrank.sources.folders import Folder
+from reelrank.sources.tables import KeyedTable, Table, Warehouse
 from reelrank.streaming.job import StreamJob
 
+SILVER_RATINGS = "silver_ratings"
+SILVER_USER_STATS = "silver_user_stats"
+
 _RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+_STATISTICS = "user_id bigint, total_ratings bigint, avg_rating double, std_rating double"
+_COUNTS = "kind string, entity_id bigint, raw_rows bigint, activated_in string"
 _ENTITY = ["kind", "entity_id"]
 
 
 class IncrementalSilver:
-    """Silver ratings and user statistics that follow a growing raw table.
-
-    Counts only rise, so silver only gains rows. A batch is handled with the stored counts and the
-    rows still waiting for their user or movie to become active; earlier ratings are not read
-    again. An inactive id has fewer rows than its threshold, which keeps the waiting table small.
+    """Keeps ``silver_ratings`` and ``silver_user_stats`` in step with the raw ratings.
 
-    Attributes:
-        ratings: the silver rows; ``had_waited`` marks those released after their own batch.
-        user_stats: count, mean and sample deviation of each user's silver rows.
+    It follows the raw table as a stream of files, so it sees each row once, whichever job landed
+    it. Counts only rise, so silver only gains rows. A batch is handled with the stored counts and
+    the rows that were ever held back; an id holds back fewer rows than its threshold. Earlier
+    ratings are read again only after one of the two tables has been overwritten.
     """
 
     def __init__(self, warehouse: Warehouse, thresholds: Thresholds = Thresholds()):
+        self.warehouse = warehouse
         self.thresholds = thresholds
-        self.raw = warehouse.incremental(
-            "live_raw_ratings", f"update_id bigint, {SCHEMAS['ratings']}", ["update_id"]
-        )
-        self.counts = warehouse.incremental(
-            "live_activity", "kind string, entity_id bigint, raw_rows bigint", _ENTITY
-        )
-        self.waiting = warehouse.incremental("live_waiting_ratings", _RATING)
-        self.ratings = warehouse.incremental(
-            "live_silver_ratings", f"{_RATING}, had_waited boolean"
-        )
-        self.user_stats = warehouse.incremental(
-            "live_silver_user_stats",
-            "user_id bigint, total_ratings bigint, avg_rating double, std_rating double, "
-            "finite_ratings bigint",
-            ["user_id"],
-        )
-
-    def follow(self, ratings: DataFrame) -> StreamJob:
-        """Follow a stream of raw ratings."""
-        return StreamJob(ratings, self.ratings, self.add_batch)
-
-    def load_history(self, ratings: DataFrame) -> None:
-        """Store the first raw ratings and filter them. Doing so again changes nothing."""
-        self.raw.append(ratings.withColumn("update_id", F.lit(None)), label="history")
-        self._catch_up_with_raw()
-
-    def apply_updates(self, updates: DataFrame) -> DataFrame:
-        """Append the updates that the raw table lacks, and return the rows that silver gains."""
-        self.raw.append_new(updates)
-        return self._released_by(self._catch_up_with_raw())
-
-    def add_batch(self, ratings: DataFrame, label: str) -> None:
+        self._raw = RawTable(warehouse, "ratings").table
+        self._ratings = warehouse.table(SILVER_RATINGS, f"{_RATING}, had_waited boolean")
+        state = self._ratings.folder / "_state"
+        self._counts = KeyedTable(state / "counts", _COUNTS, _ENTITY)
+        self._held = Table(state / "held", _RATING)
+        self._moments = KeyedTable(state / "users", f"{_STATISTICS}, finite_ratings long", ["user_id"])
+        self._labels: list[str] = []
+
+    def follow(self) -> StreamJob:
+        """The stream from the raw table to silver."""
+        return StreamJob(self._raw.stream(), self._ratings, self._add, checkpoint=self._progress())
+
+    def catch_up(self) -> DataFrame:
+        """Filter all that has landed, and return the rows that silver gains.
+
+        ``had_waited`` marks those that an earlier batch held back.
+        """
+        self._labels = []
+        self.follow().catch_up()
+        nothing = self.warehouse.read_table(SILVER_RATINGS).withColumn("had_waited", F.lit(False))
+        gains = (self._ratings.batch(label).read() for label in self._labels)
+        return reduce(DataFrame.union, gains, nothing.limit(0))
+
+    def _progress(self) -> Folder:
+        """The stream's checkpoint. Both tables bear its name, so overwriting either voids it."""
+        here, there = (table.folder / "_progress" for table in (self._ratings, self._raw))
+        prefix = f"{self.thresholds.min_user}-{self.thresholds.min_movie}-"
+        for name in here.names():
+            if name.startswith(prefix) and (there / name).exists():
+                return here / name
+        for table, schema in ((SILVER_RATINGS, _RATING), (SILVER_USER_STATS, _STATISTICS)):
+            self.warehouse.overwrite_table(table, literal_rows(self.warehouse.spark, schema, []))
+        name = prefix + uuid.uuid4().hex
+        (here / name).make()
+        (there / name).make()
+        return here / name
+
+    def _add(self, ratings: DataFrame, label: str) -> None:
         """Count new rows, and release all rows whose user and movie are active now.
 
-        Each step is skipped if it has finished under this label. The waiting rows are replaced
-        last, so a batch that stopped midway still finds those that it started from.
+        Each step is skipped if it has finished under this label. Rows are held back last, so a
+        batch that stopped midway still finds those that it started from.
         """
-        if self.waiting.has(label):
+        self._labels.append(label)
+        if self._held.batch(label).folder.exists():
             return
-        self.counts.upsert(self._new_counts(ratings), label)
-        arrived = convert_epoch(ratings.select("user_id", "movie_id", "rating", "epoch_s"))
+        self._counts.upsert(self._new_counts(ratings, label), label)
+        arrived = convert_epoch(ratings.where(has_both_ids()))
         pool = (
-            self.waiting.read()
+            self._held.read()
             .withColumn("had_waited", F.lit(True))
-            .unionByName(arrived.where(has_both_ids()).withColumn("had_waited", F.lit(False)))
+            .unionByName(arrived.withColumn("had_waited", F.lit(False)))
         )
-        inactive = self.counts.read().where(~self.thresholds.is_met())
-        marked = join_entities(pool, inactive, "raw_rows", "left")
-        is_released = F.col("user_raw_rows").isNull() & F.col("movie_raw_rows").isNull()
-        self.ratings.append(marked.where(is_released), label)
-        self.user_stats.upsert(self._new_user_stats(self._released_by([label])), label)
-        self.waiting.replace(marked.where(~is_released), label)
-
-    def _catch_up_with_raw(self) -> list[str]:
-        done = {write.label for write in self.waiting.writes()}
-        batches = {f"raw-{write.number}": write for write in self.raw.writes()}
-        pending = [label for label in batches if label not in done]
-        for label in pending:
-            self.add_batch(self.raw.read_writes([batches[label]]), label)
-        return pending
-
-    def _released_by(self, labels: list[str]) -> DataFrame:
-        return self.ratings.read_writes([w for w in self.ratings.writes() if w.label in labels])
-
-    def _new_counts(self, ratings: DataFrame) -> DataFrame:
-        stored = self.counts.read().withColumnRenamed("raw_rows", "earlier_rows")
+        entities = self._counts.read().withColumn("is_short", ~self.thresholds.is_met())
+        short_before = entities.where(F.col("is_short") | (F.col("activated_in") == label))
+        marked = join_entities(pool, short_before, "is_short", "left")
+        # This is null if both ids were active before, so that a held row has been released.
+        is_short, is_new = F.greatest("user_is_short", "movie_is_short"), ~F.col("had_waited")
+        self._ratings.append(marked.where(F.coalesce(~is_short, is_new)), label)
+        self._moments.upsert(self._new_user_stats(self._ratings.batch(label).read()), label)
+        self.warehouse.overwrite_table(SILVER_USER_STATS, self._moments.read().drop("finite_ratings"))
+        self._held.append(marked.where(is_short & is_new), label)
+
+    def _new_counts(self, ratings: DataFrame, label: str) -> DataFrame:
+        stored = self._counts.read().withColumnRenamed("raw_rows", "earlier_rows")
         total = F.col("raw_rows") + F.coalesce("earlier_rows", F.lit(0))
-        return activity(ratings).join(stored, _ENTITY, "left").withColumn("raw_rows", total)
+        activated_in = F.coalesce("activated_in", F.when(self.thresholds.is_met(), label))
+        counts = activity(ratings).join(stored, _ENTITY, "left").withColumn("raw_rows", total)
+        return counts.withColumn("activated_in", activated_in)
 
     def _new_user_stats(self, released: DataFrame) -> DataFrame:
         """Pool stored and new statistics (Chan et al., 1979) for the users who gained rows."""
         gained = released.groupBy("user_id").agg(
             *rating_statistics(), F.count(finite_or_null("rating")).alias("finite_ratings")
         )
-        stored = self.user_stats.read().join(gained, "user_id", "left_semi")
+        stored = self._moments.read().join(gained, "user_id", "left_semi")
         count, mean = F.col("finite_ratings"), F.col("avg_rating")
         total = F.sum(count)
         within = F.sum(F.coalesce((count - 1) * F.col("std_rating") ** 2, F.lit(0.0)))

@@ -1,4 +1,4 @@
-"""The full rebuild, from CSV files to every user's top ten, and each of its stages."""
+"""The full rebuild, the recurring refresh, and their stages, which hand over through the store."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.literals import literal_rows
+from reelrank.model import FactorModel
 from reelrank.operators import als, dashboard, profiling, splits, tuning
 from reelrank.operators.cold_start import Thresholds, cold_start_filter, convert_epoch
 from reelrank.operators.least_squares import Setting
@@ -18,11 +19,15 @@ from reelrank.operators.recommend import attach_titles, recommend_unseen
 from reelrank.operators.runs import REGISTRATION_RUN
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION
 from reelrank.scratch import checkpoint
+from reelrank.sources.bronze import Catalog, landed_updates
 from reelrank.sources.csv_files import read_csv
-from reelrank.sources.inputs import SCHEMAS
+from reelrank.sources.inputs import SCHEMAS, Inputs
 from reelrank.sources.model_store import ModelStore, utc_now
 from reelrank.sources.run_history import RUN_SCHEMA, log_runs, run_history
 from reelrank.sources.tables import Warehouse
+from reelrank.sources.top_lists import TopLists
+from reelrank.streaming.ingestion import land_history
+from reelrank.streaming.silver import SILVER_RATINGS, SILVER_USER_STATS, IncrementalSilver
 
 log = logging.getLogger(__name__)
 
@@ -60,42 +65,107 @@ def run_workflow(
     thresholds: Thresholds = Thresholds(),
     grid: Sequence[Setting] = tuning.GRID,
     iterations: int = als.ITERATIONS,
+    infer_types: bool = False,
 ) -> Report:
     """Load, clean, tune, register, promote, recommend and chart.
 
     Every stage either replaces its tables or skips what it has stored before, so a run that was
     stopped is completed by starting it again.
     """
-    bronze_rows = load_bronze(warehouse, csv_folder, infer_types=False)
+    bronze_rows = load_bronze(warehouse, csv_folder, infer_types)
     silver, attrition = store_silver(warehouse, warehouse.read_table("bronze_ratings"), thresholds)
     search = search_and_register(warehouse, silver, grid, iterations)
+    model, lists = promote_and_recommend(warehouse, search.version)
 
-    models = ModelStore(warehouse)
-    models.set_alias(MODEL_NAME, PRODUCTION, search.version)
+    movies = Catalog(warehouse).read()
+    charts = dashboard.panels(silver, movies, run_history(warehouse).read(), model)
+    for name, bars in charts.items():
+        warehouse.overwrite_table(f"dashboard_{name}", bars)
+    return Report(bronze_rows, attrition, search, lists.drop("model_version"))
+
+
+def run_refresh(
+    warehouse: Warehouse,
+    updates: DataFrame,
+    setting: Setting = Setting(),
+    iterations: int = als.ITERATIONS,
+) -> DataFrame:
+    """Land new ratings, refresh silver, retrain, promote, and return the new stored top tens.
+
+    The run's id is a checksum of the ratings, so the same updates again add neither rows nor a
+    version, and a run that was stopped is completed by starting it again.
+    """
+    landed_updates(warehouse).append_new(updates)
+    IncrementalSilver(warehouse).catch_up()
+    cells = checkpoint(als.rating_cells(warehouse.read_table(SILVER_RATINGS)))
+    identity = repr((tuple(cells.agg(F.sum("weight"), _checksum()).first()), setting, iterations))
+    version = ModelStore(warehouse).register(
+        MODEL_NAME,
+        als.train_jointly(cells, [setting], iterations),
+        run_id=hashlib.md5(identity.encode()).hexdigest(),
+        tags={"dataset": SILVER_RATINGS, "algorithm": "ALS"},
+    )
+    return promote_and_recommend(warehouse, version)[1]
+
+
+def promote_and_recommend(warehouse: Warehouse, version: int) -> tuple[FactorModel, DataFrame]:
+    """Put a version in production and replace all stored top tens by its own.
+
+    Returns the model as reloaded through the alias, and the lists as read back, with titles.
+    """
+    models, stored, movies = ModelStore(warehouse), TopLists(warehouse), Catalog(warehouse).read()
+    models.set_alias(MODEL_NAME, PRODUCTION, version)
     model = models.load(MODEL_NAME, PRODUCTION)
     log.info("%s points at version %d: %s", PRODUCTION, model.version, model.shape)
+    lists = recommend_unseen(model, movies, warehouse.read_table(SILVER_RATINGS))
+    stored.replace_all(lists, model.version)
+    log.info("stored %d recommendations", stored.read().count())
+    return model, attach_titles(stored.read().drop("is_new"), movies)
 
-    movies = warehouse.read_table("bronze_movies")
-    lists = attach_titles(recommend_unseen(model, movies, silver), movies)
-    recommendations = warehouse.overwrite_table("recommendations", lists)
-    log.info("stored %d recommendations", recommendations.count())
 
-    charts = dashboard.panels(silver, movies, run_history(warehouse).read(), model)
-    for name, bars in charts.items():
-        warehouse.overwrite_table(f"dashboard_{name}", bars)
-    return Report(bronze_rows, attrition, search, recommendations)
+def recommend_from_store(
+    warehouse: Warehouse,
+    selector: str | int | None = PRODUCTION,
+    users: DataFrame | None = None,
+    missing_ok: bool = False,
+) -> DataFrame:
+    """Titled top tens for all or the given ``users``, from a stored model by alias or version.
+
+    A selector that leads to no model is an error, or with ``missing_ok`` a warning and no rows.
+    """
+    model = ModelStore(warehouse).load(MODEL_NAME, selector, missing_ok)
+    movies = Catalog(warehouse).read()
+    lists = recommend_unseen(model, movies, warehouse.read_table(SILVER_RATINGS), users)
+    version = F.lit(model.version).cast("bigint").alias("model_version")
+    return attach_titles(lists, movies).select(
+        "user_id", "place", "movie_id", "title", version, "prediction"
+    )
+
+
+def seed_history(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Land the input's ratings in the raw table, unless the store has its history from elsewhere."""
+    if landing := land_history(inputs, warehouse):
+        landing.catch_up()
+    else:
+        log.info("the store has its own ratings, so %s is not read", inputs.path("ratings"))
+
+
+def current_silver(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The store's silver ratings if it has any, and otherwise those of the input."""
+    is_stored = warehouse.has_table(SILVER_RATINGS)
+    return warehouse.read_table(SILVER_RATINGS) if is_stored else inputs.silver()
 
 
 def load_bronze(warehouse: Warehouse, csv_folder: str, infer_types: bool = True) -> dict[str, int]:
     """Replace the three raw tables by the folder's CSV files, uncleaned; return their row counts.
 
-    Inferring types costs an extra pass. Without it, the standard schemas are applied.
+    Inferring types costs an extra pass, and never gives narrower types than the standard schemas.
+    Without it, those schemas are applied.
     """
     for name, (file_name, schema) in BRONZE_SOURCES.items():
         path = f"{csv_folder}/{file_name}"
-        warehouse.overwrite_table(
-            name, read_csv(warehouse.spark, path, None if infer_types else schema)
-        )
+        rows = read_csv(warehouse.spark, path, None if infer_types else schema, at_least=schema)
+        warehouse.overwrite_table(name, rows)
     stored = {name: warehouse.read_table(name) for name in BRONZE_SOURCES}
     row_counts = dict(profiling.table_counts(stored).collect())
     ratings = stored["bronze_ratings"]
@@ -113,8 +183,8 @@ def store_silver(
     Returns the stored ratings, and what the filter removed and left.
     """
     filtered = convert_epoch(cold_start_filter(ratings, thresholds))
-    silver = warehouse.overwrite_table("silver_ratings", filtered)
-    warehouse.overwrite_table("silver_user_stats", profiling.user_stats(silver))
+    silver = warehouse.overwrite_table(SILVER_RATINGS, filtered)
+    warehouse.overwrite_table(SILVER_USER_STATS, profiling.user_stats(silver))
     warehouse.overwrite_table("silver_rating_counts", profiling.rating_distribution(silver))
     attrition = profiling.filter_attrition(ratings, silver).first()
     log.info("cold-start filter: %s", attrition.asDict())
@@ -127,7 +197,7 @@ def search_and_register(
     grid: Sequence[Setting] = tuning.GRID,
     iterations: int = als.ITERATIONS,
     model_name: str = MODEL_NAME,
-    dataset: str = "silver_ratings",
+    dataset: str = SILVER_RATINGS,
 ) -> Search:
     """Try the grid on an 80/20 holdout, log the runs, and register the winner without refitting.
 
@@ -136,8 +206,7 @@ def search_and_register(
     """
     started_at = utc_now()
     cells = checkpoint(splits.split_by_hash(als.rating_cells(silver)))
-    checksum = F.bit_xor(F.xxhash64("user_id", "movie_id", "weight", F.col("total").cast("float")))
-    summary = sorted(cells.groupBy("split_name").agg(F.sum("weight"), checksum).collect())
+    summary = sorted(cells.groupBy("split_name").agg(F.sum("weight"), _checksum()).collect())
     split_rows = {"train": 0, "test": 0} | {name: rows for name, rows, _ in summary}
     log.info("holdout: %s", split_rows)
     trials = tuning.grid_search(*splits.sides(cells), grid, iterations)
@@ -162,3 +231,8 @@ def search_and_register(
         tags={"dataset": dataset, "algorithm": "ALS"},
     )
     return Search(split_rows, trials, best, version)
+
+
+def _checksum() -> Column:
+    """An aggregate over rating cells that is the same for the same ratings."""
+    return F.bit_xor(F.xxhash64("user_id", "movie_id", "weight", F.col("total").cast("float")))

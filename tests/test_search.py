@@ -11,7 +11,10 @@ from reelrank import limits
 from reelrank.model import FactorModel, Shape
 from reelrank.operators import recommend
 from reelrank.operators.candidates import first_unseen
+from reelrank.operators.content import borrowed_vectors
 from reelrank.operators.cooccurrence import co_rated_movies
+from reelrank.operators.evaluation import genre_shares
+from reelrank.operators.explanations import explain
 from reelrank.operators.neighbours import approximate_neighbours
 from reelrank.operators.scoring import score_pairs
 from reelrank.operators.segments import segment_users
@@ -19,7 +22,7 @@ from reelrank.plans import recommendation
 from reelrank.plans.recommendation_sql import CO_RATED_MOVIES
 from reelrank.sources.inputs import Inputs
 from tests.brute_force import top_lists, vectors_of
-from tests.support import assert_same_table, frame, rows_of, run_sql, settings
+from tests.support import TINY_LIMITS, assert_same_table, frame, rows_of, run_sql, settings
 
 PAIRS = "user_id bigint, movie_id bigint"
 
@@ -146,6 +149,43 @@ def test_shortlist_recall_on_sample_tables(spark, medium_dir):
     assert recall_of(found, vectors_of(model.users, "user_id"), movies, seen) >= 0.9
 
 
+@pytest.mark.parametrize("job", [recommendation.approx_recommend, recommendation.approx_similar_users])
+def test_limits_do_not_change_approximate_results(spark, medium_dir, job):
+    with settings(spark, {**TINY_LIMITS, limits.BLOCK_SIZE: "300"}):
+        limited = job(spark, medium_dir).toArrow()
+    assert_same_table(limited, job(spark, medium_dir))
+
+
+def test_the_reason_is_the_closest_liked_movie(spark):
+    model = make_model(spark, {1: [1, 1]}, {10: [1, 0], 20: [3, 4], 30: [4, 3], 40: [2, 0]})
+    lists = frame(spark, "user_id bigint, place int, movie_id bigint", [(1, 1, 10), (2, 1, 10)])
+    ratings = frame(spark, "ratings", [(1, 20, 5.0, 0), (1, 30, 4.0, 0), (1, 40, 3.5, 0)])
+    assert rows_of(explain(lists, ratings, model)) == [(1, 1, 10, 30, 0.8), (2, 1, 10, None, None)]
+
+
+def test_a_movie_counts_fully_towards_each_of_its_genres(spark):
+    movies = frame(spark, "movies", [(1, "", "A|B|A"), (2, "", "B"), (3, "", "")])
+    counts = [(1, 2, 3), (2, 6, 0), (3, 2, 1)]
+    exposed = frame(spark, "movie_id bigint, silver_rows bigint, list_count bigint", counts)
+    assert rows_of(genre_shares(exposed, movies)) == [
+        (None, 1, 0.2, 0.25),
+        ("A", 1, 0.2, 0.75),
+        ("B", 2, 0.8, 0.75),
+    ]
+
+
+def test_vectors_are_borrowed_from_the_closest_in_content(spark):
+    model = make_model(spark, {1: [1, 1]}, {1: [4, 0], 2: [0, 2], 3: [9, 9], 7: [9, 9]})
+    genres = {1: "Drama", 2: "Drama|War", 3: "War", 4: " drama |", 5: "Noir", 6: None}
+    movies = frame(spark, "movies", [(movie, "", text) for movie, text in genres.items()])
+    tags = frame(spark, "movie_tags", [(1, 4, "WAR", 0), (2, 4, "war", 0), (1, 7, "noir", 0)])
+    assert rows_of(borrowed_vectors(movies, tags, model, n=2)) == [
+        (4, 2, [2, 1], [2.0, 1.0]),
+        (5, 1, [], None),
+        (6, 0, [], None),
+    ]
+
+
 def test_users_who_exhaust_the_shortlist_still_get_full_lists(spark):
     users, movies = random_vectors(1500, 6, seed=1), random_vectors(900, 6, seed=2)
     users[0] = np.zeros(6)

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel, Shape
 from reelrank.operators import serving
-from tests.support import frame, rows_of
+from reelrank.operators.signatures import Input, Signature, check_signatures
+from reelrank.operators.versions import MODEL_NAME, PRODUCTION
+from reelrank.plans import serving as jobs
+from reelrank.sources.model_store import ModelStore
+from tests.awkward import START
+from tests.support import add_file, frame, rows_of
 
 CANDIDATES = "user_id bigint, movie_ids array<bigint>"
+NARROW = Signature((Input("userId", "integer"), Input("rating", "double")))
 
 
 def echo_model(spark):
@@ -60,3 +66,73 @@ def test_failed_calls_are_reported_and_shift_no_prediction(spark, caplog):
         (1, 5, "no_predictions"),
     ]
     assert "4 of 6 calls failed" in caplog.text
+
+
+def test_the_serving_job_stores_its_failed_calls(spark, awkward_dir, warehouse, monkeypatch):
+    endpoint = serving.model_endpoint
+
+    def losing_endpoint(model):
+        return lambda requests: endpoint(model)(requests).where("request_id.user_id <> 555")
+
+    monkeypatch.setattr(serving, "model_endpoint", losing_endpoint)
+    jobs.serve_recommendations_batched(spark, awkward_dir, warehouse.folder)
+
+    failed = rows_of(warehouse.read_table("failed_calls"))
+    assert failed == [(555, batch, "no_response") for batch in range(1, 11)]
+
+
+def test_bodies_are_read_once_when_the_vectors_are_too_large_to_broadcast(spark, tiny_limits):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    body = '{"dataframe_records": [{"userId": 1, "movieId": 3}]}'
+    requests = frame(spark, "request_id int, body string", [(n, body) for n in range(50)])
+    model = echo_model(spark)
+    model = model.with_users(model.users, 1000)
+
+    answers = serving.score_requests(requests.mapInArrow(counted, requests.schema), model)
+
+    assert rows_of(answers) == [(n, [3.0], 1) for n in range(50)]
+    assert reads.value == 50
+
+
+def test_each_version_judges_requests_by_its_own_signature(spark):
+    records = [
+        '{"userId": "7", "movieId": 1, "rating": 1e2}',
+        '{"userId": 2147483648, "movieId": 1, "rating": "0.0"}, {"userId": 1, "rating": 0}',
+        '"{\\"userId\\": 1}", {"userId": "s1", "movieId": 1.0, "rating": true}',
+        "",
+    ]
+    bodies = [*(f'{{"dataframe_records": [{text}]}}' for text in records), "ping"]
+    requests = frame(spark, "request_id bigint, body string", list(enumerate(bodies)))
+
+    assert rows_of(check_signatures(requests, {1: NARROW, 2: Signature()})) == [
+        (1, 0, [], [], 0, True),
+        (1, 1, [], ["userId", "rating"], 1, False),
+        (1, 2, ["userId", "rating"], ["userId", "rating"], 2, False),
+        (1, 3, [], [], 0, True),
+        (1, 4, None, None, None, False),
+        (2, 0, [], [], 0, True),
+        (2, 1, ["movieId"], [], 1, False),
+        (2, 2, ["userId", "movieId"], ["userId", "movieId"], 2, False),
+        (2, 3, [], [], 0, True),
+        (2, 4, None, None, None, False),
+    ]
+
+
+def test_validation_takes_the_signature_of_the_stored_model(spark, tmp_path, warehouse):
+    models = ModelStore(warehouse)
+    version = models.register(MODEL_NAME, echo_model(spark), signature=NARROW)
+    models.set_alias(MODEL_NAME, PRODUCTION, version)
+    body = '{"dataframe_records": [{"userId": 1}, {"userId": 2147483648, "movieId": 1}]}'
+    add_file(tmp_path, "serving_requests", [(1, START, body)])
+
+    stored = jobs.validate_requests(spark, str(tmp_path), warehouse.folder)
+    usual = jobs.validate_requests(spark, str(tmp_path))
+
+    assert [row[-1] for row in rows_of(stored)] == [None, "bad_user"]
+    assert [row[-1] for row in rows_of(usual)] == ["missing_movie", None]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from pathlib import Path
 
@@ -12,12 +11,14 @@ from pyspark.sql import functions as F
 
 from reelrank import scratch
 from reelrank.model import FactorModel, Shape
+from reelrank.operators.signatures import Signature
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, current_aliases
 from reelrank.plans import ingestion, registry
 from reelrank.sources.csv_files import read_csv, write_csv
+from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import SCHEMAS, Inputs
-from reelrank.sources.model_store import SIGNATURE, ModelStore
-from reelrank.sources.tables import UPSERTS_BEFORE_REWRITE, Warehouse
+from reelrank.sources.model_store import ModelStore
+from reelrank.sources.tables import UPSERTS_PER_SNAPSHOT, Warehouse
 from tests import awkward
 from tests.support import add_file, arrow_table, assert_same_table, frame, rows_of, settings
 
@@ -29,6 +30,10 @@ def constant_model(spark, value):
     return FactorModel(users, users.toDF("movie_id", "features"), Shape(1, 1, 1))
 
 
+def local(warehouse):
+    return Path(warehouse.folder.removeprefix("file:"))
+
+
 def failing(rows):
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
 
@@ -40,17 +45,47 @@ def test_scratch_folders_are_made_where_the_session_says(spark, tmp_path):
             assert Path(scratch.new_folder(spark, "job")).parent == tmp_path
 
 
-def test_overwriting_replaces_and_a_new_catalog_finds_the_table(spark, warehouse):
-    first = warehouse.overwrite_table("items", frame(spark, ITEMS, [("a", 1)]))
+def test_overwriting_leaves_one_copy_and_a_new_catalog_finds_the_table(spark, warehouse):
+    warehouse.overwrite_table("items", frame(spark, ITEMS, [("a", 1)]))
+    warehouse.table("items", ITEMS).append(frame(spark, ITEMS, [("c", 3)]))
+    assert rows_of(warehouse.read_table("items")) == [("a", 1), ("c", 3)]
+
     warehouse.overwrite_table("items", frame(spark, ITEMS, [("b", 2)]))
 
     assert rows_of(spark.table(f"{warehouse.database}.items")) == [("b", 2)]
     assert rows_of(Warehouse(spark, warehouse.folder, "other").read_table("items")) == [("b", 2)]
-    assert rows_of(first) == [("a", 1)]
+    assert len(list(local(warehouse).rglob("*.parquet"))) == 1
     with pytest.raises(LookupError):
         warehouse.read_table("missing")
 
 
+def test_files_that_the_catalog_does_not_own_are_never_deleted(spark, warehouse):
+    (local(warehouse) / "items").mkdir(parents=True)
+    (local(warehouse) / "items" / "notes.txt").write_text("mine")
+
+    stored = warehouse.overwrite_table("items", frame(spark, ITEMS, [("a", 1)]))
+
+    assert rows_of(stored) == [("a", 1)]
+    assert [path.read_text() for path in local(warehouse).rglob("notes.txt")] == ["mine"]
+
+
+def test_a_batch_does_not_list_the_earlier_ones(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    rows = frame(spark, ITEMS, [("a", 1)])
+    appended, upserted = warehouse.table("a", ITEMS), warehouse.keyed_table("b", ITEMS, ["id"])
+    for label in ("batch-0", "batch-1", "batch-1"):
+        appended.append(rows, label)
+        upserted.upsert(rows, label)
+    assert len(list(local(warehouse).rglob("*.parquet"))) == 4
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 8, 100])
+def test_numbered_entries_are_counted(spark, tmp_path, count):
+    for number in range(count):
+        (tmp_path / str(number)).mkdir()
+    assert Folder(spark, tmp_path).count_numbered() == count
+
+
 def test_a_relative_folder_means_the_same_to_writer_and_catalog(spark, tmp_path):
     relative = os.path.relpath(tmp_path / "my store")
     stored = Warehouse(spark, relative).overwrite_table("items", frame(spark, ITEMS, [("a", 1)]))
@@ -58,7 +93,7 @@ def test_a_relative_folder_means_the_same_to_writer_and_catalog(spark, tmp_path)
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, warehouse):
-    table = warehouse.incremental("items", ITEMS)
+    table = warehouse.table("items", ITEMS)
     rows = frame(spark, ITEMS, [("a", 1), ("b", 2)])
     with pytest.raises(PySparkException):
         table.append(failing(rows), "first")
@@ -70,17 +105,17 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, warehouse):
     assert_same_table(table.read(), rows)
 
 
-def test_the_newest_upsert_wins_before_and_after_a_rewrite(spark, warehouse):
-    table = warehouse.incremental("items", ITEMS, ["id"])
+def test_the_newest_upsert_wins_before_and_after_a_snapshot(spark, warehouse):
+    table = warehouse.keyed_table("items", ITEMS, ["id"])
     expected = {}
-    for step in range(UPSERTS_BEFORE_REWRITE + 3):
+    for step in range(UPSERTS_PER_SNAPSHOT + 3):
         changes = {step % 3: f"step {step}", 100 + step: None}
         table.upsert(frame(spark, ITEMS, [(value, key) for key, value in changes.items()]))
         expected |= changes
         if step % 6 == 0:
             assert {key: value for value, key in rows_of(table.read())} == expected
     assert table.read().count() == len(expected)
-    assert len(warehouse.superseded_paths("items")) == UPSERTS_BEFORE_REWRITE + 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
 
 
 @pytest.mark.parametrize("table", ["ratings", "movies", "movie_tags"])
@@ -106,6 +141,18 @@ def test_csv_types_are_inferred_and_headers_renamed(spark, tmp_path, line_end):
     assert_same_table(loaded, arrow_table(schema, expected))
 
 
+def test_only_a_file_with_line_breaks_in_its_fields_is_read_by_one_task(spark, tmp_path):
+    (tmp_path / "large [1].csv").write_text("movieId,title,genres\n" + '1,"a ""b""",\n' * 20_000)
+    (tmp_path / "small 100%.csv").write_text(f'movieId,title,genres\n{2**40},"two\nlines",007\n')
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        loaded = read_csv(spark, str(tmp_path), at_least=SCHEMAS["movies"])
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 5
+
+    counts = rows_of(loaded.groupBy(*loaded.columns).count())
+    assert counts == [(1, 'a "b"', None, 20_000), (2**40, "two\nlines", "007", 1)]
+
+
 def test_a_csv_schema_is_matched_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_text("movieId,note,userId\n2,007,1\n")
     path, schema = str(tmp_path / "in.csv"), "user_id bigint, movie_id bigint"
@@ -121,6 +168,7 @@ def test_a_csv_schema_is_matched_by_name(spark, tmp_path):
     "job",
     [
         ingestion.ingest_rating_files,
+        ingestion.ingest_inferred_files,
         ingestion.merge_catalog_files,
         ingestion.upsert_latest_ratings,
         registry.promote_latest_version,
@@ -143,9 +191,11 @@ def test_versions_are_immutable_and_aliases_move(spark, warehouse):
 
     assert rows_of(store.load("m", 2).movies) == [(1, [2.0])]
     assert store.alias_changes.read().count() == 2
-    assert store.load("m", "production").users.isEmpty()
+    assert store.load("m", "production", missing_ok=True).users.isEmpty()
+    with pytest.raises(LookupError, match="'production'"):
+        store.load("m", "production")
     entry = store.list_versions("m").orderBy("model_version").first()
-    assert (json.loads(entry.signature), entry.tags) == (SIGNATURE, {"k": "v"})
+    assert (store.signatures("m")[1], entry.tags) == (Signature(), {"k": "v"})
 
 
 def test_a_half_written_version_cannot_be_loaded_or_promoted(spark, warehouse):
@@ -154,7 +204,8 @@ def test_a_half_written_version_cannot_be_loaded_or_promoted(spark, warehouse):
         store.register("m", model.with_movies(failing(model.movies), 1))
 
     assert store.latest_version("m") is None
-    assert store.load("m", 1).users.isEmpty()
+    with pytest.raises(LookupError):
+        store.load("m", 1)
     with pytest.raises(LookupError):
         store.set_alias("m", PRODUCTION, 1)
     assert store.register("m", model) == 1

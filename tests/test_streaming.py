@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelrank.operators import als
 from reelrank.operators.landing import TAG_FILES
 from reelrank.operators.least_squares import Setting
 from reelrank.operators.serving import score_requests
 from reelrank.operators.versions import MODEL_NAME
 from reelrank.plans import streams, streams_sql
 from reelrank.plans.reporting_sql import USER_STATS
-from reelrank.sources import tables
+from reelrank.sources.bronze import landed_updates
 from reelrank.sources.deliveries import DeliveryTables
+from reelrank.sources.folders import Folder
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.top_lists import TopLists
 from reelrank.streaming.ingestion import land_updates
 from reelrank.streaming.retraining import LiveModel
 from reelrank.streaming.silver import IncrementalSilver
-from tests.awkward import START, TABLES
+from tests.awkward import START, TABLES, moment
+from tests.brute_force import best_vectors, top_lists
 from tests.support import add_file, assert_same_table, frame, rows_of, run_sql
 
 STREAMED_TABLES = {
@@ -40,14 +46,20 @@ class Stopped(Exception):
 
 def stop_after_write(patch, number):
     """Fail right after a table write has finished, before anything else hears of it."""
-    write, calls = tables._write, count(1)
+    write, calls = Folder.publish, count(1)
 
     def write_and_stop(*args):
         write(*args)
         if next(calls) == number:
             raise Stopped
 
-    patch.setattr(tables, "_write", write_and_stop)
+    patch.setattr(Folder, "publish", write_and_stop)
+
+
+def add_newer_model(data):
+    for table in ("user_factors", "movie_factors"):
+        add_file(data, table, [(entity, 12, [2.0]) for entity in {row[0] for row in TABLES[table]}])
+    add_file(data, "alias_changes", [(99, MODEL_NAME, "Production", "12", moment(10**6))])
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -72,27 +84,74 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name)
     assert_same_table(job(spark, str(data), store), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_score_pairs", "stream_score_requests", "stream_daily_rmse"])
+def test_a_restart_keeps_the_model_of_the_first_start(spark, awkward_dir, tmp_path, name):
+    job, data, store = getattr(streams, name), tmp_path / "data", str(tmp_path / "store")
+    (streamed,) = STREAMED_TABLES[name]
+    for table in ("user_factors", "movie_factors", "alias_changes"):
+        add_file(data, table, TABLES[table])
+    add_file(data, streamed, TABLES[streamed][::2])
+    job(spark, str(data), store)
+
+    add_newer_model(data)
+    add_file(data, streamed, TABLES[streamed][1::2])
+
+    expected = run_sql(getattr(streams_sql, name.upper()), awkward_dir)
+    assert_same_table(job(spark, str(data), store), expected)
+
+
+def test_personal_lists_follow_all_ratings_through_a_stop_and_a_new_model(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    data, bystander = tmp_path / "data", (123_456, 1, 5, 2.5)
+    for table in ("ratings", "movies", "user_factors", "movie_factors"):
+        add_file(data, table, TABLES[table])
+    earlier = frame(spark, "user_id bigint, place int, movie_id bigint, prediction double", [bystander])
+    TopLists(warehouse).replace_all(earlier, 9)
+    add_file(data, "rating_updates", TABLES["rating_updates"][::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stop_after_write(patch, 4)
+        streams.stream_personalise(spark, str(data), warehouse.folder)
+    add_newer_model(data)
+    add_file(data, "rating_updates", TABLES["rating_updates"][1::2])
+
+    lists = rows_of(streams.stream_personalise(spark, str(data), warehouse.folder))
+
+    updates = {row[0]: row[1:4] for row in TABLES["rating_updates"]}.values()
+    active = {row[0] for row in updates} - {None}
+    rows = [row[:3] for row in (*TABLES["ratings"], *updates) if row[0] in active]
+    movies = {m: np.array(vector) for m, version, vector in TABLES["movie_factors"] if version == 10}
+    usable = [row for row in rows if row[1] in movies and np.isfinite(np.float64(row[2]))]
+    listed = {movie: movies[movie] for movie, _, _ in TABLES["movies"] if movie in movies}
+    expected = top_lists(best_vectors(usable, movies, 0.1), listed, {row[:2] for row in rows}, 10)
+    counts = Counter(row[0] for row in usable)
+    assert [(*row[:3], row[4]) for row in lists] == [(*row[:3], counts[row[0]]) for row in expected]
+    assert [row[3] for row in lists] == pytest.approx([row[3] for row in expected], abs=1e-5)
+    assert (*bystander, False, 9) in rows_of(TopLists(warehouse).read())
+
+
 def test_silver_and_its_statistics_survive_a_stop_at_every_step(
     spark, awkward_dir, warehouse, monkeypatch
 ):
     rows = TABLES["ratings"]
-    updates = [(number, *row, START) for number, row in enumerate(rows[400:])]
-    updates = frame(spark, "rating_updates", updates * 2)
+    updates = [(number, *row, START) for number, row in enumerate(rows[100:])]
+    warehouse.overwrite_table("bronze_ratings", frame(spark, "ratings", rows[:100]))
     silver = IncrementalSilver(warehouse)
-    silver.load_history(frame(spark, "ratings", rows[:400]))
-
-    # Each attempt appends to the raw table first, and then gets one step further than the last.
-    for number in (1, 2, 2, 2):
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            stop_after_write(patch, number)
-            silver.apply_updates(updates)
-    silver.apply_updates(updates)
-
-    assert silver.apply_updates(updates).isEmpty()
-    stored = silver.ratings.read().drop("had_waited")
+    silver.catch_up()
+    landed_updates(warehouse).append_new(frame(spark, "rating_updates", updates[:300] * 2))
+
+    # Each attempt gets one step further than the last.
+    for _ in range(4):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            stop_after_write(patch, 1)
+            silver.catch_up()
+    landed_updates(warehouse).append_new(frame(spark, "rating_updates", updates * 2))
+    silver.catch_up()
+
+    assert silver.catch_up().isEmpty()
+    stored = warehouse.read_table("silver_ratings")
     assert_same_table(stored, run_sql(streams_sql.STREAM_SILVER, awkward_dir))
-    statistics = silver.user_stats.read().drop("finite_ratings")
-    assert_same_table(statistics, run_sql(USER_STATS, awkward_dir))
+    assert_same_table(warehouse.read_table("silver_user_stats"), run_sql(USER_STATS, awkward_dir))
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, warehouse):
@@ -118,7 +177,8 @@ def test_bad_tag_lines_are_quarantined_with_their_text(spark, awkward_dir, wareh
 def test_scoring_switches_to_a_retrained_model_without_stopping(spark, tmp_path, warehouse):
     inputs, newcomer = Inputs(spark, tmp_path), 424_242
     body = f'{{"dataframe_records": [{{"userId": {newcomer}, "movieId": 3}}]}}'
-    live = LiveModel(warehouse, frame(spark, "ratings", TABLES["ratings"]), 6, Setting(2))
+    warehouse.overwrite_table("bronze_ratings", frame(spark, "ratings", TABLES["ratings"]))
+    live = LiveModel(warehouse, 6, Setting(2))
     live.ensure_trained()
     trainer = live.learn_from(inputs.stream("rating_updates"))
     scorer = live.answer(inputs.stream("serving_requests"))
@@ -138,3 +198,24 @@ def test_scoring_switches_to_a_retrained_model_without_stopping(spark, tmp_path,
     assert before == (0, 1, [None])
     expected = score_requests(inputs.requests(), live.store.load(MODEL_NAME, 2)).first().predictions
     assert after == (1, 2, expected) and expected[0] > 4
+
+
+def test_the_last_few_updates_are_trained_on_with_all_rounds(spark, tmp_path, warehouse, monkeypatch):
+    train, trained = als.train_jointly, []
+
+    def record(cells, settings, iterations, *rest):
+        trained.append((cells.agg({"weight": "sum"}).first()[0], iterations))
+        return train(cells, settings, 1, *rest)
+
+    monkeypatch.setattr(als, "train_jointly", record)
+    warehouse.overwrite_table("bronze_ratings", frame(spark, "ratings", [(1, 1, 4.0, 0)] * 10))
+    live = LiveModel(warehouse, setting=Setting(2))
+    live.ensure_trained()
+    add_file(tmp_path, "rating_updates", [(1, 1, 1, 5.0, 0, START)])
+    live.learn_from(Inputs(spark, tmp_path).stream("rating_updates")).catch_up()
+    assert len(trained) == 1
+
+    live.ensure_trained()
+    live.ensure_trained()
+
+    assert trained == [(10, als.ITERATIONS), (11, als.ITERATIONS)]

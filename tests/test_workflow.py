@@ -10,6 +10,7 @@ from reelrank.operators.runs import with_typed_parameters
 from reelrank.operators.versions import MODEL_NAME
 from reelrank.plans.cleaning_sql import BUILD_SILVER
 from reelrank.plans.reporting_sql import USER_STATS
+from reelrank.sources.bronze import landed_updates
 from reelrank.sources.csv_files import write_csv
 from reelrank.sources.model_store import ModelStore
 from reelrank.sources.run_history import log_runs, run_history
@@ -62,11 +63,13 @@ def test_a_stopped_run_is_completed_without_doubling_anything(
     assert (changed.version, run_history(warehouse).read().count()) == (2, 6)
 
 
-def test_raw_tables_can_be_loaded_with_inferred_types(warehouse, csv_folder):
+def test_raw_tables_with_inferred_types_can_take_later_updates(spark, warehouse, csv_folder):
     counts = workflow.load_bronze(warehouse, csv_folder)
     assert counts["bronze_tags"] == len(TABLES["movie_tags"])
     types = [kind for _, kind in warehouse.read_table("bronze_ratings").dtypes]
-    assert types == ["bigint", "bigint", "double", "int"]
+    assert types == ["bigint", "bigint", "double", "bigint"]
+    landed_updates(warehouse).append_new(frame(spark, "rating_updates", [(1, 2, 3, 4.0, 777, START)]))
+    assert (2, 3, 4.0, 777) in rows_of(warehouse.read_table("bronze_ratings"))
 
 
 def test_logged_parameters_are_typed_strictly_and_never_doubled(spark, warehouse):
