@@ -7,7 +7,6 @@ corpus is never read again, and a commit costs the size of the batch plus one ro
 from __future__ import annotations
 
 import hashlib
-import uuid
 from pathlib import Path
 
 import numpy as np
@@ -88,9 +87,9 @@ class TokenRollup:
         is ignored without being read. The new totals are written aside and then given their name,
         so an attempt that fails leaves the totals as they were and can be repeated.
         """
-        if self._version(batch).is_written():
+        if (self.folder / batch).exists():
             return False
-        if batch != 0 and not self._version(batch - 1).is_written():
+        if batch != 0 and not (self.folder / (batch - 1)).exists():
             raise ValueError(f"batch {batch} cannot be committed before batch {batch - 1}")
         totals = (
             self.totals(batch - 1)
@@ -99,23 +98,16 @@ class TokenRollup:
             .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
             .where((F.col("n_documents") != 0) | (F.col("n_tokens") != 0))
         )
-        attempt = self.folder / f"attempt-{uuid.uuid4().hex}"
-        attempt.write(totals)
-        attempt.rename(self._version(batch))
+        (self.folder / batch).publish(totals)
         return True
 
     def last_batch(self) -> int:
         """The number of the last committed batch; -1 before the first."""
-        names = (name for name in self.folder.names() if name.startswith("batch-"))
-        newest_first = sorted((int(name.removeprefix("batch-")) for name in names), reverse=True)
-        return next((batch for batch in newest_first if self._version(batch).is_written()), -1)
+        return self.folder.count_numbered() - 1
 
     def totals(self, batch: int | None = None) -> DataFrame:
         """One row per group, as of a batch; by default the last."""
         batch = self.last_batch() if batch is None else batch
         if batch < 0:
             return literal_rows(self.spark, TOTALS, [])
-        return self.spark.read.schema(TOTALS).parquet(self._version(batch).path)
-
-    def _version(self, batch: int) -> Folder:
-        return self.folder / f"batch-{batch:09d}"
+        return self.spark.read.schema(TOTALS).parquet((self.folder / batch).path)
