@@ -2,13 +2,12 @@
 
 Pieces that fill a sequence need no packing. The others are dealt into shards of bounded size, and
 each shard is packed by several islands of a grouping genetic algorithm. An island is one Spark
-group; between epochs a shuffle takes each island's best packing to its neighbour. Only lengths
-and bin numbers are shuffled, never text or ids.
+group; between epochs a shuffle takes each island's best packing to its neighbour. The search shuffles
+only lengths and bin numbers.
 """
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,7 +23,9 @@ from reelrank.llm.texts import Texts, ranges, span_lists
 from reelrank.llm.tokens import Encoder
 from reelrank.scratch import checkpoint, checkpoint_measured
 
-_PIECES = "pieces array<struct<start: bigint, end: bigint, ids_crc32: bigint>>"
+CAPACITY = 2048
+
+_PIECES = "pieces array<struct<start: bigint, end: bigint, ids: binary>>"
 _ISLANDS = (
     "shard bigint, island int, lengths array<int>, packings array<array<int>>, cost array<bigint>"
 )
@@ -57,7 +58,7 @@ class Evolution:
 def pack_documents(
     docs: DataFrame,
     tokenizer: str | Path | None = None,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     end_id: int = 0,
     evolution: Evolution = Evolution(),
 ) -> DataFrame:
@@ -65,15 +66,33 @@ def pack_documents(
 
     A document is its whole text's ids and then ``end_id``, so a null or empty text is one id. The
     columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``sequence_id`` and
+    ``length``, ``ids`` (as little-endian unsigned 32-bit numbers), ``sequence_id`` and
     ``offset``. Every row is packed, also a repeated one or one with a null ``doc_id``. Other
     columns are ignored, and an empty table gives no rows.
     """
     return pack_pieces(cut_documents(docs, tokenizer, capacity, end_id), capacity, evolution)
 
 
+def plan_packing(docs: DataFrame, tokenizer: str | Path | None = None) -> DataFrame:
+    """Like :func:`pack_documents`, with ``ids_crc32`` for ``ids``, so that no ids are shuffled."""
+    cut = cut_documents(docs, tokenizer)
+    return pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+
+
+def to_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    return (
+        packed.groupBy("sequence_id")
+        .agg(in_order)
+        .select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+        .toDF("sequence_id", "ids", "doc_ids", "offsets")
+    )
+
+
 def cut_documents(
-    docs: DataFrame, tokenizer: str | Path | None = None, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame, tokenizer: str | Path | None = None, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
     """Cut each document's ids into pieces of ``capacity``, of which the first may be shorter."""
     if capacity < 1:
@@ -87,14 +106,12 @@ def cut_documents(
         counts = -(-np.diff(offsets) // capacity)
         ends = np.repeat(offsets[1:], counts) + capacity * ranges(1 - counts, counts)
         starts = np.concatenate([[0], ends[:-1]])
-        checksums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        return {"pieces": span_lists(starts, ends, offsets, ids_crc32=checksums)}
+        content = Texts(ids.tobytes(), ids.itemsize * np.append(starts, len(ids))).to_arrow()
+        return {"pieces": span_lists(starts, ends, offsets, ids=content)}
 
     spans = F.posexplode(scan_texts(cut, _PIECES)["pieces"]).alias("piece", "span")
     length = (F.col("span.end") - F.col("span.start")).alias("length")
-    return docs.select("doc_id", spans).select(
-        "doc_id", "piece", "span.start", length, "span.ids_crc32"
-    )
+    return docs.select("doc_id", spans).select("doc_id", "piece", "span.start", length, "span.ids")
 
 
 def pack_pieces(items: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:

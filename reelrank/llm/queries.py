@@ -15,7 +15,7 @@ from reelrank.llm.language_id import fit_language_model, identify_languages
 from reelrank.llm.license_scan import joined_labels, scan_licenses
 from reelrank.llm.line_dedup import dedup_lines
 from reelrank.llm.near_dedup import near_duplicate_classes
-from reelrank.llm.packing import pack_documents
+from reelrank.llm.packing import plan_packing
 from reelrank.llm.substring_dedup import dedup_substrings
 from reelrank.llm.suffix_dedup import dedup_by_suffix_array
 
@@ -56,7 +56,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    return plan_packing(read_table(spark, sf_dir, "documents"))
 
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:

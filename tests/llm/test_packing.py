@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from reelrank.llm import queries
 from reelrank.llm.grouping_ga import Island
-from reelrank.llm.packing import Evolution, pack_documents, pack_pieces
+from reelrank.llm.packing import Evolution, pack_documents, pack_pieces, to_sequences
 from reelrank.llm.tokens import default_tokenizer
 from tests.llm.corpora import awkward_texts, documents, numbered, sample_rows
 from tests.support import frame, rows_of
@@ -43,10 +43,15 @@ def test_awkward_texts_are_cut_and_placed_whole(spark):
     rows = numbered([*awkward_texts(), *[" a" * count for count in (63, 64, 127)]])
     evolution = Evolution(shard_size=30, islands=2, epochs=2, generations=5)
 
-    packed = pack_documents(documents(spark, rows), capacity=64, evolution=evolution).toArrow()
+    packed = pack_documents(documents(spark, rows), capacity=64, evolution=evolution)
 
-    assert [row[:5] for row in rows_of(packed)] == plain_pieces(rows, 64)
-    assert count_sequences(packed, 64)
+    placed, sequences = rows_of(packed), {row[0]: row for row in rows_of(to_sequences(packed))}
+    assert [(*row[:4], zlib.crc32(row[4])) for row in placed] == plain_pieces(rows, 64)
+    assert count_sequences(packed, 64) == len(sequences)
+    for doc_id, _, _, length, ids, sequence_id, offset in placed:
+        _, all_ids, doc_ids, offsets = sequences[sequence_id]
+        assert all_ids[4 * offset : 4 * (offset + length)] == ids
+        assert (doc_id, offset) in zip(doc_ids, offsets)
 
 
 def test_the_sample_is_packed_within_a_sequence_of_the_bound(spark, medium_dir):
