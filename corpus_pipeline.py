@@ -7,6 +7,8 @@ the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from reelrank.llm.decontamination import decontaminate
 from reelrank.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from reelrank.llm.line_dedup import dedup_lines
 from reelrank.llm.near_dedup import drop_near_duplicates
-from reelrank.llm.packing import pack_documents
+from reelrank.llm.packing import plan_packing
 from reelrank.scratch import new_folder
+from reelrank.session import build_session
 
 # Low enough to keep a document that is half one language and half another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -54,7 +57,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of at most 2048."""
-    return pack_documents(docs)
+    return plan_packing(docs)
 
 
 STAGES = [
@@ -102,3 +105,12 @@ def _apply_cuts(docs: DataFrame, count: str) -> DataFrame:
             if name in docs.columns
         }
     )
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--master", help="Spark master, such as local[8]")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data_dir).write.parquet(args.output)
