@@ -34,7 +34,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> Dat
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     selected = let(_content_lines(), lambda lines: _winnow(lines, min_lines, gram_lines))
-    positions = checkpoint(docs.select(*identity(), F.inline(selected)))
+    positions = checkpoint(docs.select(*identity(), "text").select(*IDENTITY, F.inline(selected)))
     shared = Groups.of(positions, ["fingerprint"], min_rows=2).join(positions, "id", "around")
 
     extensions = [_extension(start, min_lines) for start in range(min_lines - gram_lines + 1)]
