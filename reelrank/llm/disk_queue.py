@@ -23,7 +23,7 @@ from reelrank.llm.texts import run_starts
 class Spill:
     """Keeps at most ``page`` tuples or numbers of any one collection in memory."""
 
-    page: int = 1 << 18
+    page: int = 1 << 16
 
     def file(self) -> IO[bytes]:
         folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")

@@ -103,7 +103,7 @@ class _Level:
         def by_first_symbol() -> Iterator[np.ndarray]:
             for page in self.spill.pages(len(valleys)):
                 number_at[valleys[page]] = np.arange(page.start, page.stop)
-                positions = valleys[page][np.argsort(text[valleys[page]])]
+                positions = valleys[page][_stable_order(text[valleys[page]])]
                 yield np.array([positions, positions])
 
         count = distinct = 0
@@ -142,22 +142,45 @@ class _Level:
             tuples[_RANK], _ = _claim(next_seed, text.take(tuples[_POSITION]))
             queue.push(tuples)
         history = _History(self._zeros(len(induced)))
+        induced_until, stride = 0, 1
         for tuples in queue.drain():
-            position = tuples[_POSITION].astype(np.intp)
-            symbol, before = text[position], text[position - 1]
-            is_induced = tuples[_RANK] < first_seed.take(symbol)
+            rank, position = tuples[_RANK], tuples[_POSITION].astype(np.intp)
+            symbol, before = text.take(position), text.take(position - 1)
+            is_induced = rank < first_seed.take(symbol)
             follows = (before < symbol) & (before > 0) if descending else before > symbol
-            (at,) = (follows | (is_induced & (before == symbol))).nonzero()
-            at = at[before[at].argsort(kind="stable")]
-            new, target = tuples.take(at, axis=1), before[at].astype(np.intp)
-            new[_RANK], opens = _claim(next_induced, target)
+            follows |= is_induced & (before == symbol)
+            follows[: max(0, induced_until - rank[0])] = False
+            (at,) = follows.nonzero()
+            at = at.take(_stable_order(before.take(at)))
+            new, target = tuples.take(at, axis=1), before.take(at)
+            new[_RANK], borders = _claim(next_induced, target)
             new[_POSITION] -= 1
             if fields > _COMMON:
-                new[_COMMON] = history.induce(tuples, symbol, at, target, opens)
-                new[_RUN] = 1 + new[_RUN] * (target == symbol[at])
+                new[_COMMON] = history.induce(tuples, symbol, at, target.take(borders[:-1]), borders)
+                new[_RUN] = 1 + new[_RUN] * (target == symbol.take(at))
+            if len(at) == len(rank) and symbol[0] == symbol[-1] == target[0] == target[-1]:
+                if new[_RANK, 0] == rank[-1] + 1:
+                    stride = min(4 * stride, max(1, self.spill.page // len(at)))
+                    new = self._along_runs(new, stride)
+                    next_induced[target[0]] = new[_RANK, -1] + 1
+                    induced_until = history.after_last_source[target[0]] = new[_RANK, -len(at)]
+            else:
+                stride = max(1, stride // 2)
             queue.push(new)
             yield tuples, is_induced
 
+    def _along_runs(self, tuples: np.ndarray, most: int) -> np.ndarray:
+        """Add up to ``most`` generations to tuples that walk side by side through runs of a symbol.
+
+        Each generation induces just the next, so a scan would take one tiny step for each.
+        """
+        earlier = tuples[_POSITION] - np.arange(1, most + 1)[:, None]
+        continues = self.text.take(np.maximum(earlier, -1)) == self.text[tuples[_POSITION, 0]]
+        generations = np.arange(1 + np.append(continues.all(axis=1), False).argmin())
+        per_generation = np.array([tuples.shape[1], -1, 1, 1])[: len(tuples), None, None]
+        walked = tuples[:, None, :] + per_generation * generations[:, None]
+        return walked.reshape(len(tuples), -1).astype(self.dtype)
+
     def _reversed(self, tuples: np.ndarray) -> Iterator[np.ndarray]:
         """Sorted tuples in the opposite order; each common prefix moves to the other neighbour."""
         carried = 0
@@ -196,7 +219,7 @@ class _History:
     """
 
     def __init__(self, per_symbol: np.ndarray):
-        self._after_last_source = per_symbol
+        self.after_last_source = per_symbol
         self._ranks = self._values = np.zeros(0, per_symbol.dtype)
         self._symbol, self._run = None, 0
 
@@ -205,10 +228,13 @@ class _History:
         tuples: np.ndarray,
         symbol: np.ndarray,
         sources: np.ndarray,
-        target: np.ndarray,
-        opens: np.ndarray,
+        targets: np.ndarray,
+        borders: np.ndarray,
     ) -> np.ndarray:
-        """Complete the common prefixes of ``tuples``, and give those that ``sources`` induce."""
+        """Complete the common prefixes of ``tuples``, and give those that ``sources`` induce.
+
+        The sources are grouped, at ``borders``, by the ``targets`` that precede them.
+        """
         rank, _, common, run = tuples
         # Where large suffixes meet small ones, they share just the shorter run of their symbol.
         seam = np.minimum(run[1:], run[:-1]) * (symbol[1:] == symbol[:-1])
@@ -221,24 +247,35 @@ class _History:
         stop = sources + (len(self._values) + 1)
         start = np.empty_like(stop)
         start[1:] = stop[:-1]
-        since = self._after_last_source[target[opens]]
-        start[opens] = self._ranks.searchsorted(since)
+        opens, since = borders[:-1], self.after_last_source.take(targets)
+        start[opens] = ranks.searchsorted(since)
         induced = _range_minima(values, start, stop) + 1
         induced[opens] *= since > 0
-        self._after_last_source[target] = rank[sources] + 1
+        self.after_last_source.put(targets, sources.take(borders[1:] - 1) + (int(rank[0]) + 1))
 
-        lowest = np.minimum.accumulate(values[::-1])
-        kept = run_starts(lowest)[::-1]
+        since_lowest = len(values) - 1 - values[::-1].argmin()
+        values, ranks = values[since_lowest:], ranks[since_lowest:]
+        kept = run_starts(np.minimum.accumulate(values[::-1]))[::-1]
         self._values, self._ranks = values[kept], ranks[kept]
         return induced
 
 
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting numbers that carry their index is several times faster."""
+    if len(symbols) < 256 or symbols.itemsize != 4:
+        return symbols.argsort(kind="stable")
+    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+
+
 def _claim(next_rank: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The next free ranks for suffixes grouped by first symbol, and where each group opens."""
-    opens, index = run_starts(symbols), np.arange(len(symbols))
-    ranks = next_rank[symbols] + (index - np.maximum.accumulate(index * opens))
-    next_rank[symbols] = ranks + 1
-    return ranks, opens.nonzero()[0]
+    """The next free ranks for suffixes grouped by first symbol, and the borders of the groups."""
+    is_border = np.ones(len(symbols) + 1, np.bool_)
+    np.not_equal(symbols[1:], symbols[:-1], out=is_border[1:-1])
+    (borders,) = is_border.nonzero()
+    distinct, counts = symbols.take(borders[:-1]).astype(np.intp), borders[1:] - borders[:-1]
+    first = next_rank[distinct]
+    next_rank[distinct] = first + counts
+    return (first - borders[:-1]).repeat(counts) + np.arange(len(symbols)), borders
 
 
 def _range_minima(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:

@@ -121,7 +121,7 @@ def _candidates(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
         return {"windows": span_lists(first, stop, texts.offsets, key=keys)}
 
     windows = scan_texts(find, "windows array<struct<start: int, end: int, key: bigint>>")["windows"]
-    places = checkpoint(docs.select(*identity(), F.inline(windows)))
+    places = checkpoint(docs.select(*identity(), "text").select(*IDENTITY, F.inline(windows)))
     neighbourhood = F.xxhash64(*IDENTITY, F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES))
     shared = Groups.of(places, ["key"], F.min(neighbourhood).alias("home"), min_rows=2)
     is_rare = F.col("n_rows") <= _MOST_PLACES_TO_FOLLOW
