@@ -105,7 +105,7 @@ def _search_tile(lacking: pa.Table, donors: pa.Table, n: int) -> pa.Table:
         donors["movie_id"].to_numpy(), return_index=True, return_inverse=True
     )
     donor_sizes, order = donors["term_count"].to_numpy()[first_rows], np.argsort(offered)
-    holders = np.split(holder[order], np.searchsorted(offered[order], np.arange(wanted.max() + 1) + 1))
+    holders = np.split(holder[order], np.cumsum(np.bincount(offered, minlength=wanted.max())))
 
     movie_ids, starts = np.unique(lacking["movie_id"].to_numpy(), return_index=True)
     sizes, found = lacking["term_count"].to_numpy()[starts], []
@@ -114,6 +114,6 @@ def _search_tile(lacking: pa.Table, donors: pa.Table, n: int) -> pa.Table:
         sharing = np.flatnonzero(common)
         similarity = common[sharing] / (size + donor_sizes[sharing] - common[sharing])
         best = np.argsort(-similarity, kind="stable")[:n]
-        places = np.arange(1, len(best) + 1)
-        found.append((np.full_like(best, movie_id), places, donor_ids[sharing[best]], similarity[best]))
+        own, places = np.full_like(best, movie_id), np.arange(1, len(best) + 1)
+        found.append((own, places, donor_ids[sharing[best]], similarity[best]))
     return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=MATCHES)

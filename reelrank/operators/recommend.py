@@ -77,20 +77,22 @@ def recommend_from_shortlist(
     shortlist = _learn_shortlist(model, n * _SHORTLIST_DEPTH, recall)
 
     def search(model: FactorModel, ratings: DataFrame, how: str, movie_count: int) -> DataFrame:
-        vectors, seen = (join_lookup(r, shortlist, "movie_id", how) for r in (model.movies, ratings))
+        vectors = join_lookup(model.movies, shortlist, "movie_id", how)
+        seen = join_lookup(ratings, shortlist, "movie_id", how)
         return _search(model.with_movies(vectors, movie_count), seen, n)
 
+    is_full = F.col("place") == n
     lists, found = checkpoint_measured(
-        search(model, ratings, "left_semi", shortlist.row_count), full=F.count_if(F.col("place") == n)
+        search(model, ratings, "left_semi", shortlist.row_count), full=F.count_if(is_full)
     )
     if found["full"] >= model.shape.user_count:
         return lists
     starved = Lookup.measure(
-        model.users.select("user_id").join(lists.where(F.col("place") == n), "user_id", "left_anti")
+        model.users.select("user_id").join(lists.where(is_full), "user_id", "left_anti")
     )
     further = search(*_for_users(model, ratings, starved), "left_anti", model.shape.movie_count)
-    full, short = (join_lookup(lists, starved, "user_id", how) for how in ("left_anti", "left_semi"))
-    return full.union(_best_movies(short.union(further), n))
+    completed = _best_movies(join_lookup(lists, starved, "user_id", "left_semi").union(further), n)
+    return join_lookup(lists, starved, "user_id", "left_anti").union(completed)
 
 
 def recommend_capped(
@@ -175,11 +177,12 @@ def _learn_shortlist(model: FactorModel, depth: int, recall: float) -> Lookup:
     would cost them (the Good-Turing estimate). The pilot grows until that share is small enough,
     or until nobody is left out.
     """
-    one_in = pieces(model.shape.user_count, _FIRST_PILOT_USERS)
+    user_count = model.shape.user_count
+    one_in = pieces(user_count, _FIRST_PILOT_USERS)
     unrated = literal_rows(model.users.sparkSession, "user_id bigint, movie_id bigint", [])
     while True:
         in_pilot = F.hash(F.col("user_id").cast("bigint")) % one_in == 0
-        pilot = model.with_users(model.users.where(in_pilot), pieces(model.shape.user_count, one_in))
+        pilot = model.with_users(model.users.where(in_pilot), pieces(user_count, one_in))
         listed, found = checkpoint_measured(
             _search(pilot, unrated, depth).groupBy("movie_id").count(),
             movies=F.count("*"),

@@ -78,7 +78,7 @@ def drop_unscored(scored: DataFrame) -> DataFrame:
 def _join_vectors(
     pairs: DataFrame, lookups: Mapping[str, Lookup], keys: list[str], how: str, is_costly: bool
 ) -> DataFrame:
-    """Users come first: theirs is the join that may shuffle, and it then carries no movie vector."""
+    """Users come first: their join is the one that may shuffle, and so carries no movie vector."""
     if is_costly and not all(lookup.can_be_broadcast() for lookup in lookups.values()):
         pairs = checkpoint(pairs)
     joined = pairs

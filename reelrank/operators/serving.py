@@ -83,7 +83,8 @@ def validate_requests(requests: DataFrame, signature: Signature = Signature()) -
     for kind, key in (("user", payloads.USER_KEY), ("movie", payloads.MOVIE_KEY)):
         if key in signature.required:
             is_bad = F.col(f"{kind}_id").try_cast(signature.required[key]).isNull()
-            reason = reason.when(record[key].isNull(), f"missing_{kind}").when(is_bad, f"bad_{kind}")
+            reason = reason.when(record[key].isNull(), f"missing_{kind}")
+            reason = reason.when(is_bad, f"bad_{kind}")
     return (
         explode_records(requests)
         .where(is_broken | F.col("record_no").isNotNull())

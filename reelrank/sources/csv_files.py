@@ -67,8 +67,8 @@ class _Files:
         self.spark = spark
         lines, text = spark.read.text(path), F.col("value")
         quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-        open_ended = lines.where(text.contains('"') & (quotes % 2 == 1))
-        whole = {_uri(file) for (file,) in open_ended.select(F.input_file_name()).distinct().collect()}
+        unclosed = lines.where(text.contains('"') & (quotes % 2 == 1)).select(F.input_file_name())
+        whole = {_uri(file) for (file,) in unclosed.distinct().collect()}
         by_line = set(map(_uri, lines.inputFiles())) - whole
         self.paths = {False: sorted(by_line), True: sorted(whole)} if whole else {False: [path]}
 
@@ -88,7 +88,8 @@ class _Files:
             for index, field in enumerate(part.schema):
                 is_text = isinstance(field.dataType, StringType)
                 is_void = is_text and part.where(part[index].isNotNull()).isEmpty()
-                types[field.name] = _wider(types.get(field.name), None if is_void else field.dataType)
+                found = None if is_void else field.dataType
+                types[field.name] = _wider(types.get(field.name), found)
         return types
 
 

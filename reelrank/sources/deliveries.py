@@ -13,6 +13,7 @@ from reelrank.sources.bronze import RawTable
 from reelrank.sources.tables import Warehouse
 
 _LINE = "file_name string, line_no bigint"
+_SET_ASIDE = f"{_LINE}, line_text string, reject_reason string"
 
 
 class DeliveryTables:
@@ -28,9 +29,9 @@ class DeliveryTables:
         self.layout = layout
         self.raw = RawTable(warehouse, layout.table)
         self.accepted = self.raw.feed("files", f"{_LINE}, {layout.schema}", LINE_KEY)
-        kind, set_aside = layout.prefix.rstrip("_"), f"{_LINE}, line_text string, reject_reason string"
-        self.rejected = warehouse.table(f"quarantined_{kind}", set_aside, LINE_KEY)
-        self.refused = warehouse.table(f"refused_{kind}", set_aside, LINE_KEY)
+        kind = layout.prefix.rstrip("_")
+        self.rejected = warehouse.table(f"quarantined_{kind}", _SET_ASIDE, LINE_KEY)
+        self.refused = warehouse.table(f"refused_{kind}", _SET_ASIDE, LINE_KEY)
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that are not stored yet, so overlapping loads double nothing."""

@@ -34,10 +34,14 @@ class Folder:
 
     def count_numbered(self) -> int:
         """How many of the entries 0, 1, 2, ... exist. This takes a few probes and no listing."""
+
+        def is_free(number: int) -> bool:
+            return not (self / number).exists()
+
         bound = 1
-        while (self / (bound - 1)).exists():
+        while not is_free(bound - 1):
             bound *= 2
-        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not (self / n).exists())
+        return bisect_left(range(bound - 1), True, bound // 2, key=is_free)
 
     def publish(self, rows: DataFrame, subfolder: str = "") -> None:
         """Make this new folder hold ``rows`` as Parquet, all at once or not at all.

@@ -45,7 +45,8 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.versions = warehouse.table("model_versions", _VERSIONS, ["model_name", "model_version"])
+        key = ["model_name", "model_version"]
+        self.versions = warehouse.table("model_versions", _VERSIONS, key)
         self.alias_changes = warehouse.table("alias_changes", _ALIAS_CHANGES)
 
     @classmethod

@@ -81,11 +81,11 @@ class KeyedTable(Table):
         if count - first < 2:
             return self._overlay(base, self._upsert(first)) if count > first else base
         rows = (
-            self._upsert(n).select(*self.key, F.struct("*").alias("_row"), F.lit(n).alias("_number"))
+            self._upsert(n).select(*self.key, F.struct("*").alias("_row"), F.lit(n).alias("_n"))
             for n in range(first, count)
         )
         newest = reduce(DataFrame.union, rows).groupBy(*self.key)
-        return self._overlay(base, newest.agg(F.max_by("_row", "_number").alias("r")).select("r.*"))
+        return self._overlay(base, newest.agg(F.max_by("_row", "_n").alias("r")).select("r.*"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store rows, one per non-null key, in place of older ones. The last label is a no-op."""

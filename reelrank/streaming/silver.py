@@ -28,6 +28,7 @@ SILVER_USER_STATS = "silver_user_stats"
 
 _RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
 _STATISTICS = "user_id bigint, total_ratings bigint, avg_rating double, std_rating double"
+_MOMENTS = f"{_STATISTICS}, finite_ratings bigint"
 _COUNTS = "kind string, entity_id bigint, raw_rows bigint, activated_in string"
 _ENTITY = ["kind", "entity_id"]
 
@@ -49,7 +50,7 @@ class IncrementalSilver:
         state = self._ratings.folder / "_state"
         self._counts = KeyedTable(state / "counts", _COUNTS, _ENTITY)
         self._held = Table(state / "held", _RATING)
-        self._moments = KeyedTable(state / "users", f"{_STATISTICS}, finite_ratings long", ["user_id"])
+        self._moments = KeyedTable(state / "users", _MOMENTS, ["user_id"])
         self._labels: list[str] = []
 
     def follow(self) -> StreamJob:
@@ -104,7 +105,8 @@ class IncrementalSilver:
         is_short, is_new = F.greatest("user_is_short", "movie_is_short"), ~F.col("had_waited")
         self._ratings.append(marked.where(F.coalesce(~is_short, is_new)), label)
         self._moments.upsert(self._new_user_stats(self._ratings.batch(label).read()), label)
-        self.warehouse.overwrite_table(SILVER_USER_STATS, self._moments.read().drop("finite_ratings"))
+        statistics = self._moments.read().drop("finite_ratings")
+        self.warehouse.overwrite_table(SILVER_USER_STATS, statistics)
         self._held.append(marked.where(is_short & is_new), label)
 
     def _new_counts(self, ratings: DataFrame, label: str) -> DataFrame:

@@ -143,7 +143,7 @@ def recommend_from_store(
 
 
 def seed_history(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Land the input's ratings in the raw table, unless the store has its history from elsewhere."""
+    """Land the input's ratings in the raw table, unless its history came from elsewhere."""
     if landing := land_history(inputs, warehouse):
         landing.catch_up()
     else:

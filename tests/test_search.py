@@ -149,7 +149,9 @@ def test_shortlist_recall_on_sample_tables(spark, medium_dir):
     assert recall_of(found, vectors_of(model.users, "user_id"), movies, seen) >= 0.9
 
 
-@pytest.mark.parametrize("job", [recommendation.approx_recommend, recommendation.approx_similar_users])
+@pytest.mark.parametrize(
+    "job", [recommendation.approx_recommend, recommendation.approx_similar_users]
+)
 def test_limits_do_not_change_approximate_results(spark, medium_dir, job):
     with settings(spark, {**TINY_LIMITS, limits.BLOCK_SIZE: "300"}):
         limited = job(spark, medium_dir).toArrow()

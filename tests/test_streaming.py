@@ -84,7 +84,9 @@ def test_a_restart_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name)
     assert_same_table(job(spark, str(data), store), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_score_pairs", "stream_score_requests", "stream_daily_rmse"])
+@pytest.mark.parametrize(
+    "name", ["stream_score_pairs", "stream_score_requests", "stream_daily_rmse"]
+)
 def test_a_restart_keeps_the_model_of_the_first_start(spark, awkward_dir, tmp_path, name):
     job, data, store = getattr(streams, name), tmp_path / "data", str(tmp_path / "store")
     (streamed,) = STREAMED_TABLES[name]
@@ -106,8 +108,8 @@ def test_personal_lists_follow_all_ratings_through_a_stop_and_a_new_model(
     data, bystander = tmp_path / "data", (123_456, 1, 5, 2.5)
     for table in ("ratings", "movies", "user_factors", "movie_factors"):
         add_file(data, table, TABLES[table])
-    earlier = frame(spark, "user_id bigint, place int, movie_id bigint, prediction double", [bystander])
-    TopLists(warehouse).replace_all(earlier, 9)
+    entry = "user_id bigint, place int, movie_id bigint, prediction double"
+    TopLists(warehouse).replace_all(frame(spark, entry, [bystander]), 9)
     add_file(data, "rating_updates", TABLES["rating_updates"][::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         stop_after_write(patch, 4)
@@ -120,7 +122,7 @@ def test_personal_lists_follow_all_ratings_through_a_stop_and_a_new_model(
     updates = {row[0]: row[1:4] for row in TABLES["rating_updates"]}.values()
     active = {row[0] for row in updates} - {None}
     rows = [row[:3] for row in (*TABLES["ratings"], *updates) if row[0] in active]
-    movies = {m: np.array(vector) for m, version, vector in TABLES["movie_factors"] if version == 10}
+    movies = {m: np.array(v) for m, version, v in TABLES["movie_factors"] if version == 10}
     usable = [row for row in rows if row[1] in movies and np.isfinite(np.float64(row[2]))]
     listed = {movie: movies[movie] for movie, _, _ in TABLES["movies"] if movie in movies}
     expected = top_lists(best_vectors(usable, movies, 0.1), listed, {row[:2] for row in rows}, 10)
@@ -142,7 +144,8 @@ def test_silver_and_its_statistics_survive_a_stop_at_every_step(
 
     # Each attempt gets one step further than the last.
     for _ in range(4):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with monkeypatch.context() as patch, stopped:
             stop_after_write(patch, 1)
             silver.catch_up()
     landed_updates(warehouse).append_new(frame(spark, "rating_updates", updates * 2))
@@ -200,7 +203,7 @@ def test_scoring_switches_to_a_retrained_model_without_stopping(spark, tmp_path,
     assert after == (1, 2, expected) and expected[0] > 4
 
 
-def test_the_last_few_updates_are_trained_on_with_all_rounds(spark, tmp_path, warehouse, monkeypatch):
+def test_the_last_updates_are_trained_on_with_all_rounds(spark, tmp_path, warehouse, monkeypatch):
     train, trained = als.train_jointly, []
 
     def record(cells, settings, iterations, *rest):

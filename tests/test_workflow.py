@@ -68,7 +68,8 @@ def test_raw_tables_with_inferred_types_can_take_later_updates(spark, warehouse,
     assert counts["bronze_tags"] == len(TABLES["movie_tags"])
     types = [kind for _, kind in warehouse.read_table("bronze_ratings").dtypes]
     assert types == ["bigint", "bigint", "double", "bigint"]
-    landed_updates(warehouse).append_new(frame(spark, "rating_updates", [(1, 2, 3, 4.0, 777, START)]))
+    update = frame(spark, "rating_updates", [(1, 2, 3, 4.0, 777, START)])
+    landed_updates(warehouse).append_new(update)
     assert (2, 3, 4.0, 777) in rows_of(warehouse.read_table("bronze_ratings"))
 
 
