@@ -28,7 +28,7 @@ from reelrank.llm.groups import Groups
 from reelrank.llm.texts import Texts
 from reelrank.scratch import checkpoint
 
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 500_000
 
 _SKETCH = "n_shingles bigint, digest binary, sketch array<bigint>"
