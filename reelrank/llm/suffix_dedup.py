@@ -52,7 +52,10 @@ _ROWS_AT_ONCE = 4096
 
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
-_STRETCHES = "group bigint, text binary, copies bigint, id bigint, variant int, start int"
+_STRETCHES = (
+    "group bigint, text binary, may_repeat_itself boolean, copies bigint, "
+    "id bigint, variant int, start int"
+)
 _UNIQUE = "id bigint, variant int, start int, end int"
 _COLUMNS = (
     "n_bytes bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, "
@@ -76,10 +79,11 @@ def dedup_by_suffix_array(
     """
     if length < 1:
         raise ValueError("the length must be positive")
-    candidates, most_places = _candidates(docs, length)
+    candidates, minimizers = _candidates(docs, length)
     stretches = _distinct(_stretches(texts_of(docs, candidates), length))
-    limit = Limits.of(docs.sparkSession).hot_key_rows
-    if most_places > limit:
+    fair_share = max(minimizers.share, _MOST_PLACES_TO_FOLLOW)
+    limit = min(fair_share, Limits.of(docs.sparkSession).hot_key_rows)
+    if minimizers.largest > limit:
         stretches = _split_hot_groups(stretches, length, limit)
     unique = (
         _unique_windows(stretches, length, shard_bytes, spill)
@@ -106,8 +110,8 @@ def dedup_by_suffix_array(
     return with_findings(docs, candidates.join(unique, list(IDENTITY), "left"), result)
 
 
-def _candidates(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
-    """Each document's ``windows`` whose minimizer may repeat, and the most places of a minimizer.
+def _candidates(docs: DataFrame, length: int) -> tuple[DataFrame, Groups]:
+    """Each document's ``windows`` whose minimizer may repeat, and those minimizers.
 
     They are ranges of window starts with a ``group`` that depends only on the minimizer. A rare
     minimizer takes the group of one neighbourhood in which it occurs, so a passage that has a few
@@ -124,29 +128,29 @@ def _candidates(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
     places = checkpoint(docs.select(*identity(), "text").select(*IDENTITY, F.inline(windows)))
     neighbourhood = F.xxhash64(*IDENTITY, F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES))
     shared = Groups.of(places, ["key"], F.min(neighbourhood).alias("home"), min_rows=2)
-    is_rare = F.col("n_rows") <= _MOST_PLACES_TO_FOLLOW
+    is_rare = (F.col("n_rows") <= _MOST_PLACES_TO_FOLLOW).alias("is_rare")
     group = F.when(is_rare, F.col("home")).otherwise(F.col("key")).alias("group")
     candidates = checkpoint(
         shared.join(places, "id", "start")
         .groupBy(*IDENTITY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", group))).alias("windows"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", group, is_rare))).alias("windows"))
     )
-    return candidates, shared.largest
+    return candidates, shared
 
 
 def _stretches(candidates: DataFrame, length: int) -> DataFrame:
-    """The bytes of the candidate windows. Overlapping neighbours of one group are joined."""
+    """The bytes of the candidate windows. Overlapping rare ones of one group are joined."""
     schema = arrow_schema(_STRETCHES)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in text_slices(batch)):
             texts = Texts.of(rows["text"])
             first, stop = _in_batch(texts, rows["windows"])
-            group = rows["windows"].flatten().field("group").to_numpy()
-            opens = run_starts(group, owners(texts.offsets, first))
+            *_, group, is_rare = map(np.asarray, rows["windows"].flatten().flatten())
+            opens = run_starts(group, owners(texts.offsets, first)) | ~is_rare
             opens[1:] |= first[1:] - stop[:-1] >= length
             joined = first[opens], stop[np.roll(opens, -1)] + length - 1, group[opens]
-            yield from _cut_out(rows, texts, *joined, schema)
+            yield from _cut_out(rows, texts, *joined, np.full(opens.sum(), True), schema)
 
     whole = candidates.withColumns({"copies": F.lit(1), "start": F.lit(0)})
     return whole.mapInArrow(extract, _STRETCHES)
@@ -154,8 +158,8 @@ def _stretches(candidates: DataFrame, length: int) -> DataFrame:
 
 def _distinct(stretches: DataFrame) -> DataFrame:
     """Equal stretches as one row. Its place is of interest only if it is the sole copy."""
-    place = [F.min(name).alias(name) for name in (*IDENTITY, "start")]
-    return stretches.groupBy("group", "text").agg(F.sum("copies").alias("copies"), *place)
+    rest = [F.max(name).alias(name) for name in ("may_repeat_itself", *IDENTITY, "start")]
+    return stretches.groupBy("group", "text").agg(F.sum("copies").alias("copies"), *rest)
 
 
 def _split_hot_groups(stretches: DataFrame, length: int, limit: int) -> DataFrame:
@@ -169,8 +173,8 @@ def _split_hot_groups(stretches: DataFrame, length: int, limit: int) -> DataFram
         def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (rows for batch in batches for rows in text_slices(batch)):
                 texts = Texts.of(rows["text"])
-                first, stop, keys, _ = keyed_windows(texts, length, anchor)
-                yield from _cut_out(rows, texts, first, stop + length - 1, keys, schema)
+                first, stop, *keyed = keyed_windows(texts, length, anchor)
+                yield from _cut_out(rows, texts, first, stop + length - 1, *keyed, schema)
 
         return _distinct(hot.mapInArrow(recut, _STRETCHES))
 
@@ -205,15 +209,18 @@ def _unique_windows(stretches: DataFrame, length: int, shard_bytes: int, spill:
                 found = [*rows.select(IDENTITY).take(row).columns, first + shift, stop + shift]
                 yield pa.record_batch(found, schema=schema)
 
+    group = Window.partitionBy("group")
+    is_alone = (F.count("*").over(group) == 1) & ~F.col("may_repeat_itself")
     # If every stretch of a group has copies, all its windows are known to repeat.
-    fewest_copies = F.min("copies").over(Window.partitionBy("group"))
-    return (
+    undecided = (
         stretches.repartition(fixed_partitions(stretches.sparkSession), "group")
-        .withColumn("fewest_copies", fewest_copies)
+        .withColumns({"fewest_copies": F.min("copies").over(group), "is_alone": is_alone})
         .where(F.col("fewest_copies") == 1)
-        .sortWithinPartitions("group")
-        .mapInArrow(search, _UNIQUE)
     )
+    end = F.col("start") + F.octet_length("text") - length + 1
+    alone = undecided.where("is_alone").select(*IDENTITY, "start", end)
+    shards = undecided.where(~F.col("is_alone")).sortWithinPartitions("group")
+    return shards.mapInArrow(search, _UNIQUE).union(alone)
 
 
 def _shards(
@@ -268,6 +275,7 @@ def _cut_out(
     starts: np.ndarray,
     ends: np.ndarray,
     groups: np.ndarray,
+    may_repeat_itself: np.ndarray,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     """Ranges of the rows' texts as stretches of their own."""
@@ -277,7 +285,8 @@ def _cut_out(
         data = [texts.data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())]
         start = rows["start"].to_numpy()[row] + starts[some] - texts.offsets[row]
         inherited = rows.select(["copies", *IDENTITY]).take(row).columns
-        yield pa.record_batch([groups[some], data, *inherited, start], schema=schema)
+        own = groups[some], data, may_repeat_itself[some]
+        yield pa.record_batch([*own, *inherited, start], schema=schema)
 
 
 def _in_batch(texts: Texts, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
