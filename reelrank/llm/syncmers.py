@@ -38,8 +38,9 @@ class Syncmers:
     def anchors(self, text: Column) -> Column:
         """The ``hash`` and ``position``, in units, of each anchor, from left to right.
 
-        A tie with an inner s-mer counts as lying at the edge. A text that has units but no
-        syncmer has one anchor, of all its units.
+        A tie with an inner s-mer counts as lying at the edge. Syncmers overlap, so they cover all
+        but a few units at a text's ends. Each of those is hashed with its position into an anchor
+        of its own, so that no edit goes unnoticed and very short texts can be compared too.
         """
         units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.unit), 0)
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), self._anchors_of_units)
@@ -52,10 +53,15 @@ class Syncmers:
 
             return F.filter(indexes(F.size(units) - self.k + 1), is_closed)
 
+        def loose(start: Column, stop: Column) -> Column:
+            positions = F.transform(indexes(stop - start), lambda step: start + step)
+            return F.transform(positions, lambda at: _anchor([units[at], at.cast("bigint")], at))
+
         def describe(positions: Column) -> Column:
             chosen = F.transform(positions, lambda at: _anchor(elements(units, at, self.k), at))
-            too_short = (F.size(positions) == 0) & (F.size(units) > 0)
-            return F.when(too_short, F.array(_anchor([units], F.lit(0)))).otherwise(chosen)
+            first = F.coalesce(F.array_min(positions), F.lit(0))
+            last = F.coalesce(F.array_max(positions) + self.k, F.lit(0))
+            return F.concat(loose(F.lit(0), first), chosen, loose(last, F.size(units)))
 
         return let(let(gram_hashes(units, self.s), closed_positions), describe)
 

@@ -28,7 +28,17 @@ def closed_syncmers(text: str | None, k: int, s: int) -> list[dict]:
         inner = [spark_hash(smer) for smer in windows(kmer, s)]
         if min(inner) in (inner[0], inner[-1]):
             anchors.append({"hash": spark_hash(kmer), "position": position})
-    return anchors or [{"hash": spark_hash(units), "position": 0}][: len(units)]
+    return anchors
+
+
+def all_anchors(text: str | None, k: int, s: int) -> list[dict]:
+    anchors = closed_syncmers(text, k, s)
+    covered = {anchor["position"] + step for anchor in anchors for step in range(k)}
+    for position, word in enumerate(utf8(text).split()):
+        if position not in covered:
+            loose = spark_hash([spark_hash([word]), position])
+            anchors.append({"hash": loose, "position": position})
+    return sorted(anchors, key=lambda anchor: anchor["position"])
 
 
 def compare(spark, pairs, syncmers=Syncmers()):
@@ -46,10 +56,10 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
     found = by_id(result, "anchors", "fingerprint")
 
     for doc_id, text in rows:
-        wanted = closed_syncmers(text, k, s)
+        wanted, closed = all_anchors(text, k, s), closed_syncmers(text, k, s)
         written = " ".join(f"{a['position']}:{a['hash'] % 2**64:X}" for a in wanted)
         assert found[doc_id] == (wanted, written)
-        assert all(b["position"] - a["position"] <= k - s for a, b in pairwise(wanted))
+        assert all(b["position"] - a["position"] <= k - s for a, b in pairwise(closed))
     assert not runs_python(result)
 
 
@@ -61,7 +71,7 @@ def test_a_moved_passage_is_lined_up(spark):
     same, moved, unrelated, blank = compare(spark, pairs)
 
     count = len(closed_syncmers(text, 7, 2))
-    assert same == (1.0, (count, 0))
+    assert same == (1.0, (len(all_anchors(text, 7, 2)), 0))
     assert 0.85 < moved[0] < 1 and moved[1] == (count, 37)
     assert (unrelated, blank) == ((0.0, None), (1.0, None))
 
