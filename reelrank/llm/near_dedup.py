@@ -71,7 +71,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     members = _with_leaders(sketched.drop("sketch"))
     leaders = members.where(_node() == F.col("leader")).select(*IDENTITY, "n_shingles").distinct()
     profiles = checkpoint(_shared_values(sketched, similarity).join(leaders, list(IDENTITY)))
-    candidates = _compare_with_pivots(checkpoint(texts_of(docs, _with_pivots(profiles))), similarity)
+    texts = checkpoint(texts_of(docs, _with_pivots(profiles)).dropDuplicates(list(IDENTITY)))
+    candidates = _compare_with_pivots(texts, similarity)
     links = candidates.where("attached").select(_node(), "pivot")
     roots = connected_components(links.union(_tile_links(candidates, similarity, block_documents)))
 
@@ -79,7 +80,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     rooted = replace(sizes, table=sizes.table.join(roots.toDF("leader", "root"), "leader", "left"))
     root = F.coalesce("root", "leader")
     component = F.when(root["id"] == F.col("id"), F.col("doc_id")).otherwise(root["id"])
-    return rooted.join(members, "id").withColumns({"component_id": component, "kept": root == _node()})
+    verdict = {"component_id": component, "kept": root == _node()}
+    return rooted.join(members, "id").withColumns(verdict)
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -113,6 +115,7 @@ def _shared_values(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     entry = F.struct((-F.col("n_rows")).alias("rarity"), "value")
     required = F.ceil(F.col("size") * similarity.least_shared / similarity.sketch_size).cast("int")
     shared = F.col("entries.value")
+    weight = F.aggregate("entries.rarity", F.lit(0.0), lambda total, rarity: total + F.log(-rarity))
     return (
         Groups.of(values, ["value"], min_rows=2)
         .join(values, "id")
@@ -124,13 +127,13 @@ def _shared_values(sketched: DataFrame, similarity: Similarity) -> DataFrame:
             shared.alias("shared"),
             F.slice(shared, required, F.col("size")).alias("indexed"),
             F.array_min(F.slice(shared, 1, required)).alias("label"),
-            F.aggregate("entries.rarity", F.lit(0.0), lambda sum_, r: sum_ + F.log(-r)).alias("weight"),
+            weight.alias("weight"),
         )
     )
 
 
 def _with_pivots(profiles: DataFrame) -> DataFrame:
-    """Add the ``pivot``: of the documents that have the label, the one with the commonest values."""
+    """Add the ``pivot``: of the documents with the label, the one with the commonest values."""
     holders = profiles.select(*IDENTITY, "weight", F.explode("shared").alias("label"))
     heaviest = F.max_by(_node(), F.struct("weight", *IDENTITY)).alias("pivot")
     pivots = Groups.of(holders, ["label"], heaviest)
@@ -189,7 +192,8 @@ def _tile_visits(candidates: DataFrame, block_documents: int) -> DataFrame:
     """
     grouped = candidates.drop("text").withColumn("group", F.xxhash64("pivot", "attached"))
     sizes = Groups.of(grouped, ["group"], F.sum("n_shingles").alias("shingles"))
-    count = F.ceil(F.greatest(F.col("n_rows") / block_documents, F.col("shingles") / BLOCK_SHINGLES))
+    needs = F.col("n_rows") / block_documents, F.col("shingles") / BLOCK_SHINGLES
+    count = F.ceil(F.greatest(*needs))
     blocked = checkpoint(
         sizes.join(grouped, "id").select(
             *IDENTITY, "indexed", "attached", "group", F.least(count, "n_rows").alias("blocks")
