@@ -123,7 +123,7 @@ class Similarity:
         return shared * self.sketch_size >= sampled * self.least_shared
 
     def confirmed(self, own: np.ndarray, sets: Sets, rows: np.ndarray) -> np.ndarray:
-        """Whether the exact similarity of one set with each of some others reaches the threshold."""
+        """Whether one set's exact similarity with each of some others reaches the threshold."""
         sizes = sets.sizes[rows]
         values = sets.values[ranges(sets.offsets[rows], sizes)]
         common = own.take(np.searchsorted(own, values), mode="clip") == values
@@ -189,7 +189,8 @@ class Tile:
 
     def _plausible(self, row: int, partners: np.ndarray) -> np.ndarray:
         own, other = self._sizes[row], self._sizes[partners]
-        partners = partners[self._similarity.reaches(np.minimum(own, other), np.maximum(own, other))]
+        smaller, larger = np.minimum(own, other), np.maximum(own, other)
+        partners = partners[self._similarity.reaches(smaller, larger)]
         if not len(partners):
             return partners
         return partners[self._similarity.plausible(self._sketches[row], self._sketches[partners])]

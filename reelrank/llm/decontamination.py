@@ -102,9 +102,8 @@ def _add_hits(docs: DataFrame, index: _Index) -> DataFrame:
 
         base = words.offsets[spans.value_parent_indices().to_numpy()]
         first, stop = (base + field.to_numpy() for field in spans.flatten().flatten())
-        first, stop = merge_ranges(
-            np.concatenate([first, last + 1 - size]), np.concatenate([stop, last + 1]), words.offsets
-        )
+        first, stop = np.append(first, last + 1 - size), np.append(stop, last + 1)
+        first, stop = merge_ranges(first, stop, words.offsets)
         reach = np.maximum.reduceat(np.append(matched, 0), words.offsets[:-1]) * (words.counts > 0)
         owner, found = index.items_of(owners(words.offsets, last), window)
         owner = np.concatenate([item_ids.value_parent_indices().to_numpy(), owner])

@@ -56,7 +56,8 @@ class Island:
         offered, own = self._fills(donor), self._fills(receiver)
         well_filled = np.flatnonzero(offered >= offered.mean())
         chosen = np.zeros(len(offered), np.bool_)
-        chosen[self.random.choice(well_filled, self.random.integers(_MOST_INJECTED_BINS) + 1)] = True
+        count = self.random.integers(_MOST_INJECTED_BINS) + 1
+        chosen[self.random.choice(well_filled, count)] = True
         injected = chosen[donor]
         dissolved = np.zeros(len(own), np.bool_)
         dissolved[receiver[injected]] = True

@@ -22,6 +22,9 @@ from reelrank.llm.texts import run_starts
 
 _RANK, _POSITION, _COMMON, _RUN = range(4)
 
+# Consecutive tuples of a scan, one per column, and which of them were induced.
+_Runs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def descending_suffixes(
     text: np.ndarray, alphabet: int, spill: Spill
@@ -61,7 +64,7 @@ class _Level:
             count, next_is_small = count + len(found), is_small[0]
         self.valleys = valleys[:count][::-1]
 
-    def induce(self, valleys: Iterable[np.ndarray], fields: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def induce(self, valleys: Iterable[np.ndarray], fields: int) -> _Runs:
         """From ascending valleys, all suffixes in descending order, and which of them are small."""
         n_large = int(self.large.sum())
         upward = self._scan(valleys, fields, n_large + len(self.valleys), descending=False)
@@ -122,17 +125,17 @@ class _Level:
         order[-1], names[-1] = len(valleys) - 1, distinct + 1
         return np.subtract(distinct + 1, names, out=names), distinct + 1, order
 
-    def _scan(
-        self, seeds: Iterable[np.ndarray], fields: int, size: int, descending: bool
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+    def _scan(self, seeds: Iterable[np.ndarray], fields: int, size: int, descending: bool) -> _Runs:
         """The seeds and the suffixes that they induce, in order, and which ones are induced.
 
         Among suffixes with one first symbol, the induced ones come before the seeds.
         """
         text, way = self.text, slice(None, None, -1 if descending else 1)
-        induced, seeded = (self.small, self.large) if descending else (self.large, self.valley_counts)
+        induced = self.small if descending else self.large
+        seeded = self.large if descending else self.valley_counts
         next_induced, next_seed, first_seed = (self._zeros(len(induced)) for _ in range(3))
-        np.cumsum(np.add(induced, seeded, out=next_seed)[way], dtype=self.dtype, out=first_seed[way])
+        totals = np.add(induced, seeded, out=next_seed)
+        np.cumsum(totals[way], dtype=self.dtype, out=first_seed[way])
         first_seed -= seeded
         np.subtract(first_seed, induced, out=next_induced)
         next_seed[:] = first_seed
@@ -156,7 +159,8 @@ class _Level:
             new[_RANK], borders = _claim(next_induced, target)
             new[_POSITION] -= 1
             if fields > _COMMON:
-                new[_COMMON] = history.induce(tuples, symbol, at, target.take(borders[:-1]), borders)
+                targets = target.take(borders[:-1])
+                new[_COMMON] = history.induce(tuples, symbol, at, targets, borders)
                 new[_RUN] = 1 + new[_RUN] * (target == symbol.take(at))
             if len(at) == len(rank) and symbol[0] == symbol[-1] == target[0] == target[-1]:
                 if new[_RANK, 0] == rank[-1] + 1:
@@ -192,7 +196,7 @@ class _Level:
             yield turned
 
     def _common(self, a: np.ndarray, b: np.ndarray, enough: np.ndarray | None = None) -> np.ndarray:
-        """Common prefixes of pairs of different suffixes by comparison, which stops at ``enough``."""
+        """Common prefixes of pairs of different suffixes, compared up to about ``enough``."""
         common, going, width = np.zeros(len(a), np.intp), np.arange(len(a)), 1
         while len(going):
             steps = common[going] + np.arange(width)[:, None]
@@ -290,9 +294,7 @@ def _range_minima(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np
     return np.minimum(table.take(row_start + start), table.take(row_start + stop - (1 << level)))
 
 
-def _in_pages(
-    runs: Iterable[tuple[np.ndarray, ...]], page: int
-) -> Iterator[tuple[np.ndarray, ...]]:
+def _in_pages(runs: _Runs, page: int) -> _Runs:
     """Join the many short runs of a scan into about a page each."""
     held, count = [], 0
     for run in runs:

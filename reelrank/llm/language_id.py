@@ -55,7 +55,7 @@ class LanguageModel:
     network: gru.Network | None
 
     def pooled(self, texts: Texts) -> np.ndarray:
-        """``(text, language)``: the mean probabilities of each text's bytes; zeros if it is empty."""
+        """``(text, language)``: the mean probabilities of each text's bytes, or else zeros."""
         sums = np.zeros((len(texts), len(self.languages)))
         for owner, real, probabilities in self._lanes(texts):
             np.add.at(sums, owner, (probabilities * real[:, None]).sum(axis=0).T)

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import scan_texts, with_fields
-from reelrank.llm.texts import ALPHANUMERIC, Texts, Words, offsets_of, owners, range_mask, span_lists
+from reelrank.llm.texts import (
+    ALPHANUMERIC,
+    Texts,
+    Words,
+    offsets_of,
+    owners,
+    range_mask,
+    span_lists,
+)
 
 _COLUMNS = (
     "n_words bigint, notices array<struct<start: bigint, end: bigint, word: bigint, "

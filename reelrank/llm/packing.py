@@ -2,8 +2,8 @@
 
 Pieces that fill a sequence need no packing. The others are dealt into shards of bounded size, and
 each shard is packed by several islands of a grouping genetic algorithm. An island is one Spark
-group; between epochs a shuffle takes each island's best packing to its neighbour. The search shuffles
-only lengths and bin numbers.
+group; between epochs a shuffle takes each island's best packing to its neighbour. The search
+shuffles only lengths and bin numbers.
 """
 
 from __future__ import annotations
@@ -132,7 +132,8 @@ def pack_pieces(items: DataFrame, capacity: int, evolution: Evolution = Evolutio
     if counted["misfits"]:
         raise ValueError(f"{counted['misfits']} pieces have no length from 1 to {capacity}")
     shards = pieces(counted["short"], evolution.shard_size)
-    short = numbered.where(is_short).withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("number"), F.lit(shards))
+    short = numbered.where(is_short).withColumn("shard", shard)
     longest_first = F.sort_array(F.collect_list(F.struct(-F.col("length"), "number", "length")))
     problems = checkpoint(
         short.groupBy("shard")
@@ -143,10 +144,10 @@ def pack_pieces(items: DataFrame, capacity: int, evolution: Evolution = Evolutio
         _best_packings(problems.drop("number"), capacity, evolution)
         .join(problems, "shard")
         .select("shard", F.inline(F.arrays_zip("number", "bin")))
-        .select("number", (2 * (F.col("bin").cast("bigint") * shards + F.col("shard"))).alias("bin"))
+        .select("number", (F.col("bin").cast("bigint") * shards + F.col("shard")).alias("bin"))
     )
     # Shared sequences have even numbers, and those of one full piece odd ones.
-    sequence = F.coalesce("bin", 2 * F.col("number") + 1).alias("sequence_id")
+    sequence = F.coalesce(2 * F.col("bin"), 2 * F.col("number") + 1).alias("sequence_id")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "number")
     offset = (F.sum("length").over(so_far) - F.col("length")).alias("offset")
     return (
@@ -193,4 +194,5 @@ def _migrate(islands: DataFrame, count: int) -> DataFrame:
     """Each population stays, and a copy of its best packing goes to the next island in a ring."""
     neighbour = ((F.col("island") + 1) % count).alias("island")
     elite = F.struct(neighbour, F.slice("packings", 1, 1).alias("packings"))
-    return islands.select("shard", "lengths", F.inline(F.array(F.struct("island", "packings"), elite)))
+    arrivals = F.array(F.struct("island", "packings"), elite)
+    return islands.select("shard", "lengths", F.inline(arrivals))

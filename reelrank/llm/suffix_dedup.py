@@ -34,7 +34,6 @@ from reelrank.llm.minimizers import keyed_windows
 from reelrank.llm.texts import (
     Texts,
     merge_ranges,
-    offsets_of,
     owners,
     range_mask,
     run_starts,
@@ -52,6 +51,7 @@ _ROWS_AT_ONCE = 4096
 
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
+_WINDOWS = "windows array<struct<start: int, end: int, key: bigint>>"
 _STRETCHES = (
     "group bigint, text binary, may_repeat_itself boolean, copies bigint, "
     "id bigint, variant int, start int"
@@ -124,7 +124,7 @@ def _candidates(docs: DataFrame, length: int) -> tuple[DataFrame, Groups]:
         first, stop, keys = (np.repeat(values, 1 + is_periodic) for values in found)
         return {"windows": span_lists(first, stop, texts.offsets, key=keys)}
 
-    windows = scan_texts(find, "windows array<struct<start: int, end: int, key: bigint>>")["windows"]
+    windows = scan_texts(find, _WINDOWS)["windows"]
     places = checkpoint(docs.select(*identity(), "text").select(*IDENTITY, F.inline(windows)))
     neighbourhood = F.xxhash64(*IDENTITY, F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES))
     shared = Groups.of(places, ["key"], F.min(neighbourhood).alias("home"), min_rows=2)

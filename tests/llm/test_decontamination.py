@@ -33,7 +33,8 @@ def test_the_automaton_tracks_the_longest_match(items, texts):
     for text in texts:
         size = 0
         for end in range(1, len(text) + 1):
-            size = next((n for n in range(size + 1, 0, -1) if tuple(text[end - n : end]) in known), 0)
+            sizes = range(size + 1, 0, -1)
+            size = next((n for n in sizes if tuple(text[end - n : end]) in known), 0)
             wanted.append(size)
 
     assert SuffixAutomaton.build(*flat(items)).match(*flat(texts))[1].tolist() == wanted
@@ -42,7 +43,8 @@ def test_the_automaton_tracks_the_longest_match(items, texts):
 def test_spans_are_removed_and_coverage_decides(spark):
     items = [(10, "One two three four"), (9, "Two, three!"), (9, "two three"), (None, "z")]
     items += [(3, "?"), (4, "x y z")]
-    rows = [(1, "Say: ONE two-three. Stop"), (2, "z" + " a" * 19), (3, "z" + " a" * 20), (4, "four")]
+    rows = [(1, "Say: ONE two-three. Stop"), (2, "z" + " a" * 19), (3, "z" + " a" * 20)]
+    rows += [(4, "four")]
 
     result = decontaminate(documents(spark, rows), frame(spark, ITEMS, items), window=3)
 

@@ -34,7 +34,8 @@ def test_backpropagation_agrees_with_finite_differences():
             weights -= 2 * step
             below, _ = network.gradients(symbols, labels)
             weights += step
-            assert (above - below) / 2 == pytest.approx(np.vdot(gradient, step), rel=1e-5, abs=1e-14)
+            expected = np.vdot(gradient, step)
+            assert (above - below) / 2 == pytest.approx(expected, rel=1e-5, abs=1e-14)
 
 
 def test_a_position_sees_both_sides_but_no_padding():

@@ -23,7 +23,8 @@ def test_the_threshold_is_exact_and_links_chain(spark):
         return " ".join(f"{name}{number}" for number in range(count + 4))
 
     sizes = [("a", 1000), ("a", 800), ("a", 640), ("b", 1000), ("b", 799), ("c", 5), ("c", 4)]
-    rows = list(enumerate([*(counting(*size) for size in sizes), "Two  words", "two\nWORDS", "two"]))
+    texts = [*(counting(*size) for size in sizes), "Two  words", "two\nWORDS", "two"]
+    rows = list(enumerate(texts))
 
     classes = by_id(near_duplicate_classes(documents(spark, rows)), "component_id")
 

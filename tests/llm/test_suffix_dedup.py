@@ -38,6 +38,17 @@ def test_induction_gives_the_suffix_array_and_common_prefixes(repeats, page):
     assert common == [0, *(len(os.path.commonprefix(pair)) for pair in pairwise(suffixes))]
 
 
+def test_long_runs_are_sorted_across_pages():
+    text = [1] * 700 + [2] + [1] * 300 + [3, 2] * 400 + [3] * 500 + [1] * 299 + [0]
+
+    runs = descending_suffixes(np.array(text, np.uint16), 4, Spill(50))
+    positions, common = (np.concatenate(column).tolist() for column in zip(*runs))
+
+    suffixes = [bytes(text[start:]) for start in positions]
+    assert suffixes == sorted((bytes(text[start:]) for start in range(len(text))), reverse=True)
+    assert common[1:] == [len(os.path.commonprefix(pair)) for pair in pairwise(suffixes)]
+
+
 def test_memory_does_not_grow_with_the_text():
     def peak(size):
         text = np.append(np.tile(np.random.default_rng(0).integers(1, 5, size // 2), 2), 0)
@@ -72,8 +83,8 @@ def test_removal_equals_brute_force_over_many_small_shards(spark, length):
 def test_a_passage_that_is_everywhere_is_split_without_loss(spark, any_limits):
     rng = random.Random(3)
     passage, almost = prose(rng, 20), "just too short to repeat on its own ..."
-    texts = [f"{prose(rng, 4)} {passage} {prose(rng, 4)}{almost}{prose(rng, 4)}" for _ in range(300)]
-    rows = numbered(texts)
+    around = [[prose(rng, 4) for _ in range(3)] for _ in range(300)]
+    rows = numbered([f"{a} {passage} {b}{almost}{c}" for a, b, c in around])
     result = dedup_by_suffix_array(documents(spark, rows), 48)
     assert results(result) == without_repeated_bytes(rows, 48)
 
