@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import finite_or_null
 from reelrank.model import FactorModel
-from reelrank.operators.profiling import top_user_stats
+from reelrank.operators.profiling import most_active_users
 from reelrank.operators.recommend import attach_titles, recommend_capped
 from reelrank.operators.runs import finished_grid_runs
 from reelrank.scratch import checkpoint
@@ -47,7 +47,7 @@ def panels(
     return {
         "ratings": _bars(distribution, "rating", "total_ratings"),
         "runs": _bars(finished_grid_runs(runs), "run_id", "rmse", F.col("label")),
-        "users": _bars(top_user_stats(users), "user_id", "total_ratings"),
+        "users": _bars(most_active_users(users), "user_id", "total_ratings"),
         "movies": _bars(served, "movie_id", "prediction", short_title),
     }
 

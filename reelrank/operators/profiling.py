@@ -142,9 +142,9 @@ def top_user_stats(stats: DataFrame, k: int = 10) -> DataFrame:
     return stats.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
-def most_active_users(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """``place, user_id, total_ratings`` of the ``k`` heaviest raters."""
-    return top_user_stats(user_stats(ratings).select("user_id", "total_ratings"), k)
+def most_active_users(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``place, user_id, total_ratings`` of the ``k`` heaviest raters, from one row per user."""
+    return top_user_stats(counts.select("user_id", "total_ratings"), k)
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:

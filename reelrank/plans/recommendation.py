@@ -57,7 +57,7 @@ def vectors_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give catalog movies that the model lacks the mean vector of those nearest in content."""
     inputs = Inputs(spark, data_dir)
     movies, tags = inputs.table("movies"), inputs.table("movie_tags")
-    return borrowed_vectors(movies, tags, inputs.factors().newest())
+    return borrowed_vectors(movies, tags, inputs.movie_factors().newest())
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

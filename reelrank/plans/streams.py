@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import unix_seconds
-from reelrank.model import FactorModel
+from reelrank.model import FactorModel, FactorTables
 from reelrank.operators.cold_start import convert_epoch
 from reelrank.operators.landing import TAG_FILES
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION, resolve_alias
@@ -59,7 +59,7 @@ def stream_silver(spark: SparkSession, data_dir: str, store: str | None = None)
 def stream_score_pairs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Score pairs as they arrive, with the model that was newest at the very first start."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
-    model = _pinned_newest(inputs, warehouse, scoring.SCORED_UPDATES)
+    model = _pinned_newest(inputs.factors(), warehouse, scoring.SCORED_UPDATES)
     return scoring.score_updates(inputs.stream("rating_updates"), model, warehouse).catch_up()
 
 
@@ -79,7 +79,7 @@ def stream_personalise(spark: SparkSession, data_dir: str, store: str | None = N
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
     seed_history(warehouse, inputs)
     RawTable.seeded(warehouse, "movies", inputs)
-    model = _pinned_newest(inputs, warehouse, personalising.TASTES)
+    model = _pinned_newest(inputs.movie_factors(), warehouse, personalising.TASTES)
     ingestion.land_updates(inputs.stream("rating_updates"), warehouse).catch_up()
     tastes = personalising.personalise(model, warehouse).catch_up()
     lists = TopLists(warehouse).read().join(tastes, "user_id")
@@ -95,7 +95,7 @@ def stream_user_stats(spark: SparkSession, data_dir: str, store: str | None = No
 def stream_daily_rmse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Monitor the newest model's error and cold share per day as real ratings come in."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, store)
-    model = _pinned_newest(inputs, warehouse, monitoring.DAILY_ERROR)
+    model = _pinned_newest(inputs.factors(), warehouse, monitoring.DAILY_ERROR)
     days = monitoring.track_daily_error(inputs.stream("rating_updates"), model, warehouse)
     return days.catch_up().drop("squared_error")
 
@@ -109,6 +109,5 @@ def stream_match_responses(
     return monitoring.match_responses(requests, responses, Warehouse(spark, store)).catch_up()
 
 
-def _pinned_newest(inputs: Inputs, warehouse: Warehouse, table: str) -> FactorModel:
-    factors = inputs.factors()
+def _pinned_newest(factors: FactorTables, warehouse: Warehouse, table: str) -> FactorModel:
     return pinned_model(warehouse, table, factors, max(factors.versions, default=None))

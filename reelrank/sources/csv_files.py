@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -46,40 +46,45 @@ def read_csv(
     Files are read line by line, so even one huge file is read in parallel. Only a file that has a
     line break inside a field must go to a single task.
     """
-    reader = _Files(spark, path)
     declared = {f.name: f.dataType for f in StructType.fromDDL(schema or at_least or "struct<>")}
-    found = dict.fromkeys(reader.header(), StringType()) if schema else reader.inferred_types()
+    files = _Files(spark, path)
+    found = dict.fromkeys(_reader(spark).csv(path).columns) if schema else files.inferred_types()
     fields = []
     for name, data_type in found.items():
         given = declared.pop(COLUMN_NAMES.get(name, name), None)
-        chosen = (given or data_type) if schema else _wider(given, data_type)
-        fields.append(StructField(name, chosen or StringType()))
+        fields.append(StructField(name, _wider(given, data_type) or StringType()))
     if declared:
         raise ValueError(f"the header of {path} lacks {', '.join(declared)}")
-    parts = reader.parts(schema=StructType(fields))
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    typed = StructType(fields)
+    parts = files.parts(schema=typed) if has_text else [_reader(spark).csv(path, typed)]
     return reduce(DataFrame.union, parts).withColumnsRenamed(COLUMN_NAMES)
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+
+
 class _Files:
     """The files of a path, sorted by a parallel pass into those with and without open quotes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        lines, text = spark.read.text(path), F.col("value")
+        self.path = path
+
+    @cached_property
+    def _by_line_and_whole(self) -> tuple[list[str], list[str]]:
+        lines, text = self.spark.read.text(self.path), F.col("value")
         quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
         unclosed = lines.where(text.contains('"') & (quotes % 2 == 1)).select(F.input_file_name())
         whole = {_uri(file) for (file,) in unclosed.distinct().collect()}
-        by_line = set(map(_uri, lines.inputFiles())) - whole
-        self.paths = {False: sorted(by_line), True: sorted(whole)} if whole else {False: [path]}
+        by_line = set(map(_uri, lines.inputFiles())) - whole if whole else [self.path]
+        return sorted(by_line), sorted(whole)
 
     def parts(self, **options) -> Iterator[DataFrame]:
-        for is_whole, paths in self.paths.items():
-            reader = self.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+        for paths, is_whole in zip(self._by_line_and_whole, (False, True)):
             if paths:
-                yield reader.csv(paths, multiLine=is_whole, **options)
-
-    def header(self) -> list[str]:
-        return next(self.parts()).columns
+                yield _reader(self.spark).csv(paths, multiLine=is_whole, **options)
 
     def inferred_types(self) -> dict[str, DataType | None]:
         """The type of each column; ``None`` if it has no value, which Spark would call text."""

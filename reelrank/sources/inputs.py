@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.literals import literal_rows
 from reelrank.model import FactorTables, Shape
 from reelrank.operators.cold_start import cold_start_filter
 
@@ -78,3 +79,8 @@ class Inputs:
     def factors(self, shapes: dict[int, Shape] | None = None) -> FactorTables:
         """The stored vectors of all model versions."""
         return FactorTables(self.table("user_factors"), self.table("movie_factors"), shapes)
+
+    def movie_factors(self) -> FactorTables:
+        """All versions without their users, for jobs that need only the movies' vectors."""
+        nobody = literal_rows(self.spark, SCHEMAS["user_factors"], [])
+        return FactorTables(nobody, self.table("movie_factors"))

@@ -58,30 +58,19 @@ class ModelStore:
             models.import_versions(source, MODEL_NAME, copy_vectors)
         return models
 
-    def import_versions(
-        self,
-        source: Inputs,
-        model_name: str,
-        copy_vectors: bool = False,
-        signatures: Mapping[int, Signature] | None = None,
-    ) -> None:
+    def import_versions(self, source: Inputs, model_name: str, copy_vectors: bool = False) -> None:
         """Take over the versions of another registry; those already here stay as they are.
 
         The source's factor tables belong to ``model_name``. They are used where they lie unless
         ``copy_vectors`` is set. Vectors that the source never registered get no ``created_at``.
-        A version that is not in ``signatures`` gets the usual one.
         """
         factors = source.factors()
         folder = self._write_vectors(factors) if copy_vectors else source.folder
-        special = [
-            F.when(F.col("model_version") == version, signature.to_json())
-            for version, signature in (signatures or {}).items()
-        ]
         vectors = factors.shape_table().withColumns(
             {
                 "model_name": F.lit(model_name),
                 "vector_folder": F.lit(Folder(self.spark, folder).path),
-                "signature": F.coalesce(*special, F.lit(Signature().to_json())),
+                "signature": F.lit(Signature().to_json()),
                 "description": F.lit(None),
                 "tags": F.lit(None),
             }
@@ -101,8 +90,12 @@ class ModelStore:
         description: str | None = None,
         tags: Mapping[str, str] | None = None,
         signature: Signature = Signature(),
+        lowest_version: int = 1,
     ) -> int:
-        """Store the model as the next version. A run that is already registered keeps its own."""
+        """Store the model as the next version. A run that is already registered keeps its own.
+
+        ``lowest_version`` lets a model that moves here from elsewhere keep its number.
+        """
         highest, of_run = (
             self.list_versions(model_name)
             .agg(
@@ -113,7 +106,7 @@ class ModelStore:
         )
         if of_run is not None:
             return of_run
-        version = (highest or 0) + 1
+        version = lowest_version if highest is None else max(highest + 1, lowest_version)
         users, movies = (
             side.select(key, F.lit(version).cast("bigint").alias("model_version"), "features")
             for side, key in ((model.users, "user_id"), (model.movies, "movie_id"))

@@ -88,15 +88,18 @@ class KeyedTable(Table):
         return self._overlay(base, newest.agg(F.max_by("_row", "_n").alias("r")).select("r.*"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Store rows, one per non-null key, in place of older ones. The last label is a no-op."""
-        count = self._upserts.count_numbered()
-        if label and (self._upserts / f"{count - 1}/{label}").exists():
+        """Store rows, one per non-null key, in place of older ones, unless this is a replay."""
+        if label and self.ends_with(label):
             return
-        rows = self._conform(rows)
+        rows, count = self._conform(rows), self._upserts.count_numbered()
         is_snapshot = (count + 1) % UPSERTS_PER_SNAPSHOT == 0
         stored = self._overlay(self.read(), rows) if is_snapshot else rows
         (self._upserts / count).publish(stored, label)
 
+    def ends_with(self, label: str) -> bool:
+        """Whether the last upsert had this label. A stream replays no batch but its last."""
+        return (self._upserts / f"{self._upserts.count_numbered() - 1}/{label}").exists()
+
     @property
     def _upserts(self) -> Folder:
         return self.folder / f"_upserts/{'-'.join(self.key)}"

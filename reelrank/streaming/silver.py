@@ -20,7 +20,7 @@ from reelrank.operators.cold_start import (
 from reelrank.operators.profiling import rating_statistics
 from reelrank.sources.bronze import RawTable
 from reelrank.sources.folders import Folder
-from reelrank.sources.tables import KeyedTable, Table, Warehouse
+from reelrank.sources.tables import KeyedTable, Warehouse
 from reelrank.streaming.job import StreamJob
 
 SILVER_RATINGS = "silver_ratings"
@@ -30,6 +30,8 @@ _RATING = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_nt
 _STATISTICS = "user_id bigint, total_ratings bigint, avg_rating double, std_rating double"
 _MOMENTS = f"{_STATISTICS}, finite_ratings bigint"
 _COUNTS = "kind string, entity_id bigint, raw_rows bigint, activated_in string"
+_HELD = "user_id bigint, movie_id bigint, rows array<struct<rating double, rated_at timestamp_ntz>>"
+_PAIR = ["user_id", "movie_id"]
 _ENTITY = ["kind", "entity_id"]
 
 
@@ -49,7 +51,7 @@ class IncrementalSilver:
         self._ratings = warehouse.table(SILVER_RATINGS, f"{_RATING}, had_waited boolean")
         state = self._ratings.folder / "_state"
         self._counts = KeyedTable(state / "counts", _COUNTS, _ENTITY)
-        self._held = Table(state / "held", _RATING)
+        self._held = KeyedTable(state / "held", _HELD, _PAIR)
         self._moments = KeyedTable(state / "users", _MOMENTS, ["user_id"])
         self._labels: list[str] = []
 
@@ -89,13 +91,13 @@ class IncrementalSilver:
         batch that stopped midway still finds those that it started from.
         """
         self._labels.append(label)
-        if self._held.batch(label).folder.exists():
+        if self._held.ends_with(label):
             return
         self._counts.upsert(self._new_counts(ratings, label), label)
         arrived = convert_epoch(ratings.where(has_both_ids()))
         pool = (
             self._held.read()
-            .withColumn("had_waited", F.lit(True))
+            .select(*_PAIR, F.inline("rows"), F.lit(True).alias("had_waited"))
             .unionByName(arrived.withColumn("had_waited", F.lit(False)))
         )
         entities = self._counts.read().withColumn("is_short", ~self.thresholds.is_met())
@@ -107,7 +109,9 @@ class IncrementalSilver:
         self._moments.upsert(self._new_user_stats(self._ratings.batch(label).read()), label)
         statistics = self._moments.read().drop("finite_ratings")
         self.warehouse.overwrite_table(SILVER_USER_STATS, statistics)
-        self._held.append(marked.where(is_short & is_new), label)
+        rows = F.collect_list(F.struct("rating", "rated_at")).alias("rows")
+        pairs = marked.where(is_short).groupBy(*_PAIR).agg(rows, F.max(is_new).alias("has_grown"))
+        self._held.upsert(pairs.where("has_grown"), label)
 
     def _new_counts(self, ratings: DataFrame, label: str) -> DataFrame:
         stored = self._counts.read().withColumnRenamed("raw_rows", "earlier_rows")
