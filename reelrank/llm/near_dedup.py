@@ -164,6 +164,8 @@ def _tile_links(candidates: DataFrame, similarity: Similarity, block_documents:
         )
 
     def confirm(rows: pa.Table) -> pa.Table:
+        # A task that is run again must choose the same forest.
+        rows = rows.sort_by([(key, "ascending") for key in IDENTITY])
         links = Tile(rows, similarity).spanning_links(Texts.of(rows["text"].combine_chunks()))
         nodes = rows.select(IDENTITY)
         ends = (nodes.take(end) for end in np.array(list(links), np.int64).reshape(-1, 2).T)
