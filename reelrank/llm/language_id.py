@@ -113,12 +113,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = pa.array([UNDETERMINED, *model.languages])
 
-    def predict(texts: Texts, has_letter: pa.Array) -> dict:
-        pooled = model.pooled(texts) * has_letter.to_numpy(zero_copy_only=False)[:, None]
+    def predict(texts: Texts, is_prose: pa.Array) -> dict:
+        pooled = model.pooled(texts) * is_prose.to_numpy(zero_copy_only=False)[:, None]
         pooled = np.pad(pooled, ((0, 0), (1, 0)))
         return {"lang_pred": names.take(pooled.argmax(axis=1)), "score": pooled.max(axis=1)}
 
-    return with_fields(docs, scan_texts(predict, "lang_pred string, score double", _has_letter()))
+    return with_fields(docs, scan_texts(predict, "lang_pred string, score double", has_letter()))
 
 
 def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,13 +139,14 @@ def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, scan_texts(label, columns))
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script; false for null."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """Passages of the texts with the lowest hashes in each language, in a fixed order."""
-    rows = labelled.select(F.col("lang").cast("string"), "text").dropna().where(_has_letter())
+    rows = labelled.select(F.col("lang").cast("string"), "text").dropna().where(has_letter())
     draw = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(2**53))
     rows = rows.withColumn("draw", draw)
     distinct = F.approx_count_distinct("draw")

@@ -76,3 +76,9 @@ def test_the_whole_run_packs_the_survivors(spark, folder):
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, DOCUMENTS, []), folder).collect() == []
+
+
+def test_without_any_label_only_texts_without_letters_go(spark, folder):
+    docs = frame(spark, DOCUMENTS, ROWS[:5]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert rows_of(kept.select("doc_id", "lang")) == [(1, None), (5, None)]
