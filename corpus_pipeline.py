@@ -2,7 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet in the cluster's shared
 folder and read back by the next, so a lost executor never repeats an earlier stage. All stages but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names.
+
+In every stage, long texts are processed whole, equal rows stay or go together, a null id counts as
+the largest, nulls in other columns pass through, and an empty table gives no rows. Null and empty
+texts go in the first stage; a later one passes them on, and packing gives them one token.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import read_table, unused_name
 from reelrank.llm.decontamination import decontaminate
-from reelrank.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from reelrank.llm.language_id import fit_language_model, has_letter, identify_languages
 from reelrank.llm.line_dedup import dedup_lines
 from reelrank.llm.near_dedup import drop_near_duplicates
 from reelrank.llm.packing import plan_packing
@@ -30,12 +34,13 @@ _READ_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or a clear language, and fill in a missing ``lang``.
 
-    The model learns from the documents that have a ``lang``; if none has, none is kept.
+    The model learns from the documents that have a ``lang``. If none has, it rejects none for
+    their language. Null and empty texts have no letter.
     """
     model = fit_language_model(docs)
-    kept = identify_languages(_set_aside(docs), model).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    )
+    if not model.languages:
+        return docs.where(has_letter())
+    kept = identify_languages(_set_aside(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restore(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
@@ -70,12 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the packed pieces.
-
-    Null and empty texts go in the first stage; a later one that is given them passes them on.
-    Null ids, repeated rows and very long texts are treated as each stage's operator says. Other
-    columns pass through whatever their names, and an empty table gives no rows.
-    """
+    """Apply all stages to the folder's ``documents``, and return the packed pieces."""
     folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
