@@ -27,8 +27,8 @@ class Syncmers:
     A unit is a match of the pattern ``unit``. Use ``CHARACTERS`` for scripts without spaces.
     """
 
-    k: int = 7
-    s: int = 2
+    k: int = 12
+    s: int = 3
     unit: str = WORDS
 
     def __post_init__(self) -> None:

@@ -48,7 +48,7 @@ def compare(spark, pairs, syncmers=Syncmers()):
     return [tuple(row) for row in anchors.select(likeness(*both), alignment(*both)).collect()]
 
 
-@pytest.mark.parametrize(("k", "s"), [(7, 2), (2, 1), (9, 4)])
+@pytest.mark.parametrize(("k", "s"), [(12, 3), (2, 1), (9, 4)])
 def test_anchors_are_the_closed_syncmers(spark, k, s):
     rows = numbered(awkward_texts())
     result = fingerprint_documents(documents(spark, rows), Syncmers(k, s))
@@ -70,8 +70,8 @@ def test_a_moved_passage_is_lined_up(spark):
 
     same, moved, unrelated, blank = compare(spark, pairs)
 
-    count = len(closed_syncmers(text, 7, 2))
-    assert same == (1.0, (len(all_anchors(text, 7, 2)), 0))
+    count = len(closed_syncmers(text, 12, 3))
+    assert same == (1.0, (len(all_anchors(text, 12, 3)), 0))
     assert 0.85 < moved[0] < 1 and moved[1] == (count, 37)
     assert (unrelated, blank) == ((0.0, None), (1.0, None))
 
