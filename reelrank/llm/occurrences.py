@@ -2,7 +2,8 @@
 
 A row per place would be several times the size of the text. Places are therefore packed into
 compressed blocks, one for each bucket of hashes, and Spark shuffles the blocks. Repeats within a
-batch are settled on the spot, so a hash that is everywhere sends one record per batch.
+batch are settled on the spot, so a hash that is everywhere sends one record per batch. What a
+bucket finds goes back in blocks too, by document, and becomes one row per document.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from reelrank.limits import MAX_TASKS, fixed_partitions, pieces
 from reelrank.llm.corpus import IDENTITY, arrow_schema, text_slices
@@ -26,6 +26,7 @@ PLACES_PER_BATCH = 500_000
 _RECORD = np.dtype(
     [("hash", "<u8"), ("id", "<i8"), ("variant", "<i4"), ("place", "<i4"), ("settled", "?")]
 )
+_BLOCKS = "bucket int, block binary"
 _FOUND = "id bigint, variant int, places array<int>"
 
 # For some rows of documents: each place's row, its position, its hash, and a second hash.
@@ -59,31 +60,31 @@ def _repeats(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records, route in _record_batches(batches, places):
             repeats, redundant = _compare(records, with_origins)
-            settled, unsettled = records[repeats], np.delete(records, redundant)
-            settled["settled"], settled["hash"] = True, 0
+            settled, unsettled = _settled(records[repeats]), np.delete(records, redundant)
             unsettled["hash"] >>= 64 - hash_bits
-            by_document = mix((settled["id"] ^ settled["variant"]).astype(np.uint64))
-            bucket = np.concatenate([by_document, np.delete(route, redundant)]) % buckets
+            bucket = np.concatenate([_by_document(settled), np.delete(route, redundant)]) % buckets
             yield _blocks(np.concatenate([settled, unsettled]), bucket)
 
-    def gather(blocks: pa.Table) -> pa.Table:
-        records = np.concatenate([_unpack(block.as_buffer()) for block in blocks["block"]])
+    def settle(blocks: pa.Table) -> pa.Table:
+        records = _records(blocks)
         unsettled = records[~records["settled"]]
         repeats, _ = _compare(unsettled, with_origins)
-        found = np.concatenate([records[records["settled"]], unsettled[repeats]])
-        found = found[np.lexsort((found["variant"], found["id"]))]
-        first = np.flatnonzero(run_starts(found["id"], found["variant"]))
-        lists = pa.ListArray.from_arrays(np.append(first, len(found)), found["place"].copy())
-        return pa.table([found["id"][first], found["variant"][first], lists], schema)
-
-    return (
-        rows.mapInArrow(scatter, "bucket int, block binary")
-        .repartitionById(min(buckets, MAX_TASKS), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(gather, _FOUND)
-        .groupBy(*IDENTITY)
-        .agg(F.flatten(F.collect_set("places")).alias("places"))
-    )
+        found = np.concatenate([records[records["settled"]], _settled(unsettled[repeats])])
+        return pa.table(_blocks(found, _by_document(found) % buckets))
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        found = _records(blocks)
+        order = np.lexsort((found["variant"], found["id"]))
+        ids, variants, own_places = (found[key][order] for key in (*IDENTITY, "place"))
+        first = np.flatnonzero(run_starts(ids, variants))
+        lists = pa.ListArray.from_arrays(np.append(first, len(found)), own_places)
+        return pa.table([ids[first], variants[first], lists], schema)
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+
+    found = by_bucket(rows.mapInArrow(scatter, _BLOCKS)).applyInArrow(settle, _BLOCKS)
+    return by_bucket(found).applyInArrow(gather, _FOUND)
 
 
 def _record_batches(
@@ -124,12 +125,27 @@ def _compare(records: np.ndarray, with_origins: bool) -> tuple[np.ndarray, np.nd
     return np.sort(repeats), members[~origin]
 
 
+def _settled(records: np.ndarray) -> np.ndarray:
+    """Mark records as found. They need no hash any more, and zeros cost nothing in a block."""
+    records["settled"], records["hash"] = True, 0
+    return records
+
+
+def _by_document(records: np.ndarray) -> np.ndarray:
+    return mix((records["id"] ^ records["variant"]).astype(np.uint64))
+
+
 def _blocks(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
-    records, bucket = records[order], bucket[order]
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    records, bucket = records.take(order), bucket[order]
     first = np.flatnonzero(run_starts(bucket))
     blocks = [_pack(records[a:b]) for a, b in pairwise([*first.tolist(), len(records)])]
-    return pa.record_batch({"bucket": bucket[first].astype(np.int32), "block": blocks})
+    numbers = bucket[first].astype(np.int32)
+    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
+
+
+def _records(blocks: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(block.as_buffer()) for block in blocks["block"]]).view(_RECORD)
 
 
 def _pack(records: np.ndarray) -> bytes:
@@ -139,4 +155,4 @@ def _pack(records: np.ndarray) -> bytes:
 
 def _unpack(block: pa.Buffer) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_RECORD.itemsize, -1)
-    return planes.T.ravel().view(_RECORD)
+    return planes.T.ravel()
