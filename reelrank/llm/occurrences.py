@@ -8,7 +8,9 @@ bucket finds goes back in blocks too, by document, and becomes one row per docum
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -22,9 +24,17 @@ from reelrank.llm.texts import mix, run_starts
 
 PLACES_PER_BUCKET = 1_000_000
 PLACES_PER_BATCH = 500_000
+MOST_FAN_OUT = 1024
 
 _RECORD = np.dtype(
-    [("hash", "<u8"), ("id", "<i8"), ("variant", "<i4"), ("place", "<i4"), ("settled", "?")]
+    [
+        ("hash", "<u8"),
+        ("id", "<i8"),
+        ("variant", "<i4"),
+        ("place", "<i4"),
+        ("bucket", "<i4"),
+        ("settled", "?"),
+    ]
 )
 _BLOCKS = "bucket int, block binary"
 _FOUND = "id bigint, variant int, places array<int>"
@@ -55,22 +65,23 @@ def _repeats(
 ) -> DataFrame:
     """``rows`` have an identity and a binary ``text``, and about ``expected`` places in all."""
     buckets = max(fixed_partitions(rows.sparkSession), pieces(expected, PLACES_PER_BUCKET))
-    schema = arrow_schema(_FOUND)
+    routes, schema = _Routes.to(buckets), arrow_schema(_FOUND)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records, route in _record_batches(batches, places):
+        for records, second_hash in _record_batches(batches, places):
+            records["bucket"] = second_hash % routes.buckets
             repeats, redundant = _compare(records, with_origins)
-            settled, unsettled = _settled(records[repeats]), np.delete(records, redundant)
+            unsettled = np.delete(records, redundant)
             unsettled["hash"] >>= 64 - hash_bits
-            bucket = np.concatenate([_by_document(settled), np.delete(route, redundant)]) % buckets
-            yield _blocks(np.concatenate([settled, unsettled]), bucket)
+            start = int(routes.home(records[:1].copy())["bucket"][0])
+            yield routes.blocks(np.concatenate([routes.home(records[repeats]), unsettled]), start)
 
     def settle(blocks: pa.Table) -> pa.Table:
         records = _records(blocks)
         unsettled = records[~records["settled"]]
         repeats, _ = _compare(unsettled, with_origins)
-        found = np.concatenate([records[records["settled"]], _settled(unsettled[repeats])])
-        return pa.table(_blocks(found, _by_document(found) % buckets))
+        found = np.concatenate([records[records["settled"]], routes.home(unsettled[repeats])])
+        return pa.table(routes.blocks(found, blocks["bucket"][0].as_py()))
 
     def gather(blocks: pa.Table) -> pa.Table:
         found = _records(blocks)
@@ -80,11 +91,58 @@ def _repeats(
         lists = pa.ListArray.from_arrays(np.append(first, len(found)), own_places)
         return pa.table([ids[first], variants[first], lists], schema)
 
-    def by_bucket(blocks: DataFrame) -> GroupedData:
-        return blocks.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+    # Where a record goes depends on its batch, so a task that is run again must see the same order.
+    scattered = rows.sortWithinPartitions(*IDENTITY).mapInArrow(scatter, _BLOCKS)
+    found = routes.deliver(scattered).applyInArrow(settle, _BLOCKS)
+    return routes.deliver(found).applyInArrow(gather, _FOUND)
 
-    found = by_bucket(rows.mapInArrow(scatter, _BLOCKS)).applyInArrow(settle, _BLOCKS)
-    return by_bucket(found).applyInArrow(gather, _FOUND)
+
+@dataclass(frozen=True)
+class _Routes:
+    """Takes records to their buckets in a few hops, each of which fixes one digit of the number.
+
+    In a single hop to a million buckets, a block would hold a single record.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int) -> _Routes:
+        hops = max(1, math.ceil(math.log(buckets, MOST_FAN_OUT)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def home(self, records: np.ndarray) -> np.ndarray:
+        """Mark records as found and address them to their document's bucket."""
+        records["settled"], records["hash"] = True, 0
+        document = (records["id"] ^ records["variant"]).astype(np.uint64)
+        records["bucket"] = mix(document) % self.buckets
+        return records
+
+    def blocks(self, records: np.ndarray, here: int, hop: int = 1) -> pa.RecordBatch:
+        """The blocks in which records leave the bucket ``here`` on their given hop."""
+        digit = records["bucket"] // self.fan_out ** (hop - 1) % self.fan_out
+        order = np.argsort(digit.astype(np.uint16), kind="stable")
+        records, first = records.take(order), np.flatnonzero(run_starts(digit[order]))
+        blocks = [_pack(records[a:b]) for a, b in pairwise([*first.tolist(), len(records)])]
+        fixed = self.fan_out**hop
+        there = here - here % fixed + records["bucket"][first] % fixed
+        return pa.record_batch({"bucket": there, "block": pa.array(blocks, pa.binary())})
+
+    def deliver(self, blocks: DataFrame, hop: int = 1) -> GroupedData:
+        """Shuffle blocks that are on the given hop until they are grouped by their final bucket."""
+
+        def relay(rows: pa.Table) -> pa.Table:
+            return pa.table(self.blocks(_records(rows), rows["bucket"][0].as_py(), hop + 1))
+
+        arrived = blocks.repartitionById(min(self.buckets, MAX_TASKS), "bucket").groupBy("bucket")
+        if hop == self.hops:
+            return arrived
+        return self.deliver(arrived.applyInArrow(relay, _BLOCKS), hop + 1)
 
 
 def _record_batches(
@@ -125,25 +183,6 @@ def _compare(records: np.ndarray, with_origins: bool) -> tuple[np.ndarray, np.nd
     return np.sort(repeats), members[~origin]
 
 
-def _settled(records: np.ndarray) -> np.ndarray:
-    """Mark records as found. They need no hash any more, and zeros cost nothing in a block."""
-    records["settled"], records["hash"] = True, 0
-    return records
-
-
-def _by_document(records: np.ndarray) -> np.ndarray:
-    return mix((records["id"] ^ records["variant"]).astype(np.uint64))
-
-
-def _blocks(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    records, bucket = records.take(order), bucket[order]
-    first = np.flatnonzero(run_starts(bucket))
-    blocks = [_pack(records[a:b]) for a, b in pairwise([*first.tolist(), len(records)])]
-    numbers = bucket[first].astype(np.int32)
-    return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
-
-
 def _records(blocks: pa.Table) -> np.ndarray:
     return np.concatenate([_unpack(block.as_buffer()) for block in blocks["block"]]).view(_RECORD)
 

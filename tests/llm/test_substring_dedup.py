@@ -39,6 +39,7 @@ def test_a_bare_window_is_found_at_every_pair_of_offsets(spark):
 @pytest.mark.parametrize(("window", "period"), [(1, None), (3, None), (20, None), (20, 20)])
 def test_removal_equals_brute_force(spark, monkeypatch, window, period):
     monkeypatch.setattr(occurrences, "PLACES_PER_BUCKET", 500)
+    monkeypatch.setattr(occurrences, "MOST_FAN_OUT", 5)
     rows = numbered(awkward_texts(window))
     result = dedup_substrings(documents(spark, rows), window, period)
     assert results(result) == without_repeated_words(rows, window)
