@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.groups import Groups
-from reelrank.scratch import checkpoint
+from reelrank.llm.groups import Groups, compact_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     lowest_neighbour = F.min("other").alias("lowest")
-    edges = checkpoint(
+    edges = compact_checkpoint(
         links.select(F.greatest(*links.columns), F.least(*links.columns))
         .toDF("node", "other")
         .where(node != other)
@@ -29,13 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         if neighbours.table.where((F.col("n_rows") > 1) & (lowest < node)).isEmpty():
             return edges.toDF("node", "root")
         # Every larger neighbour moves to the smallest node in reach.
-        edges = checkpoint(
+        edges = compact_checkpoint(
             neighbours.join(both_ways.where(other > node), "other")
             .select(other, F.least(node, lowest))
             .toDF("node", "other")
         )
         # A node and all its smaller neighbours move to the smallest of them.
-        edges = checkpoint(
+        edges = compact_checkpoint(
             Groups.of(edges, ["node"], lowest_neighbour)
             .join(edges, "other")
             .select(F.when(other == lowest, node).otherwise(other), lowest)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.limits import MAX_TASKS, fixed_partitions, pieces
-from reelrank.scratch import checkpoint_measured
+from reelrank.limits import MAX_TASKS, Limits, fixed_partitions, pieces
+from reelrank.scratch import checkpoint_counted, checkpoint_measured
 
 _SHARES_PER_PARTITION = 4
 _SMALLEST_SHARE = 64
+_FEWEST_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,13 @@ class Groups:
             rows.groupBy(*keys)
             .agg(F.count("*").alias("n_rows"), *aggregates)
             .where(F.col("n_rows") >= min_rows),
+            count=F.count("*"),
             total=F.coalesce(F.sum("n_rows"), F.lit(0)),
             largest=F.coalesce(F.max("n_rows"), F.lit(0)),
         )
         shares = _SHARES_PER_PARTITION * min(fixed_partitions(rows.sparkSession), MAX_TASKS)
         share = max(_SMALLEST_SHARE, pieces(size["total"], shares))
-        return cls(table, list(keys), share, size["largest"])
+        return cls(_compact(table, size["count"]), list(keys), share, size["largest"])
 
     def join(self, rows: DataFrame, *spread: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` to their groups. A large group is dealt out by the columns ``spread``."""
@@ -59,3 +61,14 @@ class Groups:
         )
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint for rows that may be far fewer than the session's partitions were sized for."""
+    return _compact(*checkpoint_counted(rows))
+
+
+def _compact(stored: DataFrame, count: int) -> DataFrame:
+    """A shuffle has a block per pair of tasks, so a small table must not be read by many."""
+    cores = Limits.of(stored.sparkSession).cores
+    return stored.coalesce(max(cores, pieces(count, _FEWEST_ROWS_PER_TASK)))

@@ -24,9 +24,8 @@ from reelrank.limits import fixed_partitions
 from reelrank.llm.bottom_k import Similarity, Tile
 from reelrank.llm.components import connected_components
 from reelrank.llm.corpus import IDENTITY, identity, scan_texts, texts_of, with_fields, without
-from reelrank.llm.groups import Groups
+from reelrank.llm.groups import Groups, compact_checkpoint
 from reelrank.llm.texts import Texts
-from reelrank.scratch import checkpoint
 
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 500_000
@@ -63,15 +62,16 @@ def _node() -> Column:
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    sketched = checkpoint(
+    sketched = compact_checkpoint(
         docs.select("doc_id", *identity(), _sketch(similarity).alias("set")).select(
             "doc_id", *IDENTITY, "set.*"
         )
     )
     members = _with_leaders(sketched.drop("sketch"))
     leaders = members.where(_node() == F.col("leader")).select(*IDENTITY, "n_shingles").distinct()
-    profiles = checkpoint(_shared_values(sketched, similarity).join(leaders, list(IDENTITY)))
-    texts = checkpoint(texts_of(docs, _with_pivots(profiles)).dropDuplicates(list(IDENTITY)))
+    profiles = _shared_values(sketched, similarity).join(leaders, list(IDENTITY))
+    texts = texts_of(docs, _with_pivots(compact_checkpoint(profiles)))
+    texts = compact_checkpoint(texts.dropDuplicates(list(IDENTITY)))
     candidates = _compare_with_pivots(texts, similarity)
     links = candidates.where("attached").select(_node(), "pivot")
     roots = connected_components(links.union(_tile_links(candidates, similarity, block_documents)))
@@ -97,7 +97,7 @@ def _with_leaders(rows: DataFrame) -> DataFrame:
     """Add the ``leader``: the first document with the same set, unless that set is empty."""
     with_words = rows.where(F.col("n_shingles") > 0)
     copies = Groups.of(with_words, ["digest"], F.min(_node()).alias("leader"), min_rows=2)
-    return checkpoint(
+    return compact_checkpoint(
         copies.join(with_words, "id", how="left")
         .unionByName(rows.where(F.col("n_shingles") == 0), allowMissingColumns=True)
         .select("doc_id", *IDENTITY, "n_shingles", F.coalesce("leader", _node()).alias("leader"))
@@ -151,7 +151,7 @@ def _compare_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataF
     paired = replace(followers, table=followers.table.join(pivots, "pivot")).join(candidates, "id")
     like_sizes = similarity.reaches(F.least("n_shingles", "size"), F.greatest("n_shingles", "size"))
     verdict = scan_texts(compare, "attached boolean", F.when(like_sizes, F.col("pivot_text")))
-    return checkpoint(with_fields(paired, verdict).select(*candidates.columns, "attached"))
+    return compact_checkpoint(with_fields(paired, verdict).select(*candidates.columns, "attached"))
 
 
 def _tile_links(candidates: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
@@ -179,7 +179,7 @@ def _tile_links(candidates: DataFrame, similarity: Similarity, block_documents:
 
     visits = _tile_visits(candidates, block_documents)
     visitors = candidates.join(visits.select(*IDENTITY).distinct(), list(IDENTITY))
-    visitors = checkpoint(with_fields(visitors, _sketch(similarity)).drop("digest", "pivot"))
+    visitors = compact_checkpoint(with_fields(visitors, _sketch(similarity)))
     screened = by_tile(visits, visitors.drop("text")).applyInArrow(screen, visits.schema)
     links = by_tile(screened, visitors).applyInArrow(confirm, _LINKS)
     return links.select(_node(), F.struct(*[F.col(f"other_{key}").alias(key) for key in IDENTITY]))
@@ -196,7 +196,7 @@ def _tile_visits(candidates: DataFrame, block_documents: int) -> DataFrame:
     sizes = Groups.of(grouped, ["group"], F.sum("n_shingles").alias("shingles"))
     needs = F.col("n_rows") / block_documents, F.col("shingles") / BLOCK_SHINGLES
     count = F.ceil(F.greatest(*needs))
-    blocked = checkpoint(
+    blocked = compact_checkpoint(
         sizes.join(grouped, "id").select(
             *IDENTITY, "indexed", "attached", "group", F.least(count, "n_rows").alias("blocks")
         )
@@ -206,7 +206,7 @@ def _tile_visits(candidates: DataFrame, block_documents: int) -> DataFrame:
     lists = Groups.of(postings, ["value"], min_rows=2)
     own = F.xxhash64("group", F.pmod(F.xxhash64(*IDENTITY), F.col("blocks")))
     visited = F.xxhash64("other", "number")
-    return checkpoint(
+    return compact_checkpoint(
         replace(lists, table=lists.table.join(present.distinct(), "value"))
         .join(postings, "id")
         .where((F.col("other") != F.col("group")) | ~F.col("attached"))
