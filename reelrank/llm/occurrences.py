@@ -28,14 +28,15 @@ MOST_FAN_OUT = 1024
 
 _RECORD = np.dtype(
     [
-        ("hash", "<u8"),
         ("id", "<i8"),
         ("variant", "<i4"),
+        ("hash", "<u8"),
         ("place", "<i4"),
         ("bucket", "<i4"),
         ("settled", "?"),
     ]
 )
+_DOCUMENT_BYTES = _RECORD["id"].itemsize + _RECORD["variant"].itemsize
 _BLOCKS = "bucket int, block binary"
 _FOUND = "id bigint, variant int, places array<int>"
 
@@ -184,14 +185,22 @@ def _compare(records: np.ndarray, with_origins: bool) -> tuple[np.ndarray, np.nd
 
 
 def _records(blocks: pa.Table) -> np.ndarray:
-    return np.concatenate([_unpack(block.as_buffer()) for block in blocks["block"]]).view(_RECORD)
+    return np.concatenate([_unpack(block.as_py()) for block in blocks["block"]]).view(_RECORD)
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """Like bytes of all records are laid side by side, where most compress to almost nothing."""
-    return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
-
-
-def _unpack(block: pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_RECORD.itemsize, -1)
-    return planes.T.ravel()
+    """A document is named once per run of its records, and like bytes are laid side by side."""
+    rows = records.view(np.uint8).reshape(len(records), -1)
+    opens = run_starts(records["id"], records["variant"])
+    places, documents = rows[:, _DOCUMENT_BYTES:].T, rows[opens, :_DOCUMENT_BYTES].T
+    planes = b"".join(part.tobytes() for part in (np.packbits(opens), places, documents))
+    return len(records).to_bytes(4) + zstandard.compress(planes, 1)
+
+
+def _unpack(block: bytes) -> np.ndarray:
+    count, width = int.from_bytes(block[:4]), _RECORD.itemsize - _DOCUMENT_BYTES
+    planes = np.frombuffer(zstandard.decompress(block[4:]), np.uint8)
+    opens, places, documents = np.split(planes, np.cumsum([pieces(count, 8), count * width]))
+    run = np.cumsum(np.unpackbits(opens, count=count), dtype=np.intp) - 1
+    named = documents.reshape(_DOCUMENT_BYTES, -1).T.take(run, axis=0)
+    return np.hstack([named, places.reshape(width, count).T]).ravel()
