@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -10,6 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,6 +94,16 @@ def text_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.
         yield batch.slice(first, stop - first)
 
 
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object together with its classes, which a plain broadcast only names."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

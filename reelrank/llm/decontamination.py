@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import pieces
-from reelrank.llm.corpus import scan_texts, text_bytes, with_fields
+from reelrank.llm.corpus import broadcast_with_code, scan_texts, text_bytes, with_fields
 from reelrank.llm.suffix_automaton import ROOT, UNKNOWN, SuffixAutomaton
 from reelrank.llm.texts import (
     ALPHANUMERIC,
@@ -92,7 +92,7 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 def _add_hits(docs: DataFrame, index: _Index) -> DataFrame:
     """Merge the hits of one part of the benchmark into those that the documents have so far."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_with_code(docs.sparkSession, index)
 
     def scan(texts: Texts, longest: pa.Array, spans: pa.Array, item_ids: pa.Array) -> dict:
         index, words = shared.value, texts.lower().words(ALPHANUMERIC)

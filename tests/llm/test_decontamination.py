@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from itertools import chain
 
 import numpy as np
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm import queries
+from reelrank.llm.corpus import broadcast_with_code
 from reelrank.llm.decontamination import PART_BYTES, decontaminate
 from reelrank.llm.suffix_automaton import SuffixAutomaton
 from reelrank.llm.texts import offsets_of
@@ -72,6 +75,13 @@ def test_hits_equal_brute_force_however_the_benchmark_is_split(spark, part_bytes
     assert by_id(result, *COLUMNS) == benchmark_hits(rows, items, 5)
 
 
+def test_the_automaton_reaches_executors_that_lack_the_package(spark, tmp_path):
+    shared = broadcast_with_code(spark, SuffixAutomaton.build(*flat([[0, 1]])))
+    load = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).lengths.max())"
+    command = [sys.executable, "-I", "-c", load, shared._path]
+    assert int(subprocess.check_output(command, cwd=tmp_path)) == 2
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = decontaminate(documents(spark, [(1, "a b")]), frame(spark, ITEMS, []))
     assert by_id(result, *COLUMNS, "kept_text") == {1: (2, 0, [], False, "a b")}
