@@ -35,7 +35,7 @@ _COLUMNS = (
     "kept_text string"
 )
 
-# Only sizes the buckets. No text has under two bytes per word, so they hold at most three times it.
+# Only sizes the buckets. A word takes at least two bytes, so it errs by a factor of three at most.
 _BYTES_PER_WORD = 6
 
 
