@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     workflow.add_argument("csv_folder", help="folder with ratings.csv, movies.csv and tags.csv")
     workflow.add_argument("--store", required=True, help="folder for tables and models")
-    workflow.add_argument("--database", help="catalog database that names the tables")
+    workflow.add_argument("--database", help="new catalog database to name the tables in")
     recommend = commands.add_parser(
         "recommend", parents=[common], help="Give users their top ten from a stored model."
     )
