@@ -39,8 +39,8 @@ class Syncmers:
         """The ``hash`` and ``position``, in units, of each anchor, from left to right.
 
         A tie with an inner s-mer counts as lying at the edge. Syncmers overlap, so they cover all
-        but a few units at a text's ends. Each of those is hashed with its position into an anchor
-        of its own, so that no edit goes unnoticed and very short texts can be compared too.
+        but a few units at each end of a text. Those are hashed into one more anchor per end, so
+        that no edit goes unnoticed. A text too short for any syncmer has an anchor per unit.
         """
         units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.unit), 0)
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), self._anchors_of_units)
@@ -53,15 +53,16 @@ class Syncmers:
 
             return F.filter(indexes(F.size(units) - self.k + 1), is_closed)
 
-        def loose(start: Column, stop: Column) -> Column:
-            positions = F.transform(indexes(stop - start), lambda step: start + step)
-            return F.transform(positions, lambda at: _anchor([units[at], at.cast("bigint")], at))
+        def end(start: Column, stop: Column) -> Column:
+            anchor = _anchor([F.slice(units, start + 1, stop - start)], start)
+            return F.array_repeat(anchor, (stop > start).cast("int"))
 
         def describe(positions: Column) -> Column:
             chosen = F.transform(positions, lambda at: _anchor(elements(units, at, self.k), at))
-            first = F.coalesce(F.array_min(positions), F.lit(0))
-            last = F.coalesce(F.array_max(positions) + self.k, F.lit(0))
-            return F.concat(loose(F.lit(0), first), chosen, loose(last, F.size(units)))
+            first, last = F.array_min(positions), F.array_max(positions) + self.k
+            covering = F.concat(end(F.lit(0), first), chosen, end(last, F.size(units)))
+            each_unit = F.transform(units, lambda unit, at: _anchor([unit], at))
+            return F.when(F.size(positions) > 0, covering).otherwise(each_unit)
 
         return let(let(gram_hashes(units, self.s), closed_positions), describe)
 

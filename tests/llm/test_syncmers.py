@@ -32,12 +32,12 @@ def closed_syncmers(text: str | None, k: int, s: int) -> list[dict]:
 
 
 def all_anchors(text: str | None, k: int, s: int) -> list[dict]:
+    units = [spark_hash([word]) for word in utf8(text).split()]
     anchors = closed_syncmers(text, k, s)
-    covered = {anchor["position"] + step for anchor in anchors for step in range(k)}
-    for position, word in enumerate(utf8(text).split()):
-        if position not in covered:
-            loose = spark_hash([spark_hash([word]), position])
-            anchors.append({"hash": loose, "position": position})
+    spans = list(pairwise(range(len(units) + 1)))
+    if anchors:
+        spans = [(0, anchors[0]["position"]), (anchors[-1]["position"] + k, len(units))]
+    anchors += [{"hash": spark_hash(units[a:b]), "position": a} for a, b in spans if a < b]
     return sorted(anchors, key=lambda anchor: anchor["position"])
 
 
@@ -70,7 +70,8 @@ def test_a_moved_passage_is_lined_up(spark):
 
     same, moved, unrelated, blank = compare(spark, pairs)
 
-    count = len(closed_syncmers(text, 12, 3))
+    first = closed_syncmers(text, 12, 3)[0]["position"]
+    count = sum(anchor["position"] >= first for anchor in all_anchors(text, 12, 3))
     assert same == (1.0, (len(all_anchors(text, 12, 3)), 0))
     assert 0.85 < moved[0] < 1 and moved[1] == (count, 37)
     assert (unrelated, blank) == ((0.0, None), (1.0, None))
