@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -24,7 +24,7 @@ from reelrank.sources.inputs import STREAM_OPTIONS
 
 log = logging.getLogger(__name__)
 
-# Every so many upserts store the whole table, which keeps reading cheap.
+# Every so many upserts also store all rows of the earlier ones, which keeps reading cheap.
 UPSERTS_PER_SNAPSHOT = 16
 
 _SUBFOLDERS = {"recursiveFileLookup": "true"}
@@ -75,26 +75,16 @@ class KeyedTable(Table):
     """A table whose rows can also be replaced by key, at the cost of writing just those rows."""
 
     def read(self) -> DataFrame:
-        count = self._upserts.count_numbered()
-        first = count - count % UPSERTS_PER_SNAPSHOT
-        base = self._upsert(first - 1) if first else super().read()
-        if count - first < 2:
-            return self._overlay(base, self._upsert(first)) if count > first else base
-        rows = (
-            self._upsert(n).select(*self.key, F.struct("*").alias("_row"), F.lit(n).alias("_n"))
-            for n in range(first, count)
-        )
-        newest = reduce(DataFrame.union, rows).groupBy(*self.key)
-        return self._overlay(base, newest.agg(F.max_by("_row", "_n").alias("r")).select("r.*"))
+        return reduce(self._overlay, self._layers(self._upserts.count_numbered()), super().read())
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store rows, one per non-null key, in place of older ones, unless this is a replay."""
         if label and self.ends_with(label):
             return
         rows, count = self._conform(rows), self._upserts.count_numbered()
-        is_snapshot = (count + 1) % UPSERTS_PER_SNAPSHOT == 0
-        stored = self._overlay(self.read(), rows) if is_snapshot else rows
-        (self._upserts / count).publish(stored, label)
+        if (count + 1) % UPSERTS_PER_SNAPSHOT == 0:
+            rows = reduce(self._overlay, [*self._layers(count), rows])
+        (self._upserts / count).publish(rows, label)
 
     def ends_with(self, label: str) -> bool:
         """Whether the last upsert had this label. A stream replays no batch but its last."""
@@ -107,6 +97,17 @@ class KeyedTable(Table):
     def _upsert(self, number: int) -> DataFrame:
         return Table(self._upserts / number, self.schema).read()
 
+    def _layers(self, count: int) -> Iterator[DataFrame]:
+        """Of the first ``count`` upserts: the last snapshot, then each key's newest row since."""
+        first = count - count % UPSERTS_PER_SNAPSHOT
+        if first:
+            yield self._upsert(first - 1)
+        if count > first:
+            row = F.struct("*").alias("_row")
+            rows = (self._upsert(n).select(row, F.lit(n).alias("_n")) for n in range(first, count))
+            by_key = reduce(DataFrame.union, rows).groupBy(*[f"_row.{key}" for key in self.key])
+            yield by_key.agg(F.max_by("_row", "_n").alias("_row")).select("_row.*")
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.key, "left_anti").select(*base.columns).unionByName(changes)
 

@@ -116,6 +116,8 @@ def test_the_newest_upsert_wins_before_and_after_a_snapshot(spark, warehouse):
             assert {key: value for value, key in rows_of(table.read())} == expected
     assert table.read().count() == len(expected)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    table.append(frame(spark, ITEMS, [("appended", 999)]))
+    assert {key: value for value, key in rows_of(table.read())} == expected | {999: "appended"}
 
 
 @pytest.mark.parametrize("table", ["ratings", "movies", "movie_tags"])
