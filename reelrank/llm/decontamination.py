@@ -2,22 +2,31 @@
 
 The benchmark's items become a generalised suffix automaton, which is broadcast. Each document's
 words stream through it, which gives the longest benchmark passage that ends at every word. The
-corpus is not shuffled. A benchmark too large for one automaton is split, at one pass per part.
+corpus is not shuffled. A benchmark too large for one automaton is split. Each part then costs a
+pass that stores only its hits, and one join brings all of those back to the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import pieces
-from reelrank.llm.corpus import broadcast_with_code, scan_texts, text_bytes, with_fields
+from reelrank.llm.corpus import (
+    IDENTITY,
+    broadcast_with_code,
+    identity,
+    scan_texts,
+    text_bytes,
+    with_fields,
+    with_findings,
+)
 from reelrank.llm.suffix_automaton import ROOT, UNKNOWN, SuffixAutomaton
 from reelrank.llm.texts import (
     ALPHANUMERIC,
@@ -60,7 +69,7 @@ def decontaminate(
     - ``contaminated``: whether some words are hit, and at least the share ``max_coverage``.
 
     A null or empty text has no words, is clean and keeps an empty text. Long texts are read whole.
-    Only ``text`` is read, so repeated rows get equal results. Items without words match nothing,
+    Only ``text`` decides, so repeated rows get equal results. Items without words match nothing,
     repeated items count once, and an item with a null id hits words but is not listed. An empty
     benchmark leaves all documents clean, and an empty corpus stays empty.
 
@@ -68,31 +77,42 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("the window must have at least one word")
-    judged = docs.withColumns(
-        {
-            "longest_match": F.lit(0),
-            "hit_spans": F.array().cast(_SPANS),
-            "item_ids": F.array().cast("array<string>"),
-        }
-    )
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        judged = _add_hits(checkpoint(judged) if number else judged, _Index.of(items, window))
-    coverage = F.try_divide("n_hit", "n_words")
-    return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (coverage >= max_coverage))
+    *earlier, last = _parts(benchmark, part_bytes)
+    if earlier:
+        hits = _stored_hits(docs, earlier, window)
+        judged = with_findings(docs, hits, lambda found: _hits(last, window, found))
+    else:
+        judged = with_fields(docs, _hits(last, window))
+    is_over_limit = (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= max_coverage)
+    listed = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return judged.withColumns({"item_ids": listed, "contaminated": is_over_limit})
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The distinct items, in parts of about ``part_bytes``. There is at least one part."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
     row_bytes = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     count = pieces(items.agg(F.sum(row_bytes)).first()[0] or 0, part_bytes)
-    for part in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(part == number) for number in range(count)]
+
 
+def _stored_hits(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """What some parts match, as one row per document and without its text. Spans may overlap."""
 
-def _add_hits(docs: DataFrame, index: _Index) -> DataFrame:
-    """Merge the hits of one part of the benchmark into those that the documents have so far."""
-    shared = broadcast_with_code(docs.sparkSession, index)
+    def search(items: DataFrame) -> DataFrame:
+        found = docs.select(*identity(), _hits(items, window).alias("hits"))
+        brief = found.select(*IDENTITY, "hits.longest_match", "hits.hit_spans", "hits.item_ids")
+        return checkpoint(brief.where(F.col("longest_match") > 0))
+
+    lists = [F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids")]
+    by_document = reduce(DataFrame.union, map(search, parts)).groupBy(*IDENTITY)
+    return by_document.agg(F.max("longest_match").alias("longest_match"), *lists)
+
+
+def _hits(items: DataFrame, window: int, earlier: Column | None = None) -> Column:
+    """The hits of one part of the benchmark in ``text``, merged with any ``earlier`` ones."""
+    shared = broadcast_with_code(items.sparkSession, _Index.of(items.toArrow(), window))
 
     def scan(texts: Texts, longest: pa.Array, spans: pa.Array, item_ids: pa.Array) -> dict:
         index, words = shared.value, texts.lower().words(ALPHANUMERIC)
@@ -118,10 +138,14 @@ def _add_hits(docs: DataFrame, index: _Index) -> DataFrame:
             "kept_text": replace(words, texts=texts).without(first, stop).to_arrow(),
         }
 
-    so_far = F.col("longest_match"), F.col("hit_spans"), F.col("item_ids")
-    scanned = with_fields(docs, scan_texts(scan, _COLUMNS, *so_far))
-    listed = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
-    return scanned.withColumn("item_ids", listed)
+    so_far = {
+        "longest_match": F.lit(0),
+        "hit_spans": F.array().cast(_SPANS),
+        "item_ids": F.array().cast("array<string>"),
+    }
+    if earlier is not None:
+        so_far = {name: F.coalesce(earlier[name], nothing) for name, nothing in so_far.items()}
+    return scan_texts(scan, _COLUMNS, *so_far.values())
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import queries
+from reelrank.llm import decontamination, queries
 from reelrank.llm.corpus import broadcast_with_code
 from reelrank.llm.decontamination import PART_BYTES, decontaminate
 from reelrank.llm.suffix_automaton import SuffixAutomaton
 from reelrank.llm.texts import offsets_of
+from reelrank.scratch import checkpoint
 from tests.llm.brute_force import benchmark_hits, sha256, windows
-from tests.llm.corpora import awkward_texts, by_id, documents, numbered, sample_rows
+from tests.llm.corpora import (
+    awkward_texts,
+    by_id,
+    documents,
+    numbered,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 ITEMS = "item_id bigint, text string"
@@ -75,6 +83,23 @@ def test_hits_equal_brute_force_however_the_benchmark_is_split(spark, part_bytes
     assert by_id(result, *COLUMNS) == benchmark_hits(rows, items, 5)
 
 
+def test_a_split_benchmark_stores_no_texts_and_changes_no_column(spark, monkeypatch):
+    items = frame(spark, ITEMS, [(n, f"w{n} w{n + 1} w{n + 2} w{n + 3}") for n in range(12)])
+    passage = " ".join(f"w{n}" for n in range(15))
+    rows = [(1, f"a {passage} b")] * 2 + [(1, "w3 w4"), (None, passage), (2, None), (3, "clean")]
+    docs, stored = with_clashing_columns(documents(spark, rows)), []
+
+    def recording(hits):
+        stored.append(hits.schema.simpleString())
+        return checkpoint(hits)
+
+    monkeypatch.setattr(decontamination, "checkpoint", recording)
+    whole, split = (decontaminate(docs, items, 3, part_bytes=size) for size in (PART_BYTES, 60))
+
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+    assert len(stored) > 1 and not any("text" in columns for columns in stored)
+
+
 def test_the_automaton_reaches_executors_that_lack_the_package(spark, tmp_path):
     shared = broadcast_with_code(spark, SuffixAutomaton.build(*flat([[0, 1]])))
     load = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).lengths.max())"
