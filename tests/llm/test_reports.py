@@ -10,7 +10,9 @@ from reelrank.llm.__main__ import main
 from tests.support import assert_same_table
 
 
-@pytest.mark.parametrize("name", ["decontamination", "substring_dedup", "minhash_dedup"])
+@pytest.mark.parametrize(
+    "name", ["line_dedup", "decontamination", "substring_dedup", "minhash_dedup"]
+)
 def test_a_report_matches_its_statement(spark, small_dir, name):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
