@@ -6,9 +6,11 @@
    lists, and a document whose rarer half is all its own has no partner.
 3. Each remaining document is compared with a pivot, the most typical member of one of its lists.
    That settles a group of near copies, however large, with one comparison per member.
-4. Whatever still shares a list meets in tiles of bounded size, first as sketches and then, if the
+4. Pages of one template share lists without being copies. Where many fail their pivot, the shingles
+   that are each one's own are counted, which rules most of them out exactly and without pairs.
+5. Whatever still shares a list meets in tiles of bounded size, first as sketches and then, if the
    estimate passes, as full sets. A tile returns a spanning forest, never all its pairs.
-5. Connected components turn the confirmed links into classes.
+6. Connected components turn the confirmed links into classes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from reelrank.llm.bottom_k import Similarity, Tile
 from reelrank.llm.components import connected_components
 from reelrank.llm.corpus import IDENTITY, identity, scan_texts, texts_of, with_fields, without
 from reelrank.llm.groups import Groups, compact_checkpoint
-from reelrank.llm.texts import Texts
+from reelrank.llm.occurrences import shared_places
+from reelrank.llm.texts import Texts, mix, ranges
 
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 500_000
@@ -177,7 +180,8 @@ def _tile_links(candidates: DataFrame, similarity: Similarity, block_documents:
         rows = visits.join(documents, list(IDENTITY))
         return rows.repartition(fixed_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-    visits = _tile_visits(candidates, block_documents)
+    counted = _with_private_counts(candidates, similarity, block_documents)
+    visits = _tile_visits(_meetings(counted, similarity), block_documents)
     visitors = candidates.join(visits.select(*IDENTITY).distinct(), list(IDENTITY))
     visitors = compact_checkpoint(with_fields(visitors, _sketch(similarity)))
     screened = by_tile(visits, visitors.drop("text")).applyInArrow(screen, visits.schema)
@@ -185,39 +189,77 @@ def _tile_links(candidates: DataFrame, similarity: Similarity, block_documents:
     return links.select(_node(), F.struct(*[F.col(f"other_{key}").alias(key) for key in IDENTITY]))
 
 
-def _tile_visits(candidates: DataFrame, block_documents: int) -> DataFrame:
-    """The tiles that each document must go to.
+def _with_private_counts(
+    candidates: DataFrame, similarity: Similarity, block_documents: int
+) -> DataFrame:
+    """Add ``private``: a lower bound of how many of a document's shingles no other candidate has.
 
-    The documents of one pivot form two groups, the attached ones and the rest, and a group is cut
-    into blocks. A document visits every block of each group on its lists, except that attached
-    documents need not meet their own group.
+    Counting shuffles the candidates' shingles. That saves nothing while the documents that fail
+    one pivot fit a block, and the bound is then left at zero.
     """
-    grouped = candidates.drop("text").withColumn("group", F.xxhash64("pivot", "attached"))
-    sizes = Groups.of(grouped, ["group"], F.sum("n_shingles").alias("shingles"))
-    needs = F.col("n_rows") / block_documents, F.col("shingles") / BLOCK_SHINGLES
-    count = F.ceil(F.greatest(*needs))
-    blocked = compact_checkpoint(
-        sizes.join(grouped, "id").select(
-            *IDENTITY, "indexed", "attached", "group", F.least(count, "n_rows").alias("blocks")
-        )
+    by_pivot = candidates.groupBy("pivot").agg(
+        F.count_if(~F.col("attached")).alias("apart"), F.sum("n_shingles").alias("shingles")
     )
-    postings = blocked.withColumn("value", F.explode("indexed")).drop("indexed")
-    present = postings.select("value", "group", "blocks").toDF("value", "other", "other_blocks")
+    most_apart, n_shingles = by_pivot.agg(F.max("apart"), F.sum("shingles")).first()
+    if (most_apart or 0) <= block_documents:
+        return candidates.withColumn("private", F.lit(0))
+
+    def shingles(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        sets = similarity.shingles(Texts.of(rows["text"]))
+        row, hashes = np.repeat(np.arange(len(rows)), sets.sizes), sets.values.view(np.uint64)
+        return row, ranges(0, sets.sizes), mix(hashes), hashes
+
+    shared = shared_places(candidates.select(*IDENTITY, "text"), shingles, n_shingles)
+    counts = shared.select(*IDENTITY, F.size(F.array_distinct("places")).alias("n_shared"))
+    private = F.col("n_shingles") - F.coalesce("n_shared", F.lit(0))
+    return candidates.join(counts, list(IDENTITY), "left").withColumn("private", private)
+
+
+def _meetings(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document, its ``group``, and each ``other`` group in which it may have a partner.
+
+    The documents of one pivot form two groups, the attached ones and the rest. Attached documents
+    need not meet their own group. The private shingles of two documents lie in their union but not
+    in their intersection, so a group is out of reach if its member with the fewest of them is.
+    """
+    group = F.xxhash64("pivot", "attached").alias("group")
+    grouped = candidates.select(*IDENTITY, "n_shingles", "private", "attached", "indexed", group)
+    postings = compact_checkpoint(grouped).withColumn("value", F.explode("indexed")).drop("indexed")
+    present = postings.groupBy("value", "group").min("private").toDF("value", "other", "fewest")
     lists = Groups.of(postings, ["value"], min_rows=2)
-    own = F.xxhash64("group", F.pmod(F.xxhash64(*IDENTITY), F.col("blocks")))
-    visited = F.xxhash64("other", "number")
+    size = F.col("n_shingles")
     return compact_checkpoint(
-        replace(lists, table=lists.table.join(present.distinct(), "value"))
+        replace(lists, table=lists.table.join(present, "value"))
         .join(postings, "id")
         .where((F.col("other") != F.col("group")) | ~F.col("attached"))
-        .select(*IDENTITY, own.alias("own"), "other", "other_blocks")
+        .where(similarity.reaches(size - F.col("private"), size + F.col("fewest")))
+        .select(*IDENTITY, "n_shingles", "group", "other")
         .distinct()
+    )
+
+
+def _tile_visits(meetings: DataFrame, block_documents: int) -> DataFrame:
+    """The tiles that each document must go to.
+
+    The documents that one group sends to another are a side, which is cut into blocks. A document
+    visits every block of the opposite side.
+    """
+    pair = ["group", "other"]
+    sides = Groups.of(meetings, pair, F.sum("n_shingles").alias("shingles"))
+    needs = F.col("n_rows") / block_documents, F.col("shingles") / BLOCK_SHINGLES
+    sized = sides.table.withColumn("blocks", F.least(F.ceil(F.greatest(*needs)), "n_rows"))
+    opposite = sized.select("other", "group", "blocks").toDF(*pair, "other_blocks")
+    own = F.xxhash64("group", "other", F.pmod(F.xxhash64(*IDENTITY), F.col("blocks")))
+    visited = F.xxhash64("other", "group", "number")
+    return compact_checkpoint(
+        replace(sides, table=sized.join(opposite, pair))
+        .join(meetings, "id")
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .select(
-            F.least("own", visited).alias("first_block"),
-            F.greatest("own", visited).alias("second_block"),
+            F.least(own, visited).alias("first_block"),
+            F.greatest(own, visited).alias("second_block"),
             *IDENTITY,
-            (F.col("own") <= visited).alias("in_first"),
-            (F.col("own") >= visited).alias("in_second"),
+            (own <= visited).alias("in_first"),
+            (own >= visited).alias("in_second"),
         )
     )

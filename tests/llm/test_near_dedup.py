@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import queries
+from reelrank.llm import near_dedup, queries
 from reelrank.llm.bottom_k import Similarity
 from reelrank.llm.components import connected_components
 from reelrank.llm.groups import Groups
@@ -47,6 +47,28 @@ def test_classes_equal_brute_force(spark, words, threshold, block):
     assert by_id(classes, *COLUMNS) == brute_force.near_duplicate_classes(rows, words, threshold)
 
 
+def test_pages_of_one_template_are_ruled_out_without_meeting(spark, monkeypatch):
+    def page(name, own_words):
+        template = [f"t{i}" for i in range(204)]
+        return " ".join(template + [f"{name}_{i}" for i in range(own_words)])
+
+    # The template has 200 shingles, so two pages are linked if 50 words or fewer are their own.
+    unlinked = [page(number, 27 + number % 30) for number in range(400)]
+    linked = [page("a", 24), page("b", 26), page("c", 26)]
+    rows, visits, plan_visits = numbered(unlinked + linked), [], near_dedup._tile_visits
+
+    def recording(*arguments):
+        visits.append(plan_visits(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(near_dedup, "_tile_visits", recording)
+    classes = by_id(near_duplicate_classes(documents(spark, rows), block_documents=16), *COLUMNS)
+
+    assert classes == brute_force.near_duplicate_classes(rows, 5)
+    assert sum(not kept for *_, kept in classes.values()) == 2
+    assert visits[0].count() < len(unlinked) / 10
+
+
 def test_a_sketch_too_small_for_its_promise_is_refused():
     with pytest.raises(ValueError, match="miss probability"):
         Similarity(sketch_size=4)
