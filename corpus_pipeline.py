@@ -45,7 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that occurred earlier. A document that loses all its text goes."""
+    """Cut the lines that occurred earlier. A document that loses all its text goes."""
     return _restore(_apply_cuts(dedup_lines(_set_aside(docs)), "n_removed"), docs)
 
 

@@ -1,4 +1,4 @@
-"""Delete runs of lines that repeat an earlier run, by winnowing (Schleimer et al., 2003).
+"""Delete lines, or runs of lines, that occurred earlier, by winnowing (Schleimer et al., 2003).
 
 Of the hashes of a few consecutive lines, each stretch of ``min_lines`` lines selects the smallest.
 Equal stretches select the same, so every repeated run shares a fingerprint with its origin. The
@@ -18,7 +18,7 @@ from reelrank.llm.groups import Groups
 from reelrank.scratch import checkpoint
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int = 1) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``kept_text``, replacing columns of those names.
 
     A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier: in a
@@ -27,6 +27,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> Dat
     lines do not count, and go only from within ``min_lines`` lines that go. ``gram_lines`` is the
     length of a fingerprint; it changes the cost but not the result.
 
+    Boilerplate mostly comes as one or two lines, so by default every line is a fingerprint and
+    only its first copy stays. Raise ``min_lines`` for text whose single lines repeat by nature,
+    such as source code.
+
     A null or empty text has no lines and keeps an empty text. Long texts are read whole. A null id
     counts as the largest. Neither of two equal rows is earlier, so they get the same result. An
     empty table stays empty.

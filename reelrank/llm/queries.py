@@ -48,7 +48,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without runs of three or more lines that occurred earlier."""
+    """What is left of each document without the lines that occurred earlier."""
     return dedup_lines(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", "kept_text"
     )

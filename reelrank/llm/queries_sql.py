@@ -24,16 +24,9 @@ LINE_DEDUP = f"""
 WITH lines AS (
     SELECT doc_id, unnest(l) AS line, generate_subscripts(l, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS l FROM documents WHERE text <> '')),
-runs AS (
-    SELECT doc_id, place, list({_TRIMMED}) OVER three AS run, max(place) OVER three AS last_place
-    FROM lines WHERE {_TRIMMED} <> ''
-    WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
-repeats AS (
-    SELECT * FROM runs WHERE len(run) = 3
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
 removed AS (
-    SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS is_removed
-    FROM repeats)
+    SELECT doc_id, place, true AS is_removed FROM lines WHERE {_TRIMMED} <> ''
+    QUALIFY row_number() OVER (PARTITION BY {_TRIMMED} ORDER BY doc_id, place) > 1)
 SELECT doc_id, count(line) AS n_lines, count(is_removed) AS n_removed,
        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NULL), '')
            AS kept_text

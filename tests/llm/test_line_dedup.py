@@ -12,9 +12,22 @@ from tests.llm.corpora import by_id, documents, numbered, runs_python, sample_ro
 COLUMNS = "n_lines", "n_removed", "kept_text"
 
 
+def test_repeats_of_one_or_two_lines_go(spark):
+    rows = [(1, "a\nb\nmenu"), (2, "x\n menu\r\n\ny"), (3, "menu"), (4, "a\nb"), (5, "q\nr\nq")]
+    result = dedup_lines(documents(spark, rows))
+    assert by_id(result, *COLUMNS) == {
+        1: (3, 0, "a\nb\nmenu"),
+        2: (4, 1, "x\n\ny"),
+        3: (1, 1, ""),
+        4: (2, 2, ""),
+        5: (3, 1, "q\nr"),
+    }
+    assert not runs_python(result)
+
+
 def test_only_later_runs_of_three_go(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\n\n c\r\nd\n\ny"), (3, "a\nb\nz"), (4, "q\nq\nq\nq\nq")]
-    result = dedup_lines(documents(spark, rows))
+    result = dedup_lines(documents(spark, rows), min_lines=3, gram_lines=2)
     assert by_id(result, *COLUMNS) == {
         1: (4, 0, "a\nb\nc\nd"),
         2: (7, 4, "x\n\ny"),
@@ -41,4 +54,4 @@ def test_winnowing_finds_every_repeated_run(spark, min_lines, gram_lines):
 
 def test_the_report(spark, medium_dir):
     rows = sample_rows(medium_dir, "documents", "doc_id", "text")
-    assert by_id(queries.line_dedup(spark, medium_dir), *COLUMNS) == without_repeated_lines(rows, 3)
+    assert by_id(queries.line_dedup(spark, medium_dir), *COLUMNS) == without_repeated_lines(rows, 1)

@@ -68,6 +68,13 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, folder, name):
     assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)) == rows_of(docs)
 
 
+def test_one_line_boilerplate_stays_only_where_it_first_stands(spark, folder):
+    texts = {1: "one\nmenu", 2: "menu\ntwo", 3: "menu"}
+    docs = frame(spark, DOCUMENTS, [(i, t, "xx", None, len(t)) for i, t in texts.items()])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    assert rows_of(kept.select("doc_id", "text", "n_chars")) == [(1, "one\nmenu", 8), (2, "two", 3)]
+
+
 def test_the_whole_run_packs_the_survivors(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert rows_of(packed.select("doc_id").distinct()) == [(None,), (1,), (5,), (7,), (10,)]
