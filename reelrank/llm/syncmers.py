@@ -27,8 +27,8 @@ class Syncmers:
     A unit is a match of the pattern ``unit``. Use ``CHARACTERS`` for scripts without spaces.
     """
 
-    k: int = 12
-    s: int = 3
+    k: int = 7
+    s: int = 2
     unit: str = WORDS
 
     def __post_init__(self) -> None:
@@ -40,7 +40,11 @@ class Syncmers:
 
         A tie with an inner s-mer counts as lying at the edge. Syncmers overlap, so they cover all
         but a few units at each end of a text. Those are hashed into one more anchor per end, so
-        that no edit goes unnoticed. A text too short for any syncmer has an anchor per unit.
+        that no edit goes unnoticed.
+
+        Half of a text of under ``2 * (2k - s - 1)`` units may hold no syncmer. Such a text keeps
+        its syncmers, which match texts of any length, and has an anchor per unit in place of the
+        two ends. So two texts always share an anchor if they share half of the longer in a row.
         """
         units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.unit), 0)
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), self._anchors_of_units)
@@ -54,7 +58,8 @@ class Syncmers:
             return F.filter(indexes(F.size(units) - self.k + 1), is_closed)
 
         def end(start: Column, stop: Column) -> Column:
-            anchor = _anchor([F.slice(units, start + 1, stop - start)], start)
+            # The mark keeps an end of one unit from matching that unit in any short text.
+            anchor = _anchor([F.slice(units, start + 1, stop - start), F.lit("end")], start)
             return F.array_repeat(anchor, (stop > start).cast("int"))
 
         def describe(positions: Column) -> Column:
@@ -62,7 +67,11 @@ class Syncmers:
             first, last = F.array_min(positions), F.array_max(positions) + self.k
             covering = F.concat(end(F.lit(0), first), chosen, end(last, F.size(units)))
             each_unit = F.transform(units, lambda unit, at: _anchor([unit], at))
-            return F.when(F.size(positions) > 0, covering).otherwise(each_unit)
+            dense = F.array_sort(
+                F.concat(chosen, each_unit), lambda a, b: a["position"] - b["position"]
+            )
+            is_short = F.size(units) < 2 * (2 * self.k - self.s - 1)
+            return F.when(is_short, dense).otherwise(covering)
 
         return let(let(gram_hashes(units, self.s), closed_positions), describe)
 

@@ -34,10 +34,11 @@ def closed_syncmers(text: str | None, k: int, s: int) -> list[dict]:
 def all_anchors(text: str | None, k: int, s: int) -> list[dict]:
     units = [spark_hash([word]) for word in utf8(text).split()]
     anchors = closed_syncmers(text, k, s)
-    spans = list(pairwise(range(len(units) + 1)))
-    if anchors:
+    spans, mark = list(pairwise(range(len(units) + 1))), []
+    if len(units) >= 2 * (2 * k - s - 1):
         spans = [(0, anchors[0]["position"]), (anchors[-1]["position"] + k, len(units))]
-    anchors += [{"hash": spark_hash(units[a:b]), "position": a} for a, b in spans if a < b]
+        mark = [b"end"]
+    anchors += [{"hash": spark_hash(units[a:b] + mark), "position": a} for a, b in spans if a < b]
     return sorted(anchors, key=lambda anchor: anchor["position"])
 
 
@@ -48,7 +49,7 @@ def compare(spark, pairs, syncmers=Syncmers()):
     return [tuple(row) for row in anchors.select(likeness(*both), alignment(*both)).collect()]
 
 
-@pytest.mark.parametrize(("k", "s"), [(12, 3), (2, 1), (9, 4)])
+@pytest.mark.parametrize(("k", "s"), [(7, 2), (12, 3), (2, 1), (9, 4)])
 def test_anchors_are_the_closed_syncmers(spark, k, s):
     rows = numbered(awkward_texts())
     result = fingerprint_documents(documents(spark, rows), Syncmers(k, s))
@@ -70,13 +71,28 @@ def test_a_moved_passage_is_lined_up(spark):
 
     same, moved, unrelated, blank = compare(spark, pairs)
 
-    first = closed_syncmers(text, 12, 3)[0]["position"]
-    count = sum(anchor["position"] >= first for anchor in all_anchors(text, 12, 3))
-    assert same == (1.0, (len(all_anchors(text, 12, 3)), 0))
+    first = closed_syncmers(text, 7, 2)[0]["position"]
+    count = sum(anchor["position"] >= first for anchor in all_anchors(text, 7, 2))
+    assert same == (1.0, (len(all_anchors(text, 7, 2)), 0))
     assert 0.85 < moved[0] < 1 and moved[1] == (count, 37)
     assert (unrelated, blank) == ((0.0, None), (1.0, None))
 
 
+def test_texts_of_any_length_match_if_they_share_half(spark):
+    rng, pairs = random.Random(1), []
+    for count in [*range(2, 60)] * 10:
+        shared, rest = prose(rng, count - count // 2), count // 2
+        pairs.append((f"{shared} {prose(rng, rest)}", f"{prose(rng, rest - 1)} {shared}"))
+    assert all(similar > 0 for similar, _ in compare(spark, pairs))
+
+
+def test_eleven_words_are_found_within_a_long_text(spark):
+    rng = random.Random(2)
+    passages = [prose(rng, 11) for _ in range(200)]
+    pairs = [(passage, f"{prose(rng, 50)} {passage} {prose(rng, 50)}") for passage in passages]
+    assert all(found and found["shift"] == 50 for _, found in compare(spark, pairs))
+
+
 def test_characters_serve_scripts_without_spaces(spark):
     text = "".join(chr(0x4E00 + number * 7 % 500) for number in range(300))
     ((similar, lined_up),) = compare(spark, [(text, text[10:])], Syncmers(unit=CHARACTERS))
