@@ -20,6 +20,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from reelrank.literals import literal_rows
+from reelrank.sources.csv_records import read_records
+
 # Spark's defaults escape quotes with a backslash, swallow NUL characters and trim on writing.
 _DIALECT = {
     "header": "true",
@@ -43,8 +46,8 @@ def read_csv(
     types are widened to those in ``at_least``, so that a table's types do not hinge on how large
     today's numbers are, and text that looks like numbers stays text.
 
-    Files are read line by line, so even one huge file is read in parallel. Only a file that has a
-    line break inside a field must go to a single task.
+    Files are read line by line, so even one huge file is read in parallel. So is a file that has
+    line breaks inside fields, at the cost of two shuffles that join its lines into records.
     """
     declared = {f.name: f.dataType for f in StructType.fromDDL(schema or at_least or "struct<>")}
     files = _Files(spark, path)
@@ -65,6 +68,13 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
 
 
+def _parse(reader: DataFrameReader, records: DataFrame) -> DataFrame:
+    """Parse a column of records within the JVM. Unlike ``from_csv``, a reader can infer types."""
+    spark = records.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(reader._jreader.csv(getattr(records._jdf, "as")(strings)), spark)
+
+
 class _Files:
     """The files of a path, sorted by a parallel pass into those with and without open quotes."""
 
@@ -73,23 +83,52 @@ class _Files:
         self.path = path
 
     @cached_property
-    def _by_line_and_whole(self) -> tuple[list[str], list[str]]:
+    def _by_line_and_rejoined(self) -> tuple[list[str], list[str]]:
         lines, text = self.spark.read.text(self.path), F.col("value")
         quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
         unclosed = lines.where(text.contains('"') & (quotes % 2 == 1)).select(F.input_file_name())
-        whole = {_uri(file) for (file,) in unclosed.distinct().collect()}
-        by_line = set(map(_uri, lines.inputFiles())) - whole if whole else [self.path]
-        return sorted(by_line), sorted(whole)
+        rejoined = {_uri(file) for (file,) in unclosed.distinct().collect()}
+        by_line = set(map(_uri, lines.inputFiles())) - rejoined if rejoined else [self.path]
+        return sorted(by_line), sorted(rejoined)
 
-    def parts(self, **options) -> Iterator[DataFrame]:
-        for paths, is_whole in zip(self._by_line_and_whole, (False, True)):
-            if paths:
-                yield _reader(self.spark).csv(paths, multiLine=is_whole, **options)
+    @cached_property
+    def _headers_and_records(self) -> tuple[list[list[str]], DataFrame]:
+        """Of the files with open quotes: their distinct headers, and all other records."""
+        records = read_records(self.spark, self._by_line_and_rejoined[1])
+        firsts = records.groupBy("file").agg(
+            F.min("number").alias("number"), F.min_by("text", "number").alias("header")
+        )
+        rows = [row.asDict() for row in firsts.collect()]
+        firsts = literal_rows(self.spark, firsts.schema.toDDL(), rows)
+        headers = [
+            _parse(_reader(self.spark), literal_rows(self.spark, "text string", [{"text": text}]))
+            for text in sorted({row["header"] for row in rows})
+        ]
+        others = records.join(F.broadcast(firsts), ["file", "number"], "left_anti")
+        return [header.columns for header in headers], others.select("text")
+
+    def parts(self, schema: StructType | None = None) -> Iterator[DataFrame]:
+        """The rows of each kind of file. Without a ``schema``, each has its own inferred types."""
+        by_line, rejoined = self._by_line_and_rejoined
+        if by_line:
+            yield _reader(self.spark).csv(by_line, schema, inferSchema=not schema)
+        if rejoined:
+            yield self._rejoined(schema)
+
+    def _rejoined(self, schema: StructType | None) -> DataFrame:
+        headers, records = self._headers_and_records
+        names = schema.names if schema else headers[0]
+        if len({tuple(map(str.lower, header)) for header in (names, *headers)}) > 1:
+            raise ValueError(f"the files of {self.path} have different headers")
+        if not schema and records.isEmpty():
+            schema = StructType([StructField(name, StringType()) for name in names])
+        reader = _reader(self.spark).options(header=False, inferSchema=not schema)
+        return _parse(reader.schema(schema) if schema else reader, records).toDF(*names)
 
     def inferred_types(self) -> dict[str, DataType | None]:
         """The type of each column; ``None`` if it has no value, which Spark would call text."""
         types = {}
-        for part in self.parts(inferSchema=True):
+        for part in self.parts():
             for index, field in enumerate(part.schema):
                 is_text = isinstance(field.dataType, StringType)
                 is_void = is_text and part.where(part[index].isNotNull()).isEmpty()

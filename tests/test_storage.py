@@ -143,7 +143,7 @@ def test_csv_types_are_inferred_and_headers_renamed(spark, tmp_path, line_end):
     assert_same_table(loaded, arrow_table(schema, expected))
 
 
-def test_only_a_file_with_line_breaks_in_its_fields_is_read_by_one_task(spark, tmp_path):
+def test_files_with_and_without_line_breaks_in_fields_are_read_together(spark, tmp_path):
     (tmp_path / "large [1].csv").write_text("movieId,title,genres\n" + '1,"a ""b""",\n' * 20_000)
     (tmp_path / "small 100%.csv").write_text(f'movieId,title,genres\n{2**40},"two\nlines",007\n')
 
@@ -155,6 +155,32 @@ def test_only_a_file_with_line_breaks_in_its_fields_is_read_by_one_task(spark, t
     assert counts == [(1, 'a "b"', None, 20_000), (2**40, "two\nlines", "007", 1)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(
+    spark, tmp_path, tiny_limits, line_end
+):
+    # Made up for the test: a stray quote, text like a record, and a field that spans splits.
+    titles = ["two\nlines", '12" single', 'a "b"\r\n\n7,c,d\r', "\n", "plain", ',\n",'] * 500
+    titles[1000] = "long\n" * 4000
+    fields = [t if t == '12" single' else '"' + t.replace('"', '""') + '"' for t in titles]
+    lines = ["", "movieId,title,genres", *(f"{n},{field},x" for n, field in enumerate(fields))]
+    (tmp_path / "in.csv").write_bytes(line_end.join(lines).encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = read_csv(spark, str(tmp_path / "in.csv"))
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 5
+
+    expected = [(n, title, "x") for n, title in enumerate(titles)]
+    assert_same_table(loaded, arrow_table("movie_id int, title string, genres string", expected))
+
+
+def test_files_with_line_breaks_in_fields_must_agree_on_the_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('title,genres\n"two\nlines",x\n')
+    (tmp_path / "b.csv").write_text('genres,title\nx,"two\nlines"\n')
+    with pytest.raises(ValueError, match="headers"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_csv_schema_is_matched_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_text("movieId,note,userId\n2,007,1\n")
     path, schema = str(tmp_path / "in.csv"), "user_id bigint, movie_id bigint"
