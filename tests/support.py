@@ -88,6 +88,24 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in columns]), key=_sort_key)
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows all shuffles of a query wrote, once it has been collected."""
+    written = (node.metrics().apply("shuffleRecordsWritten") for node in shuffles(collected))
+    return sum(metric.value() for metric in written)
+
+
+def shuffles(collected: DataFrame) -> Iterator:
+    """The exchanges in the plan that ran."""
+    nodes = [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            yield node
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows; order is ignored and doubles may differ in last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.model import FactorModel, Shape
 from reelrank.operators import serving
 from reelrank.operators.signatures import Input, Signature, check_signatures
@@ -13,7 +14,7 @@ from reelrank.operators.versions import MODEL_NAME, PRODUCTION
 from reelrank.plans import serving as jobs
 from reelrank.sources.model_store import ModelStore
 from tests.awkward import START
-from tests.support import add_file, frame, rows_of
+from tests.support import TINY_LIMITS, add_file, frame, rows_of, settings, shuffled_rows
 
 CANDIDATES = "user_id bigint, movie_ids array<bigint>"
 NARROW = Signature((Input("userId", "integer"), Input("rating", "double")))
@@ -100,6 +101,22 @@ def test_bodies_are_read_once_when_the_vectors_are_too_large_to_broadcast(spark,
     assert reads.value == 50
 
 
+def test_records_are_not_shuffled_to_users_too_many_to_broadcast(spark):
+    asked = [(user, movie) for user in (1, None, 7, 1) for movie in range(25)]
+    body = json.dumps({"dataframe_records": [{"userId": u, "movieId": m} for u, m in asked]})
+    bodies = ["ping", '{"dataframe_records": []}', *[body] * 20]
+    requests = frame(spark, "request_id int, body string", list(enumerate(bodies)))
+    model = echo_model(spark)
+
+    with settings(spark, {**TINY_LIMITS, limits.BROADCAST_BYTES: "10000"}):
+        answers = serving.score_requests(requests, model.with_users(model.users, 1000))
+        rows = sorted(map(tuple, answers.collect()))
+
+    slots = [float(m) if u == 1 and 0 < m < 20 and m != 2 else None for u, m in asked]
+    assert rows == [(0, None, 0), (1, [], 0), *((n, slots, 36) for n in range(2, 22))]
+    assert 0 < shuffled_rows(answers) < 20 * len(asked) / 5
+
+
 def test_each_version_judges_requests_by_its_own_signature(spark):
     records = [
         '{"userId": "7", "movieId": 1, "rating": 1e2}',
