@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot, rounded_score
+from reelrank.limits import Limits, pieces, sorting_partitions
 from reelrank.model import FactorModel
 from reelrank.operators.evaluation import LIKED_RATINGS
 from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.neighbours import unit_vectors
 from reelrank.operators.ordering import first_per_key
+from reelrank.operators.tiles import block_of
+from reelrank.scratch import checkpoint_counted
 
 
 def explain(lists: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Add to each list entry the ``liked_id`` and ``similarity`` of the user's closest favourite.
 
     Both are null if the user has liked no movie that has a vector. Lists are short, so the work
-    is linear in the number of liked movies.
+    is linear in the number of liked movies. These are dealt out by the number of comparisons that
+    they will become, so that a task sorts a bounded number.
     """
     entries = Lookup.measure(lists)
     units = Lookup.measure(unit_vectors(model.movies, "movie_id"))
     liked = ratings.where(F.col("rating").between(*LIKED_RATINGS))
-    options = liked.select("user_id", F.col("movie_id").alias("liked_id")).distinct()
-    options = join_lookup(options, entries, "user_id")
+    options, liked_count = checkpoint_counted(
+        liked.select("user_id", F.col("movie_id").alias("liked_id")).distinct()
+    )
+    spark, keys = ratings.sparkSession, ["user_id"]
+    longest = entries.rows.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    blocks = pieces(units.row_count, Limits.of(spark).hot_key_rows)
+    if blocks > 1 and entries.can_be_broadcast():
+        # Only a join that shuffles spreads a hot user by itself.
+        keys.append(block_of("liked_id", blocks))
+    dealt = options.repartition(sorting_partitions(spark, liked_count * longest), *keys)
+    options = join_lookup(dealt, entries, "user_id", key_source=options)
     for name in ("liked", "movie"):
         options = join_lookup(options, units.renamed(f"{name}_id", f"{name}_unit"), f"{name}_id")
     similarity = rounded_score(dot("liked_unit", "movie_unit", model.shape.rank))
