@@ -51,7 +51,10 @@ _BEST = pa.schema(
 )
 _PACKED = np.dtype("<u4")
 _SHARDS_PER_SUM = 32
+_BASKETS_AT_ONCE = 1024
 _VALUES_PER_PAIR = 8
+# A count is packed with its slot, and copied into a growing Arrow buffer and from there to Spark.
+_VALUES_PER_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ def _overlaps_per_shard(
     A stripe is a block, or a part of one if that is needed to fit in memory or to use every core.
     """
     blocks = directory.blocks
-    for_memory = pieces(directory.counts_per_block, limits.task_values)
+    for_memory = pieces(directory.counts_per_block * _VALUES_PER_COUNT, limits.task_values)
     stripes = blocks * pieces(max(for_memory, pieces(limits.cores, shards * blocks)), blocks)
     stripe = F.explode(F.sequence(F.col("block"), F.lit(stripes - 1), F.lit(blocks)))
     in_stripe = F.filter("others", lambda movie_id: block_of(movie_id, stripes) == F.col("stripe"))
@@ -145,7 +148,7 @@ def _best_per_block(
         return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST).combine_chunks()
 
     counts_per_sum = directory.counts_per_block * min(shards, _SHARDS_PER_SUM)
-    groups = max(limits.cores, pieces(counts_per_sum, limits.task_values))
+    groups = max(limits.cores, pieces(counts_per_sum * _VALUES_PER_COUNT, limits.task_values))
     group = block_of("movie_id", groups).alias("group")
     while shards > _SHARDS_PER_SUM:
         coarser = overlaps.withColumn("shard", (F.col("shard") / _SHARDS_PER_SUM).cast("int"))
@@ -156,14 +159,16 @@ def _best_per_block(
 
 def _count_overlaps(baskets: pa.Table, block: pa.Table) -> pa.Table:
     """For each subject movie, how often each movie of the block is in its raters' baskets."""
-    others = with_items(baskets, "others")
     if not baskets.num_rows or not block.num_rows:
         return _OVERLAPS.empty_table()
     block_ids = flattened(block["movies"])[0].field("movie_id").to_numpy()
-    other_ids, lengths = flattened(others["others"])
-    slots = np.searchsorted(block_ids, other_ids.to_numpy()).astype(_PACKED).tobytes()
-    spans = pairwise([0, *(np.cumsum(lengths) * _PACKED.itemsize).tolist()])
-    basket_of = {user: slots[a:b] for user, (a, b) in zip(others["user_id"].to_numpy(), spans)}
+    basket_of = {}
+    for batch in baskets.to_batches(_BASKETS_AT_ONCE):
+        others = with_items(batch, "others")
+        other_ids, lengths = flattened(others["others"])
+        slots = np.searchsorted(block_ids, other_ids.to_numpy()).astype(_PACKED).tobytes()
+        spans = pairwise([0, *(np.cumsum(lengths) * _PACKED.itemsize).tolist()])
+        basket_of.update(zip(others["user_id"].to_numpy(), (slots[a:b] for a, b in spans)))
     subject_ids, lengths = flattened(baskets["subjects"])
     own_baskets = [basket_of.get(user, b"") for user in baskets["user_id"].to_numpy()]
     basket_per_subject = np.repeat(np.array(own_baskets, dtype=object), lengths)
