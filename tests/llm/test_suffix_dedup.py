@@ -89,6 +89,19 @@ def test_a_passage_that_is_everywhere_is_split_without_loss(spark, any_limits):
     assert results(result) == without_repeated_bytes(rows, 48)
 
 
+@pytest.mark.parametrize(("size", "removed"), [(399, 0), (400, 400)])
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, size, removed):
+    # A made-up passage of 80 words, between bytes that differ in each text.
+    passage = "".join(f"é{number:02} " for number in range(80)).encode()[:size].decode()
+    rows = [(1, f"({passage})"), (2, f"[{passage}]")]
+    rest, spans = ("", 1) if removed else (passage, 0)
+
+    assert results(dedup_by_suffix_array(documents(spark, rows))) == {
+        1: (size + 2, removed, spans, f"({rest})".encode()),
+        2: (size + 2, removed, spans, f"[{rest}]".encode()),
+    }
+
+
 def test_the_report(spark, medium_dir):
     wanted = without_repeated_bytes(sample_rows(medium_dir, "documents", "doc_id", "text"), 400)
     report = queries.suffix_array_dedup(spark, medium_dir)
