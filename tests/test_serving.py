@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.model import FactorModel, Shape
 from reelrank.operators import serving
+from reelrank.operators.recommend import top_n_per_user
 from reelrank.operators.signatures import Input, Signature, check_signatures
 from reelrank.operators.versions import MODEL_NAME, PRODUCTION
 from reelrank.plans import serving as jobs
@@ -69,6 +71,59 @@ def test_failed_calls_are_reported_and_shift_no_prediction(spark, caplog):
     assert "4 of 6 calls failed" in caplog.text
 
 
+@pytest.mark.parametrize(("user_count", "rows_per_user"), [(40, 1), (10**7, 22)])
+def test_calls_stay_in_their_users_partition(spark, monkeypatch, user_count, rows_per_user):
+    store, stored = serving.checkpoint_measured, []
+
+    def recorded(rows, **metrics):
+        stored.append(rows)
+        return store(rows, **metrics)
+
+    monkeypatch.setattr(serving, "checkpoint_measured", recorded)
+    users = frame(spark, "user_id bigint, features array<float>", [(u, [1.0]) for u in range(40)])
+    endpoint = serving.model_endpoint(echo_model(spark).with_users(users, user_count))
+    candidates = frame(spark, CANDIDATES, [(user, list(range(20))) for user in range(40)])
+
+    served = serving.score_through_endpoint(candidates, endpoint, batch_size=2)
+
+    calls, best = stored[-1], top_n_per_user(served.predictions, n=1)
+    assert [call.outcome for call in calls.collect()] == ["ok"] * 400
+    assert shuffled_rows(calls) <= 40 * rows_per_user
+    assert sorted(map(tuple, best.collect())) == [(user, 1, 19, 19.0) for user in range(40)]
+    assert shuffled_rows(best) == 40
+
+
+def test_more_records_are_served_in_more_partitions(spark):
+    endpoint = serving.model_endpoint(echo_model(spark))
+    candidates = frame(spark, CANDIDATES, [(user, list(range(100))) for user in range(100)])
+
+    with settings(spark, {limits.TASK_VALUES: "8000"}):
+        served = serving.score_through_endpoint(candidates, endpoint)
+
+    assert 100 * 100 / served.predictions.rdd.getNumPartitions() <= 500
+
+
+@pytest.mark.parametrize("repeats_shard", [True, False])
+def test_odd_candidates_are_served_in_place(spark, any_limits, repeats_shard):
+    def endpoint(requests):
+        model = echo_model(spark)
+        responses = serving.model_endpoint(model.with_users(model.users, 1000))(requests)
+        return responses if repeats_shard else responses.select("request_id", "http_status", "body")
+
+    lists = [(1, [3, 3, 2, 4]), (None, [3]), (5, []), (6, None), (7, [3]), (7, [3]), (8, [3, None])]
+    served = serving.score_through_endpoint(frame(spark, CANDIDATES, lists), endpoint, batch_size=3)
+    unasked = serving.score_through_endpoint(frame(spark, CANDIDATES, []), endpoint)
+
+    assert rows_of(served.predictions) == [(1, 2, None), (1, 3, 3.0), (1, 3, 3.0), (1, 4, 4.0)]
+    assert rows_of(served.failures) == [
+        (None, 1, "failed"),
+        (7, 1, "wrong_length"),
+        (7, 1, "wrong_length"),
+        (8, 1, "wrong_length"),
+    ]
+    assert rows_of(unasked.predictions) == rows_of(unasked.failures) == []
+
+
 def test_the_serving_job_stores_its_failed_calls(spark, awkward_dir, warehouse, monkeypatch):
     endpoint = serving.model_endpoint
 
