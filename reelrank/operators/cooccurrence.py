co_rated_movies: count each pair of movie blocks once

Symptom: Counting audience overlaps shuffled over ten times what it read.
Evidence: On 0.06 GB it wrote and read 676 MB of shuffle: 276 MB to copy every user's whole basket of 64-bit ids to each stripe, and 351 MB of partial counts that held both directions of every pair.
Fix: Tile by unordered pairs of movie blocks, send a tile only those two blocks' baskets as small slot numbers, and rank its counts both ways. A task then covers more users, and counts are shuffled only if there is more than one shard.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 883 -> 687 s, shuffle 6.86 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 105 -> 76 MB; at 6 GB of input CPU 3884 -> 3030 s, shuffle 41.81 -> 13.36 GB, spill 13.67 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 1141 -> 671 MB; with hot keys, at 1 GB of input CPU 746 -> 648 s, shuffle 4.93 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 109 -> 84 MB.

@@ -1,23 +1,26 @@
 """Movies with overlapping audiences, counted exactly.
 
 A self-join on the user would turn a user with ``d`` movies into ``d * d`` rows. Instead, users are
-hashed into shards and movies into blocks, and the overlap counts of one movie with a whole block
-travel as one packed vector. Vectors are added up across shards, a few at a time, and only the best
-entries of each become rows. No user or movie is capped, sampled or held by a single task.
+hashed into shards and movies into blocks, and a task counts one shard's overlaps for one pair of
+blocks. Overlap is symmetric, so each pair is counted once and ranked in both directions. If there
+are several shards, the counts of one movie with a whole block travel as one packed vector and are
+added up a few at a time. Only the best entries become rows. No user or movie is capped or sampled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.limits import Limits, pieces
+from reelrank.operators.joins import Lookup, join_lookup
 from reelrank.operators.ordering import top_n
 from reelrank.operators.tiles import (
     best_per_row,
@@ -29,14 +32,13 @@ from reelrank.operators.tiles import (
     map_tiles,
     with_items,
 )
-from reelrank.scratch import checkpoint, checkpoint_measured
+from reelrank.scratch import checkpoint_counted, checkpoint_measured
 
 _OVERLAPS = pa.schema(
     {
-        "movie_id": pa.int64(),
-        "block": pa.int32(),
+        "slot": pa.int32(),
+        "block_pair": pa.int32(),
         "shard": pa.int32(),
-        "audience": pa.int64(),
         "counts": pa.binary(),
     }
 )
@@ -51,11 +53,16 @@ _BEST = pa.schema(
 )
 _PACKED = np.dtype("<u4")
 _SHARDS_PER_SUM = 32
-_BASKETS_AT_ONCE = 1024
+_MOVIES_AT_ONCE = 128
 _VALUES_PER_PAIR = 8
+# However few movies it has, a basket is a row that is sorted, copied and looked up by its user.
+_VALUES_PER_BASKET = 64
 # A count is packed with its slot, and copied into a growing Arrow buffer and from there to Spark.
 _VALUES_PER_COUNT = 4
 
+# A movie of the lower block of a pair by its slot, and its overlap with each slot of the higher.
+_Vector = tuple[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Directory:
@@ -65,13 +72,18 @@ class _Directory:
     blocks: int
     movie_count: int
     pair_count: int
+    basket_count: int
 
     @classmethod
-    def of(cls, baskets: DataFrame, blocks: int) -> _Directory:
-        rows, size = checkpoint_measured(
-            baskets.select("block", F.explode("others").alias("movie_id"))
-            .groupBy("block", "movie_id")
+    def of(cls, baskets: DataFrame, count: int, slots: DataFrame, blocks: int) -> _Directory:
+        audiences = (
+            baskets.select("block", F.explode("slots").alias("slot"))
+            .groupBy("block", "slot")
             .agg(F.count("*").alias("audience"))
+        )
+        rows, size = checkpoint_measured(
+            slots.join(audiences.hint("shuffle_hash"), ["block", "slot"], "left")
+            .fillna({"audience": 0})
             .groupBy("block")
             .agg(
                 F.sort_array(F.collect_list(F.struct("movie_id", "audience"))).alias("movies"),
@@ -80,18 +92,35 @@ class _Directory:
             movies=F.sum(F.size("movies")),
             pairs=F.sum("pairs"),
         )
-        return cls(rows, blocks, size["movies"] or 0, size["pairs"] or 0)
+        return cls(rows, blocks, size["movies"] or 0, size["pairs"] or 0, basket_count=count)
+
+    @property
+    def block_pairs(self) -> int:
+        """How many pairs of blocks there are, including each block with itself."""
+        return self.blocks * (self.blocks + 1) // 2
 
     @property
-    def counts_per_block(self) -> int:
-        """How many overlap counts all movies together can have with one block."""
-        return self.movie_count * pieces(self.movie_count, self.blocks)
+    def counts_per_pair(self) -> int:
+        """How many overlap counts one pair of blocks can have."""
+        return pieces(self.movie_count, self.blocks) ** 2
+
+    def shards(self, limits: Limits) -> int:
+        """Enough for the baskets of two blocks to fit in a task."""
+        values = max(self.pair_count * _VALUES_PER_PAIR, self.basket_count * _VALUES_PER_BASKET)
+        return pieces(values * min(2, self.blocks), limits.task_values * self.blocks)
+
+    def copy_per_pair(self, rows: DataFrame, key: str) -> DataFrame:
+        """Copy each row for every ``block_pair`` that its ``block`` forms with a ``partner``."""
+        low, high = F.least("block", "partner"), F.greatest("block", "partner")
+        number = (high * (high + 1) / 2 + low).cast("int")
+        return copy_per_block(rows, "partner", self.blocks, key).withColumn("block_pair", number)
 
     def tiled_with(self, rows: DataFrame, groups: int) -> list[DataFrame]:
-        """Make each ``group`` of rows about one ``block`` a tile, and send it that block's row."""
-        tile = F.col("group") * self.blocks + F.col("block")
-        sides = rows, copy_per_block(self.rows, "group", groups, "block")
-        return [by_tile(side.withColumn("tile", tile), groups * self.blocks) for side in sides]
+        """Make each ``group`` of rows about one ``block_pair`` a tile, and send it both blocks."""
+        tile = F.col("group") * self.block_pairs + F.col("block_pair")
+        listed = copy_per_block(self.copy_per_pair(self.rows, "block"), "group", groups, "block")
+        sides = (side.withColumn("tile", tile) for side in (rows, listed))
+        return [by_tile(side, groups * self.block_pairs) for side in sides]
 
 
 def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -101,42 +130,89 @@ def co_rated_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     """
     limits = Limits.of(ratings.sparkSession)
     pairs = ratings.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
-    blocks = pieces(pairs.select("movie_id").distinct().count(), limits.block_size)
-    baskets = checkpoint(
-        pairs.dropna()
-        .groupBy("user_id", block_of("movie_id", blocks).alias("block"))
-        .agg(F.collect_set("movie_id").alias("others"))
+    movies, movie_count = checkpoint_counted(pairs.dropna().select("movie_id").distinct())
+    # Half of a task is left for the counts of its two blocks, the other half for their baskets.
+    fitting = isqrt(pieces(limits.task_values, 2 * _VALUES_PER_COUNT))
+    blocks = pieces(movie_count, min(limits.block_size, fitting))
+    slots = _slots(movies, blocks)
+    sets_per_user = pieces(movie_count, limits.block_size)
+    baskets, basket_count = checkpoint_counted(_baskets(pairs, slots, blocks, sets_per_user))
+    directory = _Directory.of(baskets, basket_count, slots.rows, blocks)
+    shards = directory.shards(limits)
+    if shards == 1:
+        best = _best_of_only_shard(baskets, directory, n)
+    else:
+        overlaps = _overlaps_per_shard(baskets, directory, shards)
+        best = _best_per_block(overlaps, directory, shards, limits, n)
+    if blocks == 1:
+        return best
+    # A tile gives at most ``n`` rows per movie, so sorting them before the shuffle would drop none.
+    return top_n(best.repartition("movie_id"), ["movie_id"], [F.desc("similarity"), "other_id"], n)
+
+
+def _slots(movies: DataFrame, blocks: int) -> Lookup:
+    """Each movie's ``block``, its ``slot`` there in the order of ids, and its overall ``number``.
+
+    These stand for the movie in every shuffle, and usually take a quarter of the room of its id.
+    """
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    rows, size = checkpoint_measured(
+        movies.withColumn("block", block_of("movie_id", blocks))
+        .withColumn("slot", slot)
+        .withColumn("number", F.col("slot") * blocks + F.col("block")),
+        movies=F.count("*"),
+        wide=F.count_if(F.col("number").try_cast("smallint").isNull()),
     )
-    directory = _Directory.of(baskets, blocks)
-    shards = pieces(directory.pair_count * _VALUES_PER_PAIR, limits.task_values * blocks)
-    overlaps = _overlaps_per_shard(baskets, directory, shards, limits)
-    best = _best_per_block(overlaps, directory, shards, limits, n)
-    return best if blocks == 1 else top_n(best, ["movie_id"], [F.desc("similarity"), "other_id"], n)
+    narrowest = F.col("number").cast("int" if size["wide"] else "smallint")
+    return Lookup.counted(rows.withColumn("number", narrowest), size["movies"], 3)
 
 
-def _overlaps_per_shard(
-    baskets: DataFrame, directory: _Directory, shards: int, limits: Limits
-) -> DataFrame:
-    """A task gets a shard's ``subjects`` in one stripe of movies and its ``others`` in one block.
+def _baskets(pairs: DataFrame, slots: Lookup, blocks: int, sets_per_user: int) -> DataFrame:
+    """``user_id, block, slots``: the distinct movies that a user has rated in a block.
 
-    A stripe is a block, or a part of one if that is needed to fit in memory or to use every core.
+    A few large sets are cheaper to build and shuffle than one per block, so they are cut up after.
     """
-    blocks = directory.blocks
-    for_memory = pieces(directory.counts_per_block * _VALUES_PER_COUNT, limits.task_values)
-    stripes = blocks * pieces(max(for_memory, pieces(limits.cores, shards * blocks)), blocks)
-    stripe = F.explode(F.sequence(F.col("block"), F.lit(stripes - 1), F.lit(blocks)))
-    in_stripe = F.filter("others", lambda movie_id: block_of(movie_id, stripes) == F.col("stripe"))
-    subjects = baskets.withColumn("stripe", stripe).select(
-        "user_id", "stripe", (F.col("others") if stripes == blocks else in_stripe).alias("subjects")
-    )
-    others = copy_per_block(baskets, "stripe", stripes, "user_id")
-    dealt = (
-        copy_per_block(subjects, "block", blocks, "user_id")
-        .unionByName(others, allowMissingColumns=True)
-        .withColumn("shard", block_of("user_id", shards))
-        .withColumn("group", F.col("shard") * stripes + F.col("stripe"))
+    slot_type = slots.rows.schema["number"].dataType
+    touched = F.array_distinct(F.transform("numbers", lambda number: number % blocks))
+    in_block = F.filter("numbers", lambda number: number % blocks == F.col("block"))
+    return (
+        join_lookup(pairs.dropna(), slots, "movie_id")
+        .groupBy("user_id", F.col("block") % sets_per_user)
+        .agg(F.collect_set("number").alias("numbers"))
+        .withColumn("block", F.explode(touched))
+        .withColumn("slots", F.transform(in_block, lambda n: (n / blocks).cast(slot_type)))
+        .select("user_id", "block", "slots")
     )
-    return map_tiles(*directory.tiled_with(dealt, shards * stripes), _count_overlaps, _OVERLAPS)
+
+
+def _basket_tiles(baskets: DataFrame, directory: _Directory, shards: int) -> list[DataFrame]:
+    """A task gets a shard's ``subjects`` in the lower block and its ``others`` in the higher."""
+    sharded = baskets.withColumn("group", block_of("user_id", shards))
+    dealt, listed = directory.tiled_with(directory.copy_per_pair(sharded, "user_id"), shards)
+    block, partner, slots = F.col("block"), F.col("partner"), F.col("slots")
+    subjects = F.when(block <= partner, slots).alias("subjects")
+    others = F.when(block >= partner, slots).alias("others")
+    return [dealt.select("tile", "user_id", subjects, others), listed]
+
+
+def _best_of_only_shard(baskets: DataFrame, directory: _Directory, n: int) -> DataFrame:
+    """Counts over all users are complete, so they are ranked where they are made."""
+
+    def keep_best(baskets: pa.Table, blocks: pa.Table) -> pa.Table:
+        return _best_overlaps(_count_overlaps(baskets), blocks, n)
+
+    return map_tiles(*_basket_tiles(baskets, directory, 1), keep_best, _BEST)
+
+
+def _overlaps_per_shard(baskets: DataFrame, directory: _Directory, shards: int) -> DataFrame:
+    """Each shard's part of the counts."""
+
+    def count(baskets: pa.Table, origin: pa.Table) -> pa.Table:
+        return _pack(_count_overlaps(baskets), like=origin)
+
+    dealt, listed = _basket_tiles(baskets, directory, shards)
+    origins = listed.select("tile", "block_pair", F.col("group").alias("shard"))
+    return map_tiles(dealt, origins, count, _OVERLAPS)
 
 
 def _best_per_block(
@@ -144,83 +220,90 @@ def _best_per_block(
 ) -> DataFrame:
     """Add up the shards in a tree, for groups of movies small enough to fit in memory."""
 
-    def keep_best(vectors: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_overlaps(vectors, block, n), _BEST).combine_chunks()
+    def keep_best(vectors: pa.Table, blocks: pa.Table) -> pa.Table:
+        return _best_overlaps(_sums(vectors), blocks, n)
 
-    counts_per_sum = directory.counts_per_block * min(shards, _SHARDS_PER_SUM)
-    groups = max(limits.cores, pieces(counts_per_sum * _VALUES_PER_COUNT, limits.task_values))
-    group = block_of("movie_id", groups).alias("group")
+    counts_per_sum = directory.counts_per_pair * min(shards, _SHARDS_PER_SUM)
+    groups = pieces(counts_per_sum * _VALUES_PER_COUNT, limits.task_values)
+    group = block_of("slot", groups).alias("group")
     while shards > _SHARDS_PER_SUM:
         coarser = overlaps.withColumn("shard", (F.col("shard") / _SHARDS_PER_SUM).cast("int"))
-        overlaps = map_groups(coarser.groupBy(group, "block", "shard"), _add_shards, _OVERLAPS)
+        overlaps = map_groups(coarser.groupBy(group, "block_pair", "shard"), _add_shards, _OVERLAPS)
         shards = pieces(shards, _SHARDS_PER_SUM)
     return map_tiles(*directory.tiled_with(overlaps.select("*", group), groups), keep_best, _BEST)
 
 
-def _count_overlaps(baskets: pa.Table, block: pa.Table) -> pa.Table:
-    """For each subject movie, how often each movie of the block is in its raters' baskets."""
-    if not baskets.num_rows or not block.num_rows:
-        return _OVERLAPS.empty_table()
-    block_ids = flattened(block["movies"])[0].field("movie_id").to_numpy()
-    basket_of = {}
-    for batch in baskets.to_batches(_BASKETS_AT_ONCE):
-        others = with_items(batch, "others")
-        other_ids, lengths = flattened(others["others"])
-        slots = np.searchsorted(block_ids, other_ids.to_numpy()).astype(_PACKED).tobytes()
-        spans = pairwise([0, *(np.cumsum(lengths) * _PACKED.itemsize).tolist()])
-        basket_of.update(zip(others["user_id"].to_numpy(), (slots[a:b] for a, b in spans)))
-    subject_ids, lengths = flattened(baskets["subjects"])
-    own_baskets = [basket_of.get(user, b"") for user in baskets["user_id"].to_numpy()]
-    basket_per_subject = np.repeat(np.array(own_baskets, dtype=object), lengths)
-
-    def vectors() -> Iterator[tuple[int, int, np.ndarray]]:
-        for movie_id, raters in _runs(subject_ids.to_numpy()):
-            rated = np.frombuffer(b"".join(basket_per_subject[raters]), _PACKED)
-            yield movie_id, len(raters), np.bincount(rated)
-
-    return _pack(vectors(), like=baskets)
+def _count_overlaps(baskets: pa.Table) -> Iterator[_Vector]:
+    """For each subject movie, how often each of the others is in its raters' baskets."""
+    others = with_items(baskets.select(["user_id", "others"]), "others").combine_chunks()
+    subjects, lengths = flattened(baskets["subjects"])
+    own_baskets = pc.index_in(baskets["user_id"], others["user_id"]).fill_null(-1).to_numpy()
+    basket_per_subject = np.repeat(own_baskets, lengths)
+    for slot, raters in _runs(subjects.to_numpy()):
+        rows = basket_per_subject[raters]
+        rated, _ = flattened(others["others"].take(rows[rows >= 0]))
+        if len(rated):
+            yield slot, np.bincount(rated.to_numpy())
 
 
 def _add_shards(vectors: pa.Table) -> pa.Table:
     return _pack(_sums(vectors), like=vectors)
 
 
-def _best_overlaps(vectors: pa.Table, block: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
-    if not vectors.num_rows:
-        return
-    movies, _ = flattened(block["movies"])
-    block_ids, audiences = movies.field("movie_id").to_numpy(), movies.field("audience").to_numpy()
-    for movie_id, audience, counts in _sums(vectors):
-        slots = np.flatnonzero((counts > 0) & (block_ids[: len(counts)] != movie_id))
-        cosines = counts[slots] / np.sqrt(float(audience) * audiences[slots])
-        _, place, column, similarity = best_per_row(cosines[None, :], n)
-        best = slots[column]
-        columns = [np.full(len(best), movie_id), place, block_ids[best], counts[best], similarity]
+def _best_overlaps(vectors: Iterable[_Vector], blocks: pa.Table, n: int) -> pa.Table:
+    """The best of the given counts for the movies of both blocks."""
+    listed = [movies.values for movies in blocks.sort_by("block")["movies"]]
+    if not listed:
+        return _BEST.empty_table()
+    lower, higher = listed[0], listed[-1]
+    counts = np.zeros((len(lower), len(higher)), np.uint32)
+    for slot, vector in vectors:
+        counts[slot, : len(vector)] = vector
+    if lower is higher:
+        np.fill_diagonal(counts, 0)
+    best = list(_closest(counts, lower, higher, n))
+    if lower is not higher:
+        best.extend(_closest(counts.T, higher, lower, n))
+    return pa.Table.from_batches(best, _BEST).combine_chunks()
+
+
+def _closest(
+    counts: np.ndarray, movies: pa.StructArray, others: pa.StructArray, n: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``n`` best of each row of ``counts``, which has ``movies`` down and ``others`` across."""
+    movie_ids, audiences = (field.to_numpy() for field in movies.flatten())
+    other_ids, other_audiences = (field.to_numpy() for field in others.flatten())
+    counted = np.flatnonzero(counts.any(axis=1))
+    for slots in np.array_split(counted, pieces(len(counted), _MOVIES_AT_ONCE)):
+        shared = counts[slots]
+        cosines = shared / np.sqrt(np.outer(audiences[slots].astype(float), other_audiences))
+        row, place, column, similarity = best_per_row(np.where(shared, cosines, -np.inf), n)
+        columns = [movie_ids[slots[row]], place, other_ids[column], shared[row, column], similarity]
         yield pa.record_batch(columns, schema=_BEST)
 
 
 def _runs(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct id with the positions at which it occurs."""
-    order = np.argsort(ids)
+    order = np.argsort(ids, kind="stable")
     distinct, starts = np.unique(ids[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def _pack(vectors: Iterable[tuple[int, int, np.ndarray]], like: pa.Table) -> pa.Table:
-    """Rows for the block and shard of ``like``, each with its non-zero slots and their counts."""
-    origin = {name: like[name][0].as_py() for name in ("block", "shard")}
+def _pack(vectors: Iterable[_Vector], like: pa.Table) -> pa.Table:
+    """Rows for the blocks and shard of ``like``, each with its non-zero slots and their counts."""
+    origin = {name: like[name][0].as_py() for name in ("block_pair", "shard")}
     rows = []
-    for movie_id, audience, counts in vectors:
+    for slot, counts in vectors:
         slots = np.flatnonzero(counts)
         packed = np.stack([slots, counts[slots]]).astype(_PACKED).tobytes()
-        rows.append({"movie_id": movie_id, "audience": audience, "counts": packed, **origin})
+        rows.append({"slot": slot, "counts": packed, **origin})
     return pa.Table.from_pylist(rows, _OVERLAPS)
 
 
-def _sums(vectors: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each movie with the sums of its packed audiences and counts."""
-    packed, audiences = vectors["counts"], vectors["audience"].to_numpy()
-    for movie_id, rows in _runs(vectors["movie_id"].to_numpy()):
+def _sums(vectors: pa.Table) -> Iterator[_Vector]:
+    """Each movie with the sum of its packed counts."""
+    packed = vectors["counts"]
+    for slot, rows in _runs(vectors["slot"].to_numpy()):
         parts = [np.frombuffer(packed[row].as_buffer(), _PACKED).reshape(2, -1) for row in rows]
         slots, counts = np.hstack(parts)
-        yield movie_id, int(audiences[rows].sum()), np.bincount(slots, counts).astype(np.int64)
+        yield slot, np.bincount(slots, counts).astype(np.int64)
