refresh_silver: drop the repeated passes over each batch

Symptom: A refresh read the ratings three times over and repeated stages whose result it already had.
Evidence: On 0.07 GB it read 30.2 million rows in 58 stages; 9.9 million were silver rows read back for the user statistics. Every batch was also cached and counted, and state with a single upsert was merged on each read.
Fix: Take the statistics from the pass that finds the waiting rows, write a plain append straight through, skip the count for the stateless silver stream, and read a single upsert as it is.
Effect: at 1 GB of input CPU 916 -> 787 s, shuffle 0.68 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 6.19 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 243 -> 206 MB; at 6 GB of input CPU 4286 -> 3716 s, shuffle 20.59 -> 20.64 GB, spill 0.86 -> 1.14 GB, read 71.76 -> 46.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 541 MB; with hot keys, at 1 GB of input CPU 855 -> 792 s, shuffle 0.65 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 6.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 206 MB.

@@ -102,7 +102,9 @@ class KeyedTable(Table):
         first = count - count % UPSERTS_PER_SNAPSHOT
         if first:
             yield self._upsert(first - 1)
-        if count > first:
+        if count == first + 1:
+            yield self._upsert(first)
+        elif count > first:
             row = F.struct("*").alias("_row")
             rows = (self._upsert(n).select(row, F.lit(n).alias("_n")) for n in range(first, count))
             by_key = reduce(DataFrame.union, rows).groupBy(*[f"_row.{key}" for key in self.key])

@@ -34,6 +34,7 @@ class StreamJob:
     ``write`` gets each micro-batch with a label to pass on to its table writes. A batch that is
     replayed after a restart has the same rows and label, so finished writes are skipped. The
     checkpoint lies in the table's folder by default, because neither makes sense without the other.
+    Turn ``has_state`` off for a stream that neither aggregates nor deduplicates, to save a pass.
     """
 
     stream: DataFrame
@@ -41,6 +42,7 @@ class StreamJob:
     write: Callable[[DataFrame, str], None]
     output_mode: str = "append"
     checkpoint: Folder | None = None
+    has_state: bool = True
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the given ``DataStreamWriter.trigger``; by default, run until stopped."""
@@ -59,10 +61,16 @@ class StreamJob:
         return self.table.read()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if self.write == self.table.append and not self.table.batch(label).folder.exists():
+            # A plain append reads the whole batch exactly once, which also commits its state.
+            self.write(batch, label)
+            return
         with cached(batch):
             # Counting commits the batch's state even when every write turns out to be done already.
-            batch.count()
-            self.write(batch, f"batch-{batch_id}")
+            if self.has_state:
+                batch.count()
+            self.write(batch, label)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

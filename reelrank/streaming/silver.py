@@ -18,6 +18,7 @@ from reelrank.operators.cold_start import (
     join_entities,
 )
 from reelrank.operators.profiling import rating_statistics
+from reelrank.scratch import checkpoint
 from reelrank.sources.bronze import RawTable
 from reelrank.sources.folders import Folder
 from reelrank.sources.tables import KeyedTable, Warehouse
@@ -57,7 +58,8 @@ class IncrementalSilver:
 
     def follow(self) -> StreamJob:
         """The stream from the raw table to silver."""
-        return StreamJob(self._raw.stream(), self._ratings, self._add, checkpoint=self._progress())
+        raw, progress = self._raw.stream(), self._progress()
+        return StreamJob(raw, self._ratings, self._add, checkpoint=progress, has_state=False)
 
     def catch_up(self) -> DataFrame:
         """Filter all that has landed, and return the rows that silver gains.
@@ -104,14 +106,14 @@ class IncrementalSilver:
         short_before = entities.where(F.col("is_short") | (F.col("activated_in") == label))
         marked = join_entities(pool, short_before, "is_short", "left")
         # This is null if both ids were active before, so that a held row has been released.
-        is_short, is_new = F.greatest("user_is_short", "movie_is_short"), ~F.col("had_waited")
-        self._ratings.append(marked.where(F.coalesce(~is_short, is_new)), label)
-        self._moments.upsert(self._new_user_stats(self._ratings.batch(label).read()), label)
+        marked = marked.withColumn("is_short", F.greatest("user_is_short", "movie_is_short"))
+        is_released = F.coalesce(~F.col("is_short"), ~F.col("had_waited"))
+        self._ratings.append(marked.where(is_released), label)
+        gained, waiting = _summarise(marked.where(is_released | F.col("is_short")))
+        self._moments.upsert(self._new_user_stats(gained), label)
         statistics = self._moments.read().drop("finite_ratings")
         self.warehouse.overwrite_table(SILVER_USER_STATS, statistics)
-        rows = F.collect_list(F.struct("rating", "rated_at")).alias("rows")
-        pairs = marked.where(is_short).groupBy(*_PAIR).agg(rows, F.max(is_new).alias("has_grown"))
-        self._held.upsert(pairs.where("has_grown"), label)
+        self._held.upsert(waiting.where("has_grown"), label)
 
     def _new_counts(self, ratings: DataFrame, label: str) -> DataFrame:
         stored = self._counts.read().withColumnRenamed("raw_rows", "earlier_rows")
@@ -120,23 +122,49 @@ class IncrementalSilver:
         counts = activity(ratings).join(stored, _ENTITY, "left").withColumn("raw_rows", total)
         return counts.withColumn("activated_in", activated_in)
 
-    def _new_user_stats(self, released: DataFrame) -> DataFrame:
+    def _new_user_stats(self, gained: DataFrame) -> DataFrame:
         """Pool stored and new statistics (Chan et al., 1979) for the users who gained rows."""
-        gained = released.groupBy("user_id").agg(
-            *rating_statistics(), F.count(finite_or_null("rating")).alias("finite_ratings")
-        )
-        stored = self._moments.read().join(gained, "user_id", "left_semi")
         count, mean = F.col("finite_ratings"), F.col("avg_rating")
         total = F.sum(count)
         within = F.sum(F.coalesce((count - 1) * F.col("std_rating") ** 2, F.lit(0.0)))
         between = (F.max(mean) - F.min(mean)) ** 2 * F.max(count) * F.min(count) / total
         return (
-            gained.unionByName(stored)
+            gained.withColumn("has_gained", F.lit(True))
+            .unionByName(self._moments.read(), allowMissingColumns=True)
             .groupBy("user_id")
             .agg(
                 F.sum("total_ratings").alias("total_ratings"),
                 F.try_divide(F.sum(count * mean), total).alias("avg_rating"),
                 F.when(total > 1, F.sqrt((within + between) / (total - 1))).alias("std_rating"),
                 total.alias("finite_ratings"),
+                F.max("has_gained").alias("has_gained"),
             )
+            .where("has_gained")
+        )
+
+
+def _summarise(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the statistics of each user's released rows and each pair's waiting ``rows``.
+
+    Released rows are tallied by user. The few that are still short are tallied by their content,
+    with the rating as text because grouping by a double would turn -0.0 into 0.0.
+    """
+    rating = F.col("rating")
+    content = F.struct("movie_id", rating.cast("string").alias("rating"), "rated_at", "had_waited")
+    tallies = checkpoint(
+        rows.groupBy("user_id", F.when(F.col("is_short"), content).alias("waiting")).agg(
+            *rating_statistics(), F.count(finite_or_null("rating")).alias("finite_ratings")
+        )
+    )
+    row = F.struct(rating.cast("double").alias("rating"), "rated_at")
+    copies = F.array_repeat(row, F.col("total_ratings").cast("int"))
+    waiting = (
+        tallies.where(F.col("waiting").isNotNull())
+        .select("user_id", "waiting.*", "total_ratings")
+        .groupBy(*_PAIR)
+        .agg(
+            F.flatten(F.collect_list(copies)).alias("rows"),
+            F.max(~F.col("had_waited")).alias("has_grown"),
         )
+    )
+    return tallies.where(F.col("waiting").isNull()).drop("waiting"), waiting
